@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.fraud import records
@@ -16,8 +16,10 @@ from millrace.fraud.model import FraudModel, alert_texts, is_flagged, prediction
 from millrace.fraud.rules import RuleSet, value_columns_sql
 from millrace.fraud.schema import FIELDS
 from millrace.fraud.scoring import judge
+from millrace.fraud.store import FraudStore
 from millrace.functions.times import floor_time, utc_date, utc_text
 from millrace.operators.ranking import top
+from millrace.sources.tables import Table
 
 # Sketch sizes: distinct counts within about 0.4 %, quantiles within 0.01 % of their rank.
 _SKETCH_BITS = 16
@@ -174,3 +176,28 @@ def top_features(transactions: DataFrame, model: FraudModel, n: int = 3) -> Data
         (-F.col("col.less")).alias("contribution"),
         "fraud_score",
     )
+
+
+def stored_case(spark: SparkSession, store: FraudStore, transaction_id: str | None) -> DataFrame:
+    """A stored transaction as it was judged at the time: its fields, score and violated rules."""
+
+    def rows_of(table: Table) -> DataFrame:
+        return table.read(spark).where(F.col("transaction_id") == F.lit(transaction_id))
+
+    members = F.explode(F.from_json("features", "map<string, string>")).alias("field", "value")
+    fields = rows_of(store.features).select("transaction_id", members)
+    rule_ids = F.sort_array(F.collect_list("rule_id")).alias("rule_ids")
+    violated = rows_of(store.rules_log).groupBy(F.col("feature").alias("field")).agg(rule_ids)
+    verdict = rows_of(store.predictions).select("transaction_id", "fraud_score", risk_level())
+    return (
+        fields.join(verdict, "transaction_id")
+        .join(violated, "field", "left")
+        .select(
+            "transaction_id",
+            "field",
+            "value",
+            F.coalesce("rule_ids", F.array()).alias("rule_ids"),
+            "fraud_score",
+            "risk_level",
+        )
+    )

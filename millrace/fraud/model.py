@@ -15,8 +15,8 @@ from millrace.sources.datasets import ddl
 
 INTERCEPT = "intercept"
 
-# Scaled inputs are held within this bound, so that an absurd value cannot overflow to NaN.
-_SCALED_LIMIT = 1e300
+# Scaled inputs are held within this bound, so that an absurd value cannot overflow.
+_LARGEST = 1e300
 
 
 @dataclass(frozen=True)
@@ -30,27 +30,28 @@ class Feature:
     weight: float = 0.0
     categories: tuple[str, ...] | None = None
 
+    @property
+    def divisor(self) -> float:
+        return self.spread or 1.0
+
     def input_sql(self) -> str:
         """A number or, if it is missing, the center; a category's place, or one past the last."""
         if self.name not in CATEGORICAL:
             return f"coalesce(double({self.name}), {sql_literal(self.center)})"
-        categories = self.categories or ()
-        places = {text: categories.index(text) for text in categories if text is not None}
-        unlisted = sql_literal(len(categories))
-        if not places:
-            return unlisted
-        codes = ", ".join(f"{sql_literal(text)}, {place}D" for text, place in places.items())
-        return f"coalesce(try_element_at(map({codes}), string({self.name})), {unlisted})"
-
-    def scaled_sql(self, given_input: str | None = None) -> str:
+        listed = ", ".join("NULL" if c is None else sql_literal(c) for c in self.categories or ())
+        place = f"array_position(CAST(array({listed}) AS array<string>), string({self.name})) - 1"
+        # An unlisted value has place -1, which the modulus turns into the list's length.
+        unlisted = len(self.categories or ())
+        return f"double(coalesce(pmod({place}, {unlisted + 1}), {unlisted}))"
+
+    def scaled_sql(self) -> str:
+        scaled = f"({self.input_sql()} - {sql_literal(self.center)}) / {sql_literal(self.divisor)}"
+        return f"greatest(least({scaled}, {_LARGEST}), -{_LARGEST})"
+
+    def term_sql(self, given_input: str | None = None) -> str:
+        """The feature's share of the log odds, with scaling and weighting in one step."""
         offset = f"({given_input or self.input_sql()} - {sql_literal(self.center)})"
-        scaled = f"{offset} / {sql_literal(self.spread or 1.0)}"
-        if self.name in CATEGORICAL or abs(self.spread or 1.0) >= 1:
-            return f"({scaled})"
-        return f"greatest(least({scaled}, {_SCALED_LIMIT}), -{_SCALED_LIMIT})"
-
-    def contribution_sql(self, given_input: str | None = None) -> str:
-        return f"{sql_literal(self.weight)} * {self.scaled_sql(given_input)}"
+        return f"{offset} * {sql_literal(self.weight / self.divisor)}"
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class FraudModel:
     version: str = "v1"
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> FraudModel:
+    def from_table(cls, table: DataFrame, version: str = "v1") -> FraudModel:
         """The model in a table of one row per feature and one named 'intercept'."""
         known = table.where(F.expr(f"feature IN {(INTERCEPT, *FEATURES)}")).select(*MODEL.columns)
         rows = collect_small(known, len(FEATURES) + 1, "model rows")
@@ -76,11 +77,12 @@ class FraudModel:
         return cls(
             tuple(sorted(features, key=lambda feature: (feature.number, feature.name))),
             sum(row.weight for row in rows if row.feature == INTERCEPT),
+            version,
         )
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> FraudModel:
-        return cls.from_table(MODEL.read_path(spark, path))
+    def load(cls, spark: SparkSession, path: str, version: str = "v1") -> FraudModel:
+        return cls.from_table(MODEL.read_path(spark, path), version)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write encoder, scaler and weights together to a new folder."""
@@ -97,7 +99,7 @@ class FraudModel:
 
     def contributions(self) -> Column:
         """What each feature adds to the log odds of fraud."""
-        return _array(feature.contribution_sql() for feature in self.features)
+        return _array(f"{sql_literal(f.weight)} * {f.scaled_sql()}" for f in self.features)
 
     def score(self) -> Column:
         """The probability of fraud."""
@@ -105,9 +107,10 @@ class FraudModel:
 
     def score_with(self, inputs: Mapping[str, str]) -> Column:
         """The score when some inputs, given as SQL by feature name, replace the model's own."""
-        terms = [feature.contribution_sql(inputs.get(feature.name)) for feature in self.features]
+        terms = [feature.term_sql(inputs.get(feature.name)) for feature in self.features]
         log_odds = " + ".join([sql_literal(self.intercept), *terms])
-        return F.expr(f"1 / (1 + exp(-({log_odds})))")
+        # Absurd values that overflow in both directions tell nothing either way.
+        return F.expr(f"1 / (1 + exp(-nanvl({log_odds}, 0D)))")
 
 
 def _array(elements) -> Column:

@@ -1,0 +1,52 @@
+"""Scoring with a neural network in place of the linear weights."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.fraud.model import FraudModel
+from millrace.operators.networks import open_network, ship_network
+
+
+@dataclass(frozen=True, kw_only=True)
+class NetworkModel(FraudModel):
+    """Encodes and scales like `FraudModel`, inside the JVM, and hands the vectors to a network.
+
+    The network takes a float matrix of one row per record. The last column of its first output
+    is the probability of fraud.
+    """
+
+    network: Broadcast
+
+    @classmethod
+    def from_files(
+        cls, spark: SparkSession, scaler_path: str, network_path: str, version: str = "v1"
+    ) -> NetworkModel:
+        """A scaler in the layout of the model table, whose weights are ignored, and an ONNX file."""
+        scaler = FraudModel.load(spark, scaler_path)
+        network = ship_network(spark, network_path)
+        width = open_network(network.value).get_inputs()[0].shape[-1]
+        if width != len(scaler.features):
+            raise ValueError(f"the network takes {width} inputs, the scaler gives {len(scaler.features)}")
+        return cls(scaler.features, version=version, network=network)
+
+    def score(self) -> Column:
+        network, width = self.network, len(self.features)
+
+        @F.arrow_udf("double")
+        def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            session = open_network(network.value)
+            name = session.get_inputs()[0].name
+            for vectors in batches:
+                matrix = vectors.flatten().to_numpy().reshape(-1, width)
+                outputs = session.run(None, {name: matrix})[0].reshape(len(matrix), -1)
+                yield pa.array(outputs[:, -1], pa.float64())
+
+        # Spark takes NaN for the greatest number, and it must not raise an alert.
+        return F.nanvl(predict(self.scaled().cast("array<float>")), F.lit(0.5))

@@ -25,11 +25,11 @@ from millrace.sources.topics import MESSAGE_KEY, FolderTopic
 PURGE_AFTER = timedelta(hours=48)
 
 
-def load_model(spark: SparkSession, data_dir: str) -> FraudModel:
+def _model(spark: SparkSession, data_dir: str) -> FraudModel:
     return FraudModel.load(spark, MODEL.path_in(data_dir))
 
 
-def load_rules(spark: SparkSession, data_dir: str) -> RuleSet:
+def _rules(spark: SparkSession, data_dir: str) -> RuleSet:
     return RuleSet.load(spark, RULES.path_in(data_dir))
 
 
@@ -42,7 +42,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(spark: SparkSession, data_dir: str, *keep: Column | str) -> DataFrame:
-    return scored(_transactions(spark, data_dir), load_model(spark, data_dir), "txn_id", *keep)
+    return scored(_transactions(spark, data_dir), _model(spark, data_dir), "txn_id", *keep)
 
 
 def _new_store(spark: SparkSession) -> FraudStore:
@@ -85,7 +85,7 @@ def field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole scoring job over the topic; the predictions table."""
-    model, rules = load_model(spark, data_dir), load_rules(spark, data_dir)
+    model, rules = _model(spark, data_dir), _rules(spark, data_dir)
     mirror = mirror_table(scratch_folder(spark, "fraud-mirror"))
     job = scoring.ScoringJob(_new_store(spark), model, rules, mirror)
     job.start(MESSAGES.stream(spark, data_dir)).awaitTermination()
@@ -101,7 +101,7 @@ def scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the store, reset it and fill it again; each table's size after each phase."""
-    model, rules = load_model(spark, data_dir), load_rules(spark, data_dir)
+    model, rules = _model(spark, data_dir), _rules(spark, data_dir)
     root = scratch_folder(spark, "fraud-store")
 
     def fill() -> FraudStore:
@@ -120,14 +120,14 @@ def cascade_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the store and purge what happened over 48 hours ago; each table's rows."""
     messages = MESSAGES.read(spark, data_dir)
     store = _new_store(spark)
-    job = scoring.ScoringJob(store, load_model(spark, data_dir), load_rules(spark, data_dir))
+    job = scoring.ScoringJob(store, _model(spark, data_dir), _rules(spark, data_dir))
     job.write(messages)
     return store.purge(spark, newest_time(messages, "received_at") - PURGE_AFTER)
 
 
 def rules_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the rules to every message; the rule-log table."""
-    rules = load_rules(spark, data_dir)
+    rules = _rules(spark, data_dir)
     table = _new_store(spark).rules_log
     events = _events(spark, data_dir).select("*", rules.hits)
     table.insert_new(scoring.rule_log_rows(events, rules).distinct())
@@ -140,13 +140,13 @@ def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each event's fields with the vectors that the model saw; the feature table."""
     table = _new_store(spark).features
     events = _events(spark, data_dir).select(*MESSAGE_KEY, "received_at", *FIELDS).distinct()
-    table.insert_new(scoring.feature_rows(events, load_model(spark, data_dir)))
+    table.insert_new(scoring.feature_rows(events, _model(spark, data_dir)))
     return table.read(spark).select("transaction_id", "features", "inputs", "scaled")
 
 
 def alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for every streamed event that scores above 0.8; the alert table."""
-    model, store = load_model(spark, data_dir), _new_store(spark)
+    model, store = _model(spark, data_dir), _new_store(spark)
     messages = MESSAGES.stream(spark, data_dir)
     scoring.start_alerts(messages, model, store.alerts, store.checkpoint).awaitTermination()
     return store.alerts.read(spark).select("transaction_id", "fraud_score", "alert_level", "reason")
@@ -154,17 +154,16 @@ def alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analytics_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the analytics copy of the predictions; its content."""
-    model, rules = load_model(spark, data_dir), load_rules(spark, data_dir)
+    model, rules = _model(spark, data_dir), _rules(spark, data_dir)
     mirror = mirror_table(scratch_folder(spark, "fraud-mirror"))
     judged = scoring.judge(_events(spark, data_dir), model, rules)
-    if not scoring.write_mirror(scoring.prediction_rows(judged, model, rules).distinct(), mirror):
-        raise RuntimeError("the analytics mirror could not be written")
+    scoring.write_mirror(scoring.prediction_rows(judged, model, rules).distinct(), mirror)
     return mirror.read(spark).drop("model_version", "violated_rules")
 
 
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole export history into monthly partitions; the predictions."""
-    model, rules = load_model(spark, data_dir), load_rules(spark, data_dir)
+    model, rules = _model(spark, data_dir), _rules(spark, data_dir)
     history = history_table(scratch_folder(spark, "fraud-history"))
     scoring.backfill(_transactions(spark, data_dir), model, rules, history)
     return history.read(spark).select(
@@ -175,7 +174,7 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def minute_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-minute trend by event time once the topic is read, without too-late events."""
     job = MinuteTrend(scratch_folder(spark, "fraud-trend"))
-    job.start(MESSAGES.stream(spark, data_dir), load_model(spark, data_dir)).awaitTermination()
+    job.start(MESSAGES.stream(spark, data_dir), _model(spark, data_dir)).awaitTermination()
     return job.trend.current(spark)
 
 
@@ -190,14 +189,14 @@ def user_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user profiles once the transactions are read as a stream."""
     job = LiveProfiles(scratch_folder(spark, "fraud-profiles"))
     exported = TRANSACTIONS.stream(spark, data_dir)
-    job.start_scoring(exported, load_model(spark, data_dir)).awaitTermination()
+    job.start_scoring(exported, _model(spark, data_dir)).awaitTermination()
     job.start_profiles(spark).awaitTermination()
     return job.profiles.current(spark)
 
 
 def daily_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary table after the history is merged into it month by month."""
-    model = load_model(spark, data_dir)
+    model = _model(spark, data_dir)
     statistics = summaries.DailyStatistics(scratch_folder(spark, "fraud-days"))
     for load, transactions in summaries.monthly_loads(_transactions(spark, data_dir)):
         statistics.add(load, transactions, model)
@@ -206,7 +205,7 @@ def daily_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile table after the history is merged into it month by month."""
-    model = load_model(spark, data_dir)
+    model = _model(spark, data_dir)
     profiles = summaries.UserProfiles(scratch_folder(spark, "fraud-users"))
     for load, transactions in summaries.monthly_loads(_transactions(spark, data_dir)):
         profiles.add(load, transactions, model)
@@ -216,7 +215,7 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the device log; its summary per device and event type."""
     device_log = summaries.DeviceLog(scratch_folder(spark, "fraud-devices"))
-    device_log.add(_transactions(spark, data_dir), load_model(spark, data_dir))
+    device_log.add(_transactions(spark, data_dir), _model(spark, data_dir))
     return device_log.activity(spark)
 
 
@@ -244,7 +243,7 @@ def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_fitted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores with codes and means refitted every hour, beside the deployed model's."""
-    return features.batch_fitted_scores(_events(spark, data_dir), load_model(spark, data_dir))
+    return features.batch_fitted_scores(_events(spark, data_dir), _model(spark, data_dir))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +253,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit and save the deployed model's weights; the weights with the objective they reach."""
-    fit = training.refit_weights(_transactions(spark, data_dir), load_model(spark, data_dir))
+    fit = training.refit_weights(_transactions(spark, data_dir), _model(spark, data_dir))
     rows = []
     if fit is not None:
         fit.model.save(spark, f"{scratch_folder(spark, 'fraud-model')}/model")
@@ -277,18 +276,18 @@ def model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model against the labels, across decision thresholds."""
     labelled = records.labelled(_transactions(spark, data_dir))
-    model = load_model(spark, data_dir)
+    model = _model(spark, data_dir)
     return evaluation.threshold_report(scored(labelled, model, "txn_id", "fraud_bool"))
 
 
 def rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules that can never work, and how often the others hit the live stream."""
-    return evaluation.rule_validation(_events(spark, data_dir), load_rules(spark, data_dir))
+    return evaluation.rule_validation(_events(spark, data_dir), _rules(spark, data_dir))
 
 
 def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule against the labels, and the fraud it catches that the model misses."""
-    model, rules = load_model(spark, data_dir), load_rules(spark, data_dir)
+    model, rules = _model(spark, data_dir), _rules(spark, data_dir)
     return evaluation.rule_precision(_transactions(spark, data_dir), model, rules)
 
 
@@ -298,6 +297,20 @@ def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.kpis(_predictions(spark, data_dir, "received_at"), as_of)
 
 
+def latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures over the 500 latest transactions, which react to a change at once."""
+    model = _model(spark, data_dir)
+    transactions = _transactions(spark, data_dir)
+    ranked = latest(
+        transactions,
+        "received_at",
+        500,
+        lambda recent: scored(recent, model, "txn_id", "received_at"),
+        ties=[F.desc("txn_id")],
+    )
+    return dashboard.kpis(ranked, newest_time(transactions, "received_at"))
+
+
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores in 30 bins, split by prediction."""
     return dashboard.score_histogram(_predictions(spark, data_dir))
@@ -325,14 +338,14 @@ def daily_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most often violated rules."""
-    rules = load_rules(spark, data_dir)
+    rules = _rules(spark, data_dir)
     hits = evaluation.rule_hits(_transactions(spark, data_dir), ["txn_id"], rules)
     return dashboard.top_rules(hits)
 
 
 def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 latest transactions with risk level, status and rule count."""
-    model, rules = load_model(spark, data_dir), load_rules(spark, data_dir)
+    model, rules = _model(spark, data_dir), _rules(spark, data_dir)
     n_rules = F.size(rules.hits).alias("violated_rule_count")
     ranked = latest(
         _transactions(spark, data_dir),
@@ -353,25 +366,25 @@ def _latest_alerts(transactions: DataFrame, model: FraudModel, n: int) -> DataFr
 
 def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten latest high-risk alerts."""
-    ranked = _latest_alerts(_transactions(spark, data_dir), load_model(spark, data_dir), 10)
+    ranked = _latest_alerts(_transactions(spark, data_dir), _model(spark, data_dir), 10)
     return dashboard.alert_list(ranked, "txn_id")
 
 
 def transaction_lookup(spark: SparkSession, data_dir: str, txn_id: int | None = None) -> DataFrame:
     """One transaction, by default that of the latest alert, field by field."""
-    transactions, model = _transactions(spark, data_dir), load_model(spark, data_dir)
+    transactions, model = _transactions(spark, data_dir), _model(spark, data_dir)
     if txn_id is None:
         alert = _latest_alerts(transactions, model, 1).first()
         txn_id = alert.txn_id if alert else None
-    return dashboard.look_up(transactions, txn_id, model, load_rules(spark, data_dir))
+    return dashboard.look_up(transactions, txn_id, model, _rules(spark, data_dir))
 
 
 def transaction_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """A case record of fields, verdict and violated rules for every transaction."""
-    model, rules = load_model(spark, data_dir), load_rules(spark, data_dir)
+    model, rules = _model(spark, data_dir), _rules(spark, data_dir)
     return dashboard.case_records(_transactions(spark, data_dir), model, rules)
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three features that raised each flagged transaction's score most."""
-    return dashboard.top_features(_transactions(spark, data_dir), load_model(spark, data_dir))
+    return dashboard.top_features(_transactions(spark, data_dir), _model(spark, data_dir))

@@ -83,18 +83,13 @@ def append_raw(messages: DataFrame, raw: Table, load_no: int) -> None:
     raw.insert_new(raw_rows(records.readable(messages.distinct()), load_no), raw.extent(messages))
 
 
-def write_mirror(predictions: DataFrame, mirror: Table) -> bool:
-    """Copy distinct predictions to the analytics store; a failure is reported, not raised.
+def write_mirror(predictions: DataFrame, mirror: Table) -> None:
+    """Add those of the distinct predictions to the analytics copy that it lacks.
 
     The copy is timed by the topic's clock, so that a repeated row falls into the same month.
-    After an outage, pass the stored predictions of those days to fill the gap.
     """
-    try:
-        mirror.insert_new(predictions.withColumn("processed_at", floor_time("received_at", 1)))
-    except Exception:
-        log.exception("could not write the analytics mirror at %s", mirror.path)
-        return False
-    return True
+    mirror.create(predictions.sparkSession)
+    mirror.insert_new(predictions.withColumn("processed_at", floor_time("received_at", 1)))
 
 
 @dataclass(frozen=True)
@@ -133,10 +128,17 @@ class ScoringJob:
                 )
             ]
             if self.mirror is not None:
-                writes.append(partial(write_mirror, predictions, self.mirror))
+                writes.append(partial(self._try_mirror, predictions, batch_no))
             side_by_side(messages.sparkSession, *writes)
         log.info("batch %d: %d messages", batch_no, extent.n_rows)
 
+    def _try_mirror(self, predictions: DataFrame, batch_no: int) -> None:
+        """An outage of the analytics store must not hold up scoring; the gap can be filled later."""
+        try:
+            write_mirror(predictions, self.mirror)
+        except Exception:
+            log.exception("batch %d is missing from the mirror at %s", batch_no, self.mirror.path)
+
 
 def start_alerts(
     messages: DataFrame, model: FraudModel, alerts: Table, checkpoint: str, every: str | None = None

@@ -365,13 +365,19 @@ RULE_PRECISION = f"""{HISTORY}
     LEFT JOIN (FROM hits JOIN scored USING (id) WHERE fraud_bool IN (0, 1)) USING (rule_id)
     GROUP BY rule_id"""
 
-KPIS = f"""{HISTORY}
-    SELECT count(*) AS n_transactions, count(*) FILTER (fraud_score > 0.5) AS n_fraud,
+_NEWEST_FIRST = "row_number() OVER (ORDER BY received_at DESC, txn_id DESC)::INTEGER"
+_KPIS = """
+    count(*) AS n_transactions, count(*) FILTER (fraud_score > 0.5) AS n_fraud,
         100 * n_fraud / greatest(n_transactions, 1) AS fraud_rate_pct,
         avg(fraud_score) AS avg_fraud_score, max(received_at) AS as_of,
         count(*) FILTER (fraud_score > 0.5 AND received_at > newest - INTERVAL 5 MINUTES)
-            AS fraud_last_5min
-    FROM (SELECT *, max(received_at) OVER () AS newest FROM scored)"""
+            AS fraud_last_5min"""
+
+KPIS = f"{HISTORY} SELECT {_KPIS} FROM (SELECT *, max(received_at) OVER () AS newest FROM scored)"
+
+LATEST_KPIS = f"""{HISTORY}
+    SELECT {_KPIS}
+    FROM (SELECT *, max(received_at) OVER () AS newest FROM scored QUALIFY {_NEWEST_FIRST} <= 500)"""
 
 SCORE_HISTOGRAM = f"""{HISTORY}
     SELECT bin, prediction, bin / 30 AS bin_low, (bin + 1) / 30 AS bin_high, count(*) AS n_transactions
@@ -400,8 +406,6 @@ TOP_RULES = f"""{HISTORY}
         note, count(*) AS n_hits
     FROM hits GROUP BY rule_id, feature, note QUALIFY rank <= 10"""
 
-_NEWEST_FIRST = "row_number() OVER (ORDER BY received_at DESC, txn_id DESC)::INTEGER"
-
 RECENT_TRANSACTIONS = f"""{HISTORY}
     SELECT txn_id, {_NEWEST_FIRST} AS rank,
         strftime(received_at, '%Y-%m-%d %H:%M:%S') AS processed_text, fraud_score,

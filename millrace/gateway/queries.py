@@ -62,3 +62,8 @@ def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which records repeat a stage of a text that was already logged."""
     return reports.duplicate_flags(RECORDS.read(spark, data_dir))
+
+
+def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each partner's texts get lost between sending and the carrier's callback."""
+    return reports.stage_funnel(RECORDS.read(spark, data_dir))

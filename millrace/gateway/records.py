@@ -36,6 +36,9 @@ COLUMNS = {
 
 RECORDS = Dataset("sms_messages", COLUMNS)
 
+# The stages that a text passes, in order.
+STAGES = ("send", "publish", "consume", "callback")
+
 # The archive's readers take latencies as unsigned 32-bit numbers.
 MAX_LATENCY_MS = 2**32 - 1
 

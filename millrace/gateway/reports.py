@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import or_empty
 from millrace.functions.times import MICROS
-from millrace.gateway.records import happened_at, latency_in_range
+from millrace.gateway.records import STAGES, happened_at, latency_in_range
 from millrace.operators.groups import with_group_totals
 from millrace.operators.ranking import exact_quantile, with_running_total
 
@@ -84,3 +84,26 @@ def duplicate_flags(records: DataFrame) -> DataFrame:
     return with_group_totals(once, ["sms_id", "stage", unnamed], "id", earliest).selectExpr(
         "id", "sms_id", "stage", "smallint(id != first.id) AS is_duplicate", "first.id AS first_id"
     )
+
+
+def stage_funnel(records: DataFrame) -> DataFrame:
+    """Per partner and stage: the texts that reached it, that ended in it, and that skipped it.
+
+    A text that has a later stage but not this one points to a lost log record; one whose trail
+    ends early points to a lost text. A text's stages are one bit mask, so repeats cost nothing.
+    """
+    place = F.array_position(F.lit(list(STAGES)), F.col("stage")).cast("int") - 1
+    texts = (
+        records.where(F.col("sms_id").isNotNull() & F.col("stage").isin(*STAGES))
+        .select(or_empty("partner"), "sms_id", place.alias("place"))
+        .groupBy("partner", "sms_id")
+        .agg(F.expr("bit_or(shiftleft(1, place)) AS seen"))
+    )
+    trails = texts.groupBy("partner", "seen").count()
+    per_stage = trails.select("*", F.posexplode(F.lit(list(STAGES))).alias("place", "stage"))
+    return per_stage.groupBy("partner", "stage").agg(
+        F.sum("count").alias("n_texts"),
+        F.expr("sum(count * getbit(seen, place)) AS n_reached"),
+        F.expr("sum(IF(shiftright(seen, place) = 1, count, 0)) AS n_ended"),
+        F.expr("sum(IF(shiftright(seen, place) > 1, count * (1 - getbit(seen, place)), 0)) AS n_skipped"),
+    )

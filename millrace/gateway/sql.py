@@ -1,5 +1,6 @@
 """What the gateway queries return, in DuckDB SQL. The tests compare the Spark jobs with it."""
 
+from millrace.gateway.records import STAGES
 from millrace.sources.sql import year_month
 
 _RECORDS = f"""
@@ -49,3 +50,16 @@ DUPLICATE_FLAGS = f"""{_RECORDS}
             first(id) OVER (PARTITION BY sms_id, stage ORDER BY happened_at, id)) AS first_id
         FROM records
     )"""
+
+STAGE_FUNNEL = f"""
+    WITH trails AS (
+        SELECT coalesce(partner, '') AS partner, sms_id,
+            list(list_position({list(STAGES)}, stage)) AS places
+        FROM sms_messages WHERE sms_id IS NOT NULL AND stage IN {STAGES} GROUP BY ALL
+    )
+    SELECT partner, {list(STAGES)}[place] AS stage, count(*) AS n_texts,
+        count(*) FILTER (place IN places) AS n_reached,
+        count(*) FILTER (place = list_max(places)) AS n_ended,
+        count(*) FILTER (place < list_max(places) AND place NOT IN places) AS n_skipped
+    FROM (SELECT *, unnest(range(1, {len(STAGES) + 1})) AS place FROM trails)
+    GROUP BY partner, place"""

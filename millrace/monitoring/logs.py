@@ -24,7 +24,7 @@ LINES = Dataset(
     {"line_id": "bigint", "collected_at": "timestamp", "container_name": "string", "line": "string"},
 )
 
-RETENTION = timedelta(hours=168)
+RETENTION_HOURS = 168
 CATCH_ALL = "catch_all"
 
 _RECORD = {"record": "struct<time: struct<repr: string>, level: struct<name: string>, message: string>"}
@@ -102,7 +102,7 @@ class LogStore:
         self.table.create(lines.sparkSession)
         self.table.insert_new(_labelled(lines, route))
 
-    def expire(self, spark: SparkSession, now: datetime, keep: timedelta = RETENTION) -> DataFrame:
+    def expire(self, spark: SparkSession, now: datetime, keep: timedelta) -> DataFrame:
         """Delete the lines more than `keep` before `now`; how many went and stayed per day."""
         before = materialize(self._lines_per_day(spark, "n_before"))
         cutoff = F.lit(now - keep)

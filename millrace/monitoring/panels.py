@@ -91,3 +91,15 @@ def current_totals(rows: DataFrame) -> DataFrame:
         F.count("*").alias("n_series"),
         F.timestamp_micros(F.max("t")).alias("last_ts"),
     )
+
+
+def availability(rows: DataFrame) -> DataFrame:
+    """Per job and instance: scrapes, failed scrapes, the share that succeeded, the last failure."""
+    scrapes = series.of_metrics(rows, ["up"]).transform(series.samples).distinct()
+    failed = F.col("value") == 0
+    return scrapes.groupBy("series.job", "series.instance").agg(
+        F.count("*").alias("n_scrapes"),
+        F.count_if(failed).alias("n_failed"),
+        F.avg((~failed).cast("double")).alias("availability"),
+        F.timestamp_micros(F.max(F.when(failed, F.col("t")))).alias("last_failed_at"),
+    )

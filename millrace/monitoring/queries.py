@@ -5,6 +5,8 @@ A job that keeps tables gets a scratch folder for them, and its result is read b
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.fraud.schema import MESSAGES as FRAUD_MESSAGES
@@ -50,6 +52,11 @@ def current_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.current_totals(SAMPLES.read(spark, data_dir))
 
 
+def availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each instance answered its scrapes, short outages included."""
+    return panels.availability(SAMPLES.read(spark, data_dir))
+
+
 def rules_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate all alert rules; the alert history with severities and summaries."""
     history = alerts.history_table(scratch_folder(spark, "alert-history"))
@@ -110,7 +117,8 @@ def log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = LINES.read(spark, data_dir)
     store = LogStore(scratch_folder(spark, "log-store"))
     store.add(lines, Route(service="all", pattern=".*", job="all-logs"))
-    return store.expire(spark, newest_time(lines, "collected_at"))
+    now = newest_time(lines, "collected_at")
+    return store.expire(spark, now, timedelta(hours=logs.RETENTION_HOURS))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:

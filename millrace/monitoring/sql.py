@@ -84,6 +84,11 @@ CURRENT_TOTALS = f"""{_SAMPLES}
     )
     GROUP BY ALL"""
 
+AVAILABILITY = f"""{_SAMPLES}
+    SELECT job, instance, count(*) AS n_scrapes, count(*) FILTER (value = 0) AS n_failed,
+        1 - n_failed / n_scrapes AS availability, max(ts) FILTER (value = 0) AS last_failed_at
+    FROM samples WHERE metric = 'up' GROUP BY ALL"""
+
 # Each of the following gives an alert's verdicts: (alert, hold, job, instance, labels, ts, met).
 _GAUGES = """
     SELECT 'InstanceDown', 60, job, instance, labels, ts, value = 0 FROM samples WHERE metric = 'up'

@@ -1,0 +1,31 @@
+"""Running neural networks that were trained elsewhere and exported in the ONNX format."""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
+
+from millrace.sources import files
+
+MAX_NETWORK_BYTES = 512 * 1024 * 1024
+
+# The task code travels with the job, so the executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def ship_network(spark: SparkSession, path: str) -> Broadcast:
+    """The network file, sent to each executor once. Fails now if it is absent or not a network."""
+    content = files.read_bytes(spark, path, "network file", MAX_NETWORK_BYTES)
+    open_network(content)
+    return spark.sparkContext.broadcast(content)
+
+
+def open_network(content: bytes):
+    """An inference session on one thread, since Spark already runs one task per core."""
+    import onnxruntime
+
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    return onnxruntime.InferenceSession(content, options, providers=["CPUExecutionProvider"])

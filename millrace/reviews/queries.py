@@ -109,7 +109,7 @@ def retrain_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly chain; the held-out predictions with the scores and the decision."""
     chain = Retraining(_home_with_history(spark, data_dir))
     decision = chain.run(LABELLED.read(spark, data_dir))
-    own_metrics = chain.home.metrics.read(spark).where(F.col("model_id") == chain.model_id)
+    own_metrics = chain.home.read_metrics(spark).where(F.col("model_id") == chain.model_id)
     accuracy = own_metrics.agg(F.max("accuracy")).first()[0]
     return chain.held_out(spark).withColumns(
         {

@@ -138,6 +138,12 @@ class ModelHome:
         """The model that was last promoted; fails if there is none."""
         return TermModel.load(spark, f"{self.current}/model")
 
+    def read_registry(self, spark: SparkSession) -> DataFrame:
+        return self.registry.read(spark, self.registry.partitions(spark)).select(*REGISTRY.columns)
+
+    def read_metrics(self, spark: SparkSession) -> DataFrame:
+        return self.metrics.read(spark, self.metrics.partitions(spark)).select(*METRICS.columns)
+
     def add_models(self, registry: DataFrame) -> None:
         """Copy in the registry rows that are not here yet."""
         self.registry.insert_new(registry)
@@ -157,10 +163,7 @@ class ModelHome:
         The registry is switched last. Until then a rerun comes to the same decision and finishes
         the promotion; afterwards it promotes nothing.
         """
-        self.registry.create(spark)
-        self.metrics.create(spark)
-        registry = self.registry.read(spark).select(*REGISTRY.columns)
-        metrics = self.metrics.read(spark).select(*METRICS.columns)
+        registry, metrics = self.read_registry(spark), self.read_metrics(spark)
         decision = decide(registry, metrics, candidate_id)
         if decision is None or not decision.promoted:
             return decision

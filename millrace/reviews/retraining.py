@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -15,6 +16,8 @@ from millrace.reviews.model import TermModel
 from millrace.reviews.registry import Decision, ModelHome
 from millrace.sources.csv_files import write_csv
 
+log = logging.getLogger(__name__)
+
 HOLD_OUT_EVERY = 5
 
 
@@ -38,12 +41,19 @@ class Retraining:
     home: ModelHome
     model_id: str = field(default_factory=new_candidate_id)
 
-    def run(self, labelled: DataFrame) -> Decision | None:
+    def run(self, labelled: DataFrame, from_stage: str = "prepare") -> Decision | None:
         spark = labelled.sparkSession
-        self.prepare(labelled)
-        self.train(spark)
-        self.evaluate(spark)
-        return self.promote(spark)
+        stages = {
+            "prepare": lambda: self.prepare(labelled),
+            "train": lambda: self.train(spark),
+            "evaluate": lambda: self.evaluate(spark),
+            "promote": lambda: self.promote(spark),
+        }
+        names = list(stages)
+        for name in names[names.index(from_stage) :]:
+            log.info("%s: %s", self.model_id, name)
+            outcome = stages[name]()
+        return outcome
 
     def prepare(self, labelled: DataFrame) -> None:
         labels.write_training_set(labelled, self.home.root)

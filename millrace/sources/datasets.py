@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.session import tune
 from millrace.sources import files
 
 # Input per core and micro-batch, so that a backlog is worked off in steps that fit the cluster.
@@ -45,7 +46,8 @@ class Dataset:
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
         """The table at `path`; fails at once if there is none."""
-        return spark.read.schema(ddl(self.columns)).parquet(files.require(spark, path, self.name))
+        files.require(spark, path, self.name)
+        return tune(spark).read.schema(ddl(self.columns)).parquet(path)
 
     def stream_path(
         self, spark: SparkSession, path: str, files_per_batch: int | None = None

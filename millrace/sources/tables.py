@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ class Layout:
     column: str
     kind: str
     source: str
-    derive: Callable[[str], Column]
+    derive: Callable[[Column | str], Column]
 
 
 def by_day(time: str) -> Layout:
@@ -96,6 +97,14 @@ class Table:
             return self._no_rows(spark).withColumn(self.layout.column, self._partition())
         return reader.option("basePath", self.path).parquet(*map(self._folder, stored))
 
+    def read_since(self, spark: SparkSession, since: datetime | None) -> DataFrame:
+        """The rows of a table laid out by time from `since` on, without opening older files."""
+        if since is None:
+            return self.read(spark)
+        first = F.lit(since)
+        in_range = F.col(self.layout.column) >= self.layout.derive(first)
+        return self.read(spark).where(in_range & (F.col(self.layout.source) >= first))
+
     def extent(self, rows: DataFrame) -> Extent:
         """The part of this table that `rows` fall into."""
         source = self.layout.source

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.plans.lineage import cached
-from millrace.session import SQL_SETTINGS
+from millrace.session import TUNING, WRITE_SETTINGS, tune
 from millrace.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -35,8 +35,7 @@ def for_each_batch(
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         # The batch belongs to the stream's own copy of the session, not to the caller's.
-        for name, value in SQL_SETTINGS.items():
-            batch.sparkSession.conf.set(name, value)
+        tune(batch.sparkSession, TUNING | WRITE_SETTINGS)
         handle(batch, batch_no)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -50,3 +50,15 @@ def class_totals(counts: DataFrame) -> DataFrame:
     )
     of_camera = F.sum("n_vehicles").over(Window.partitionBy("camera_id"))
     return totals.withColumn("share", F.col("n_vehicles") / of_camera)
+
+
+def feed_health(counts: DataFrame, late_seconds: int = 60) -> DataFrame:
+    """Per camera: frames, unusable images, late frames, the longest delay and the last frame."""
+    delay = F.unix_seconds("received_at") - F.unix_seconds("frame_time")
+    return counts.groupBy("camera_id").agg(
+        F.count("*").alias("n_frames"),
+        F.count_if(~F.col("image_ok")).alias("n_bad_images"),
+        F.count_if(delay > late_seconds).alias("n_late"),
+        F.max(delay).alias("max_delay_s"),
+        F.max("frame_time").alias("last_frame_time"),
+    )

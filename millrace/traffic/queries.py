@@ -62,6 +62,11 @@ def class_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.class_totals(_counts(spark, data_dir))
 
 
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which cameras send unusable or late frames, and so distort the counts."""
+    return dashboard.feed_health(_counts(spark, data_dir))
+
+
 def recent_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 latest counted frames."""
     ties = [F.desc("shard"), F.desc("log_offset")]

@@ -96,3 +96,10 @@ RECENT_FRAMES = f"""{_FRAMES}
         row_number() OVER (ORDER BY received_at DESC, shard DESC, log_offset DESC)::INTEGER AS rank,
         camera_id, video_name, frame_id, n_vehicles, vehicle_type, frame_time
     FROM frames QUALIFY rank <= 20"""
+
+FEED_HEALTH = f"""{_FRAMES}
+    SELECT camera_id, count(*) AS n_frames, count(*) FILTER (NOT image_ok) AS n_bad_images,
+        count(*) FILTER (delay > 60) AS n_late, max(delay) AS max_delay_s,
+        max(frame_time) AS last_frame_time
+    FROM (SELECT *, (floor(epoch(received_at)) - epoch(frame_time))::BIGINT AS delay FROM frames)
+    GROUP BY camera_id"""
