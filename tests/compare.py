@@ -38,6 +38,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> int
     return actual.num_rows
 
 
+def assert_has_sql_rows(stored: DataFrame, data_dir: str | Path, sql: str) -> None:
+    """Like `assert_matches_sql` for a table with more columns; there must be some rows."""
+    expected = run_sql(data_dir, sql)
+    assert expected.num_rows > 0
+    assert_same_rows(_rows(stored.select(*expected.column_names).toArrow()), _rows(expected))
+
+
 def assert_same_rows(actual: list, expected: list) -> None:
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
