@@ -1,44 +1,38 @@
-"""A trained sentiment model: multinomial logistic weights per term and aspect.
+"""A trained sentiment model: a decision list of the terms that give an aspect's label away.
 
-The model is a table of one row per term, so judging a review is a join and a sum.
+The method is that of Yarowsky, "Decision Lists for Lexical Ambiguity Resolution" (1994): a review
+is judged by the single most reliable cue in it. Training is one count per term and judging is one
+join, so neither the labels nor the model ever have to fit on one machine.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.payloads import evaluated_once
 from millrace.functions.text import has_text
-from millrace.plans.lineage import cached, materialize
+from millrace.plans.lineage import materialize
 from millrace.plans.small import small_frame
-from millrace.reviews.schema import ASPECTS, SENTIMENTS
-from millrace.sources.datasets import Dataset, ddl
+from millrace.reviews.keywords import MIXED, SILENT
+from millrace.reviews.schema import ASPECTS
+from millrace.sources.datasets import Dataset
 
-# The most (aspect, term) pairs that get weights, which bounds the broadcast to about 30 MB.
-MAX_FEATURES = 2**17
+# A term is a cue for a label if at least this share of the reviews with the term have the label.
+MIN_RELIABILITY = 0.8
 
-# Every review has this term. Its weights are each aspect's intercepts.
-BIAS_TERM = ""
-
-PENALTY = 0.001
-ITERATIONS = 30
-
-# Weights are multiples of this, so their sums are exact and equal texts get equal results.
-_WEIGHT_STEP = 2.0**-24
-
-_WEIGHTS = Dataset(
-    "sentiment model", {"model_id": "string", "term": "string", "weights": "array<double>"}
+_CUES = Dataset(
+    "sentiment model",
+    {"model_id": "string", "term": "string", "verdict": "string", "reliability": "double"},
 )
 
+# What a cue can point to. An aspect that no cue speaks of is neutral.
+_VERDICTS = [f"{aspect}_{label}" for aspect in ASPECTS for label in ("positive", "negative")]
+
 # Small Latin letters with marks, each with its bare letter. The stroke of 'đ' does not decompose.
 _BARE_LETTERS = {"đ": "d"} | {
     letter: bare
@@ -57,60 +51,64 @@ def with_terms(reviews: DataFrame) -> DataFrame:
     unmarked = F.regexp_replace(bare, r"\p{Mn}+", "")
     words = F.regexp_extract_all(unmarked, F.lit(r"\p{L}+|\p{So}|[.,;!?\n]"), 0)
 
-    def pairs(gap: int) -> str:
-        later = f"slice(_words, {gap + 1}, size(_words))"
-        return f"transform({later}, (word, i) -> concat(_words[i], ' ', word))"
+    def pairs(gap: int) -> Column:
+        later = F.slice("_words", gap + 1, F.size("_words"))
+        return F.transform(later, lambda word, i: F.concat(F.col("_words")[i], F.lit(" "), word))
+
+    terms = F.array_distinct(F.concat("_words", pairs(1), pairs(2)))
+    return evaluated_once(reviews, "_words", words).withColumn("terms", terms).drop("_words")
+
 
-    terms = f"array_distinct(concat(array('{BIAS_TERM}'), _words, {pairs(1)}, {pairs(2)}))"
-    return evaluated_once(reviews, "_words", words).withColumn("terms", F.expr(terms)).drop("_words")
+def _per_term(reviews: DataFrame, *keep: str) -> DataFrame:
+    # A plain `explode` makes the optimizer test the list for emptiness, and so build it twice more.
+    return with_terms(reviews).select(*keep, F.explode_outer("terms").alias("term"))
+
+
+def _best_per_verdict(value: Column) -> list[Column]:
+    return [F.max(F.when(F.col("verdict") == name, value)).alias(name) for name in _VERDICTS]
 
 
 @dataclass(frozen=True)
 class TermModel:
-    """`weights` holds, per `term`, one number for each aspect and sentiment."""
+    """`cues` has one row per `term` and the `verdict` that it points to, with its `reliability`."""
 
     model_id: str
-    weights: DataFrame
+    cues: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TermModel:
         """A private copy of the saved model, which a later promotion cannot pull away."""
-        weights = materialize(_WEIGHTS.read_path(spark, path))
-        n_terms, model_id = weights.agg(F.count("*"), F.max("model_id")).first()
-        if not 0 < n_terms <= MAX_FEATURES + 1:
-            raise ValueError(f"{path} holds {n_terms} terms and is no sentiment model")
-        return cls(model_id, weights)
+        saved = materialize(_CUES.read_path(spark, path))
+        title = saved.where("model_id IS NOT NULL").first()
+        if title is None:
+            raise ValueError(f"{path} holds no sentiment model")
+        return cls(title.model_id, saved.where("term IS NOT NULL").drop("model_id"))
 
     def save(self, folder: str, name: str) -> None:
-        """Write the model as the table `name` inside `folder`."""
-        self.weights.write.mode("overwrite").parquet(f"{folder}/{name}")
+        """Write the cues, and one row that names the model, as the table `name` inside `folder`."""
+        title = small_frame(self.cues.sparkSession, [(self.model_id,)], "model_id string")
+        table = title.unionByName(self.cues, allowMissingColumns=True)
+        table.write.mode("overwrite").parquet(f"{folder}/{name}")
 
     def judge(self, reviews: DataFrame, key: Sequence[str]) -> DataFrame:
-        """One row per review and aspect, with `sentiment` and `confidence`. `key` is unique."""
-        width = len(SENTIMENTS)
-        terms = with_terms(reviews).select(*key, F.explode("terms").alias("term"))
-        sums = ", ".join(f"sum(weights[{i}])" for i in range(len(ASPECTS) * width))
-        evidence = (
-            terms.join(F.broadcast(self.weights), "term")
-            .groupBy(*key)
-            .agg(F.expr(f"array({sums}) AS evidence"))
-        )
-        aspects = ", ".join(
-            f"struct('{aspect}' AS aspect, slice(evidence, {no * width + 1}, {width}) AS logits)"
-            for no, aspect in enumerate(ASPECTS)
-        )
-        odds = " + ".join(f"exp(logits[{i}] - array_max(logits))" for i in range(width))
-        best = "int(array_position(logits, array_max(logits)))"
-        return (
-            reviews.join(evidence, list(key))
-            .selectExpr(*reviews.columns, f"inline(array({aspects}))")
-            .selectExpr(
-                *reviews.columns,
-                "aspect",
-                f"elt({best}, {', '.join(map(repr, SENTIMENTS))}) AS sentiment",
-                f"1 / ({odds}) AS confidence",
-            )
-        )
+        """One row per review and aspect, with `sentiment` and `confidence`. `key` is unique.
+
+        A loaded model is a stored table, so the planner knows whether it is small enough to
+        broadcast.
+        """
+        found = _per_term(reviews, *key).join(self.cues, "term")
+        strongest = found.groupBy(*key).agg(*_best_per_verdict(F.col("reliability")))
+        evidence = reviews.join(strongest, list(key), "left").fillna(0.0, _VERDICTS)
+        return evidence.select(*reviews.columns, F.inline(F.array(*map(_judgement, ASPECTS))))
+
+
+def _judgement(aspect: str) -> Column:
+    up, down = F.col(f"{aspect}_positive"), F.col(f"{aspect}_negative")
+    sentiment = F.when(up > down, "positive").when(down > up, "negative").otherwise("neutral")
+    confidence = F.when(up != down, F.greatest(up, down)).when(up > 0, MIXED).otherwise(SILENT)
+    return F.struct(
+        F.lit(aspect).alias("aspect"), sentiment.alias("sentiment"), confidence.alias("confidence")
+    )
 
 
 def train(long_labels: DataFrame, model_id: str) -> TermModel:
@@ -118,40 +116,21 @@ def train(long_labels: DataFrame, model_id: str) -> TermModel:
     # Back to one row per review, so that each text is cut into terms once, not once per aspect.
     reviews = (
         long_labels.where(has_text("review"))
+        .withColumn("verdict", F.concat_ws("_", "aspect", "label"))
         .groupBy("review_id", "review")
-        .agg(F.collect_list(F.struct("aspect", "label")).alias("labels"))
+        .agg(*_best_per_verdict(F.lit(1)))
     )
-    weights = defaultdict(lambda: np.zeros((len(ASPECTS), len(SENTIMENTS))))
-    weights[BIAS_TERM][:] = 0.0
-    with cached(materialize(with_terms(reviews).select("terms", "labels"))) as examples:
-        for feature, column in _fit(examples):
-            aspect, _, term = feature.partition(":")
-            weights[term][ASPECTS.index(aspect)] = np.rint(column / _WEIGHT_STEP) * _WEIGHT_STEP
-    rows = [(model_id, term, matrix.ravel()) for term, matrix in weights.items()]
-    table = small_frame(long_labels.sparkSession, rows, ddl(_WEIGHTS.columns))
-    return TermModel(model_id, table.coalesce(1))
-
-
-def _fit(examples: DataFrame) -> list[tuple[str, np.ndarray]]:
-    """Each 'aspect:term' with its weight per sentiment. One regression serves all aspects."""
-    n_reviews = examples.count()
-    if not n_reviews:
-        return []
-    classes = {"ml_attr": {"type": "nominal", "num_vals": len(SENTIMENTS)}}
-    label = F.array_position(F.lit(list(SENTIMENTS)), F.col("label")) - 1.0
-    crossed = examples.select("terms", F.inline("labels")).select(
-        F.expr("transform(terms, term -> concat(aspect, ':', term)) AS crossed"),
-        label.alias("label", metadata=classes),
+    cues = (
+        _per_term(reviews, *_VERDICTS)
+        .groupBy("term")
+        .agg(F.count("*").alias("n"), *(F.count(name).alias(name) for name in _VERDICTS))
+        .unpivot(["term", "n"], _VERDICTS, "verdict", "n_agree")
+        .select("term", "verdict", _reliability(F.col("n_agree"), F.col("n")).alias("reliability"))
+        .where(F.col("term").isNotNull() & (F.col("reliability") >= MIN_RELIABILITY))
     )
-    vocabulary = CountVectorizer(
-        inputCol="crossed", outputCol="features", minDF=min(n_reviews, 2), vocabSize=MAX_FEATURES
-    ).fit(crossed)
-    regression = LogisticRegression(
-        family="multinomial",
-        fitIntercept=False,
-        regParam=PENALTY,
-        elasticNetParam=1.0,
-        maxIter=ITERATIONS,
-    ).fit(vocabulary.transform(crossed))
-    columns = regression.coefficientMatrix.toArray().T
-    return [pair for pair in zip(vocabulary.vocabulary, columns) if pair[1].any()]
+    return TermModel(model_id, cues)
+
+
+def _reliability(n_agree: Column, n: Column) -> Column:
+    """The share `n_agree / n` less one standard error (Wilson's bound), so rare terms rank low."""
+    return (n_agree + 0.5 - F.sqrt(n_agree * (1 - n_agree / n) + 0.25)) / (n + 1)

@@ -8,8 +8,7 @@ from millrace.sources.topics import MESSAGE_COLUMNS
 # What a review can be about, spelled as in the results and the label file's header.
 ASPECTS = ("Price", "Shipping", "Outlook", "Quality", "Size", "Shop_Service", "General", "Others")
 
-# Neutral comes first, so that it wins a tie.
-SENTIMENTS = ("neutral", "positive", "negative")
+SENTIMENTS = ("positive", "neutral", "negative")
 
 FIELDS = {"review": "string"}
 
