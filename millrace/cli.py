@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.session import build_session
+from millrace.streaming import health
 
 AREAS = ("fraud", "reviews", "traffic", "monitoring", "gateway")
 ROWS_SHOWN = 40
@@ -58,12 +59,15 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, k
 
 def _add_command(commands, name: str, function: Callable) -> None:
     text = inspect.getdoc(function)
-    parser = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
+    headline = text.splitlines()[0].replace("%", "%%")
+    parser = commands.add_parser(name, help=headline, description=text)
     kinds = typing.get_type_hints(function)
     for parameter in list(inspect.signature(function).parameters.values())[1:]:
         _add_option(parser, parameter, kinds[parameter.name])
     if kinds["return"] is DataFrame:
         parser.add_argument("--output", help="a new Parquet folder for the result; default: print")
+    if kinds["return"] is StreamingQuery:
+        parser.add_argument("--progress", help="a folder in which to record every batch")
     parser.set_defaults(run=function)
 
 
@@ -72,7 +76,8 @@ def build_parser() -> argparse.ArgumentParser:
     areas = parser.add_subparsers(required=True, metavar="AREA")
     for area in AREAS:
         about = importlib.import_module(f"millrace.{area}").__doc__
-        commands = areas.add_parser(area, help=about).add_subparsers(required=True, metavar="COMMAND")
+        area_parser = areas.add_parser(area, help=about)
+        commands = area_parser.add_subparsers(required=True, metavar="COMMAND")
         for name, function in functions_of(area, "commands").items():
             _add_command(commands, name, function)
         reports = commands.add_parser("report", help="Run a job or report over a data folder.")
@@ -84,9 +89,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, options: dict) -> None:
     """Run a parsed command: wait for its streams, or deliver its result."""
-    function, output = options.pop("run"), options.pop("output", None)
+    function = options.pop("run")
+    output, progress = options.pop("output", None), options.pop("progress", None)
     result = function(spark, **options)
-    if isinstance(result, StreamingQuery):
+    if isinstance(result, StreamingQuery) and progress:
+        health.follow(spark, result, health.progress_table(progress))
+    elif isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame) and output:
         result.write.parquet(output)

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.fraud import dashboard, evaluation, records, scoring, summaries, training
+from millrace.fraud.features import FittedFeatures
 from millrace.fraud.live import LiveProfiles, MinuteTrend, ResendFilter
 from millrace.fraud.model import FraudModel, scored
 from millrace.fraud.network import NetworkModel
 from millrace.fraud.rules import RuleSet
 from millrace.fraud.schema import TRANSACTIONS
-from millrace.fraud.store import FraudStore, history_table, mirror_table
+from millrace.fraud.store import MAIN_TABLES, FraudStore, history_table, mirror_table
 from millrace.operators.ranking import top
-from millrace.sources.databases import Database
-from millrace.sources.topics import open_topic, send_paced
+from millrace.sources.databases import Database, DatabaseTable
+from millrace.sources.topics import open_topic, send
 
 Panel = Literal["kpis", "histogram", "per-minute", "risk", "rules", "transactions", "alerts"]
 
@@ -31,10 +32,7 @@ def _transactions(spark: SparkSession, path: str) -> DataFrame:
 def publish(spark: SparkSession, exports: str, topic: str, per_second: float | None = None) -> None:
     """Publish exported transactions to a topic as JSON messages."""
     messages = records.to_messages(_transactions(spark, exports))
-    if per_second is None:
-        open_topic(topic).send(messages)
-    else:
-        send_paced(messages, open_topic(topic), "txn_id", per_second)
+    send(messages, open_topic(topic), "txn_id", per_second)
 
 
 def score(
@@ -73,7 +71,8 @@ def backfill(
 ) -> None:
     """Score exported transactions into monthly partitions; --months as in 202509 202510."""
     scorer, rule_set = FraudModel.load(spark, model), RuleSet.load(spark, rules)
-    scoring.backfill(_transactions(spark, exports), scorer, rule_set, history_table(history), months)
+    transactions = _transactions(spark, exports)
+    scoring.backfill(transactions, scorer, rule_set, history_table(history), months)
 
 
 def trend(
@@ -106,6 +105,18 @@ def follow_users(
         spark.streams.awaitAnyTermination()
 
 
+def show_live(
+    spark: SparkSession, folder: str, job: Literal["trend", "drop-resends", "follow-users"]
+) -> DataFrame:
+    """The current figures that one of the live jobs keeps in its folder."""
+    figures = {
+        "trend": MinuteTrend(folder).trend,
+        "drop-resends": ResendFilter(folder).events,
+        "follow-users": LiveProfiles(folder).profiles,
+    }
+    return figures[job].current(spark)
+
+
 def summarise(spark: SparkSession, exports: str, folder: str, model: str, load: str) -> None:
     """Merge one load of exports into daily statistics, user profiles and the device log.
 
@@ -125,6 +136,30 @@ def train(spark: SparkSession, exports: str, model: str) -> DataFrame:
     return evaluation.threshold_report(predictions)
 
 
+def fit_features(spark: SparkSession, exports: str, folder: str) -> None:
+    """Fit the category dictionary and the scaler, and save them to a new folder."""
+    fitted, transactions = FittedFeatures(folder), _transactions(spark, exports)
+    fitted.fit_codes(transactions)
+    fitted.fit_scaler(transactions)
+
+
+def refit(
+    spark: SparkSession, exports: str, model: str, new_model: str, features: str | None = None
+) -> None:
+    """Refit a model's weights on all labelled transactions and save it to a new folder.
+
+    With --features, a folder from fit-features, the model first takes on that dictionary and
+    scaler.
+    """
+    prepared = FraudModel.load(spark, model)
+    if features:
+        prepared = FittedFeatures(features).applied_to(spark, prepared)
+    fit = training.refit_weights(_transactions(spark, exports), prepared)
+    if fit is None:
+        raise ValueError("refitting needs transactions with each of the two labels")
+    fit.model.save(spark, new_model)
+
+
 def check_rules(spark: SparkSession, rules: str, topic: str) -> DataFrame:
     """Report the rules that can never work, and how often the others hit the topic's messages."""
     events = records.readable(open_topic(topic).read(spark))
@@ -137,6 +172,19 @@ def export_alerts(spark: SparkSession, store: str, since: datetime | None = None
     scoring.export_alerts(FraudStore.open(spark, store).alerts.read_since(spark, since), table)
 
 
+def export(
+    spark: SparkSession,
+    store: str,
+    tables: Sequence[Literal["raw", "predictions", "features", "rules_log"]],
+    since: datetime | None = None,
+) -> None:
+    """Copy other tables of the store to that database, each under its name after 'fraud_'."""
+    database, source = Database.from_settings(spark), FraudStore.open(spark, store)
+    for name in tables:
+        table = source.table(name)
+        DatabaseTable.like(table, database, f"fraud_{name}").export(table.read_since(spark, since))
+
+
 def repair_mirror(
     spark: SparkSession, store: str, mirror: str, since: datetime | None = None
 ) -> None:
@@ -181,6 +229,13 @@ def purge(spark: SparkSession, store: str, before: datetime) -> DataFrame:
     return FraudStore.open(spark, store).purge(spark, before)
 
 
+def compact(spark: SparkSession, store: str, days: Sequence[str]) -> None:
+    """Merge the small files of finished days, as in 2025-09-30, while the job is stopped."""
+    tables = FraudStore.open(spark, store)
+    for name in MAIN_TABLES:
+        tables.table(name).compact(spark, days)
+
+
 def reset(spark: SparkSession, store: str) -> None:
     """Start the store afresh: empty tables, and the topic is read again from its beginning."""
     FraudStore.reset(spark, store)

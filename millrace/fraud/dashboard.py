@@ -167,8 +167,9 @@ def top_features(transactions: DataFrame, model: FraudModel, n: int = 3) -> Data
     flagged = transactions.withColumn("fraud_score", model.score()).where(is_flagged())
     explained = flagged.select("txn_id", "fraud_score", model.contributions().alias("parts"))
     # Ascending by the negated contribution, then by the feature's place in the model.
-    strongest = f"slice(sort_array(transform(parts, (part, i) -> struct(-part AS less, i))), 1, {n})"
-    ranked = explained.distinct().selectExpr("txn_id", "fraud_score", f"posexplode({strongest})")
+    keyed = F.transform("parts", lambda part, i: F.struct((-part).alias("less"), i.alias("i")))
+    strongest = F.slice(F.sort_array(keyed), 1, n)
+    ranked = explained.distinct().select("txn_id", "fraud_score", F.posexplode(strongest))
     return ranked.select(
         "txn_id",
         (F.col("pos") + 1).alias("rank"),

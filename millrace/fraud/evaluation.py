@@ -107,7 +107,8 @@ def field_quality(messages: DataFrame) -> DataFrame:
     """
 
     def gaps(prefix: str) -> str:
-        return " + ".join(f"IF({prefix}{name} IS NULL, {1 << i}L, 0L)" for i, name in enumerate(FIELDS))
+        bits = (f"IF({prefix}{name} IS NULL, {1 << i}L, 0L)" for i, name in enumerate(FIELDS))
+        return " + ".join(bits)
 
     events = records.readable(messages).select(
         *MESSAGE_KEY, records.source(), "payload", F.expr(gaps("")).alias("missing")

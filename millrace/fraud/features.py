@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.fraud.model import FraudModel, is_flagged
+from millrace.fraud.model import Feature, FraudModel, is_flagged
 from millrace.fraud.schema import CATEGORICAL, NUMERIC
 from millrace.functions.times import floor_time
 from millrace.functions.values import ratio, sql_literal
@@ -18,6 +19,9 @@ from millrace.sources.topics import MESSAGE_KEY
 
 NULL_CATEGORY = "None"
 
+# A model carries its dictionary inside the scoring expression, which has room for this many.
+MAX_MODEL_CATEGORIES = 10_000
+
 
 def _category_sql(name: str) -> str:
     return f"coalesce(string({name}), '{NULL_CATEGORY}')"
@@ -88,6 +92,42 @@ def category_codes(
     return coded.select(*within, "feature", "category", F.col("code").cast("int"), "n_transactions")
 
 
+@dataclass(frozen=True)
+class FittedFeatures:
+    """A new folder in which a dictionary and a scaler are saved for later scoring."""
+
+    folder: str
+
+    def fit_codes(self, transactions: DataFrame) -> None:
+        arrival = ["received_at", "txn_id"]
+        once = transactions.select(*arrival, *CATEGORICAL).distinct()
+        category_codes(once, arrival).write.parquet(f"{self.folder}/codes")
+
+    def fit_scaler(self, transactions: DataFrame) -> None:
+        fit_scaler(transactions).write.parquet(f"{self.folder}/scaler")
+
+    def codes(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.folder}/codes")
+
+    def scaler(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.folder}/scaler")
+
+    def applied_to(self, spark: SparkSession, model: FraudModel) -> FraudModel:
+        """The model with this dictionary and scaler. Its weights then need to be refitted."""
+        codes = self.codes(spark).orderBy("code")
+        listed = collect_small(codes, MAX_MODEL_CATEGORIES, "categories")
+        fitted = collect_small(self.scaler(spark), len(NUMERIC), "features")
+        scaling = {row.feature: {"center": row.center, "spread": row.spread} for row in fitted}
+
+        def prepared(feature: Feature) -> Feature:
+            if feature.name in scaling:
+                return replace(feature, **scaling[feature.name])
+            own = tuple(row.category for row in listed if row.feature == feature.name)
+            return replace(feature, categories=own)
+
+        return replace(model, features=tuple(map(prepared, model.features)))
+
+
 def batch_fitted_scores(events: DataFrame, model: FraudModel, seconds: int = 3600) -> DataFrame:
     """Each event's score when codes and means are refitted per batch, beside its ordinary score.
 

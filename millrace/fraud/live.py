@@ -118,7 +118,8 @@ class ResendFilter:
 
         def copies(batch: DataFrame) -> DataFrame:
             events = records.readable(batch)
-            return events.select(*MESSAGE_KEY, "received_at", "source_id", digest, sent_at).distinct()
+            seen = events.select(*MESSAGE_KEY, "received_at", "source_id", digest, sent_at)
+            return seen.distinct()
 
         return self.events.start(messages, copies, f"{self.folder}/checkpoint", every)
 

@@ -28,12 +28,12 @@ class NetworkModel(FraudModel):
     def from_files(
         cls, spark: SparkSession, scaler_path: str, network_path: str, version: str = "v1"
     ) -> NetworkModel:
-        """A scaler in the layout of the model table, whose weights are ignored, and an ONNX file."""
+        """A scaler in the model table's layout, whose weights are ignored, and an ONNX file."""
         scaler = FraudModel.load(spark, scaler_path)
         network = ship_network(spark, network_path)
         width = open_network(network.value).get_inputs()[0].shape[-1]
         if width != len(scaler.features):
-            raise ValueError(f"the network takes {width} inputs, the scaler gives {len(scaler.features)}")
+            raise ValueError(f"the network takes {width} inputs, not {len(scaler.features)}")
         return cls(scaler.features, version=version, network=network)
 
     def score(self) -> Column:

@@ -14,7 +14,7 @@ from millrace.fraud import dashboard, evaluation, features, records, scoring, su
 from millrace.fraud.live import LiveProfiles, MinuteTrend, ResendFilter
 from millrace.fraud.model import INTERCEPT, FraudModel, is_alert, prediction, scored
 from millrace.fraud.rules import RuleSet
-from millrace.fraud.schema import CATEGORICAL, FIELDS, MESSAGES, MODEL, RULES, TRANSACTIONS
+from millrace.fraud.schema import FIELDS, MESSAGES, MODEL, RULES, TRANSACTIONS
 from millrace.fraud.store import FraudStore, history_table, mirror_table
 from millrace.functions.times import newest_time
 from millrace.operators.ranking import latest
@@ -49,14 +49,6 @@ def _new_store(spark: SparkSession) -> FraudStore:
     return FraudStore.open(spark, scratch_folder(spark, "fraud-store"))
 
 
-def _saved(rows: DataFrame, name: str) -> DataFrame:
-    """Fitted parameters written to a table of their own, as later scoring would read them."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, name)}/{name}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the exported transactions to a topic folder; the messages as they were stored."""
     messages = records.to_messages(_transactions(spark, data_dir))
@@ -226,9 +218,9 @@ def device_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the dictionary of category codes, by order of first appearance."""
-    arrival = ["received_at", "txn_id"]
-    once = _transactions(spark, data_dir).select(*arrival, *CATEGORICAL).distinct()
-    return _saved(features.category_codes(once, arrival), "category-codes")
+    fitted = features.FittedFeatures(scratch_folder(spark, "fraud-features"))
+    fitted.fit_codes(_transactions(spark, data_dir))
+    return fitted.codes(spark)
 
 
 def mean_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +230,9 @@ def mean_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a standard scaler; with the range of the values it gives."""
-    return _saved(features.fit_scaler(_transactions(spark, data_dir)), "scaler")
+    fitted = features.FittedFeatures(scratch_folder(spark, "fraud-features"))
+    fitted.fit_scaler(_transactions(spark, data_dir))
+    return fitted.scaler(spark)
 
 
 def batch_fitted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +254,8 @@ def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         weights = {feature.name: feature.weight for feature in fit.model.features}
         weights[INTERCEPT] = fit.model.intercept
         rows = [(name, weight, fit.objective, fit.n_train) for name, weight in weights.items()]
-    return small_frame(spark, rows, "feature string, weight double, objective double, n_train bigint")
+    columns = "feature string, weight double, objective double, n_train bigint"
+    return small_frame(spark, rows, columns)
 
 
 def model_training(spark: SparkSession, data_dir: str) -> DataFrame:

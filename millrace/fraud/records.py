@@ -14,6 +14,7 @@ from millrace.fraud.schema import FIELDS, UNKNOWN_SOURCE
 from millrace.functions.payloads import any_present, to_json_object, with_members
 from millrace.functions.times import event_time
 from millrace.functions.values import cleaned_sql
+from millrace.sources.topics import MESSAGE_COLUMNS
 
 
 def parse(messages: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def dead_letters(parsed: DataFrame) -> DataFrame:
         .otherwise("no_fields")
     )
     unreadable = parsed.where("NOT readable")
-    return unreadable.select("shard", "log_offset", "received_at", "payload", reason.alias("reason"))
+    return unreadable.select(*MESSAGE_COLUMNS, reason.alias("reason"))
 
 
 def to_messages(transactions: DataFrame) -> DataFrame:

@@ -133,7 +133,7 @@ class ScoringJob:
         log.info("batch %d: %d messages", batch_no, extent.n_rows)
 
     def _try_mirror(self, predictions: DataFrame, batch_no: int) -> None:
-        """An outage of the analytics store must not hold up scoring; the gap can be filled later."""
+        """An outage of the analytics store must not hold up scoring; its gap is filled later."""
         try:
             write_mirror(predictions, self.mirror)
         except Exception:
@@ -150,19 +150,18 @@ def start_alerts(
 def alert_database_table(database: Database) -> DatabaseTable:
     """The alert table that the case workers' tools read."""
     columns = {
-        "transaction_id": "VARCHAR(900) NOT NULL",
+        "transaction_id": f"{database.text_type} NOT NULL",
         "fraud_score": "DOUBLE PRECISION",
         "alert_level": "VARCHAR(10)",
         "reason": "VARCHAR(100)",
         "created_at": "TIMESTAMP",
     }
-    return DatabaseTable(database, "fraud_alerts", columns, key="transaction_id", time="created_at")
+    return DatabaseTable(database, "fraud_alerts", columns, ("transaction_id",), time="created_at")
 
 
 def export_alerts(alerts: DataFrame, table: DatabaseTable) -> None:
     """Add the alerts that the database lacks. A failed write is raised and changes nothing."""
-    table.create(alerts.sparkSession)
-    table.insert_new(alerts.withColumnRenamed("received_at", "created_at"))
+    table.export(alerts.withColumnRenamed("received_at", "created_at"))
 
 
 def received_in(transactions: DataFrame, months: Iterable[int]) -> DataFrame:
@@ -170,7 +169,8 @@ def received_in(transactions: DataFrame, months: Iterable[int]) -> DataFrame:
     chosen = F.lit(False)
     for month in months:
         received = F.col("received_at")
-        chosen |= (received >= F.lit(month_start(month))) & (received < F.lit(month_start(month, 1)))
+        begins, ends = F.lit(month_start(month)), F.lit(month_start(month, 1))
+        chosen |= (received >= begins) & (received < ends)
     return transactions.where(chosen)
 
 

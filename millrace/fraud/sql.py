@@ -5,7 +5,8 @@ from millrace.sources.sql import event_time, messages, year_month
 
 _FIELD_LIST = ", ".join(FIELDS)
 _AS_JSON = f"to_json(struct_pack({_FIELD_LIST}))::VARCHAR"
-_RISK = "CASE WHEN fraud_score >= 0.8 THEN 'HIGH' WHEN fraud_score >= 0.5 THEN 'MEDIUM' ELSE 'LOW' END"
+_RISK = """
+    CASE WHEN fraud_score >= 0.8 THEN 'HIGH' WHEN fraud_score >= 0.5 THEN 'MEDIUM' ELSE 'LOW' END"""
 _REASON = "printf('Fraud score %.3f', fraud_score)"
 _NEAREST_MILLISECOND = "make_timestamptz((epoch_us(happened_at) + 500) // 1000 * 1000)"
 
@@ -38,7 +39,9 @@ _JUDGING = f"""
         FROM cells JOIN fraud_model ON feature = field
         WHERE feature IN {NUMERIC + CATEGORICAL}
     ),
-    intercept AS (SELECT coalesce(sum(weight), 0) AS z FROM fraud_model WHERE feature = 'intercept'),
+    intercept AS (
+        SELECT coalesce(sum(weight), 0) AS z FROM fraud_model WHERE feature = 'intercept'
+    ),
     scored AS (
         SELECT records.*, 1 / (1 + exp(-((FROM intercept) + coalesce(z, 0)))) AS fraud_score
         FROM records LEFT JOIN (
@@ -55,7 +58,9 @@ _RULES = f"""
             SELECT *, regexp_extract_all(condition, '{_OPERAND}|{_SIGN}') AS tokens,
                 unnest(range(1, len(tokens), 2)) AS i
             FROM fraud_rules JOIN (VALUES {_KINDS}) kinds(feature, is_text) USING (feature)
-            WHERE regexp_full_match(condition, ' *(?:{_OPERAND})(?: *(?:{_SIGN}) *(?:{_OPERAND}))+ *')
+            WHERE regexp_full_match(
+                condition, ' *(?:{_OPERAND})(?: *(?:{_SIGN}) *(?:{_OPERAND}))+ *'
+            )
         )
     ),
     outcomes AS (
@@ -127,7 +132,8 @@ PUBLISHED_MESSAGES = f"""{HISTORY}
         {" + ".join(f"({name} IS NULL)::INTEGER" for name in FIELDS)} AS n_null
     FROM records"""
 
-PARSED_MESSAGES = f"WITH {_ALL_MESSAGES} SELECT shard, log_offset, received_at, {_FIELD_LIST} FROM messages"
+PARSED_MESSAGES = f"""WITH {_ALL_MESSAGES}
+    SELECT shard, log_offset, received_at, {_FIELD_LIST} FROM messages"""
 
 DEAD_LETTERS = f"""WITH {_ALL_MESSAGES}
     SELECT shard, log_offset, received_at, payload,
@@ -142,7 +148,8 @@ FIELD_QUALITY = f"""{LIVE}
         avg((text IS NULL)::INTEGER) AS missing_share
     FROM (
         SELECT feed, field, text,
-            coalesce(json_type(members[list_position({list(FIELDS)}, field)]), 'NULL') = 'NULL' AS absent
+            coalesce(json_type(members[list_position({list(FIELDS)}, field)]), 'NULL') = 'NULL'
+                AS absent
         FROM cells JOIN records USING (id)
     )
     GROUP BY ALL"""
@@ -165,7 +172,8 @@ SIZES_AROUND_PURGE = f"""{LIVE}, {TABLE_SIZES},
     FROM (
         SELECT table_name, n_rows AS n_before,
             CASE WHEN table_name IN ('raw', 'predictions') THEN (SELECT count(*) FROM expired)
-                WHEN table_name = 'rules_log' THEN (SELECT count(*) FROM hits JOIN expired USING (id))
+                WHEN table_name = 'rules_log'
+                    THEN (SELECT count(*) FROM hits JOIN expired USING (id))
                 ELSE 0 END AS n_deleted
         FROM sizes
     )"""
@@ -201,11 +209,13 @@ MINUTE_TREND = f"""{LIVE}
     SELECT date_trunc('minute', happened_at) AS minute, count(*) AS n_events,
         count(*) FILTER (fraud_score > 0.5) AS n_fraud, max(fraud_score) AS max_fraud_score
     FROM scored
-    WHERE date_trunc('minute', received_at) <= date_trunc('minute', happened_at) + INTERVAL 10 MINUTES
+    WHERE date_trunc('minute', received_at)
+        <= date_trunc('minute', happened_at) + INTERVAL 10 MINUTES
     GROUP BY ALL"""
 
 FIRST_COPIES = f"""{LIVE}
-    SELECT shard, log_offset, received_at, source_id, count(*) OVER (PARTITION BY payload) AS n_copies
+    SELECT shard, log_offset, received_at, source_id,
+        count(*) OVER (PARTITION BY payload) AS n_copies
     FROM records
     QUALIFY row_number() OVER (PARTITION BY payload ORDER BY received_at, shard, log_offset) = 1"""
 
@@ -278,7 +288,8 @@ MEAN_IMPUTED = f"""{HISTORY}, {_FILLED}
     FROM filled GROUP BY id"""
 
 SCALER = f"""{HISTORY}, {_FILLED}
-    SELECT feature, n_present, center, spread, coalesce((lowest - center) / spread, 0) AS min_scaled,
+    SELECT feature, n_present, center, spread,
+        coalesce((lowest - center) / spread, 0) AS min_scaled,
         coalesce((highest - center) / spread, 0) AS max_scaled
     FROM (
         SELECT field AS feature, count(number) AS n_present, coalesce(max(center), 0) AS center,
@@ -317,7 +328,8 @@ _NUMERIC_FIGURES = """
     FROM cells GROUP BY field"""
 
 FEATURE_DRIFT = f"""
-    SELECT feature, history.mean AS history_mean, history.std AS history_std, live.mean AS live_mean,
+    SELECT feature, history.mean AS history_mean, history.std AS history_std,
+        live.mean AS live_mean,
         history.missing AS history_missing, live.missing AS live_missing,
         (live.mean - history.mean) / nullif(history.std, 0) AS shift
     FROM (SELECT unnest({list(NUMERIC)}) AS feature)
@@ -377,10 +389,13 @@ KPIS = f"{HISTORY} SELECT {_KPIS} FROM (SELECT *, max(received_at) OVER () AS ne
 
 LATEST_KPIS = f"""{HISTORY}
     SELECT {_KPIS}
-    FROM (SELECT *, max(received_at) OVER () AS newest FROM scored QUALIFY {_NEWEST_FIRST} <= 500)"""
+    FROM (
+        SELECT *, max(received_at) OVER () AS newest FROM scored QUALIFY {_NEWEST_FIRST} <= 500
+    )"""
 
 SCORE_HISTOGRAM = f"""{HISTORY}
-    SELECT bin, prediction, bin / 30 AS bin_low, (bin + 1) / 30 AS bin_high, count(*) AS n_transactions
+    SELECT bin, prediction, bin / 30 AS bin_low, (bin + 1) / 30 AS bin_high,
+        count(*) AS n_transactions
     FROM (
         SELECT least(floor(30 * fraud_score), 29)::INTEGER AS bin,
             (fraud_score > 0.5)::INTEGER AS prediction
@@ -433,7 +448,9 @@ CASE_RECORDS = f"""{HISTORY}
 
 TOP_FEATURES = f"""{HISTORY}
     SELECT txn_id,
-        row_number() OVER (PARTITION BY id ORDER BY weight * scaled DESC, feature_no, feature)::INTEGER
+        row_number() OVER (
+            PARTITION BY id ORDER BY weight * scaled DESC, feature_no, feature
+        )::INTEGER
             AS rank,
         feature, weight * scaled AS contribution, fraud_score
     FROM parts JOIN scored USING (id) WHERE fraud_score > 0.5 QUALIFY rank <= 3"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.text import or_empty
@@ -101,9 +101,14 @@ def stage_funnel(records: DataFrame) -> DataFrame:
     )
     trails = texts.groupBy("partner", "seen").count()
     per_stage = trails.select("*", F.posexplode(F.lit(list(STAGES))).alias("place", "stage"))
+    reached, went_on = F.getbit("seen", "place") == 1, F.expr("shiftright(seen, place) > 1")
+
+    def texts_that(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
     return per_stage.groupBy("partner", "stage").agg(
         F.sum("count").alias("n_texts"),
-        F.expr("sum(count * getbit(seen, place)) AS n_reached"),
-        F.expr("sum(IF(shiftright(seen, place) = 1, count, 0)) AS n_ended"),
-        F.expr("sum(IF(shiftright(seen, place) > 1, count * (1 - getbit(seen, place)), 0)) AS n_skipped"),
+        texts_that(reached).alias("n_reached"),
+        texts_that(reached & ~went_on).alias("n_ended"),
+        texts_that(~reached & went_on).alias("n_skipped"),
     )

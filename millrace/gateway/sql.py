@@ -5,7 +5,8 @@ from millrace.sources.sql import year_month
 
 _RECORDS = f"""
     WITH records AS (
-        SELECT *, {year_month("created_at")} AS yyyymm, coalesce(event_time, created_at) AS happened_at,
+        SELECT *, {year_month("created_at")} AS yyyymm,
+            coalesce(event_time, created_at) AS happened_at,
             max(created_at) OVER () AS newest
         FROM (SELECT DISTINCT * FROM sms_messages)
     )"""

@@ -100,7 +100,8 @@ def parse_rules(text: str) -> list[AlertRule]:
 
 def default_rules(*alerts: str) -> list[AlertRule]:
     """The rules that come with the library: those named, or all."""
-    rules = parse_rules(resources.files(__package__).joinpath("alert_rules.toml").read_text("utf-8"))
+    packaged = resources.files(__package__).joinpath("alert_rules.toml")
+    rules = parse_rules(packaged.read_text("utf-8"))
     by_name = {rule.alert: rule for rule in rules}
     return [by_name[alert] for alert in alerts] or rules
 

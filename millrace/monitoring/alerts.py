@@ -10,6 +10,7 @@ import operator
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ EPISODE_COLUMNS = {
     "last_at": "timestamp",
 }
 _TEXT_COLUMNS = {"severity": "string", "summary": "string", "description": "string"}
-_KEYS = ("series", "alert")
+_KEYS = (*series.KEY, "alert")
 
 
 def _values(rows: DataFrame, rule: AlertRule) -> DataFrame:
@@ -54,7 +55,7 @@ def _used_shares(rows: DataFrame, rule: AlertRule) -> DataFrame:
     )
     pairs = (
         series.sliced(points)
-        .groupBy("series", "slice", "t")
+        .groupBy(*series.CHUNK, "t")
         .agg(
             F.expr("max(IF(is_total, value, NULL)) AS total"),
             F.expr("max(IF(is_total, NULL, value)) AS free"),
@@ -75,10 +76,11 @@ def _p95s(rows: DataFrame, rule: AlertRule) -> DataFrame:
     """A histogram's buckets act as one series, read whenever its overflow bucket is sampled."""
     seconds = rule.window_seconds
     steps = series.steps(series.samples(buckets.only_buckets(rows)), lookback=seconds)
-    reading = ["series", "slice", "t"]
+    reading = [*series.CHUNK, "t"]
     scrapes = (
         steps.select(series.relabelled({"le": F.lit(None)}), "slice", "t", "series.le", "step")
-        .repartition("series", "slice")
+        .transform(series.keyed)
+        .repartition(*series.CHUNK)
         .groupBy(*reading)
         .agg(F.collect_list(F.struct("le", "step")).alias("scrape"))
     )
@@ -120,14 +122,14 @@ def _one_pass(rows: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
         )
         for rule in rules
     ]
-    judged = readings.select("series", "slice", "t", F.inline(F.array(*verdicts)))
+    judged = readings.select(*series.CHUNK, "t", F.inline(F.array(*verdicts)))
     return fragments(judged.where("applies"), _KEYS, MAX_GAP)
 
 
 def alerts_from(found: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
     """One row per episode that fired, naming its series, with the rule's severity and texts."""
     texts = F.coalesce(*(F.when(F.col("alert") == rule.alert, rule.texts()) for rule in rules))
-    fired = episodes(found, _KEYS, MAX_GAP).select(
+    fired = episodes(series.keyed(found), _KEYS, MAX_GAP).select(
         "*", "series.job", "series.instance", series.label_text(), texts.alias("texts")
     )
     return fired.select(*EPISODE_COLUMNS, "texts.*")
@@ -154,8 +156,8 @@ class AlertWatch:
     """Keeps the alerts of gauge rules current on a stream whose samples arrive in any order.
 
     A late sample can start an episode earlier, join two or split one. So a batch judges the
-    hours it touches again from their stored samples, and the alerts are put together anew from
-    the fragments of all hours, which are few.
+    hours it touches again from their stored samples, and the episodes that reach those hours are
+    put together anew from their fragments. Earlier alerts are left as they are.
     """
 
     folder: str
@@ -201,9 +203,22 @@ class AlertWatch:
                 return
             self.samples.insert_new(arrived, extent)
         judged = find_fragments(self.samples.read_extent(spark, extent), self.rules)
-        self.fragments.replace_extent(judged.withColumn("hour", F.timestamp_micros("slice")), extent)
-        self._publish(spark)
-
-    def _publish(self, spark: SparkSession) -> None:
-        alerts = alerts_from(self.fragments.read(spark), self.rules)
-        self.alerts.rewrite(alerts, self.alerts.partitions(spark))
+        by_hour = judged.withColumn("hour", F.timestamp_micros("slice"))
+        self.fragments.replace_extent(by_hour, extent)
+        self._publish(spark, horizon=extent.first_time - timedelta(microseconds=MAX_GAP))
+
+    def _publish(self, spark: SparkSession, horizon: datetime) -> None:
+        """Replace the alerts that last until `horizon` or longer."""
+        unsettled = F.col("last_at") >= F.lit(horizon)
+        # An episode that reaches the horizon has fired already, or is younger than its hold time.
+        longest_hold = timedelta(seconds=max(rule.hold_seconds for rule in self.rules))
+        fired_on = self.alerts.extent(self.alerts.read(spark).where(unsettled)).partitions
+        first_day = min([(horizon - longest_hold).date().isoformat(), *fired_on])
+
+        def days_of(table: Table) -> list[str]:
+            return [day for day in table.partitions(spark) if day >= first_day]
+
+        days = days_of(self.alerts)
+        settled = self.alerts.read(spark, days).where(~unsettled).select(*self.alerts.columns)
+        revised = alerts_from(self.fragments.read(spark, days_of(self.fragments)), self.rules)
+        self.alerts.rewrite(settled.unionByName(revised.where(unsettled)), days)

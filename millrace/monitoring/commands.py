@@ -7,6 +7,7 @@ from dataclasses import astuple
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.monitoring import alerts
@@ -16,7 +17,7 @@ from millrace.monitoring.offsets import offset_audit
 from millrace.monitoring.series import SAMPLES
 from millrace.plans.small import small_frame
 from millrace.sources.topics import open_topic
-from millrace.streaming.health import checkpoint_state
+from millrace.streaming.health import checkpoint_state, progress_table, with_checkpoint
 
 
 def evaluate(spark: SparkSession, samples: str, history: str, rules: str | None = None) -> None:
@@ -26,7 +27,11 @@ def evaluate(spark: SparkSession, samples: str, history: str, rules: str | None
 
 
 def watch(
-    spark: SparkSession, samples: str, folder: str, rules: str | None = None, every: str | None = None
+    spark: SparkSession,
+    samples: str,
+    folder: str,
+    rules: str | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep the alerts of the rules on gauges current as sample files arrive."""
     on_gauges = [rule for rule in load_rules(spark, rules) if rule.signal not in WINDOWED_SIGNALS]
@@ -43,7 +48,8 @@ def ship_logs(
     every: str | None = None,
 ) -> StreamingQuery:
     """Parse, label and store the lines of the containers whose whole name matches --pattern."""
-    return LogStore(folder).start(LINES.stream_path(spark, lines), Route(service, pattern, job), every)
+    route = Route(service, pattern, job)
+    return LogStore(folder).start(LINES.stream_path(spark, lines), route, every)
 
 
 def route_logs(
@@ -76,3 +82,11 @@ def checkpoints(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     states = [(folder, *astuple(checkpoint_state(spark, folder))) for folder in folders]
     columns = "checkpoint string, present boolean, last_planned bigint, last_committed bigint"
     return small_frame(spark, states, columns)
+
+
+def batches(
+    spark: SparkSession, recorded: str, checkpoint: str, since: datetime | None = None
+) -> DataFrame:
+    """Rows, duration and backlog per batch of a stream that runs with --progress RECORDED."""
+    listed = progress_table(recorded).read_since(spark, since).drop("day")
+    return with_checkpoint(listed, checkpoint).orderBy(F.desc("started_at"))

@@ -21,13 +21,20 @@ from millrace.streaming.batches import append_stream
 
 LINES = Dataset(
     "container_logs",
-    {"line_id": "bigint", "collected_at": "timestamp", "container_name": "string", "line": "string"},
+    {
+        "line_id": "bigint",
+        "collected_at": "timestamp",
+        "container_name": "string",
+        "line": "string",
+    },
 )
 
 RETENTION_HOURS = 168
 CATCH_ALL = "catch_all"
 
-_RECORD = {"record": "struct<time: struct<repr: string>, level: struct<name: string>, message: string>"}
+_RECORD = {
+    "record": "struct<time: struct<repr: string>, level: struct<name: string>, message: string>"
+}
 _ZONED_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,9})?[+-]\d\d:\d\d"
 
 
@@ -90,7 +97,8 @@ class LogStore:
             "log_time": "timestamp",
             **dict.fromkeys(("level", "message", "line", "job", "service"), "string"),
         }
-        return Table(f"{self.folder}/lines", columns, ("line_id",), by_day("log_time"), ("log_time",))
+        layout = by_day("log_time")
+        return Table(f"{self.folder}/lines", columns, ("line_id",), layout, order=("log_time",))
 
     def start(self, lines: DataFrame, route: Route, every: str | None = None) -> StreamingQuery:
         """Ship the lines of one route's containers."""

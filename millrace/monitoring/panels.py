@@ -22,7 +22,9 @@ THROUGHPUT = (
     "sms_consumer_messages_total",
     "sms_dlq_total",
 )
-ERRORS = tuple(f"sms_{stage}_errors_total" for stage in ("sends", "callback", "publish", "consumer"))
+ERRORS = tuple(
+    f"sms_{stage}_errors_total" for stage in ("sends", "callback", "publish", "consumer")
+)
 LATENCIES = tuple(
     f"sms_{stage}_duration_seconds_bucket" for stage in ("send", "callback", "publish", "consumer")
 )
@@ -39,7 +41,7 @@ def increase(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     # Grouping by the slice as well lets this first sum run where the chunks already lie.
     per_series = (
         series.steps(series.samples(rows))
-        .groupBy("series", "slice", window)
+        .groupBy(*series.CHUNK, window)
         .agg(F.sum("step").alias("increase"))
     )
     return per_series.groupBy(*(or_empty(f"series.{name}") for name in by), "window_start").agg(

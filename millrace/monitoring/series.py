@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.times import MICROS, floor_micros
@@ -38,6 +38,11 @@ SAMPLES = Dataset(
 
 SLICE_SECONDS = 3600
 
+# Rows are grouped and sorted by these columns. With the hash in front, most comparisons are of one
+# number instead of twelve texts.
+KEY = ("series_hash", "series")
+CHUNK = (*KEY, "slice")
+
 
 def of_metrics(rows: DataFrame, metrics: Iterable[str]) -> DataFrame:
     return rows.where(F.col("metric").isin(*metrics))
@@ -46,7 +51,7 @@ def of_metrics(rows: DataFrame, metrics: Iterable[str]) -> DataFrame:
 def samples(rows: DataFrame) -> DataFrame:
     """`series`, `t` and `value` of the rows that have a value; repeated rows are still there."""
     usable = rows.where(finite("value").isNotNull() & F.col("ts").isNotNull())
-    series = F.expr(f"struct({', '.join(SERIES_FIELDS)}) AS series")
+    series = F.struct(*SERIES_FIELDS).alias("series")
     return usable.select(series, F.unix_micros("ts").alias("t"), "value")
 
 
@@ -58,6 +63,11 @@ def relabelled(changes: Mapping[str, Column]) -> Column:
     return series.alias("series")
 
 
+def keyed(rows: DataFrame) -> DataFrame:
+    """Rows that have a `series`, with the rest of `KEY`."""
+    return rows.withColumn("series_hash", F.xxhash64("series"))
+
+
 def label_text() -> Column:
     """The labels of `series` as name=value pairs, joined by commas."""
     pairs = ", ".join(f"concat('{name}=', series.{name})" for name in LABELS)
@@ -69,24 +79,28 @@ def _chunks(points: DataFrame, lookback: int = 0) -> DataFrame:
 
     With a `lookback`, a chunk also holds the points of that many seconds before its slice.
     """
-    first = floor_micros(F.col("t"), SLICE_SECONDS)
-    last = floor_micros(F.col("t") + lookback * MICROS, SLICE_SECONDS)
-    slices = F.explode(F.sequence(first, last, F.lit(SLICE_SECONDS * MICROS))) if lookback else first
+    slices = floor_micros(F.col("t"), SLICE_SECONDS)
+    if lookback:
+        last = floor_micros(F.col("t") + lookback * MICROS, SLICE_SECONDS)
+        slices = F.explode(F.sequence(slices, last, F.lit(SLICE_SECONDS * MICROS)))
     point = F.struct("t", *(name for name in points.columns if name not in ("series", "t")))
     return (
-        points.select("series", slices.alias("slice"), point.alias("point"))
-        .groupBy("series", "slice")
+        keyed(points.select("series", slices.alias("slice"), point.alias("point")))
+        # A join on the slice would add this test to one side only, and the two could no longer
+        # share their scan.
+        .where("slice IS NOT NULL")
+        .groupBy(*CHUNK)
         .agg(F.sort_array(F.collect_set("point")).alias("points"))
     )
 
 
 def sliced(points: DataFrame) -> DataFrame:
-    """The distinct points with their `slice`, partitioned for windows over series and slice."""
-    return _chunks(points).select("series", "slice", F.inline("points"))
+    """The distinct points with their `slice`, partitioned for windows over a `CHUNK`."""
+    return _chunks(points).select(*CHUNK, F.inline("points"))
 
 
 def steps(counter_samples: DataFrame, lookback: int = 0) -> DataFrame:
-    """`series`, `slice`, `t` and `step`: how much a counter grew since its previous sample.
+    """`CHUNK`, `t` and `step`: how much a counter grew since its previous sample.
 
     A counter that fell has restarted, and its step is its own value. A first sample's step is 0.
     The previous sample may lie any number of slices back, so each chunk hands its last value on;
@@ -96,24 +110,21 @@ def steps(counter_samples: DataFrame, lookback: int = 0) -> DataFrame:
     chunks = _chunks(counter_samples, lookback)
     next_chunk_begins = f"slice + {(SLICE_SECONDS - lookback) * MICROS}"
     handed_on = F.expr(f"try_element_at(filter(points, p -> p.t < {next_chunk_begins}), -1).value")
-    earlier = Window.partitionBy("series").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = chunks.select("series", "slice", handed_on.alias("last")).select(
-        "series", "slice", F.last("last", ignorenulls=True).over(earlier).alias("carried")
+    earlier = Window.partitionBy(*KEY).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunks.select(*CHUNK, handed_on.alias("last")).select(
+        *CHUNK, F.last("last", ignorenulls=True).over(earlier).alias("carried")
     )
-    paired = chunks.join(carried, ["series", "slice"]).selectExpr(
-        "series",
-        "slice",
+    paired = chunks.join(carried, list(CHUNK)).selectExpr(
+        *CHUNK,
         "inline(arrays_zip(points, concat(array(carried), points.value))) AS (point, previous)",
     )
     return paired.where("point IS NOT NULL").selectExpr(
-        "series",
-        "slice",
+        *CHUNK,
         "point.t",
         "IF(point.value < previous, point.value, nvl(point.value - previous, 0D)) AS step",
     )
 
 
-def trailing(seconds: int) -> Window:
+def trailing(seconds: int) -> WindowSpec:
     """The rows of a series in the `seconds` up to and including each row's time."""
-    in_slice = Window.partitionBy("series", "slice").orderBy("t")
-    return in_slice.rangeBetween(1 - seconds * MICROS, 0)
+    return Window.partitionBy(*CHUNK).orderBy("t").rangeBetween(1 - seconds * MICROS, 0)

@@ -28,7 +28,8 @@ def _p95(counts: str, keys: str) -> str:
     return f"""
         SELECT {keys}, coalesce(max(n) FILTER (le = '+Inf'), 0) AS n_events,
             first(
-                IF(le = '+Inf', last_finite, lower + (bound - lower) * (goal - below) / (raised - below))
+                IF(le = '+Inf', last_finite,
+                    lower + (bound - lower) * (goal - below) / (raised - below))
                 ORDER BY bound, le
             ) FILTER (goal > 0 AND raised >= goal) AS p95
         FROM (
@@ -62,7 +63,8 @@ LATENCY_P95 = f"""{_SAMPLES}
     SELECT metric, topic, window_start, n_events, p95 AS p95_seconds
     FROM ({_p95(_LATENCY_COUNTS, "metric, topic, window_start")})"""
 
-_BY_BOUND = "PARTITION BY stage, topic, window_start ORDER BY IF(le = '+Inf', 'inf', le)::DOUBLE, le"
+_BY_BOUND = """
+    PARTITION BY stage, topic, window_start ORDER BY IF(le = '+Inf', 'inf', le)::DOUBLE, le"""
 
 DURATION_HEATMAP = f"""{_SAMPLES}
     SELECT *, cumulative - lag(cumulative, 1, 0) OVER ({_BY_BOUND}) AS n_events
@@ -149,7 +151,8 @@ def _episodes(*verdicts: str) -> str:
     return f"""{_SAMPLES},
         verdicts(alert, hold, job, instance, labels, ts, met) AS ({" UNION ALL ".join(verdicts)}),
         marked AS (
-            SELECT *, coalesce(lag(met) OVER up AND ts - lag(ts) OVER up <= INTERVAL 5 MINUTES, false)
+            SELECT *,
+                coalesce(lag(met) OVER up AND ts - lag(ts) OVER up <= INTERVAL 5 MINUTES, false)
                 AS goes_on
             FROM verdicts WINDOW up AS (PARTITION BY alert, job, instance, labels ORDER BY ts)
         ),
@@ -171,7 +174,8 @@ SILENCE_ALERTS = _episodes(_SILENCE)
 
 ALERT_HISTORY = f"""
     SELECT *,
-        IF(alert IN ('InstanceDown', 'KafkaConsumerLagHigh', 'RedisErrorRate'), 'critical', 'warning')
+        IF(alert IN ('InstanceDown', 'KafkaConsumerLagHigh', 'RedisErrorRate'),
+            'critical', 'warning')
             AS severity,
         CASE alert
             WHEN 'InstanceDown' THEN 'Instance ' || instance || ' is down'
@@ -205,7 +209,8 @@ _LINES = r"""
     )"""
 
 SHIPPED_LINES = f"""{_LINES}
-    SELECT line_id, container, log_time, level, message, line, 'fraud-logs' AS job, 'fraud' AS service
+    SELECT line_id, container, log_time, level, message, line, 'fraud-logs' AS job,
+        'fraud' AS service
     FROM lines WHERE starts_with(container, 'fraud_app')"""
 
 ROUTED_VOLUMES = f"""{_LINES}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import Literal
 
@@ -16,6 +17,7 @@ from millrace.reviews.live import SentimentJob, SentimentTrend
 from millrace.reviews.registry import ModelHome
 from millrace.reviews.retraining import Retraining, new_candidate_id
 from millrace.reviews.schema import LABELLED, METRICS, REGISTRY
+from millrace.sources.databases import Database, DatabaseTable
 from millrace.sources.topics import open_topic
 
 Stage = Literal["prepare", "train", "evaluate", "promote"]
@@ -45,7 +47,9 @@ def judge(
     With --models, the current model of that folder judges; otherwise the keywords do. With
     --every, such as '10 seconds', the job keeps running; otherwise it ends when it has caught up.
     """
-    classifier = ModelHome(models).current_model(spark) if models else KeywordClassifier(keywords_id)
+    classifier = KeywordClassifier(keywords_id)
+    if models:
+        classifier = ModelHome(models).current_model(spark)
     return SentimentJob(folder).start(open_topic(topic).stream(spark), classifier, every)
 
 
@@ -54,6 +58,23 @@ def trend(spark: SparkSession, topic: str, folder: str, every: str | None = None
     return SentimentTrend(folder).start(open_topic(topic).stream(spark), KeywordClassifier(), every)
 
 
+def show_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The current figures that the trend job keeps in its folder."""
+    return SentimentTrend(folder).trend.current(spark)
+
+
+def export(spark: SparkSession, folder: str, since: datetime | None = None) -> None:
+    """Copy the stored results to the database named by the spark.millrace.jdbc.* settings."""
+    results = SentimentJob(folder).results
+    target = DatabaseTable.like(results, Database.from_settings(spark), "review_results")
+    target.export(results.read_since(spark, since))
+
+
+def compact(spark: SparkSession, folder: str, days: Sequence[str]) -> None:
+    """Merge the small files of finished days, as in 2025-09-30, while the job is stopped."""
+    SentimentJob(folder).results.compact(spark, days)
+
+
 def prepare(spark: SparkSession, labelled: str, folder: str) -> None:
     """Turn the wide label file (.csv or Parquet) into the long training file."""
     labels.write_training_set(_labelled(spark, labelled), folder)

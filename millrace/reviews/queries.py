@@ -28,6 +28,16 @@ def _keyword_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_aspect(judged.select(*MESSAGE_KEY, "sentiment").distinct())
 
 
+def _latest_results(spark: SparkSession, data_dir: str, n: int) -> DataFrame:
+    return latest(
+        MESSAGES.read(spark, data_dir),
+        "received_at",
+        n,
+        lambda recent: KeywordClassifier().judge(reviews_in(recent).distinct(), MESSAGE_KEY),
+        ties=[F.desc("shard"), F.desc("log_offset"), "aspect"],
+    )
+
+
 def _home_with_history(spark: SparkSession, data_dir: str) -> ModelHome:
     home = ModelHome(scratch_folder(spark, "review-models"))
     side_by_side(
@@ -56,7 +66,8 @@ def model_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     job = SentimentJob(folder)
     saved = TermModel.load(spark, f"{folder}/model")
     job.start(MESSAGES.stream(spark, data_dir), saved).awaitTermination()
-    return job.results.read(spark).select(*MESSAGE_KEY, "aspect", "review", "sentiment", "confidence")
+    results = job.results.read(spark)
+    return results.select(*MESSAGE_KEY, "aspect", "review", "sentiment", "confidence")
 
 
 def minute_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,15 +87,14 @@ def sentiment_by_aspect(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.sentiment_by_aspect(_keyword_results(spark, data_dir))
 
 
-def recent_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 30 latest results."""
-    ranked = latest(
-        MESSAGES.read(spark, data_dir),
-        "received_at",
-        30,
-        lambda recent: KeywordClassifier().judge(reviews_in(recent).distinct(), MESSAGE_KEY),
-        ties=[F.desc("shard"), F.desc("log_offset"), "aspect"],
-    )
+def latest_totals(spark: SparkSession, data_dir: str, n: int = 2000) -> DataFrame:
+    """Each sentiment's count and share among the latest results, which react to news at once."""
+    return dashboard.sentiment_totals(_latest_results(spark, data_dir, n))
+
+
+def recent_results(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
+    """The latest results."""
+    ranked = _latest_results(spark, data_dir, n)
     return ranked.select(*MESSAGE_KEY, "aspect", "rank", "review", "sentiment", "received_at")
 
 

@@ -30,13 +30,20 @@ MINUTE_TREND = f"""{_RESULTS}
     SELECT date_trunc('minute', received_at) AS minute, sentiment, count(*) AS n_results
     FROM results GROUP BY ALL"""
 
-SENTIMENT_TOTALS = f"""{_RESULTS}
+_TOTALS = """
     SELECT sentiment, count(aspect) AS n_results, sum(count(aspect)) OVER ()::BIGINT AS n_total,
         n_results / nullif(n_total, 0) AS share
     FROM (VALUES ('positive'), ('negative'), ('neutral')) kinds(sentiment)
-    LEFT JOIN results USING (sentiment)
+    LEFT JOIN counted USING (sentiment)
     GROUP BY sentiment"""
 
+SENTIMENT_TOTALS = f"{_RESULTS}, counted AS (FROM results) {_TOTALS}"
+
+LATEST_TOTALS = f"""{_RESULTS},
+    counted AS (
+        FROM results ORDER BY received_at DESC, shard DESC, log_offset DESC, aspect LIMIT 2000
+    ) {_TOTALS}"""
+
 SENTIMENT_BY_ASPECT = f"""{_RESULTS}
     SELECT aspect, sentiment, count(*) AS n_results FROM results GROUP BY ALL"""
 
@@ -68,7 +75,8 @@ KEYWORD_SCORES = f"""
         FROM (SELECT *, unnest(['positive', 'negative', 'neutral']) AS kind FROM pairs)
         GROUP BY aspect, kind
     )
-    SELECT aspect, n, sum(hits) / n AS accuracy, avg(IF(mentions = 0, 0, 2 * hits / mentions)) AS f1_macro
+    SELECT aspect, n, sum(hits) / n AS accuracy,
+        avg(IF(mentions = 0, 0, 2 * hits / mentions)) AS f1_macro
     FROM per_kind GROUP BY aspect, n"""
 
 ACTIVE_MODEL = """

@@ -13,6 +13,8 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Size a cached batch's partitions by its data, or a small batch is written as many tiny files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Also the least input per task. The default, 4 MB, is seconds of parsing in compressed JSON.
+    "spark.sql.files.openCostInBytes": str(512 * 1024),
 }
 
 # The default INT96 has no min/max statistics, so time filters could not skip row groups.

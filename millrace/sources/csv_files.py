@@ -14,6 +14,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Spark's default would cut times to milliseconds.
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: str | None = None, only: str = "*"
@@ -33,5 +36,6 @@ def read_csv(
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Write the table `name` inside `folder` in place of its last version; return its path."""
     path = f"{folder}/{name}"
-    rows.write.options(**_DIALECT, quoteAll="true").mode("overwrite").csv(path)
+    writer = rows.write.options(**_DIALECT, quoteAll="true", timestampFormat=_TIME_FORMAT)
+    writer.mode("overwrite").csv(path)
     return path

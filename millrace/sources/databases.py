@@ -3,17 +3,32 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.functions.text import or_empty
+from millrace.sources.tables import Table
 
 URL_SETTING = "spark.millrace.jdbc.url"
 _PROPERTY_SETTINGS = {
     "user": "spark.millrace.jdbc.user",
     "password": "spark.millrace.jdbc.password",
-    "driver": "spark.millrace.jdbc.class",
+}
+
+_ROWS_PER_ROUND_TRIP = 10_000
+
+# Spark's plain types in standard SQL. Unlimited text has no standard name.
+_SQL_TYPES = {
+    "boolean": "BOOLEAN",
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "double": "DOUBLE PRECISION",
+    "date": "DATE",
+    "timestamp": "TIMESTAMP",
 }
 
 
@@ -38,6 +53,11 @@ class Database:
     def options(self) -> dict[str, str]:
         return {"url": self.url, **self.properties}
 
+    @property
+    def text_type(self) -> str:
+        """The longest text that the database can compare."""
+        return "VARCHAR(32672)" if self.url.startswith("jdbc:derby:") else "TEXT"
+
     def query(self, spark: SparkSession, sql: str) -> DataFrame:
         """The result of a query that the database runs, fetched over one connection."""
         return spark.read.format("jdbc").options(**self.options, query=sql).load()
@@ -55,22 +75,31 @@ class Database:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table with a primary key. `columns` are in standard SQL types; `time` splits reads."""
+    """A table with a primary key. `columns` are in the database's types; `time` splits reads."""
 
     database: Database
     name: str
     columns: Mapping[str, str]
-    key: str
+    key: tuple[str, ...]
     time: str
 
+    @classmethod
+    def like(cls, table: Table, database: Database, name: str) -> DatabaseTable:
+        """A table for the rows of a stored one that is laid out by time, without its arrays."""
+        types = {**_SQL_TYPES, "string": database.text_type}
+        columns = {
+            column: f"{types[kind]} NOT NULL" if column in table.key else types[kind]
+            for column, kind in table.columns.items()
+            if kind in types
+        }
+        return cls(database, name, columns, table.key, table.layout.source)
+
     def create(self, spark: SparkSession) -> None:
         """Create the table if it is absent."""
         with self.database.connect(spark) as connection:
             if not self._exists(connection):
-                _execute(
-                    connection,
-                    f'CREATE TABLE {self.name} ({self._definitions}, PRIMARY KEY ("{self.key}"))',
-                )
+                body = f"{_defined(self.columns)}, PRIMARY KEY ({_listed(self.key)})"
+                _execute(connection, f"CREATE TABLE {self.name} ({body})")
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key the table lacks, all of them or none.
@@ -79,32 +108,37 @@ class DatabaseTable:
         then moves the distinct new rows across, so the table never sees a row twice.
         """
         staging = f"{self.name}_load_{uuid.uuid4().hex[:12]}"
-        names = ", ".join(f'"{name}"' for name in self.columns)
+        staged, columns, values = self._staged(rows)
+        same_key = " AND ".join(f't."{name}" = s."{name}"' for name in self.key)
         with self.database.connect(rows.sparkSession) as connection:
-            _execute(connection, f"CREATE TABLE {staging} ({self._definitions})")
+            _execute(connection, f"CREATE TABLE {staging} ({_defined(columns)})")
             try:
-                writer = rows.select(*self.columns).write.format("jdbc").mode("append")
-                writer.options(
+                staged.write.format("jdbc").mode("append").options(
                     **self.database.options,
                     dbtable=staging,
                     numPartitions=self.database.connections,
-                    batchsize=10_000,
+                    batchsize=_ROWS_PER_ROUND_TRIP,
                 ).save()
                 _execute(
                     connection,
-                    f"INSERT INTO {self.name} ({names}) SELECT DISTINCT {names} FROM {staging} s "
-                    f"WHERE NOT EXISTS "
-                    f'(SELECT 1 FROM {self.name} t WHERE t."{self.key}" = s."{self.key}")',
+                    f"INSERT INTO {self.name} ({_listed(self.columns)}) "
+                    f"SELECT DISTINCT {', '.join(values)} FROM {staging} s "
+                    f"WHERE NOT EXISTS (SELECT 1 FROM {self.name} t WHERE {same_key})",
                 )
             finally:
                 _execute(connection, f"DROP TABLE {staging}")
 
+    def export(self, rows: DataFrame) -> None:
+        """Create the table if it is absent, and add the rows that it lacks."""
+        self.create(rows.sparkSession)
+        self.insert_new(rows)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The table, fetched in parallel by time range. Filters are run by the database."""
         bounds = f'SELECT MIN("{self.time}") AS lo, MAX("{self.time}") AS hi FROM {self.name}'
         lowest, highest = self.database.query(spark, bounds).first()
         reader = spark.read.format("jdbc").options(
-            **self.database.options, dbtable=self.name, fetchsize=10_000
+            **self.database.options, dbtable=self.name, fetchsize=_ROWS_PER_ROUND_TRIP
         )
         if lowest is not None:
             reader = reader.options(
@@ -115,9 +149,22 @@ class DatabaseTable:
             )
         return reader.load()
 
-    @property
-    def _definitions(self) -> str:
-        return ", ".join(f'"{name}" {kind}' for name, kind in self.columns.items())
+    def _staged(self, rows: DataFrame) -> tuple[DataFrame, dict[str, str], list[str]]:
+        """The staging table's rows and columns, and SQL for the original values.
+
+        Spark sends a null text as its own choice of text type, which Derby refuses for a VARCHAR.
+        So null texts travel as flags.
+        """
+        staged, columns, values = rows.select(*self.columns), dict(self.columns), []
+        for name, kind in staged.dtypes:
+            if kind != "string":
+                values.append(f'"{name}"')
+                continue
+            flag = f"{name}_is_set"
+            columns[flag] = "BOOLEAN"
+            staged = staged.withColumns({flag: F.col(name).isNotNull(), name: or_empty(name)})
+            values.append(f'CASE WHEN "{flag}" THEN "{name}" END')
+        return staged, columns, values
 
     def _exists(self, connection) -> bool:
         catalog = connection.getMetaData()
@@ -126,6 +173,14 @@ class DatabaseTable:
             return found.next()
 
 
+def _defined(columns: Mapping[str, str]) -> str:
+    return ", ".join(f'"{name}" {kind}' for name, kind in columns.items())
+
+
+def _listed(columns: Iterable[str]) -> str:
+    return ", ".join(f'"{name}"' for name in columns)
+
+
 def _execute(connection, sql: str) -> None:
     with closing(connection.createStatement()) as statement:
         statement.executeUpdate(sql)

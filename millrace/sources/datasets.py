@@ -27,7 +27,7 @@ def stream_parquet(
         # The file source takes a folder or a pattern, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
+    reader = tune(spark).readStream.schema(schema)
     if files_per_batch is None:
         cores = spark.sparkContext.defaultParallelism
         return reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE).parquet(path)

@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
+def own_attempt() -> dict[str, str]:
+    """The options for one append that must not pick up the leftovers of an earlier one.
+
+    An application that is killed during a write leaves its finished tasks' files in the folder
+    of its attempt. All writes count as attempt 0 by default, so the next would publish them too.
+    """
+    return {"mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31)}
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
@@ -62,3 +73,9 @@ def read_bytes(spark: SparkSession, path: str, what: str, at_most: int) -> bytes
         return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files under a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()

@@ -28,7 +28,7 @@ def messages(table: str, fields: Mapping[str, str]) -> str:
         SELECT *, {typed}
         FROM (
             SELECT *,
-                coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false)
+                CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
                     AS is_object,
                 CASE WHEN is_object THEN json_extract(payload, [{paths}]) END AS members
             FROM (SELECT DISTINCT * FROM {table})

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import month_of_date, utc_date, year_month
+from millrace.functions.times import EPOCH, month_of_date, utc_date, year_month
+from millrace.operators.matching import MAX_BROADCAST_KEYS, matching
 from millrace.plans.small import collect_small
 from millrace.sources import files
 from millrace.sources.datasets import ddl
@@ -28,6 +30,9 @@ FEW_PARTITIONS = 4
 # Beyond this many partitions a load is a backfill, and time ranges would skip little.
 MAX_TIME_RANGES = 32
 
+# From this size on, partitions are searched for a small load's keys instead of being shuffled.
+SEARCH_FROM_BYTES = 256 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -62,6 +67,11 @@ class Extent:
     partitions: Mapping[str, tuple[int | None, int | None]]
     n_rows: int
 
+    @property
+    def first_time(self) -> datetime:
+        """The earliest time in a load with some rows for a table that is laid out by time."""
+        return EPOCH + timedelta(microseconds=min(first for first, _ in self.partitions.values()))
+
 
 @dataclass(frozen=True)
 class Table:
@@ -130,15 +140,11 @@ class Table:
         This absorbs redelivered input and finishes a load that was interrupted half way. Pass
         an `extent` that covers the rows if one is at hand; it saves a pass over them.
         """
-        spark = rows.sparkSession
         if extent is not None and not extent.n_rows:
             return
-        stored = self.partitions(spark)
-        if stored:
+        if self.partitions(rows.sparkSession):
             extent = extent or self.extent(rows)
-            if not extent.partitions.keys().isdisjoint(stored):
-                known = self.read_extent(spark, extent).select(*self.key)
-                rows = rows.join(known, list(self.key), "left_anti")
+            rows = rows.join(self._stored_keys(rows, extent), list(self.key), "left_anti")
         self.append(rows, extent)
 
     def replace_partitions(self, rows: DataFrame, extent: Extent | None = None) -> None:
@@ -181,6 +187,20 @@ class Table:
             self.rewrite(kept, doomed.partitions)
         return doomed.n_rows
 
+    def compact(self, spark: SparkSession, partitions: Iterable[str]) -> None:
+        """Merge the small files that micro-batches left in partitions which no job is writing."""
+        self.replace_partitions(self.read(spark, partitions))
+
+    def _stored_keys(self, rows: DataFrame, extent: Extent) -> DataFrame:
+        spark = rows.sparkSession
+        keys = self.read_extent(spark, extent).select(*self.key)
+        if extent.n_rows > MAX_BROADCAST_KEYS:
+            return keys
+        touched = extent.partitions.keys() & self.partitions(spark)
+        sizes = accumulate(files.size_of(spark, self._folder(partition)) for partition in touched)
+        is_large = any(size >= SEARCH_FROM_BYTES for size in sizes)
+        return matching(keys, rows, self.key, extent.n_rows) if is_large else keys
+
     def _partition(self) -> Column:
         return self.layout.derive(self.layout.source)
 
@@ -197,7 +217,8 @@ class Table:
 
     def _no_rows(self, spark: SparkSession) -> DataFrame:
         nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
-        return spark.range(0, numPartitions=1).selectExpr(*nulls)
+        # The optimizer knows that this is empty, and drops any join with it.
+        return spark.range(1).selectExpr(*nulls).limit(0)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
@@ -213,7 +234,7 @@ class Table:
         (
             laid_out.sortWithinPartitions(partition, *self.order)
             .write.partitionBy(partition)
-            .option("partitionOverwriteMode", "dynamic")
+            .options(partitionOverwriteMode="dynamic", **files.own_attempt())
             .mode(mode)
             .parquet(self.path)
         )

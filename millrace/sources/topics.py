@@ -107,7 +107,7 @@ class FolderTopic:
                 "received_at": F.current_timestamp(),
             }
         )
-        numbered.write.mode("append").parquet(self.path)
+        numbered.write.options(**files.own_attempt()).mode("append").parquet(self.path)
 
     def read_sent(self, like: DataFrame) -> DataFrame:
         """What the folder holds, with the columns of the sent frame `like`."""
@@ -127,8 +127,16 @@ def open_topic(address: str) -> Topic:
     return KafkaTopic(parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
 
 
+def send(messages: DataFrame, topic: Topic, order: str, per_second: float | None = None) -> None:
+    """Send messages all at once, or at a limited rate in the order of a column."""
+    if per_second is None:
+        topic.send(messages)
+    else:
+        send_paced(messages, topic, order, per_second)
+
+
 def send_paced(messages: DataFrame, topic: Topic, order: str, per_second: float) -> None:
-    """Send messages in the order of a unique column, at most `per_second` on average."""
+    """Send messages in the order of a column, at most `per_second` on average."""
     if per_second <= 0:
         raise ValueError("the sending rate must be positive")
     numbered = materialize(with_position(messages, [], [order], "_position"))

@@ -7,15 +7,22 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.plans.small import small_frame
 from millrace.sources import files
+from millrace.sources.datasets import ddl
+from millrace.sources.tables import Table, by_day
 
-_REPORT_COLUMNS = (
-    "batch_id bigint, started_at timestamp, n_rows bigint, duration_ms bigint, "
-    "rows_per_second double, backlog_rows bigint, checkpoint_exists boolean, committed boolean"
-)
+_BATCH_COLUMNS = {
+    "batch_id": "bigint",
+    "started_at": "timestamp",
+    "n_rows": "bigint",
+    "duration_ms": "bigint",
+    "rows_per_second": "double",
+    "backlog_rows": "bigint",
+}
 
 
 @dataclass(frozen=True)
@@ -59,15 +66,14 @@ def offset_backlog(source: dict) -> int | None:
     )
 
 
-def progress_report(
-    spark: SparkSession, query: StreamingQuery, checkpoint: str, rows_waiting: int | None = None
+def recent_batches(
+    spark: SparkSession, query: StreamingQuery, rows_waiting: int | None = None
 ) -> DataFrame:
-    """One row per recent batch of a query, and whether the checkpoint records it as done.
+    """One row per batch that the query still remembers.
 
     Kafka tells the backlog itself. For a folder, pass the rows that were waiting before the
-    first reported batch.
+    first of these batches.
     """
-    state = checkpoint_state(spark, checkpoint)
     rows = []
     for progress in query.recentProgress:
         batch = json.loads(progress.json)
@@ -86,8 +92,36 @@ def progress_report(
                 duration_ms,
                 1000 * n_rows / max(duration_ms, 1),
                 rows_waiting if backlog is None else backlog,
-                state.exists,
-                batch["batchId"] <= state.last_committed,
             )
         )
-    return small_frame(spark, rows, _REPORT_COLUMNS)
+    return small_frame(spark, rows, ddl(_BATCH_COLUMNS))
+
+
+def with_checkpoint(batches: DataFrame, checkpoint: str) -> DataFrame:
+    """Batches with whether the checkpoint exists, and whether it records each as done."""
+    state = checkpoint_state(batches.sparkSession, checkpoint)
+    committed = F.col("batch_id") <= state.last_committed
+    return batches.withColumns({"checkpoint_exists": F.lit(state.exists), "committed": committed})
+
+
+def progress_report(
+    spark: SparkSession, query: StreamingQuery, checkpoint: str, rows_waiting: int | None = None
+) -> DataFrame:
+    """The health of a query of this application."""
+    return with_checkpoint(recent_batches(spark, query, rows_waiting), checkpoint)
+
+
+def progress_table(path: str) -> Table:
+    """One stream's batches, for other applications to look at. A repeated batch is listed again."""
+    return Table(path, _BATCH_COLUMNS, ("batch_id", "started_at"), by_day("started_at"))
+
+
+def follow(spark: SparkSession, query: StreamingQuery, table: Table, seconds: int = 30) -> None:
+    """Wait for a query to end, adding its batches to a progress table every so many seconds."""
+    table.create(spark)
+    ended = False
+    while not ended:
+        try:
+            ended = query.awaitTermination(seconds)
+        finally:
+            table.insert_new(recent_batches(spark, query))

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.operators.matching import matching
+from millrace.plans.concurrent import side_by_side
 from millrace.plans.lineage import cached
 from millrace.sources.tables import Table
 from millrace.streaming.batches import for_each_batch
@@ -55,14 +57,19 @@ class LiveSummary:
 
     def update(self, facts: DataFrame) -> None:
         """Take in distinct facts, which should be cached, and revise their groups."""
+        spark, columns = facts.sparkSession, self.facts.columns
         extent = self.facts.extent(facts)
         if not extent.n_rows:
             return
-        self.facts.insert_new(facts, extent)
-        groups = list(self.summary.table.key)
-        recomputed = self.summarise(self.facts.read_extent(facts.sparkSession, extent))
-        touched = recomputed.join(facts.select(*groups).distinct(), groups, "left_semi")
-        self.summary.table.append(touched, extent)
+        nearby = self.facts.read_extent(spark, extent).select(*columns)
+        stored = matching(nearby, facts, self.summary.table.key, extent.n_rows)
+        new = facts.join(stored, list(self.facts.key), "left_anti").select(*columns)
+        # Stored and new facts add up to the same whichever of these writes a crash lets through.
+        side_by_side(
+            spark,
+            lambda: self.facts.append(new, extent),
+            lambda: self.summary.table.append(self.summarise(stored.union(new)), extent),
+        )
 
     def start(
         self,

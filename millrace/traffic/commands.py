@@ -12,18 +12,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.networks import ship_network
 from millrace.operators.ranking import top
-from millrace.sources.topics import open_topic
+from millrace.sources.databases import Database, DatabaseTable
+from millrace.sources.topics import open_topic, send
 from millrace.traffic import dashboard
 from millrace.traffic.counting import VEHICLE_CLASSES, CountingJob, TrafficTrend, VehicleCounter
 from millrace.traffic.detectors import MarkerDetector, NetworkDetector
-from millrace.traffic.feeds import read_feeds, to_messages
+from millrace.traffic.feeds import read_feeds, read_picture_feed, read_table_feed, to_messages
 
 Panel = Literal["kpis", "cameras", "trend", "classes", "feeds", "frames"]
 
 
-def publish(spark: SparkSession, feeds: Sequence[str], topic: str) -> None:
-    """Merge camera feeds, Parquet tables of binary images, into a topic of frame messages."""
-    open_topic(topic).send(to_messages(read_feeds(spark, feeds)))
+def publish(
+    spark: SparkSession,
+    feeds: Sequence[str],
+    topic: str,
+    kind: Literal["tables", "pictures"] = "tables",
+    per_second: float | None = None,
+) -> None:
+    """Merge camera feeds into a topic of frame messages.
+
+    A feed is a Parquet table of binary images or, with --kind pictures, a camera's folder with one
+    folder of numbered picture files per video.
+    """
+    read = {"tables": read_table_feed, "pictures": read_picture_feed}[kind]
+    send(to_messages(read_feeds(spark, feeds, read)), open_topic(topic), "timestamp", per_second)
 
 
 def count(
@@ -55,7 +67,26 @@ def trend(spark: SparkSession, topic: str, folder: str, every: str | None = None
     return TrafficTrend(folder).start(open_topic(topic).stream(spark), every)
 
 
-def show(spark: SparkSession, folder: str, panel: Panel, since: datetime | None = None) -> DataFrame:
+def show_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The current figures that the trend job keeps in its folder."""
+    return TrafficTrend(folder).trend.current(spark)
+
+
+def export(spark: SparkSession, folder: str, since: datetime | None = None) -> None:
+    """Copy the stored counts to the database named by the spark.millrace.jdbc.* settings."""
+    counts = CountingJob(folder).counts
+    target = DatabaseTable.like(counts, Database.from_settings(spark), "vehicle_counts")
+    target.export(counts.read_since(spark, since))
+
+
+def compact(spark: SparkSession, folder: str, days: Sequence[str]) -> None:
+    """Merge the small files of finished days, as in 2025-09-30, while the job is stopped."""
+    CountingJob(folder).counts.compact(spark, days)
+
+
+def show(
+    spark: SparkSession, folder: str, panel: Panel, since: datetime | None = None
+) -> DataFrame:
     """A dashboard panel over the stored counts."""
     newest_first = [F.desc("received_at"), F.desc("shard"), F.desc("log_offset")]
     panels = {

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +16,37 @@ from millrace.traffic.frames import FIELDS
 
 log = logging.getLogger(__name__)
 
+FeedReader = Callable[[SparkSession, str], DataFrame]
 
-def read_feeds(spark: SparkSession, paths: Sequence[str]) -> dict[int, DataFrame]:
-    """The feeds that exist, by their place in `paths`.
 
-    A feed is a Parquet table of `camera_id`, `timestamp`, `video_name`, `frame_id` and a binary
-    `image`. One that is absent is reported and does not hold up the others.
-    """
+def read_table_feed(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of `camera_id`, `timestamp`, `video_name`, `frame_id` and `image` bytes."""
+    return spark.read.parquet(path)
+
+
+def read_picture_feed(spark: SparkSession, path: str) -> DataFrame:
+    """A camera's folder of pictures, laid out as CAMERA/VIDEO/frame-17.jpg, as the same table."""
+    reader = spark.read.format("binaryFile").options(
+        recursiveFileLookup="true", pathGlobFilter="*.{jpg,jpeg,png,pgm}"
+    )
+    names = F.split("path", "/")
+    return reader.load(path).select(
+        F.lit(path.rstrip("/").rpartition("/")[2]).alias("camera_id"),
+        F.col("modificationTime").cast("double").alias("timestamp"),
+        F.element_at(names, -2).alias("video_name"),
+        F.regexp_extract("path", r"([0-9]+)\.\w+$", 1).try_cast("int").alias("frame_id"),
+        F.col("content").alias("image"),
+    )
+
+
+def read_feeds(
+    spark: SparkSession, paths: Sequence[str], read: FeedReader = read_table_feed
+) -> dict[int, DataFrame]:
+    """The feeds by their place in `paths`. An absent one is reported and holds up no other."""
     feeds = {}
     for number, path in enumerate(paths):
         if files.exists(spark, path):
-            feeds[number] = spark.read.parquet(path)
+            feeds[number] = read(spark, path)
         else:
             log.warning("camera feed %d is absent: %s", number, path)
     if not feeds:

@@ -20,6 +20,11 @@ def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return VehicleCounter().counts(MESSAGES.read(spark, data_dir))
 
 
+def _latest_counts(spark: SparkSession, data_dir: str, n: int) -> DataFrame:
+    ties = [F.desc("shard"), F.desc("log_offset")]
+    return latest(MESSAGES.read(spark, data_dir), "received_at", n, VehicleCounter().counts, ties)
+
+
 def detection_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the vehicles in every streamed frame; the counts table."""
     job = CountingJob(scratch_folder(spark, "traffic-counts"))
@@ -47,6 +52,11 @@ def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.kpis(_counts(spark, data_dir))
 
 
+def latest_kpis(spark: SparkSession, data_dir: str, n: int = 300) -> DataFrame:
+    """The headline figures over the latest frames, which show what is on the road now."""
+    return dashboard.kpis(_latest_counts(spark, data_dir, n))
+
+
 def by_camera_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames and vehicles per camera and type list."""
     return dashboard.by_camera_and_type(_counts(spark, data_dir))
@@ -67,11 +77,9 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.feed_health(_counts(spark, data_dir))
 
 
-def recent_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 latest counted frames."""
-    ties = [F.desc("shard"), F.desc("log_offset")]
-    ranked = latest(MESSAGES.read(spark, data_dir), "received_at", 20, VehicleCounter().counts, ties)
-    return ranked.select(
+def recent_frames(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The latest counted frames."""
+    return _latest_counts(spark, data_dir, n).select(
         *MESSAGE_KEY,
         "rank",
         "camera_id",

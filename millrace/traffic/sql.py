@@ -21,7 +21,8 @@ IMAGES = f"""
 
 _FRAMES = f"""{IMAGES},
     pixels AS (
-        SELECT shard, log_offset, width, unnest(levels) AS level, unnest(range(len(levels))) AS place
+        SELECT shard, log_offset, width, unnest(levels) AS level,
+            unnest(range(len(levels))) AS place
         FROM (SELECT *, regexp_extract_all(body, '..') AS levels FROM decoded WHERE image_ok)
     ),
     boxes AS (
@@ -32,11 +33,13 @@ _FRAMES = f"""{IMAGES},
         SELECT shard, log_offset, place, class FROM boxes
         WHERE NOT EXISTS (
             FROM boxes other
-            WHERE (other.shard, other.log_offset, other.level) = (boxes.shard, boxes.log_offset, boxes.level)
+            WHERE (other.shard, other.log_offset, other.level)
+                = (boxes.shard, boxes.log_offset, boxes.level)
                 AND other.place = boxes.place - 1 AND boxes.place % boxes.width > 0
         ) AND NOT EXISTS (
             FROM boxes other
-            WHERE (other.shard, other.log_offset, other.level) = (boxes.shard, boxes.log_offset, boxes.level)
+            WHERE (other.shard, other.log_offset, other.level)
+                = (boxes.shard, boxes.log_offset, boxes.level)
                 AND other.place = boxes.place - boxes.width
         )
     ),
@@ -45,7 +48,8 @@ _FRAMES = f"""{IMAGES},
             coalesce(n, 0)::INTEGER AS n_vehicles, coalesce(classes, '') AS vehicle_type, image_ok,
             date_trunc('second', {event_time("timestamp")}) AS frame_time, received_at
         FROM decoded LEFT JOIN (
-            SELECT shard, log_offset, count(*) AS n, string_agg(class, ',' ORDER BY place) AS classes
+            SELECT shard, log_offset, count(*) AS n,
+                string_agg(class, ',' ORDER BY place) AS classes
             FROM vehicles GROUP BY ALL
         ) USING (shard, log_offset)
         WHERE camera_id IS NOT NULL
@@ -71,18 +75,23 @@ FRAME_STATUS = f"""{IMAGES}
         CASE WHEN status = 'ok' THEN height END::INTEGER AS height
     FROM decoded"""
 
-KPIS = f"""{_FRAMES}
+_KPIS = f"""{_FRAMES}
     SELECT count(*) AS n_frames, coalesce(sum(n_vehicles), 0)::BIGINT AS total_vehicles,
         count(DISTINCT camera_id) AS n_cameras, count(DISTINCT vehicle_type) AS n_type_lists,
-        max(received_at) AS last_received_at
-    FROM frames"""
+        max(received_at) AS last_received_at"""
+
+KPIS = f"{_KPIS} FROM frames"
+
+LATEST_KPIS = f"""{_KPIS}
+    FROM (FROM frames ORDER BY received_at DESC, shard DESC, log_offset DESC LIMIT 300)"""
 
 BY_CAMERA_AND_TYPE = f"""{_FRAMES}
     SELECT camera_id, vehicle_type, count(*) AS n_frames, sum(n_vehicles)::BIGINT AS n_vehicles
     FROM frames GROUP BY ALL"""
 
 TIME_TREND = f"""{_FRAMES}
-    SELECT frame_time, vehicle_type, sum(n_vehicles)::BIGINT AS n_vehicles FROM frames GROUP BY ALL"""
+    SELECT frame_time, vehicle_type, sum(n_vehicles)::BIGINT AS n_vehicles
+    FROM frames GROUP BY ALL"""
 
 CLASS_TOTALS = f"""{_FRAMES}
     SELECT camera_id, class AS vehicle_class, count(*) AS n_vehicles,

@@ -61,7 +61,8 @@ def _kind(kind: pa.DataType) -> str:
 def _rows(table: pa.Table) -> list[tuple]:
     columns = []
     for name, column in zip(table.column_names, table.columns):
-        values = (column.cast("int64") if pa.types.is_timestamp(column.type) else column).to_pylist()
+        plain = column.cast("int64") if pa.types.is_timestamp(column.type) else column
+        values = plain.to_pylist()
         columns.append(list(map(_parsed, values)) if name in JSON_COLUMNS else values)
     return list(zip(*columns))
 

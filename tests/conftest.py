@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from millrace.session import build_session
+from millrace.sources.databases import URL_SETTING, Database
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +41,12 @@ def uncoalesced(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def database(spark, tmp_path):
+    """A new Derby database inside the JVM, named in the session's settings."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    spark.conf.set(URL_SETTING, f"jdbc:derby:memory:{tmp_path.name};create=true")
+    yield Database.from_settings(spark)
+    spark.conf.unset(URL_SETTING)

@@ -7,6 +7,8 @@ import pytest
 
 from millrace import cli
 from millrace.fraud import sql as fraud_sql
+from millrace.fraud.features import FittedFeatures
+from millrace.fraud.model import FraudModel
 from millrace.plans.small import small_frame
 from millrace.reviews.schema import ASPECTS
 from tests.build import tuples
@@ -45,7 +47,9 @@ def test_every_command_and_report_explains_itself(capsys):
     assert "--per-second" in capsys.readouterr().out
 
 
-def test_published_exports_are_scored_like_the_backfill(spark, run, result, small_data_dir, tmp_path):
+def test_published_exports_are_scored_like_the_backfill(
+    spark, run, result, database, small_data_dir, tmp_path
+):
     exports = "--exports @/fraud_transactions.parquet"
     deployed = "--model @/fraud_model.parquet --rules @/fraud_rules.parquet"
     run(f"fraud publish {exports} --topic ~/topic")
@@ -57,14 +61,31 @@ def test_published_exports_are_scored_like_the_backfill(spark, run, result, smal
     verdict = "fraud_score", "violated_rules"
     assert tuples(mirror, *verdict) == tuples(history, *verdict)
     for panel, sql in (("histogram", fraud_sql.SCORE_HISTOGRAM), ("rules", fraud_sql.TOP_RULES)):
-        assert_has_sql_rows(result(f"fraud show --store ~/store --panel {panel}"), small_data_dir, sql)
+        shown = result(f"fraud show --store ~/store --panel {panel}")
+        assert_has_sql_rows(shown, small_data_dir, sql)
     assert result("fraud show --store ~/store --panel transactions").count() == 30
     assert result("fraud show --store ~/store --panel alerts").count() == 10
     assert result("fraud audit --store ~/store").isEmpty()
+    run("fraud export --store ~/store --tables predictions rules_log")
+    exported = database.query(spark, "SELECT * FROM fraud_predictions")
+    assert tuples(exported, *verdict) == tuples(history, *verdict)
     run("fraud reset --store ~/store")
     assert result("fraud show --store ~/store --panel kpis").first().n_transactions == 0
 
 
+def test_a_saved_dictionary_and_scaler_go_into_a_refitted_model(spark, run, tmp_path):
+    exports = "--exports @/fraud_transactions.parquet"
+    run(f"fraud fit-features {exports} --folder ~/fitted")
+    run(f"fraud refit {exports} --model @/fraud_model.parquet --features ~/fitted --new-model ~/m")
+    fitted = FittedFeatures(str(tmp_path / "fitted"))
+    features = {f.name: f for f in FraudModel.load(spark, str(tmp_path / "m")).features}
+    for row in fitted.codes(spark).collect():
+        assert features[row.feature].categories[row.code] == row.category
+    for row in fitted.scaler(spark).collect():
+        assert features[row.feature].center == row.center
+        assert features[row.feature].spread == row.spread
+
+
 def test_nothing_is_published_without_input(run, tmp_path):
     with pytest.raises(FileNotFoundError):
         run("fraud publish --exports ~/absent --topic ~/topic")
@@ -94,6 +115,23 @@ def test_frames_from_feed_to_dashboard(spark, run, result, tmp_path):
     assert result("monitoring audit-topics --topics ~/topic").where("n_lost > 0").isEmpty()
 
 
+def test_picture_files_to_trend_and_database(spark, run, result, database, tmp_path):
+    video = tmp_path / "CAM_7" / "morning"
+    video.mkdir(parents=True)
+    for name in ("frame-1.pgm", "frame-12.pgm", "notes.txt"):
+        (video / name).write_bytes(ROAD)
+    run("traffic publish --feeds ~/CAM_7 --kind pictures --topic ~/topic --per-second 100")
+    run("traffic count --topic ~/topic --folder ~/job --progress ~/progress")
+    batches = result("monitoring batches --recorded ~/progress --checkpoint ~/job/checkpoint")
+    assert tuples(batches, "batch_id", "n_rows", "committed") == [(0, 2, True)]
+    run("traffic export --folder ~/job")
+    exported = database.query(spark, "SELECT * FROM vehicle_counts")
+    frames = tuples(exported, "camera_id", "video_name", "frame_id", "image_ok")
+    assert frames == [("CAM_7", "morning", 1, True), ("CAM_7", "morning", 12, True)]
+    run("traffic trend --topic ~/topic --folder ~/trend")
+    assert tuples(result("traffic show-trend --folder ~/trend").groupBy().sum("n_frames")) == [(2,)]
+
+
 def test_monitoring_and_gateway_commands(spark, run, result, small_data_dir, tmp_path):
     run("monitoring evaluate --samples @/metric_samples.parquet --history ~/history")
     assert spark.read.parquet(str(tmp_path / "history")).count() > 0
@@ -102,5 +140,6 @@ def test_monitoring_and_gateway_commands(spark, run, result, small_data_dir, tmp
     n_lines = run_sql(small_data_dir, "SELECT DISTINCT line_id FROM container_logs").num_rows
     assert tuples(expired.groupBy().sum("n_deleted", "n_kept")) == [(n_lines, 0)]
     run("gateway load --records @/sms_messages.parquet --archive ~/archive")
-    assert result("gateway last-months --archive ~/archive --months 1").select("yyyymm").distinct().count() == 1
+    last_month = result("gateway last-months --archive ~/archive --months 1")
+    assert last_month.select("yyyymm").distinct().count() == 1
     assert result("gateway report stage-funnel --data-dir @").count() > 0

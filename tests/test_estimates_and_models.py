@@ -91,7 +91,8 @@ def test_area_under_the_curve_counts_ties_half(spark, uncoalesced):
 
 def test_refitted_weights_are_those_of_newtons_method(spark, data_dir):
     vectors = f"""{fraud_sql.HISTORY}
-        SELECT any_value(fraud_bool), list(scaled ORDER BY feature_no), list(feature ORDER BY feature_no)
+        SELECT any_value(fraud_bool), list(scaled ORDER BY feature_no),
+            list(feature ORDER BY feature_no)
         FROM parts JOIN records USING (id) WHERE fraud_bool IN (0, 1) GROUP BY id"""
     labels, inputs, names = zip(*sql_rows(data_dir, vectors))
     y, x = np.array(labels), np.column_stack([np.ones(len(labels)), inputs])
@@ -106,7 +107,8 @@ def test_refitted_weights_are_those_of_newtons_method(spark, data_dir):
     weights = np.array([found[name].weight for name in ("intercept", *names[0])])
     assert weights == pytest.approx(best, abs=0.001)
     loss = np.mean(np.logaddexp(0, x @ weights) - y * (x @ weights))
-    assert found["intercept"].objective == pytest.approx(loss + weights @ penalty @ weights, rel=1e-9)
+    objective = loss + weights @ penalty @ weights
+    assert found["intercept"].objective == pytest.approx(objective, rel=1e-9)
     assert (len(found), found["intercept"].n_train) == (32, len(y))
 
 
@@ -134,7 +136,8 @@ def test_training_copes_with_odd_rows_and_survives_saving(spark, small_data_dir,
     assert verdicts.where("int(fraud_score > 0.5) != fraud_bool").isEmpty()
 
     honest = odd.withColumn("fraud_bool", F.lit(0))
-    assert training.refit_weights(honest, FraudModel.load(spark, MODEL.path_in(small_data_dir))) is None
+    deployed = FraudModel.load(spark, MODEL.path_in(small_data_dir))
+    assert training.refit_weights(honest, deployed) is None
     assert scored(odd, training.train(honest), "txn_id").where("fraud_score > 0.5").isEmpty()
 
 
@@ -157,6 +160,8 @@ def test_the_review_model_judges_the_stream(spark, data_dir):
     assert sorted(row[:4] for row in found) == sorted(sql_rows(data_dir, expected))
     assert all(1 / 3 <= row.confidence <= 1 for row in found)
     assert len({row[2:] for row in found}) == len({row[2:4] for row in found})
-    known = f"SELECT aspect, review, arg_min(label, review_id) FROM ({reviews_sql.TRAINING_SET}) GROUP BY ALL"
+    known = f"""
+        SELECT aspect, review, arg_min(label, review_id)
+        FROM ({reviews_sql.TRAINING_SET}) GROUP BY ALL"""
     truth = {row[:2]: row[2] for row in sql_rows(data_dir, known)}
     assert macro_f1([(truth[row[2:4]], row.sentiment) for row in found if row[2:4] in truth]) >= 0.8

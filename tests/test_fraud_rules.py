@@ -128,7 +128,8 @@ def test_flags_and_alerts_exclude_their_threshold_and_risk_levels_include_it(spa
 
 
 def test_absurd_values_give_finite_vectors_and_a_score_in_range(spark):
-    model = FraudModel((Feature("income", 1, 0.0, 1e-3, 1.0), Feature("velocity_6h", 2, 0.0, 1e-3, 1.0)))
+    steep = Feature("income", 1, 0.0, 1e-3, 1.0), Feature("velocity_6h", 2, 0.0, 1e-3, 1.0)
+    model = FraudModel(steep)
     absurd = exported(spark, {"income": 1e308, "velocity_6h": -1e308}, {"income": -1e308})
     for scaled, score in absurd.select(model.scaled(), model.score()).collect():
         assert all(map(math.isfinite, scaled)) and 0 <= score <= 0.5

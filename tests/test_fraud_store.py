@@ -102,7 +102,8 @@ def test_an_interrupted_purge_leaves_no_orphan_and_can_be_rerun(spark, small_dat
     store = job.store
     oldest, newest = time_range(store.raw.read(spark), "event_time")
     cutoff = newest - (newest - oldest) / 3
-    kept = [key for key, time in tuples(store.raw.read(spark), "transaction_id", "event_time") if time >= cutoff]
+    raw_times = tuples(store.raw.read(spark), "transaction_id", "event_time")
+    kept = [key for key, time in raw_times if time >= cutoff]
     with pytest.raises(OSError):
         with_outage(store, "raw").purge(spark, cutoff)
     assert store.orphans(spark).isEmpty()
@@ -155,7 +156,13 @@ def test_rings_follow_chains_and_tell_users_from_devices(spark):
     uses = [("u3", "d1", 1), ("u2", "d1", 0), ("u2", "d2", 1), ("u1", "d2", None), ("d1", "u3", 0)]
     uses += [("u9", None, 1), (None, "d1", 1)]
     rows = [
-        {"txn_id": no, "received_at": NOON, "user_id": user, "device_id": device, "fraud_bool": label}
+        {
+            "txn_id": no,
+            "received_at": NOON,
+            "user_id": user,
+            "device_id": device,
+            "fraud_bool": label,
+        }
         for no, (user, device, label) in enumerate(uses)
     ]
     assert tuples(summaries.device_rings(frame(spark, TRANSACTIONS.columns, rows * 2))) == [

@@ -50,7 +50,9 @@ def test_written_json_spells_out_nulls_and_keeps_letters(spark):
     assert "đẹp" in text
 
 
-@pytest.mark.parametrize("value", ["plain words", "it's", "a\\", "${env:HOME}", "'); --", "ổn", 0.1])
+@pytest.mark.parametrize(
+    "value", ["plain words", "it's", "a\\", "${env:HOME}", "'); --", "ổn", 0.1]
+)
 def test_literals_come_back_unchanged(spark, value):
     assert spark.sql(f"SELECT {sql_literal(value)}").first()[0] == value
 
@@ -79,7 +81,9 @@ def test_calendar_is_utc(spark):
         times.nearest_millisecond("t"),
     )
     five_to = datetime(1969, 12, 31, 23, 55, tzinfo=UTC)
-    assert tuples(row) == [(date(1969, 12, 31), 196912, "1969-12-31 23:59:59", five_to, times.EPOCH)]
+    assert tuples(row) == [
+        (date(1969, 12, 31), 196912, "1969-12-31 23:59:59", five_to, times.EPOCH)
+    ]
     assert times.month_start(202501, -2) == datetime(2024, 11, 1, tzinfo=UTC)
 
 

@@ -31,12 +31,15 @@ def test_every_record_is_archived_or_rejected_once(spark, tmp_path):
 
 
 def placed(spark, tiers: Tiers) -> dict[str, str]:
-    return {t: "".join(i for (i,) in tuples(tiers.table(t).read(spark), "id")) for t in tiers.locations}
+    stored = {tier: tuples(tiers.table(tier).read(spark), "id") for tier in tiers.locations}
+    return {tier: "".join(key for (key,) in keys) for tier, keys in stored.items()}
 
 
 def test_records_age_through_the_tiers_also_when_a_run_is_interrupted(spark, tmp_path, monkeypatch):
     tiers = Tiers.under(str(tmp_path))
-    ages = [{"event_time": at(days=-days), "phone": "+000"} for days in (-5, 89.99, 90, 364.99, 365)]
+    ages = [
+        {"event_time": at(days=-days), "phone": "+000"} for days in (-5, 89.99, 90, 364.99, 365)
+    ]
     tiers.settle(spark, NOON, records(spark, *ages, {"created_at": at(days=-100), "phone": "+000"}))
     assert placed(spark, tiers) == {"hot": "ab", "warm": "cdf", "cold": "e"}
 
@@ -56,7 +59,9 @@ def test_the_month_report_reads_three_calendar_months_only(spark, tmp_path):
     failures = [{"status": "failed", "error_code": code} for code in ("E2", "E10", None, None)]
     older = [{"created_at": at(days=-days), "sms_id": "s"} for days in (60, 90)]
     table = monthly_table(str(tmp_path))
-    table.append(records(spark, *failures, {"status": "FAILED", "error_code": "E2"}, *older).distinct())
+    table.append(
+        records(spark, *failures, {"status": "FAILED", "error_code": "E2"}, *older).distinct()
+    )
     for name in data_files(tmp_path):
         if "202412" in name:
             Path(tmp_path, name).write_text("deliberately corrupted for the test")
@@ -76,4 +81,6 @@ def test_duplicates(spark):
         {},
     ]
     found = tuples(reports.duplicate_flags(records(spark, *rows)), "id", "is_duplicate", "first_id")
-    assert found == [("a", 1, "b"), ("b", 0, "b"), ("c", 1, "b"), ("d", 0, "d"), ("e", 0, "e"), ("f", 0, "f")]
+    assert found == [
+        ("a", 1, "b"), ("b", 0, "b"), ("c", 1, "b"), ("d", 0, "d"), ("e", 0, "e"), ("f", 0, "f")
+    ]

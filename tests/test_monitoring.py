@@ -1,6 +1,7 @@
 import json
 import math
 import random
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import timedelta
 
@@ -14,7 +15,7 @@ from millrace.monitoring.offsets import offset_audit
 from millrace.monitoring.series import SAMPLES
 from millrace.plans.small import small_frame
 from millrace.sources.topics import MESSAGE_COLUMNS
-from tests.build import NOON, at, deliver, frame, tuples, write_dataset
+from tests.build import NOON, at, data_files, deliver, frame, tuples, write_dataset
 from tests.compare import assert_has_sql_rows, assert_matches_sql
 
 
@@ -22,7 +23,8 @@ def scrape_times(chance: random.Random) -> list[int]:
     """Seconds over nine hours, with gaps just at the limit, just over it and hours long."""
     times = [-7200]
     while times[-1] < 25_000:
-        times.append(times[-1] + chance.choices([15, 30, 60, 300, 301, 7500], [200, 200, 80, 6, 4, 1])[0])
+        (gap,) = chance.choices([15, 30, 60, 300, 301, 7500], [200, 200, 80, 6, 4, 1])
+        times.append(times[-1] + gap)
     return times
 
 
@@ -97,9 +99,12 @@ def test_slicing_by_the_hour_changes_nothing(spark, wild_data_dir, uncoalesced,
 def test_late_hours_revise_the_alerts_around_them(spark, wild_data_dir, tmp_path):
     samples = pq.read_table(SAMPLES.path_in(wild_data_dir)).sort_by("ts")
     fifth = samples.num_rows // 5 + 1
-    watch = alerts.AlertWatch(str(tmp_path / "job"), default_rules("InstanceDown", "KafkaConsumerLagHigh"))
+    rules = default_rules("InstanceDown", "KafkaConsumerLagHigh")
+    watch = alerts.AlertWatch(str(tmp_path / "job"), rules)
     for parts in ((4, 0), (2,), (3, 1)):
-        folder = deliver(tmp_path / "input", *(samples.slice(part * fifth, fifth) for part in parts))
+        folder = deliver(
+            tmp_path / "input", *(samples.slice(part * fifth, fifth) for part in parts)
+        )
         watch.start(SAMPLES.stream_path(spark, folder)).awaitTermination()
     assert_has_sql_rows(watch.alerts.read(spark), wild_data_dir, sql.GAUGE_ALERTS)
 
@@ -117,12 +122,32 @@ def test_a_late_sample_takes_an_alert_back(spark, tmp_path):
         assert tuples(watch.alerts.read(spark), "started_at", "fired_at") == expected
 
 
+def test_a_batch_extends_an_alert_of_days_ago_and_leaves_settled_days_alone(spark, tmp_path):
+    watch = alerts.AlertWatch(str(tmp_path / "job"), default_rules("InstanceDown"))
+
+    def take(down_at: Iterable[int]) -> list[tuple]:
+        samples = frame(spark, SAMPLES.columns, up(dict.fromkeys(down_at, 0)))
+        folder = deliver(tmp_path / "input", samples.toArrow())
+        watch.start(SAMPLES.stream_path(spark, folder)).awaitTermination()
+        return tuples(watch.alerts.read(spark), "started_at", "last_at")
+
+    day = 86_400
+    settled = at(days=-9), at(days=-9, seconds=60)
+    take([-9 * day, 60 - 9 * day, *range(-2 * day, 0, 300)])
+    untouched = data_files(f"{watch.alerts.path}/day={settled[0].date()}")
+    assert take([0, day // 2 - 30]) == [settled, (at(days=-2), NOON)]
+    across_midnight = at(hours=12, seconds=-30), at(hours=12, seconds=30)
+    assert take([day // 2 + 30]) == [settled, (at(days=-2), NOON), across_midnight]
+    assert untouched and data_files(f"{watch.alerts.path}/day={settled[0].date()}") == untouched
+
+
 def test_rules_come_from_a_file_and_a_rerun_only_extends_the_history(spark, tmp_path):
     (tmp_path / "rules.toml").write_text(
         '[[rule]]\nalert = "Flat"\nsignal = "value"\nmetric = "up"\ncomparison = "<"\n'
         'threshold = 0.5\nhold_seconds = 10\nseverity = "page"\nsummary = "{instance}/{topic}!"\n'
     )
-    rules, history = load_rules(spark, str(tmp_path / "rules.toml")), alerts.history_table(str(tmp_path / "h"))
+    rules = load_rules(spark, str(tmp_path / "rules.toml"))
+    history = alerts.history_table(str(tmp_path / "history"))
     for values in ({0: 0, 10: 0}, {0: 0, 10: 0, 20: 0}):
         alerts.record(alerts.evaluate(frame(spark, SAMPLES.columns, up(values)), rules), history)
     found = tuples(history.read(spark), "alert", "last_at", "severity", "summary")
@@ -156,14 +181,21 @@ def test_histogram_quantiles(spark):
         "no finite bound": ({"+Inf": 5}, None),
     }
     rows = [(name, le, n) for name, (counts, _) in histograms.items() for le, n in counts.items()]
-    found = buckets.quantile(small_frame(spark, rows, "name string, le string, count double"), ["name"], 0.95)
+    counts = small_frame(spark, rows, "name string, le string, count double")
+    found = buckets.quantile(counts, ["name"], 0.95)
     expected = {name: p95 for name, (_, p95) in histograms.items()}
     assert dict(tuples(found, "name", "quantile")) == pytest.approx(expected)
 
 
 def test_offset_gaps_across_word_boundaries(spark):
-    shards = {0: [*range(60, 130), 130, 130], 1: [63, 65, 127, 128, 2**40], 2: [-65, -64, -1, 0], 3: [63]}
-    rows = [{"shard": s, "log_offset": o, "received_at": NOON} for s, seen in shards.items() for o in seen]
+    shards = {
+        0: [*range(60, 130), 130, 130], 1: [63, 65, 127, 128, 2**40], 2: [-65, -64, -1, 0], 3: [63]
+    }
+    rows = [
+        {"shard": shard, "log_offset": offset, "received_at": NOON}
+        for shard, offsets in shards.items()
+        for offset in offsets
+    ]
     found = offset_audit({"t": frame(spark, MESSAGE_COLUMNS, rows)})
     assert tuples(found, "shard", "n_messages", "n_redelivered", "n_lost", "n_gaps") == [
         (0, 71, 1, 0, 0),
@@ -201,7 +233,9 @@ def test_log_times(spark):
 
 
 def test_one_odd_member_leaves_the_others(spark):
-    lines = log_lines(spark, ("/a/b", {"time": "now", "level": {"name": 3}, "message": [1]}), ("c", "{"))
+    lines = log_lines(
+        spark, ("/a/b", {"time": "now", "level": {"name": 3}, "message": [1]}), ("c", "{")
+    )
     found = tuples(logs.parse(lines.distinct()), "container", "level", "message")
     assert found == [("b", "3", "[1]"), ("c", None, None)]
 
@@ -220,7 +254,9 @@ def test_every_line_takes_one_route_once(spark, tmp_path):
 def test_retention_keeps_a_line_of_exactly_the_age(spark, tmp_path):
     times = ["03-01 00:00:00", "03-07 11:59:59.999999", "03-07 12:00:00", "03-20 00:00:00"]
     store = LogStore(str(tmp_path))
-    store.add(log_lines(spark, *(timed(f"2025-{time}+00:00") for time in times)), Route(pattern=".*"))
+    store.add(
+        log_lines(spark, *(timed(f"2025-{time}+00:00") for time in times)), Route(pattern=".*")
+    )
     week = timedelta(hours=168)
     assert [row[1:] for row in tuples(store.expire(spark, NOON, week))] == [(1, 0), (1, 1), (0, 1)]
     assert [row[1:] for row in tuples(store.expire(spark, NOON, week))] == [(0, 1), (0, 1)]

@@ -61,10 +61,13 @@ def test_positions_run_on_across_ranges(spark, skewed, uncoalesced):
 
 @pytest.mark.parametrize("fraction", [0.0, 0.5, 0.95, 1.0])
 def test_exact_quantiles(spark, skewed, uncoalesced, fraction):
-    counts = small_frame(spark, skewed, "key string, no int, value int").groupBy("key", "value").count()
+    values = small_frame(spark, skewed, "key string, no int, value int")
+    counts = values.groupBy("key", "value").count()
     totalled = ranking.with_running_total(counts, ["key"], ["value"], F.col("count"))
     found = totalled.groupBy("key").agg(ranking.exact_quantile("value", "count", fraction))
-    expected = {k: np.quantile([v for _, v in rows], fraction) for k, rows in by_key(skewed).items()}
+    expected = {
+        k: np.quantile([v for _, v in rows], fraction) for k, rows in by_key(skewed).items()
+    }
     assert dict(tuples(found)) == pytest.approx(expected)
 
 

@@ -38,7 +38,9 @@ def test_keywords(spark):
 def test_publishing_trims_but_changes_nothing_else(spark, tmp_path):
     reviews = ['\xa0 Đẹp,  "quá"\n\\ 😊\t', " \n", "", "😊" * 90]
     with open(tmp_path / "reviews.csv", "w", newline="", encoding="utf-8") as file:
-        csv.writer(file, lineterminator="\n").writerows([("Review", "Price"), *((r, 1) for r in reviews)])
+        csv.writer(file, lineterminator="\n").writerows(
+            [("Review", "Price"), *((r, 1) for r in reviews)]
+        )
     topic = FolderTopic(str(tmp_path / "topic"))
     sent = messages.publish(messages.read_review_file(spark, str(tmp_path / "reviews.csv")), topic)
     stored = tuples(topic.read_sent(sent))
@@ -56,7 +58,8 @@ def test_publishing_needs_the_file_and_its_column(spark, tmp_path):
 
 
 def test_odd_labels_and_absent_aspects_are_neutral(spark):
-    rows = [(1, "a", "2", -1), (1, "a", "2", -1), (2, " ", "seven", 3), (3, "", "1", 1), (4, None, "1", 1)]
+    repeated = [(1, "a", "2", -1)] * 2
+    rows = [*repeated, (2, " ", "seven", 3), (3, "", "1", 1), (4, None, "1", 1)]
     wide = small_frame(spark, rows, "review_id bigint, review string, Price string, size int")
     long = labels.long_labels(wide)
     assert long.count() == 2 * len(ASPECTS)
@@ -65,21 +68,26 @@ def test_odd_labels_and_absent_aspects_are_neutral(spark):
 
 
 def test_terms_ignore_case_and_accents_and_cover_the_whole_text(spark):
-    spellings = ["Đế giày rất TỐT", unicodedata.normalize("NFD", "đế giày rất tốt"), "de giay rat tot"]
-    *alike, long = (row[1] for row in tuples(model.with_terms(texts(spark, [*spellings, "a " * 9999 + "end"])), "review_id", "terms"))
+    spellings = [
+        "Đế giày rất TỐT", unicodedata.normalize("NFD", "đế giày rất tốt"), "de giay rat tot"
+    ]
+    cut = model.with_terms(texts(spark, [*spellings, "a " * 9999 + "end"]))
+    *alike, long = (terms for _, terms in tuples(cut, "review_id", "terms"))
     assert alike[0] == alike[1] == alike[2] and "giay tot" in alike[0]
     assert "a end" in long
 
 
 def labelled(spark, n: int = 60):
     kinds = [("giá rẻ", 1, 0), ("giá đắt", -1, 0), ("giao nhanh", 0, 2), ("giao chậm 😊", None, -1)]
-    rows = [(no, *kinds[no % len(kinds)]) for no in range(n)] + [(n, " ", 1, 1), (n + 5, None, 1, 1)]
+    rows = [(no, *kinds[no % len(kinds)]) for no in range(n)]
+    rows += [(n, " ", 1, 1), (n + 5, None, 1, 1)]
     return small_frame(spark, rows, "review_id bigint, review string, price int, shipping int")
 
 
 def test_a_model_without_examples_is_neutral(spark):
     blank = model.train(labels.long_labels(labelled(spark, 0)), "blank")
-    assert {s for (s,) in tuples(blank.judge(texts(spark, ["tốt"]), ["review_id"]), "sentiment")} == {"neutral"}
+    judged = blank.judge(texts(spark, ["tốt"]), ["review_id"])
+    assert set(tuples(judged, "sentiment")) == {("neutral",)}
 
 
 def test_the_chain_stops_at_a_failure_resumes_and_promotes_only_a_better_model(
@@ -95,24 +103,30 @@ def test_the_chain_stops_at_a_failure_resumes_and_promotes_only_a_better_model(
     with pytest.raises(FileNotFoundError):
         home.current_model(spark)
 
-    assert chain.run(labelled(spark), "train") == Decision("cand_1", 1.0, None, 0.0, True, "cand_1", 1)
+    first = chain.run(labelled(spark), "train")
+    assert first == Decision("cand_1", 1.0, None, 0.0, True, "cand_1", 1)
     current = data_files(home.current)
     second = retraining.Retraining(home, "cand_2").run(labelled(spark))
     assert second == Decision("cand_2", 1.0, "cand_1", 1.0, False, "cand_1", 1)
     assert data_files(home.current) == current
     assert home.current_model(spark).model_id == "cand_1"
-    assert tuples(home.read_registry(spark), "model_id", "is_active") == [("cand_1", True), ("cand_2", False)]
+    registered = tuples(home.read_registry(spark), "model_id", "is_active")
+    assert registered == [("cand_1", True), ("cand_2", False)]
     on_file = registry.read_metric_files(spark, home.candidates)
     assert tuples(on_file) == tuples(home.read_metrics(spark))
 
 
 def home_with(spark, tmp_path, candidate_f1: float | None) -> ModelHome:
-    models = [("a", at(days=1), True), ("b", at(days=1), True), ("c", None, True), ("d", at(days=2), None)]
+    models = [
+        ("a", at(days=1), True), ("b", at(days=1), True), ("c", None, True), ("d", at(days=2), None)
+    ]
     scores = {"a": 0.9, "b": 0.7, "e": candidate_f1}
     home = ModelHome(str(tmp_path))
     entries = ({"model_id": m, "path": m, "created_at": t, "is_active": on} for m, t, on in models)
     home.add_models(frame(spark, REGISTRY.columns, entries))
-    home.add_metrics(frame(spark, METRICS.columns, ({"model_id": m, "f1_macro": f} for m, f in scores.items())))
+    home.add_metrics(
+        frame(spark, METRICS.columns, ({"model_id": m, "f1_macro": f} for m, f in scores.items()))
+    )
     return home
 
 
@@ -131,5 +145,6 @@ def test_promotion_leaves_one_active_model_which_the_view_follows(spark, tmp_pat
     assert tuples(spark.table(view), "model_id", "n_active") == [("b", 3)]
     assert home.promote(spark) == Decision("e", 0.71, "b", 0.7, True, "e", 1)
     assert tuples(spark.table(view), "model_id", "n_active") == [("e", 1)]
-    assert tuples(registry.read_metric_files(spark, home.current), "model_id", "f1_macro") == [("e", 0.71)]
+    current_metrics = registry.read_metric_files(spark, home.current)
+    assert tuples(current_metrics, "model_id", "f1_macro") == [("e", 0.71)]
     assert not home.promote(spark).promoted

@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.operators import matching
 from millrace.plans import lineage
 from millrace.plans.concurrent import side_by_side
 from millrace.plans.small import small_frame
-from millrace.sources import topics
+from millrace.sources import tables, topics
 from millrace.sources.csv_files import read_csv, write_csv
 from millrace.sources.databases import URL_SETTING, Database, DatabaseTable
 from millrace.sources.tables import Table, by_day
@@ -43,7 +44,40 @@ def test_insert_new_adds_only_unknown_keys_and_changes_no_row(spark, table):
     table.insert_new(rows(spark, (1, 0, "first"), (2, 24, "first")))
     for _ in range(2):
         table.insert_new(rows(spark, (2, 24, "again"), (3, 24, "new"), (4, 48, "new")))
-    assert tuples(table.read(spark), "id", "text") == [(1, "first"), (2, "first"), (3, "new"), (4, "new")]
+    expected = [(1, "first"), (2, "first"), (3, "new"), (4, "new")]
+    assert tuples(table.read(spark), "id", "text") == expected
+
+
+def test_files_left_by_a_killed_write_are_not_published(spark, table):
+    load = rows(spark, (1, 0, "a"))
+    finished_task = f"{table.path}/_temporary/0/task_20250314_0001_m_000000"
+    load.write.parquet(f"{finished_task}/day={NOON.date()}")
+    table.insert_new(load)
+    assert tuples(table.read(spark), "id") == [(1,)]
+
+
+def test_a_large_table_is_searched_for_the_keys_of_a_small_load(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "SEARCH_FROM_BYTES", 1)
+    table.insert_new(rows(spark, (1, 0, "first"), (2, 1, "first"), (3, 2, "first")))
+    table.insert_new(rows(spark, (1, 0, "again"), (4, 2, "new")))
+    expected = [(1, "first"), (2, "first"), (3, "first"), (4, "new")]
+    assert tuples(table.read(spark), "id", "text") == expected
+
+
+@pytest.mark.parametrize("load_size", [3, matching.MAX_BROADCAST_KEYS + 1])
+def test_matching_keeps_each_row_once_for_a_load_of_any_size(spark, load_size):
+    stored = rows(spark, (1, 0, "a"), (2, 0, "b"), (3, 0, None))
+    load = rows(spark, (7, 0, "a"), (8, 0, "a"), (9, 0, None))
+    assert tuples(matching.matching(stored, load, ["text"], load_size), "id") == [(1,), (3,)]
+
+
+def test_compaction_merges_the_files_of_the_named_days_only(spark, table):
+    for key in range(3):
+        table.insert_new(rows(spark, (key, 0, "a"), (key + 10, 24, "b")))
+    before = tuples(table.read(spark))
+    table.compact(spark, [str(NOON.date()), "1999-01-01"])
+    assert tuples(table.read(spark)) == before
+    assert len(data_files(table.path)) == 1 + 3
 
 
 def test_a_load_never_opens_partitions_that_it_does_not_touch(spark, table):
@@ -80,7 +114,9 @@ def test_files_are_sorted(spark, table):
 
 
 def test_csv_carries_awkward_text(spark, tmp_path):
-    texts = ['a "b", c', " padded\t", "two\nlines\n", "cr\r\nlf", "back\\slash\\", '\\"', "#x", "null"]
+    texts = [
+        'a "b", c', " padded\t", "two\nlines\n", "cr\r\nlf", "back\\slash\\", '\\"', "#x", "null"
+    ]
     written = small_frame(spark, enumerate(texts), "no int, text string")
     write_csv(written.limit(1), str(tmp_path), "texts")
     path = write_csv(written, str(tmp_path), "texts")
@@ -122,13 +158,9 @@ def test_kafka_addresses_and_records(spark):
 
 
 @pytest.fixture
-def database_table(spark, tmp_path) -> DatabaseTable:
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    spark.conf.set(URL_SETTING, f"jdbc:derby:memory:{tmp_path.name};create=true")
-    database = Database.from_settings(spark)
-    spark.conf.unset(URL_SETTING)
+def database_table(database) -> DatabaseTable:
     columns = {"id": "INTEGER NOT NULL", "at": "TIMESTAMP", "text": "VARCHAR(5)"}
-    return DatabaseTable(database, "notes", columns, key="id", time="at")
+    return DatabaseTable(database, "notes", columns, key=("id",), time="at")
 
 
 def test_a_database_table_takes_each_key_once(spark, database_table):
@@ -149,6 +181,14 @@ def test_a_failed_database_write_is_raised_and_adds_nothing(spark, database_tabl
         replace(database_table, name="absent").insert_new(rows(spark, (1, 0, "fits")))
 
 
+def test_a_stored_table_is_exported_with_its_key_and_its_nulls(spark, table, database):
+    target = DatabaseTable.like(replace(table, key=("id", "at")), database, "copy")
+    load = rows(spark, (1, 0, "a"), (1, 30, None))
+    for _ in range(2):
+        target.export(load)
+    assert tuples(target.read(spark)) == tuples(load)
+
+
 def test_a_database_must_be_configured(spark):
     with pytest.raises(ValueError, match=URL_SETTING):
         Database.from_settings(spark)

@@ -123,7 +123,9 @@ def test_vehicle_counts(spark, data_dir, replay, folder):
     job = CountingJob(folder)
     replay(frames.MESSAGES, job.start)
     assert_has_sql_rows(job.counts.read(spark), data_dir, traffic_sql.FRAME_COUNTS)
-    strays = f"SELECT shard, log_offset, status FROM ({traffic_sql.FRAME_STATUS}) WHERE camera_id IS NULL"
+    strays = f"""
+        SELECT shard, log_offset, status
+        FROM ({traffic_sql.FRAME_STATUS}) WHERE camera_id IS NULL"""
     assert_has_sql_rows(job.strays.read(spark), data_dir, strays)
 
 

@@ -49,7 +49,8 @@ STATUS = [
 
 def test_statuses(spark):
     checked = frames.validate(messages(spark, [message for message, _ in STATUS]))
-    assert [status for _, status in tuples(checked, "log_offset", "status")] == [s for _, s in STATUS]
+    found = [status for _, status in tuples(checked, "log_offset", "status")]
+    assert found == [status for _, status in STATUS]
 
 
 def test_boxes_are_counted_once_in_pixel_order_and_do_not_wrap_around(spark):
@@ -89,7 +90,8 @@ def test_feeds_are_merged_and_an_absent_one_is_reported(spark, tmp_path, caplog)
         merged = tuples(feeds.to_messages(feeds.read_feeds(spark, paths)), "feed", "payload")
     assert "camera feed 1 is absent" in caplog.text
     expected = sent(image, timestamp=None, video_name=None, frame_id=0)
-    assert [(feed, json.loads(payload)) for feed, payload in merged] == [(0, expected), (2, expected)]
+    read_back = [(feed, json.loads(payload)) for feed, payload in merged]
+    assert read_back == [(0, expected), (2, expected)]
     with pytest.raises(FileNotFoundError):
         feeds.read_feeds(spark, paths[1:2])
 
