@@ -57,18 +57,23 @@ class AlertRule:
             if not passed:
                 raise ValueError(f"alert rule {self.alert}: {problem}")
 
-    def selects(self, prefix: str = "") -> Column:
-        """Whether the rule is about a series, whose fields are columns named `prefix` + field."""
-        chosen = F.col(f"{prefix}metric").isin(*filter(None, (self.metric, self.free_metric)))
+    def selects(self) -> Column:
+        """Whether the rule is about a sample."""
+        metrics = filter(None, (self.metric, self.free_metric))
+        return F.col("metric").isin(*metrics) & self.fits_labels()
+
+    def fits_labels(self, prefix: str = "") -> Column:
+        """Whether `only` and `unless` let a series through whose columns begin with `prefix`."""
+        chosen = F.lit(True)
         for name, pattern in self.only.items():
             chosen &= matches_whole(or_empty(prefix + name), pattern)
         for name, pattern in self.unless.items():
             chosen &= ~matches_whole(or_empty(prefix + name), pattern)
         return chosen
 
-    def is_met(self) -> Column:
-        """Whether the column `value` meets the condition. A null does not."""
-        compared = COMPARISONS[self.comparison](F.col("value"), float(self.threshold))
+    def is_met(self, reading: Column) -> Column:
+        """Whether a reading meets the condition. A null does not."""
+        compared = COMPARISONS[self.comparison](reading, float(self.threshold))
         return F.coalesce(compared, F.lit(False))
 
     def texts(self) -> Column:

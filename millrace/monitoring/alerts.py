@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import MICROS, floor_time
+from millrace.functions.values import ratio
 from millrace.monitoring import buckets, series
 from millrace.monitoring.alert_rules import WINDOWED_SIGNALS, AlertRule
 from millrace.operators.episodes import FRAGMENT_COLUMNS, episodes, fragments
@@ -39,63 +40,78 @@ EPISODE_COLUMNS = {
 }
 _TEXT_COLUMNS = {"severity": "string", "summary": "string", "description": "string"}
 _KEYS = (*series.KEY, "alert")
+_READING = (*series.CHUNK, "t")
 
 
-def _values(rows: DataFrame, rule: AlertRule) -> DataFrame:
-    return series.sliced(series.samples(rows))
+def _verdict(rule: AlertRule, has_reading: Column, reading: Column) -> Column:
+    return F.struct(
+        (has_reading & rule.fits_labels("series.")).alias("applies"),
+        F.lit(rule.alert).alias("alert"),
+        F.lit(rule.hold_seconds * MICROS).cast("bigint").alias("hold"),
+        rule.is_met(reading).alias("met"),
+    )
 
 
-def _used_shares(rows: DataFrame, rule: AlertRule) -> DataFrame:
-    """Total and free samples are paired by packing them into the same chunks, without a join."""
-    points = series.samples(rows).select(
-        series.relabelled({"metric": F.lit(rule.metric)}),
-        "t",
-        (F.col("series.metric") == rule.metric).alias("is_total"),
-        "value",
-    )
-    pairs = (
-        series.sliced(points)
-        .groupBy(*series.CHUNK, "t")
-        .agg(
-            F.expr("max(IF(is_total, value, NULL)) AS total"),
-            F.expr("max(IF(is_total, NULL, value)) AS free"),
-        )
-        .where("total IS NOT NULL AND free IS NOT NULL")
-    )
-    return pairs.withColumn("value", F.expr("try_divide(total - free, total)"))
+def _judge_gauges(rows: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+    """Metrics with equal labels are packed into one chunk, which pairs them without a join."""
+
+    def sample_of(metric: str) -> Column:
+        return F.max(F.when(F.col("metric") == metric, F.col("value")))
 
+    def verdict(rule: AlertRule) -> Column:
+        value = sample_of(rule.metric)
+        if rule.signal == "value":
+            return _verdict(rule, value.isNotNull(), value)
+        used = value - sample_of(rule.free_metric)
+        return _verdict(rule, used.isNotNull(), ratio(used, value))
 
-def _rates(rows: DataFrame, rule: AlertRule) -> DataFrame:
-    seconds = rule.window_seconds
-    growth = F.sum("step").over(series.trailing(seconds))
-    steps = series.steps(series.samples(rows), lookback=seconds)
-    return steps.withColumn("value", growth / seconds).where("t >= slice")
+    points = series.samples(rows).select(series.without("metric"), "t", "series.metric", "value")
+    scrapes = series.sliced(points).groupBy(*_READING)
+    return scrapes.agg(F.array(*map(verdict, rules)).alias("verdicts"))
 
 
-def _p95s(rows: DataFrame, rule: AlertRule) -> DataFrame:
+def _judge_rates(rows: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+    windows = sorted({rule.window_seconds for rule in rules})
+    rates = {f"rate_{s}": F.sum("step").over(series.trailing(s)) / s for s in windows}
+    verdicts = [
+        _verdict(rule, F.col("series.metric") == rule.metric, F.col(f"rate_{rule.window_seconds}"))
+        for rule in rules
+    ]
+    steps = series.steps(series.samples(rows), lookback=max(windows))
+    return steps.withColumns(rates).where("t >= slice").withColumn("verdicts", F.array(*verdicts))
+
+
+def _judge_histograms(rows: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
     """A histogram's buckets act as one series, read whenever its overflow bucket is sampled."""
-    seconds = rule.window_seconds
+    (seconds,) = {rule.window_seconds for rule in rules}
     steps = series.steps(series.samples(buckets.only_buckets(rows)), lookback=seconds)
-    reading = [*series.CHUNK, "t"]
     scrapes = (
-        steps.select(series.relabelled({"le": F.lit(None)}), "slice", "t", "series.le", "step")
+        steps.select(series.without("le"), "slice", "t", "series.le", "step")
         .transform(series.keyed)
         .repartition(*series.CHUNK)
-        .groupBy(*reading)
+        .groupBy(*_READING)
         .agg(F.collect_list(F.struct("le", "step")).alias("scrape"))
     )
     recent = F.flatten(F.collect_list("scrape").over(series.trailing(seconds)))
     counts = (
         scrapes.withColumn("recent", recent)
         .where((F.col("t") >= F.col("slice")) & F.array_contains("scrape.le", buckets.OVERFLOW))
-        .select(*reading, F.inline("recent"))
-        .groupBy(*reading, "le")
+        .select(*_READING, F.inline("recent"))
+        .groupBy(*_READING, "le")
         .agg(F.sum("step").alias("count"))
     )
-    return buckets.quantile(counts, reading, 0.95).withColumnRenamed("quantile", "value")
+    verdicts = [
+        _verdict(rule, F.col("series.metric") == rule.metric, F.col("quantile")) for rule in rules
+    ]
+    return buckets.quantile(counts, _READING, 0.95).withColumn("verdicts", F.array(*verdicts))
 
 
-_READINGS = {"value": _values, "used_share": _used_shares, "rate": _rates, "p95": _p95s}
+_JUDGES = {
+    "value": _judge_gauges,
+    "used_share": _judge_gauges,
+    "rate": _judge_rates,
+    "p95": _judge_histograms,
+}
 
 
 def _selected(rows: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
@@ -103,27 +119,20 @@ def _selected(rows: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
 
 
 def find_fragments(rows: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
-    """The runs of each slice in which a rule is met. Rules with the same signal share a pass."""
+    """The runs of each slice in which a rule is met.
+
+    All rules on gauges share one pass over their samples, as do all on rates, and all on
+    histograms with the same window.
+    """
     passes = defaultdict(list)
     for rule in rules:
-        pair = (rule.metric, rule.free_metric) if rule.free_metric else None
-        passes[rule.signal, rule.window_seconds, pair].append(rule)
-    return reduce(DataFrame.unionByName, (_one_pass(rows, alike) for alike in passes.values()))
-
-
-def _one_pass(rows: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
-    readings = _READINGS[rules[0].signal](_selected(rows, rules), rules[0])
-    verdicts = [
-        F.struct(
-            rule.selects("series.").alias("applies"),
-            F.lit(rule.alert).alias("alert"),
-            F.lit(rule.hold_seconds * MICROS).cast("bigint").alias("hold"),
-            rule.is_met().alias("met"),
-        )
-        for rule in rules
-    ]
-    judged = readings.select(*series.CHUNK, "t", F.inline(F.array(*verdicts)))
-    return fragments(judged.where("applies"), _KEYS, MAX_GAP)
+        window = rule.window_seconds if rule.signal == "p95" else None
+        passes[_JUDGES[rule.signal], window].append(rule)
+    found = []
+    for (judge, _), alike in passes.items():
+        judged = judge(_selected(rows, alike), alike).select(*_READING, F.inline_outer("verdicts"))
+        found.append(fragments(judged.where("applies"), _KEYS, MAX_GAP))
+    return reduce(DataFrame.unionByName, found)
 
 
 def alerts_from(found: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:

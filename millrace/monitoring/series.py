@@ -7,7 +7,7 @@ chunk instead of once per sample. Times `t` are epoch microseconds.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -55,12 +55,9 @@ def samples(rows: DataFrame) -> DataFrame:
     return usable.select(series, F.unix_micros("ts").alias("t"), "value")
 
 
-def relabelled(changes: Mapping[str, Column]) -> Column:
-    """The column `series` with some of its fields replaced."""
-    series = F.col("series")
-    for name, value in changes.items():
-        series = series.withField(name, value.cast("string"))
-    return series.alias("series")
+def without(field: str) -> Column:
+    """The column `series` with one field blanked, so that series which differ only in it merge."""
+    return F.col("series").withField(field, F.lit(None).cast("string")).alias("series")
 
 
 def keyed(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,10 @@ import pytest
 
 from millrace.fraud import queries as fraud
 from millrace.gateway import queries as gateway
+from millrace.monitoring import alerts
 from millrace.monitoring import queries as monitoring
+from millrace.monitoring.alert_rules import default_rules
+from millrace.monitoring.series import SAMPLES
 from millrace.reviews import queries as reviews
 from millrace.traffic import queries as traffic
 
@@ -69,3 +72,8 @@ def test_latest_rows_are_found_without_a_full_sort(spark, data_dir):
 def test_counter_samples_are_scanned_once_with_the_metric_pushed_down(spark, small_data_dir):
     plan = final_plan(monitoring.throughput_by_topic(spark, small_data_dir))
     assert plan.count("FileScan") == 1 and "In(metric" in plan
+
+
+def test_the_whole_rule_file_takes_three_scans(spark, data_dir):
+    plan = final_plan(alerts.evaluate(SAMPLES.read(spark, data_dir), default_rules()))
+    assert plan.count("FileScan") == 3
