@@ -38,7 +38,7 @@ def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.readable(MESSAGES.read(spark, data_dir))
+    return scoring.events_in(MESSAGES.read(spark, data_dir))
 
 
 def _predictions(spark: SparkSession, data_dir: str, *keep: Column | str) -> DataFrame:
@@ -131,7 +131,8 @@ def rules_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each event's fields with the vectors that the model saw; the feature table."""
     table = _new_store(spark).features
-    events = _events(spark, data_dir).select(*MESSAGE_KEY, "received_at", *FIELDS).distinct()
+    once = _events(spark, data_dir).select(*MESSAGE_KEY, "received_at", *FIELDS).distinct()
+    events = scoring.stamped(once)
     table.insert_new(scoring.feature_rows(events, _model(spark, data_dir)))
     return table.read(spark).select("transaction_id", "features", "inputs", "scaled")
 

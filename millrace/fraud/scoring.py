@@ -25,10 +25,19 @@ from millrace.streaming.batches import append_stream, for_each_batch
 
 log = logging.getLogger(__name__)
 
+# The columns that every stored row begins with.
+_IDENTITY = ("transaction_id", "received_at", "processed_at")
 
-def _identity() -> list[Column | str]:
-    """The columns that every stored row begins with. The clock is read once, for all of them."""
-    return [records.transaction_id(), "received_at", F.lit(datetime.now(UTC)).alias("processed_at")]
+
+def stamped(parsed: DataFrame) -> DataFrame:
+    """Parsed messages with their id and one processing time, which all tables then share."""
+    now = F.lit(datetime.now(UTC)).alias("processed_at")
+    return parsed.select("*", records.transaction_id(), now)
+
+
+def events_in(messages: DataFrame) -> DataFrame:
+    """The readable messages, stamped: what the rows of the store are made of."""
+    return stamped(records.readable(messages))
 
 
 def _origin() -> list[Column]:
@@ -41,30 +50,30 @@ def _verdict(model: FraudModel, rules: RuleSet) -> list[Column | str]:
 
 
 def raw_rows(events: DataFrame, load_no: int) -> DataFrame:
-    """The raw table's rows for readable messages."""
+    """Each event's payload as it was received."""
     payload = F.col("payload").alias("raw_payload")
-    return events.select(*_identity(), *_origin(), payload, F.lit(load_no).alias("load_no"))
+    return events.select(*_IDENTITY, *_origin(), payload, F.lit(load_no).alias("load_no"))
 
 
 def feature_rows(events: DataFrame, model: FraudModel) -> DataFrame:
     """Each event's fields beside the vectors that the model made of them."""
     vectors = model.inputs().alias("inputs"), model.scaled().alias("scaled")
-    return events.select(*_identity(), records.as_json().alias("features"), *vectors)
+    return events.select(*_IDENTITY, records.as_json().alias("features"), *vectors)
 
 
 def rule_log_rows(events: DataFrame, rules: RuleSet) -> DataFrame:
     """One row per entry of each event's `hits`."""
-    return rules.log_rows(events, *_identity())
+    return rules.log_rows(events, *_IDENTITY)
 
 
 def prediction_rows(events: DataFrame, model: FraudModel, rules: RuleSet) -> DataFrame:
     """The verdict on events that have their `fraud_score` and `hits`."""
-    return events.select(*_identity(), *_origin(), *_verdict(model, rules))
+    return events.select(*_IDENTITY, *_origin(), *_verdict(model, rules))
 
 
 def alert_rows(events: DataFrame) -> DataFrame:
     """The alerts among events that have their `fraud_score`."""
-    return events.where(is_alert()).select(*_identity(), "fraud_score", *alert_texts())
+    return events.where(is_alert()).select(*_IDENTITY, "fraud_score", *alert_texts())
 
 
 def judge(events: DataFrame, model: FraudModel, rules: RuleSet) -> DataFrame:
@@ -74,13 +83,13 @@ def judge(events: DataFrame, model: FraudModel, rules: RuleSet) -> DataFrame:
 
 def alerts_in(messages: DataFrame, model: FraudModel) -> DataFrame:
     """The distinct alerts among messages. Only alerts are shuffled."""
-    events = records.readable(messages).withColumn("fraud_score", model.score())
+    events = events_in(messages).withColumn("fraud_score", model.score())
     return alert_rows(events).distinct()
 
 
 def append_raw(messages: DataFrame, raw: Table, load_no: int) -> None:
     """Add a load's readable messages to the raw table, which may hold some of them already."""
-    raw.insert_new(raw_rows(records.readable(messages.distinct()), load_no), raw.extent(messages))
+    raw.insert_new(raw_rows(events_in(messages.distinct()), load_no), raw.extent(messages))
 
 
 def write_mirror(predictions: DataFrame, mirror: Table) -> None:
@@ -108,7 +117,7 @@ class ScoringJob:
     def write(self, messages: DataFrame, batch_no: int = 0) -> None:
         """Store one batch. It is parsed and scored once; writing it again adds what is missing."""
         store = self.store
-        parsed = records.parse(messages.distinct())
+        parsed = stamped(records.parse(messages.distinct()))
         with cached(judge(parsed, self.model, self.rules)) as batch:
             extent = store.raw.extent(batch)
             if not extent.n_rows:

@@ -20,13 +20,14 @@ from millrace.plans.lineage import materialize
 from millrace.plans.small import small_frame
 from millrace.reviews.keywords import MIXED, SILENT
 from millrace.reviews.schema import ASPECTS
+from millrace.sources import files
 from millrace.sources.datasets import Dataset
 
 # A term is a cue for a label if at least this share of the reviews with the term have the label.
 MIN_RELIABILITY = 0.8
 
 _CUES = Dataset(
-    "sentiment model",
+    "model",
     {"model_id": "string", "term": "string", "verdict": "string", "reliability": "double"},
 )
 
@@ -76,19 +77,21 @@ class TermModel:
     cues: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> TermModel:
-        """A private copy of the saved model, which a later promotion cannot pull away."""
-        saved = materialize(_CUES.read_path(spark, path))
+    def load(cls, spark: SparkSession, folder: str) -> TermModel:
+        """A private copy of the model in a folder, which a later promotion cannot pull away."""
+        saved = materialize(_CUES.read_path(spark, f"{folder}/{_CUES.name}"))
         title = saved.where("model_id IS NOT NULL").first()
         if title is None:
-            raise ValueError(f"{path} holds no sentiment model")
+            raise ValueError(f"{folder} holds no sentiment model")
         return cls(title.model_id, saved.where("term IS NOT NULL").drop("model_id"))
 
-    def save(self, folder: str, name: str) -> None:
-        """Write the cues, and one row that names the model, as the table `name` inside `folder`."""
-        title = small_frame(self.cues.sparkSession, [(self.model_id,)], "model_id string")
+    def save(self, folder: str) -> None:
+        """Write the cues, and one row that names the model, as a table inside `folder`."""
+        spark = self.cues.sparkSession
+        title = small_frame(spark, [(self.model_id,)], "model_id string")
         table = title.unionByName(self.cues, allowMissingColumns=True)
-        table.write.mode("overwrite").parquet(f"{folder}/{name}")
+        with files.replacing(spark, folder, _CUES.name) as path:
+            table.write.mode("overwrite").parquet(path)
 
     def judge(self, reviews: DataFrame, key: Sequence[str]) -> DataFrame:
         """One row per review and aspect, with `sentiment` and `confidence`. `key` is unique.

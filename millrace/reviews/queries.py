@@ -62,9 +62,9 @@ def model_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model, then judge every streamed review with it; the results table."""
     folder = scratch_folder(spark, "review-results")
     examples = labels.long_labels(LABELLED.read(spark, data_dir))
-    model.train(examples, new_candidate_id()).save(folder, "model")
+    model.train(examples, new_candidate_id()).save(folder)
     job = SentimentJob(folder)
-    saved = TermModel.load(spark, f"{folder}/model")
+    saved = TermModel.load(spark, folder)
     job.start(MESSAGES.stream(spark, data_dir), saved).awaitTermination()
     results = job.results.read(spark)
     return results.select(*MESSAGE_KEY, "aspect", "review", "sentiment", "confidence")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from millrace.sources import files
 from millrace.sources.csv_files import read_csv, write_csv
 from millrace.sources.tables import Table, by_hash
 
+log = logging.getLogger(__name__)
+
 # A null time sorts before every other, so the newest known time wins, then the greatest id.
 _ACTIVE_MODEL = """
     SELECT newest.model_id, newest.path, newest.created_at, n_active
@@ -136,7 +139,7 @@ class ModelHome:
 
     def current_model(self, spark: SparkSession) -> TermModel:
         """The model that was last promoted; fails if there is none."""
-        return TermModel.load(spark, f"{self.current}/model")
+        return TermModel.load(spark, self.current)
 
     def read_registry(self, spark: SparkSession) -> DataFrame:
         return self.registry.read(spark, self.registry.partitions(spark)).select(*REGISTRY.columns)
@@ -170,8 +173,9 @@ class ModelHome:
         is_candidate = F.col("model_id") == decision.candidate_id
         figures = metrics.where(is_candidate)
         if decision.candidate_id in files.names_in(spark, self.candidates):
-            saved = TermModel.load(spark, f"{self.candidates}/{decision.candidate_id}")
-            saved.save(self.current, "model")
+            TermModel.load(spark, f"{self.candidates}/{decision.candidate_id}").save(self.current)
+        else:
+            log.warning("%s is not stored here; only its entry is promoted", decision.candidate_id)
         write_csv(figures, self.current, "metrics")
         unregistered = self._entries(figures).join(registry, "model_id", "left_anti")
         switched = registry.unionByName(unregistered).withColumn("is_active", is_candidate)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -14,6 +15,7 @@ from millrace.plans.lineage import materialize
 from millrace.reviews import labels, model
 from millrace.reviews.model import TermModel
 from millrace.reviews.registry import Decision, ModelHome
+from millrace.sources import files
 from millrace.sources.csv_files import write_csv
 
 log = logging.getLogger(__name__)
@@ -41,6 +43,15 @@ class Retraining:
     home: ModelHome
     model_id: str = field(default_factory=new_candidate_id)
 
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", self.model_id):
+            raise ValueError(f"a model id must be a plain name, not {self.model_id!r}")
+
+    @property
+    def folder(self) -> str:
+        """Where the candidate's model, held-out predictions and metrics file are kept."""
+        return f"{self.home.candidates}/{self.model_id}"
+
     def run(self, labelled: DataFrame, from_stage: str = "prepare") -> Decision | None:
         spark = labelled.sparkSession
         stages = {
@@ -60,11 +71,11 @@ class Retraining:
 
     def train(self, spark: SparkSession) -> None:
         examples = labels.read_training_set(spark, self.home.root).where(~_is_held_out())
-        model.train(examples, self.model_id).save(self.home.candidates, self.model_id)
+        model.train(examples, self.model_id).save(self.folder)
 
     def evaluate(self, spark: SparkSession) -> None:
         """Judge the held-out reviews with the saved candidate, and register it with its scores."""
-        candidate = TermModel.load(spark, f"{self.home.candidates}/{self.model_id}")
+        candidate = TermModel.load(spark, self.folder)
         examples = labels.read_training_set(spark, self.home.root)
         reviews = (
             examples.where(_is_held_out() & has_text("review"))
@@ -74,11 +85,12 @@ class Retraining:
         predictions = candidate.judge(reviews, ["review_id"]).selectExpr(
             "review_id", "aspect", "labels[aspect] AS label", "sentiment AS predicted"
         )
-        predictions.write.mode("overwrite").parquet(self._held_out_path)
+        with files.replacing(spark, self.folder, "held_out") as path:
+            predictions.write.mode("overwrite").parquet(path)
         figures = labels.metrics_row(labels.scores(self.held_out(spark)), self.model_id)
         rounded = {name: F.round(name, 3) for name in ("accuracy", "f1_macro")}
         metrics = materialize(figures.withColumns(rounded))
-        write_csv(metrics, self.home.candidates, f"{self.model_id}.metrics")
+        write_csv(metrics, self.folder, "metrics")
         self.home.register(metrics)
 
     def promote(self, spark: SparkSession) -> Decision | None:
@@ -87,8 +99,4 @@ class Retraining:
     def held_out(self, spark: SparkSession) -> DataFrame:
         """The candidate's `predicted` beside the `label`, per held-out review and aspect."""
         columns = "review_id bigint, aspect string, label string, predicted string"
-        return spark.read.schema(columns).parquet(self._held_out_path)
-
-    @property
-    def _held_out_path(self) -> str:
-        return f"{self.home.candidates}/{self.model_id}.held_out"
+        return spark.read.schema(columns).parquet(f"{self.folder}/held_out")

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Marks a folder that this library set up. Spark's readers pass over such names.
+_OWNER_MARK = "_millrace"
+
 
 def own_attempt() -> dict[str, str]:
     """The options for one append that must not pick up the leftovers of an earlier one.
@@ -45,6 +50,29 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
+def claim(spark: SparkSession, folder: str) -> None:
+    """Set up a new or empty folder as this library's own, unless it is that already.
+
+    A folder with anything else in it is refused, so a mistyped path can never cost foreign data.
+    """
+    if exists(spark, f"{folder}/{_OWNER_MARK}"):
+        return
+    if set(names_in(spark, folder)) - {_OWNER_MARK}:
+        raise FileExistsError(f"{folder} holds files that were not written by this library")
+    make_folder(spark, f"{folder}/{_OWNER_MARK}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """The path of this library's own table `name` in `folder`, for a write in overwrite mode."""
+    path = f"{folder}/{name}"
+    claim(spark, path)
+    try:
+        yield path
+    finally:
+        make_folder(spark, f"{path}/{_OWNER_MARK}")
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> str:
     """Create a folder that did not exist before and that goes when the application ends."""
     system, location = _locate(spark, path)

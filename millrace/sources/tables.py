@@ -89,7 +89,7 @@ class Table:
 
     def create(self, spark: SparkSession) -> None:
         """Create the table if it is absent; an existing one keeps its rows."""
-        files.make_folder(spark, self.path)
+        files.claim(spark, self.path)
 
     def partitions(self, spark: SparkSession) -> list[str]:
         """The stored partitions' values, as their folders spell them."""
@@ -164,6 +164,7 @@ class Table:
     def rewrite(self, rows: DataFrame, partitions: Iterable[str]) -> None:
         """Like `replace_partitions`, and those of `partitions` that get no row are left empty."""
         spark = rows.sparkSession
+        self.create(spark)
         vacated = set(partitions).intersection(self.partitions(spark))
         if not vacated:
             self.replace_partitions(rows)
@@ -226,6 +227,7 @@ class Table:
         )
 
     def _write(self, rows: DataFrame, mode: str, extent: Extent | None) -> None:
+        self.create(rows.sparkSession)
         partition = self.layout.column
         laid_out = self._conform(rows).withColumn(partition, self._partition())
         if extent is None or len(extent.partitions) > FEW_PARTITIONS:

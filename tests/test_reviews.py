@@ -90,6 +90,23 @@ def test_a_model_without_examples_is_neutral(spark):
     assert set(tuples(judged, "sentiment")) == {("neutral",)}
 
 
+def test_the_most_reliable_cue_decides_and_a_rare_term_is_no_cue(spark):
+    kinds = [("giá rẻ", 1)] * 60 + [("giá không rẻ", -1)] * 9 + [("hiếm", -1)] * 3
+    rows = [(no, *kind) for no, kind in enumerate(kinds)]
+    wide = small_frame(spark, rows, "review_id bigint, review string, price int")
+    trained = model.train(labels.long_labels(wide), "cues")
+    judged = trained.judge(texts(spark, ["RẺ", "khong re", "hiếm", "123"]), ["review_id"])
+    found = tuples(judged.where("aspect = 'Price'"), "review_id", "sentiment", "confidence")
+    assert [row[1] for row in found] == ["positive", "negative", "neutral", "neutral"]
+    assert found[1][2] == pytest.approx(9 / 10)
+
+
+@pytest.mark.parametrize("model_id", ["", "..", "a/b", "_hidden"])
+def test_a_model_id_cannot_point_outside_its_folder(tmp_path, model_id):
+    with pytest.raises(ValueError, match="plain name"):
+        retraining.Retraining(ModelHome(str(tmp_path)), model_id)
+
+
 def test_the_chain_stops_at_a_failure_resumes_and_promotes_only_a_better_model(
     spark, tmp_path, monkeypatch
 ):

@@ -56,6 +56,20 @@ def test_files_left_by_a_killed_write_are_not_published(spark, table):
     assert tuples(table.read(spark), "id") == [(1,)]
 
 
+def test_a_folder_with_foreign_files_is_never_written_over(spark, table, tmp_path):
+    load = rows(spark, (1, 0, "a"))
+    load.write.parquet(str(tmp_path / "theirs" / f"day={NOON.date()}"))
+    before, misplaced = data_files(tmp_path), replace(table, path=str(tmp_path / "theirs"))
+    for attempt in (
+        lambda: misplaced.replace_partitions(load),
+        lambda: misplaced.delete_where(spark, F.lit(True)),
+        lambda: write_csv(load, str(tmp_path), "theirs"),
+    ):
+        with pytest.raises(FileExistsError):
+            attempt()
+    assert data_files(tmp_path) == before
+
+
 def test_a_large_table_is_searched_for_the_keys_of_a_small_load(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "SEARCH_FROM_BYTES", 1)
     table.insert_new(rows(spark, (1, 0, "first"), (2, 1, "first"), (3, 2, "first")))
