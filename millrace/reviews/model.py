@@ -46,7 +46,8 @@ def with_terms(reviews: DataFrame) -> DataFrame:
     """Reviews with their distinct `terms`: words, and pairs of words at most two apart.
 
     Case and accents are dropped, since shoppers type with and without them. Punctuation counts
-    as a word, which keeps most pairs from reaching across clauses.
+    as a word, which keeps most pairs from reaching across clauses. A word that is a whole review
+    judges the purchase and not one aspect of it, so it also makes a term of its own.
     """
     bare = F.translate(F.lower("review"), "".join(_BARE_LETTERS), "".join(_BARE_LETTERS.values()))
     unmarked = F.regexp_replace(bare, r"\p{Mn}+", "")
@@ -56,7 +57,8 @@ def with_terms(reviews: DataFrame) -> DataFrame:
         later = F.slice("_words", gap + 1, F.size("_words"))
         return F.transform(later, lambda word, i: F.concat(F.col("_words")[i], F.lit(" "), word))
 
-    terms = F.array_distinct(F.concat("_words", pairs(1), pairs(2)))
+    alone = F.expr("IF(size(_words) = 1, array(concat('[', _words[0], ']')), array())")
+    terms = F.array_distinct(F.concat("_words", pairs(1), pairs(2), alone))
     return evaluated_once(reviews, "_words", words).withColumn("terms", terms).drop("_words")
 
 

@@ -101,6 +101,16 @@ def test_the_most_reliable_cue_decides_and_a_rare_term_is_no_cue(spark):
     assert found[1][2] == pytest.approx(9 / 10)
 
 
+def test_a_word_on_its_own_can_mean_more_than_inside_a_sentence(spark):
+    kinds = [("tốt", 0, 1)] * 9 + [("giá tốt", 1, 0)] * 9
+    rows = [(no, *kind) for no, kind in enumerate(kinds)]
+    wide = small_frame(spark, rows, "review_id bigint, review string, price int, general int")
+    trained = model.train(labels.long_labels(wide), "cues")
+    judged = trained.judge(texts(spark, ["TỐT", "giá rất tốt"]), ["review_id"])
+    praised = tuples(judged.where("sentiment = 'positive'"), "review_id", "aspect")
+    assert praised == [(0, "General"), (1, "Price")]
+
+
 @pytest.mark.parametrize("model_id", ["", "..", "a/b", "_hidden"])
 def test_a_model_id_cannot_point_outside_its_folder(tmp_path, model_id):
     with pytest.raises(ValueError, match="plain name"):
