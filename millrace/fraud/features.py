@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.fraud.model import Feature, FraudModel, is_flagged
@@ -23,8 +23,8 @@ NULL_CATEGORY = "None"
 MAX_MODEL_CATEGORIES = 10_000
 
 
-def _category_sql(name: str) -> str:
-    return f"coalesce(string({name}), '{NULL_CATEGORY}')"
+def _category(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit(NULL_CATEGORY)).alias(name)
 
 
 def numeric_profile(records: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -81,12 +81,13 @@ def category_codes(
 
     `arrival` orders the records. With `within`, each such group gets a dictionary of its own.
     """
-    pairs = ", ".join(f"'{name}', {_category_sql(name)}" for name in CATEGORICAL)
-    seen = records.selectExpr(
-        *within, *arrival, f"stack({len(CATEGORICAL)}, {pairs}) AS (feature, category)"
-    )
-    categories = seen.groupBy(*within, "feature", "category").agg(
-        F.min(F.struct(*arrival)).alias("first_seen"), F.count("*").alias("n_transactions")
+    # Records share few combinations of categories, so these are counted before they are unpivoted.
+    categories = (
+        records.groupBy(*within, *map(_category, CATEGORICAL))
+        .agg(F.min(F.struct(*arrival)).alias("first_seen"), F.count("*").alias("n"))
+        .unpivot([*within, "first_seen", "n"], list(CATEGORICAL), "feature", "category")
+        .groupBy(*within, "feature", "category")
+        .agg(F.min("first_seen").alias("first_seen"), F.sum("n").alias("n_transactions"))
     )
     coded = with_position(categories, [*within, "feature"], ["first_seen"], "code")
     return coded.select(*within, "feature", "category", F.col("code").cast("int"), "n_transactions")
@@ -136,7 +137,8 @@ def batch_fitted_scores(events: DataFrame, model: FraudModel, seconds: int = 360
     """
     batch_start = floor_time("received_at", seconds).alias("batch_start")
     columns = *MESSAGE_KEY, "received_at", batch_start, *NUMERIC, *CATEGORICAL
-    events = materialize(events.select(*columns).distinct())
+    once = events.select(*columns).distinct()
+    events = materialize(once.withColumn("frozen_score", model.score()))
     codes = materialize(category_codes(events, ["received_at", *MESSAGE_KEY], ["batch_start"]))
     means = materialize(
         events.groupBy("batch_start").agg(
@@ -145,18 +147,22 @@ def batch_fitted_scores(events: DataFrame, model: FraudModel, seconds: int = 360
     )
     # Both are stored, so the planner knows their size: it broadcasts them if they are small and
     # otherwise splits the join of a crowded batch.
-    fitted = events.withColumn("frozen_score", model.score()).join(means, "batch_start")
+    filled = {name: f"coalesce(double({name}), mean_{name})" for name in NUMERIC}
+    fitted = events.join(means, "batch_start").select(
+        *MESSAGE_KEY,
+        "batch_start",
+        "frozen_score",
+        model.evidence(filled).alias("numeric_evidence"),
+        *map(_category, CATEGORICAL),
+    )
     for name in CATEGORICAL:
         dictionary = codes.where(F.col("feature") == name).selectExpr(
             "batch_start", f"category AS {name}", f"code AS code_{name}"
         )
-        as_text = fitted.withColumn(name, F.expr(_category_sql(name)))
-        fitted = as_text.join(dictionary, ["batch_start", name])
-    inputs = {name: f"coalesce(double({name}), mean_{name})" for name in NUMERIC}
-    inputs |= {name: f"double(code_{name})" for name in CATEGORICAL}
-    both = fitted.select(
-        *MESSAGE_KEY, "batch_start", model.score_with(inputs).alias("batch_score"), "frozen_score"
-    )
+        fitted = fitted.join(dictionary, ["batch_start", name])
+    coded = {name: f"double(code_{name})" for name in CATEGORICAL}
+    score = model.score_of(F.col("numeric_evidence") + model.evidence(coded))
+    both = fitted.select(*MESSAGE_KEY, "batch_start", score.alias("batch_score"), "frozen_score")
     return both.withColumn("flipped", is_flagged("batch_score") != is_flagged("frozen_score"))
 
 

@@ -38,19 +38,23 @@ class Feature:
         """A number or, if it is missing, the center; a category's place, or one past the last."""
         if self.name not in CATEGORICAL:
             return f"coalesce(double({self.name}), {sql_literal(self.center)})"
-        listed = ", ".join("NULL" if c is None else sql_literal(c) for c in self.categories or ())
-        place = f"array_position(CAST(array({listed}) AS array<string>), string({self.name})) - 1"
-        # An unlisted value has place -1, which the modulus turns into the list's length.
-        unlisted = len(self.categories or ())
-        return f"double(coalesce(pmod({place}, {unlisted + 1}), {unlisted}))"
+        listed = self.categories or ()
+        codes = {}
+        for place, category in enumerate(listed):
+            if category is not None:
+                codes.setdefault(sql_literal(category), f"{place}D")
+        if not codes:
+            return f"{len(listed)}D"
+        by_text = f"map_from_arrays(array({', '.join(codes)}), array({', '.join(codes.values())}))"
+        return f"coalesce({by_text}[string({self.name})], {len(listed)}D)"
 
     def scaled_sql(self) -> str:
         scaled = f"({self.input_sql()} - {sql_literal(self.center)}) / {sql_literal(self.divisor)}"
         return f"greatest(least({scaled}, {_LARGEST}), -{_LARGEST})"
 
-    def term_sql(self, given_input: str | None = None) -> str:
-        """The feature's share of the log odds, with scaling and weighting in one step."""
-        offset = f"({given_input or self.input_sql()} - {sql_literal(self.center)})"
+    def term_sql(self, given_input: str) -> str:
+        """An input's share of the log odds, with scaling and weighting in one step."""
+        offset = f"({given_input} - {sql_literal(self.center)})"
         return f"{offset} * {sql_literal(self.weight / self.divisor)}"
 
 
@@ -103,14 +107,18 @@ class FraudModel:
 
     def score(self) -> Column:
         """The probability of fraud."""
-        return self.score_with({})
+        inputs = {feature.name: feature.input_sql() for feature in self.features}
+        return self.score_of(self.evidence(inputs))
 
-    def score_with(self, inputs: Mapping[str, str]) -> Column:
-        """The score when some inputs, given as SQL by feature name, replace the model's own."""
-        terms = [feature.term_sql(inputs.get(feature.name)) for feature in self.features]
-        log_odds = " + ".join([sql_literal(self.intercept), *terms])
+    def evidence(self, inputs: Mapping[str, str]) -> Column:
+        """What some features add to the log odds, from their inputs as SQL by feature name."""
+        terms = [f.term_sql(inputs[f.name]) for f in self.features if f.name in inputs]
+        return F.expr(" + ".join(terms) or "0D")
+
+    def score_of(self, evidence: Column) -> Column:
+        """The probability of fraud, given the evidence of all features."""
         # Absurd values that overflow in both directions tell nothing either way.
-        return F.expr(f"1 / (1 + exp(-nanvl({log_odds}, 0D)))")
+        return 1 / (1 + F.exp(-F.nanvl(evidence + self.intercept, F.lit(0.0))))
 
 
 def _array(elements) -> Column:

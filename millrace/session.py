@@ -8,9 +8,9 @@ from pyspark.sql import SparkSession
 
 # These change nothing but speed, so they are applied to any session that has no choice of its own.
 TUNING = {
-    # The JVM never compiles a method above 8000 bytes, and scoring a record can exceed that.
-    # With this limit Spark splits such a stage up, which makes it more than twice as fast.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The JVM is slow to compile a method near 8000 bytes and never compiles a larger one. Scoring
+    # a record is of that size, and with this limit Spark splits its stage into small methods.
+    "spark.sql.codegen.hugeMethodLimit": "6000",
     # Size a cached batch's partitions by its data, or a small batch is written as many tiny files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Also the least input per task. The default, 4 MB, is seconds of parsing in compressed JSON.
