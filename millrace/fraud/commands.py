@@ -1,4 +1,4 @@
-"""The commands of `millrace fraud`."""
+"""The commands of `millrace fraud`. Exports are Parquet, or CSV if their path ends in `.csv`."""
 
 from __future__ import annotations
 
@@ -25,13 +25,9 @@ from millrace.sources.topics import open_topic, send
 Panel = Literal["kpis", "histogram", "per-minute", "risk", "rules", "transactions", "alerts"]
 
 
-def _transactions(spark: SparkSession, path: str) -> DataFrame:
-    return records.from_export(TRANSACTIONS.read_path(spark, path))
-
-
 def publish(spark: SparkSession, exports: str, topic: str, per_second: float | None = None) -> None:
     """Publish exported transactions to a topic as JSON messages."""
-    messages = records.to_messages(_transactions(spark, exports))
+    messages = records.to_messages(records.read_exports(spark, exports))
     send(messages, open_topic(topic), "txn_id", per_second)
 
 
@@ -71,7 +67,7 @@ def backfill(
 ) -> None:
     """Score exported transactions into monthly partitions; --months as in 202509 202510."""
     scorer, rule_set = FraudModel.load(spark, model), RuleSet.load(spark, rules)
-    transactions = _transactions(spark, exports)
+    transactions = records.read_exports(spark, exports)
     scoring.backfill(transactions, scorer, rule_set, history_table(history), months)
 
 
@@ -122,7 +118,7 @@ def summarise(spark: SparkSession, exports: str, folder: str, model: str, load:
 
     --load names the load. Running it again under the same name changes nothing.
     """
-    transactions, scorer = _transactions(spark, exports), FraudModel.load(spark, model)
+    transactions, scorer = records.read_exports(spark, exports), FraudModel.load(spark, model)
     summaries.DailyStatistics(f"{folder}/daily_statistics").add(load, transactions, scorer)
     summaries.UserProfiles(f"{folder}/user_profiles").add(load, transactions, scorer)
     summaries.DeviceLog(f"{folder}/device_log").add(transactions, scorer)
@@ -130,7 +126,7 @@ def summarise(spark: SparkSession, exports: str, folder: str, model: str, load:
 
 def train(spark: SparkSession, exports: str, model: str) -> DataFrame:
     """Train a model, save it to the new folder --model, and judge it on held-out transactions."""
-    to_learn_from, held_out = training.split(_transactions(spark, exports))
+    to_learn_from, held_out = training.split(records.read_exports(spark, exports))
     training.train(to_learn_from).save(spark, model)
     predictions = scored(held_out, FraudModel.load(spark, model), "txn_id", "fraud_bool")
     return evaluation.threshold_report(predictions)
@@ -138,7 +134,7 @@ def train(spark: SparkSession, exports: str, model: str) -> DataFrame:
 
 def fit_features(spark: SparkSession, exports: str, folder: str) -> None:
     """Fit the category dictionary and the scaler, and save them to a new folder."""
-    fitted, transactions = FittedFeatures(folder), _transactions(spark, exports)
+    fitted, transactions = FittedFeatures(folder), records.read_exports(spark, exports)
     fitted.fit_codes(transactions)
     fitted.fit_scaler(transactions)
 
@@ -154,7 +150,7 @@ def refit(
     prepared = FraudModel.load(spark, model)
     if features:
         prepared = FittedFeatures(features).applied_to(spark, prepared)
-    fit = training.refit_weights(_transactions(spark, exports), prepared)
+    fit = training.refit_weights(records.read_exports(spark, exports), prepared)
     if fit is None:
         raise ValueError("refitting needs transactions with each of the two labels")
     fit.model.save(spark, new_model)

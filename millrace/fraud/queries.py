@@ -34,7 +34,7 @@ def _rules(spark: SparkSession, data_dir: str) -> RuleSet:
 
 
 def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.from_export(TRANSACTIONS.read(spark, data_dir))
+    return records.read_exports(spark, TRANSACTIONS.path_in(data_dir))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

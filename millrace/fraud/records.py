@@ -7,13 +7,14 @@ copies of that, which keeps the shuffle narrow.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.fraud.schema import FIELDS, UNKNOWN_SOURCE
+from millrace.fraud.schema import FIELDS, TRANSACTIONS, UNKNOWN_SOURCE
 from millrace.functions.payloads import any_present, to_json_object, with_members
 from millrace.functions.times import event_time
 from millrace.functions.values import cleaned_sql
+from millrace.sources.csv_files import read_csv
 from millrace.sources.topics import MESSAGE_COLUMNS
 
 
@@ -38,6 +39,27 @@ def from_export(exported: DataFrame) -> DataFrame:
     return exported.selectExpr(*others, *fields)
 
 
+def read_exports(spark: SparkSession, path: str) -> DataFrame:
+    """The records in a Parquet table, or in headed CSV if the path ends in `.csv`.
+
+    CSV lines without the columns for it are numbered, and count as received when their file was
+    written. A value that is not of its column's type is null.
+    """
+    if not path.endswith(".csv"):
+        return from_export(TRANSACTIONS.read_path(spark, path))
+    lines = read_csv(spark, path)
+    stand_ins = {
+        "txn_id": F.monotonically_increasing_id(),
+        "received_at": F.col("_metadata.file_modification_time"),
+    }
+    found = stand_ins | {name: F.col(f"`{name}`") for name in lines.columns}
+    typed = [
+        found.get(name, F.lit(None)).try_cast(kind).alias(name)
+        for name, kind in TRANSACTIONS.columns.items()
+    ]
+    return from_export(lines.select(*typed))
+
+
 def labelled(records: DataFrame) -> DataFrame:
     """The records that are known to be fraud or known not to be."""
     return records.where("fraud_bool IN (0, 1)")

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,8 +125,8 @@ class FraudStore:
 
     def row_counts(self, spark: SparkSession) -> dict[str, int]:
         """The size of each main table now."""
-        counts = side_by_side(spark, *(self.table(name).read(spark).count for name in MAIN_TABLES))
-        return dict(zip(MAIN_TABLES, counts))
+        counts = self._ids_in(spark, MAIN_TABLES).groupBy("table_name").count()
+        return dict.fromkeys(MAIN_TABLES, 0) | dict(counts.collect())
 
     def census(self, spark: SparkSession) -> DataFrame:
         """Rows and distinct messages per table, dead letters included."""
@@ -140,12 +140,8 @@ class FraudStore:
 
     def orphans(self, spark: SparkSession) -> DataFrame:
         """The ids that a dependent table holds and `raw` does not, with their rows there."""
-        dependents = [
-            self.table(name).read(spark).select(F.lit(name).alias("table_name"), "transaction_id")
-            for name in DEPENDENT_TABLES
-        ]
         return (
-            reduce(DataFrame.union, dependents)
+            self._ids_in(spark, DEPENDENT_TABLES)
             .join(self.raw.read(spark), "transaction_id", "left_anti")
             .groupBy("table_name", "transaction_id")
             .agg(F.count("*").alias("n_rows"))
@@ -167,7 +163,7 @@ class FraudStore:
 
         if days:
             dependents = map(self.table, DEPENDENT_TABLES)
-            side_by_side(spark, *(lambda table=table: delete_from(table) for table in dependents))
+            side_by_side(spark, *(partial(delete_from, table) for table in dependents))
             delete_from(self.raw)
         n_after = self.row_counts(spark)
         return small_frame(
@@ -176,6 +172,13 @@ class FraudStore:
             "table_name string, n_before bigint, n_deleted bigint, n_after bigint",
         )
 
+    def _ids_in(self, spark: SparkSession, names: Iterable[str]) -> DataFrame:
+        tables = (
+            self.table(name).read(spark).select(F.lit(name).alias("table_name"), "transaction_id")
+            for name in names
+        )
+        return reduce(DataFrame.union, tables)
+
 
 def mirror_table(path: str) -> Table:
     """The analytics copy of the predictions, laid out for scans over time."""

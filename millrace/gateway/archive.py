@@ -66,7 +66,7 @@ class Archive:
         spark = records.sparkSession
         self.accepted.create(spark)
         self.rejected.create(spark)
-        fits = F.coalesce(latency_in_range(), F.lit(True))
+        fits = F.col("latency_ms").isNull() | latency_in_range()
         reason = F.when(F.col("latency_ms") < 0, "latency_ms below 0")
         reason = reason.otherwise(f"latency_ms above {MAX_LATENCY_MS}")
         # The two filters split the input, so every record is still shuffled only once.
@@ -113,8 +113,11 @@ class Tiers:
             for place, tier in enumerate(TIERS[:-1])
             if self.table(tier).partitions(spark)
         }
-        sources = [self.table(tier).read(spark).where(due) for tier, due in overdue.items()]
-        sources += [] if incoming is None else [incoming]
+        sources = [] if incoming is None else [incoming]
+        for tier, due in overdue.items():
+            # Records come of age in few months at a time, and only those are read in full.
+            table = self.table(tier)
+            sources.append(table.read_extent(spark, table.locate(spark, due)).where(due))
         if not sources:
             return
         moving = reduce(DataFrame.union, (rows.select(*COLUMNS) for rows in sources))

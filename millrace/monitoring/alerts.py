@@ -221,7 +221,7 @@ class AlertWatch:
         unsettled = F.col("last_at") >= F.lit(horizon)
         # An episode that reaches the horizon has fired already, or is younger than its hold time.
         longest_hold = timedelta(seconds=max(rule.hold_seconds for rule in self.rules))
-        fired_on = self.alerts.extent(self.alerts.read(spark).where(unsettled)).partitions
+        fired_on = self.alerts.locate(spark, unsettled).partitions
         first_day = min([(horizon - longest_hold).date().isoformat(), *fired_on])
 
         def days_of(table: Table) -> list[str]:

@@ -113,8 +113,7 @@ class LogStore:
     def expire(self, spark: SparkSession, now: datetime, keep: timedelta) -> DataFrame:
         """Delete the lines more than `keep` before `now`; how many went and stayed per day."""
         before = materialize(self._lines_per_day(spark, "n_before"))
-        cutoff = F.lit(now - keep)
-        self.table.delete_where(spark, F.col("log_time") < cutoff)
+        self.table.delete_where(spark, self.table.layout.before(now - keep))
         both = before.join(self._lines_per_day(spark, "n_kept"), "log_date", "left").fillna(0)
         return both.selectExpr("log_date", "n_before - n_kept AS n_deleted", "n_kept")
 

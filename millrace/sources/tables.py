@@ -43,6 +43,16 @@ class Layout:
     source: str
     derive: Callable[[Column | str], Column]
 
+    def since(self, time: datetime) -> Column:
+        """Whether a row is from `time` or later, in a form that also rules out partitions."""
+        first = F.lit(time)
+        return (F.col(self.column) >= self.derive(first)) & (F.col(self.source) >= first)
+
+    def before(self, time: datetime) -> Column:
+        """The opposite of `since`."""
+        end = F.lit(time)
+        return (F.col(self.column) <= self.derive(end)) & (F.col(self.source) < end)
+
 
 def by_day(time: str) -> Layout:
     return Layout("day", "date", time, utc_date)
@@ -111,9 +121,11 @@ class Table:
         """The rows of a table laid out by time from `since` on, without opening older files."""
         if since is None:
             return self.read(spark)
-        first = F.lit(since)
-        in_range = F.col(self.layout.column) >= self.layout.derive(first)
-        return self.read(spark).where(in_range & (F.col(self.layout.source) >= first))
+        return self.read(spark).where(self.layout.since(since))
+
+    def locate(self, spark: SparkSession, condition: Column) -> Extent:
+        """Where the stored rows that meet `condition` lie. Only the columns it names are read."""
+        return self.extent(self.read(spark).where(condition))
 
     def extent(self, rows: DataFrame) -> Extent:
         """The part of this table that `rows` fall into."""
@@ -182,7 +194,7 @@ class Table:
 
     def delete_where(self, spark: SparkSession, condition: Column) -> int:
         """Delete the rows that meet `condition`, rewriting only partitions that hold any."""
-        doomed = self.extent(self.read(spark).where(condition))
+        doomed = self.locate(spark, condition)
         if doomed.n_rows:
             kept = self.read(spark, doomed.partitions).where(~condition.eqNullSafe(True))
             self.rewrite(kept, doomed.partitions)

@@ -13,7 +13,8 @@ from millrace.sources.databases import URL_SETTING, Database
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
-        "spark.master": "local[*]",
+        # A task that fails is tried once more, as on a cluster.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

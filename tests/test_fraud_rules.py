@@ -141,6 +141,16 @@ def test_an_absent_feature_column_is_null_throughout(spark):
     assert tuples(bare.select(model.inputs(), model.score())) == [([5.0, 0.0], 0.5)]
 
 
+def test_exports_in_csv_are_typed_and_get_an_id_and_a_time(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_text("income,month,device_os,remark\n0.5,3,linux,x\nNaN,soon,,y\n")
+    read = records.read_exports(spark, str(path))
+    assert dict(read.dtypes) == TRANSACTIONS.columns
+    found = tuples(read, "txn_id", "income", "month", "device_os", "velocity_6h")
+    assert found == [(0, 0.5, 3, "linux", None), (1, None, None, None, None)]
+    assert read.where("received_at IS NULL").isEmpty()
+
+
 def test_look_up_treats_the_id_as_data(spark):
     model, rules = FraudModel(()), RuleSet([Rule("R1", 1, "income", "value > 1")])
     transactions = exported(spark, {"income": 2.0}, {"income": 3.0})

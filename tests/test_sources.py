@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from millrace.operators import matching
@@ -56,6 +57,17 @@ def test_files_left_by_a_killed_write_are_not_published(spark, table):
     assert tuples(table.read(spark), "id") == [(1,)]
 
 
+def test_a_task_that_is_retried_doubles_no_row(spark, table):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 2:
+            raise ConnectionError("a made-up loss of the executor")
+
+    load = rows(spark, *((key, 0, "a") for key in range(40)))
+    table.insert_new(load.mapInArrow(dying_once, load.schema), table.extent(load))
+    assert tuples(table.read(spark), "id") == [(key,) for key in range(40)]
+
+
 def test_a_folder_with_foreign_files_is_never_written_over(spark, table, tmp_path):
     load = rows(spark, (1, 0, "a"))
     load.write.parquet(str(tmp_path / "theirs" / f"day={NOON.date()}"))

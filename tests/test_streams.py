@@ -104,6 +104,25 @@ def test_fraud_profiles_also_after_compaction(spark, data_dir, replay, folder, m
     assert_has_sql_rows(job.profiles.table.read(spark), data_dir, fraud_sql.LIVE_USER_PROFILES)
 
 
+def test_fraud_profiles_follow_files_while_both_streams_keep_running(
+    spark, data_dir, folder, model, tmp_path
+):
+    job, inbox = LiveProfiles(folder), tmp_path / "input"
+    exported = TRANSACTIONS.stream_path(spark, deliver(inbox))
+    streams = job.start_scoring(exported, model, "1 second"), job.start_profiles(spark, "1 second")
+    try:
+        deliver(tmp_path / "waiting", *shuffled_parts(data_dir, TRANSACTIONS, 2))
+        for file in sorted((tmp_path / "waiting").iterdir()):
+            # A running stream must only ever see whole files.
+            (inbox / file.name).hardlink_to(file)
+            for stream in (*streams, streams[-1]):
+                stream.processAllAvailable()
+    finally:
+        for stream in streams:
+            stream.stop()
+    assert_has_sql_rows(job.profiles.current(spark), data_dir, fraud_sql.LIVE_USER_PROFILES)
+
+
 def test_review_results(spark, data_dir, replay, folder):
     job = SentimentJob(folder)
     replay(review_schema.MESSAGES, lambda rows: job.start(rows, KeywordClassifier()))
