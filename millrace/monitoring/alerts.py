@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -72,7 +72,7 @@ def _judge_gauges(rows: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
 
 def _judge_rates(rows: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
     windows = sorted({rule.window_seconds for rule in rules})
-    rates = {f"rate_{s}": F.sum("step").over(series.trailing(s)) / s for s in windows}
+    rates = {f"rate_{seconds}": series.growth(seconds) / seconds for seconds in windows}
     verdicts = [
         _verdict(rule, F.col("series.metric") == rule.metric, F.col(f"rate_{rule.window_seconds}"))
         for rule in rules
@@ -85,20 +85,16 @@ def _judge_histograms(rows: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
     """A histogram's buckets act as one series, read whenever its overflow bucket is sampled."""
     (seconds,) = {rule.window_seconds for rule in rules}
     steps = series.steps(series.samples(buckets.only_buckets(rows)), lookback=seconds)
-    scrapes = (
-        steps.select(series.without("le"), "slice", "t", "series.le", "step")
-        .transform(series.keyed)
-        .repartition(*series.CHUNK)
-        .groupBy(*_READING)
-        .agg(F.collect_list(F.struct("le", "step")).alias("scrape"))
-    )
-    recent = F.flatten(F.collect_list("scrape").over(series.trailing(seconds)))
+    merged = series.keyed(steps.select(series.without("le"), "slice", "t", "series.le", "step"))
+    # Each reading puts a row without a step among every bucket's samples, to take its count there.
+    is_reading = (F.col("le") == buckets.OVERFLOW) & (F.col("t") >= F.col("slice"))
+    every_bucket = F.collect_set("le").over(Window.partitionBy(*series.CHUNK))
     counts = (
-        scrapes.withColumn("recent", recent)
-        .where((F.col("t") >= F.col("slice")) & F.array_contains("scrape.le", buckets.OVERFLOW))
-        .select(*_READING, F.inline("recent"))
-        .groupBy(*_READING, "le")
-        .agg(F.sum("step").alias("count"))
+        merged.withColumn("asked", F.when(is_reading, every_bucket).otherwise(F.array()))
+        .withColumn("asked", F.explode_outer(F.array_append("asked", None)))
+        .selectExpr(*_READING, "nvl(asked, le) AS le", "IF(asked IS NULL, step, NULL) AS step")
+        .withColumn("count", series.growth(seconds, "le"))
+        .where("step IS NULL AND count IS NOT NULL")
     )
     verdicts = [
         _verdict(rule, F.col("series.metric") == rule.metric, F.col("quantile")) for rule in rules

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import MICROS, floor_micros
@@ -43,6 +43,9 @@ SLICE_SECONDS = 3600
 KEY = ("series_hash", "series")
 CHUNK = (*KEY, "slice")
 
+# Larger steps are summed on their own, so that one absurd sample cannot drown the later ones.
+_HUGE_STEP = 2.0**32
+
 
 def of_metrics(rows: DataFrame, metrics: Iterable[str]) -> DataFrame:
     return rows.where(F.col("metric").isin(*metrics))
@@ -122,6 +125,20 @@ def steps(counter_samples: DataFrame, lookback: int = 0) -> DataFrame:
     )
 
 
-def trailing(seconds: int) -> WindowSpec:
-    """The rows of a series in the `seconds` up to and including each row's time."""
-    return Window.partitionBy(*CHUNK).orderBy("t").rangeBetween(1 - seconds * MICROS, 0)
+def growth(seconds: int, *within: str) -> Column:
+    """The sum of a chunk's steps in the `seconds` up to each row's time; null if there is none.
+
+    It is the difference of two running sums. A sliding frame would add up the whole window again
+    for every row, which is quadratic in the sampling rate.
+    """
+    in_order = Window.partitionBy(*CHUNK, *within).orderBy("t")
+    so_far = in_order.rangeBetween(Window.unboundedPreceding, 0)
+    too_old = in_order.rangeBetween(Window.unboundedPreceding, -seconds * MICROS)
+
+    def in_window(amount: Column) -> Column:
+        return F.sum(amount).over(so_far) - F.coalesce(F.sum(amount).over(too_old), F.lit(0))
+
+    step = F.col("step")
+    huge = F.when(F.abs(step) >= _HUGE_STEP, step).otherwise(0.0)
+    has_steps = in_window(step.isNotNull().cast("int")) > 0
+    return F.when(has_steps, in_window(huge) + in_window(step - huge))

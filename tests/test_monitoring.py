@@ -141,6 +141,15 @@ def test_a_batch_extends_an_alert_of_days_ago_and_leaves_settled_days_alone(spar
     assert untouched and data_files(f"{watch.alerts.path}/day={settled[0].date()}") == untouched
 
 
+def test_one_absurd_sample_does_not_drown_the_steps_after_it(spark):
+    counter = {"metric": "sms_published_total", "job": "job", "instance": "a"}
+    values = {second: 1e300 if second == 15 else min(second, 900) for second in range(0, 1500, 15)}
+    rows = [{**counter, "ts": at(seconds=s), "value": float(value)} for s, value in values.items()]
+    samples = frame(spark, SAMPLES.columns, rows)
+    fired = alerts.evaluate(samples, default_rules("NoMessagePublished"))
+    assert tuples(fired, "started_at") == [(at(seconds=900 + 180),)]
+
+
 def test_rules_come_from_a_file_and_a_rerun_only_extends_the_history(spark, tmp_path):
     (tmp_path / "rules.toml").write_text(
         '[[rule]]\nalert = "Flat"\nsignal = "value"\nmetric = "up"\ncomparison = "<"\n'
