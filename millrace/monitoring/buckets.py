@@ -21,15 +21,19 @@ def ordered(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each histogram's buckets (`le`, `count`) with their `bound` and what lies below them.
 
     Buckets are scraped one by one and can disagree, so `cumulative` is the count raised to the
-    largest so far. `below` and `lower_bound` are the previous bucket's, null for the first.
+    largest so far. `below` and `lower_bound` are the previous bucket's, null for the first, and
+    `total` is the last bucket's.
     """
     by_bound = Window.partitionBy(*keys).orderBy("bound", "le")
-    raised = counts.withColumn("bound", F.col("le").cast("double")).withColumn(
-        "cumulative", F.max("count").over(by_bound)
-    )
-    return raised.withColumns(
-        {"below": F.lag("cumulative").over(by_bound), "lower_bound": F.lag("bound").over(by_bound)}
-    )
+    earlier = by_bound.rowsBetween(Window.unboundedPreceding, -1)
+    whole = by_bound.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    neighbours = {
+        "below": F.max("count").over(earlier),
+        "lower_bound": F.max("bound").over(earlier),
+        "total": F.max("count").over(whole),
+    }
+    placed = counts.withColumn("bound", F.col("le").cast("double")).withColumns(neighbours)
+    return placed.withColumn("cumulative", F.greatest("count", "below"))
 
 
 def quantile(counts: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame:
@@ -39,17 +43,13 @@ def quantile(counts: DataFrame, keys: Sequence[str], fraction: float) -> DataFra
     without a finite bound.
     """
     is_overflow = F.col("le") == OVERFLOW
-    total = F.max(F.when(is_overflow, F.col("cumulative"))).over(Window.partitionBy(*keys))
-    rank, count = F.col("rank"), F.col("cumulative")
+    rank, count = F.col("total") * fraction, F.col("cumulative")
     below, lower = F.coalesce("below", F.lit(0.0)), F.coalesce("lower_bound", F.lit(0.0))
     inside = lower + (F.col("bound") - lower) * F.try_divide(rank - below, count - below)
     value = F.when(is_overflow, F.col("lower_bound")).otherwise(inside)
-    return (
-        ordered(counts, keys)
-        .withColumn("rank", total * fraction)
-        .groupBy(*keys)
-        .agg(
-            F.coalesce(F.max(F.when(is_overflow, F.col("count"))), F.lit(0.0)).alias("n_events"),
-            F.max(F.when((rank > 0) & (below < rank) & (rank <= count), value)).alias("quantile"),
-        )
+    found = F.max(F.when((rank > 0) & (below < rank) & (rank <= count), value))
+    histograms = ordered(counts, keys).groupBy(*keys)
+    return histograms.agg(
+        F.coalesce(F.max(F.when(is_overflow, F.col("count"))), F.lit(0.0)).alias("n_events"),
+        F.when(F.bool_or(is_overflow), found).alias("quantile"),
     )
