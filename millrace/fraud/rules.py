@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.fraud.schema import FIELDS, RULES
-from millrace.functions.values import COMPARISONS
+from millrace.functions.values import COMPARISONS, sql_literal
 from millrace.plans.small import collect_small, small_frame
 from millrace.sources import files
 
@@ -133,16 +133,15 @@ class RuleSet:
 
     def ids(self) -> Column:
         """The ids of the rules in the column `hits`."""
-        return self._look_up([rule.rule_id for rule in self.rules])
+        return F.transform("hits", lambda place: self._by_place("rule_id")[place])
 
     def notes(self) -> Column:
         """The notes of the rules in the column `hits`."""
-        return self._look_up([rule.note for rule in self.rules])
+        return F.transform("hits", lambda place: self._by_place("note")[place])
 
     def hits_on(self, field: str) -> Column:
         """Those of `hits` whose rule tests the field named in the column `field`."""
-        features = F.lit([rule.feature for rule in self.rules]).cast("array<string>")
-        return F.filter("hits", lambda place: features[place] == F.col(field))
+        return F.filter("hits", lambda place: self._by_place("feature")[place] == F.col(field))
 
     def summary(self) -> list[Column]:
         """The column `hits` as `violated_rules`, a JSON list, and `violated_rule_count`."""
@@ -160,15 +159,13 @@ class RuleSet:
         ]
         nothing = "WHEN -1 THEN struct(double(NULL) AS value, string(NULL) AS value_text)"
         value = F.expr(f"CASE place {' '.join(seen) or nothing} END")
-        per_hit = records.withColumn("place", F.explode("hits"))
-        return (
-            per_hit.select(*keep, "place", value.alias("seen"))
-            .join(F.broadcast(self.table(records.sparkSession).drop("status")), "place")
-            .select("*", "seen.*")
-            .drop("place", "seen")
+        rule = (
+            self._by_place(name)[F.col("place")].alias(name)
+            for name in ("rule_id", "feature", "note")
         )
+        per_hit = records.withColumn("place", F.explode("hits")).withColumn("seen", value)
+        return per_hit.select(*keep, *rule, "seen.*")
 
-    @staticmethod
-    def _look_up(texts: list[str]) -> Column:
-        by_place = F.lit(texts).cast("array<string>")
-        return F.transform("hits", lambda place: by_place[place])
+    def _by_place(self, attribute: str) -> Column:
+        texts = ", ".join(sql_literal(getattr(rule, attribute)) for rule in self.rules)
+        return F.expr(f"CAST(array({texts}) AS array<string>)")

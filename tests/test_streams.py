@@ -1,6 +1,7 @@
 """Every stream gives its defined result whatever the order, the batches and the stops."""
 
 import pytest
+from pyspark.sql import SparkSession
 
 from millrace.fraud import scoring
 from millrace.fraud import sql as fraud_sql
@@ -70,6 +71,13 @@ def test_fraud_scoring(spark, data_dir, replay, folder, model, tmp_path):
         assert_has_sql_rows(spark.read.parquet(table), data_dir, sql)
 
 
+def test_scoring_leaves_the_callers_session_the_active_one(spark, small_data_dir, folder, model):
+    rules = RuleSet.load(spark, RULES.path_in(small_data_dir))
+    job = scoring.ScoringJob(FraudStore.open(spark, folder), model, rules)
+    job.start(MESSAGES.stream(spark, small_data_dir)).awaitTermination()
+    assert SparkSession.getActiveSession() is spark
+
+
 def test_fraud_alerts(spark, data_dir, replay, folder, model):
     store = FraudStore.open(spark, folder)
     replay(MESSAGES, lambda rows: scoring.start_alerts(rows, model, store.alerts, store.checkpoint))
