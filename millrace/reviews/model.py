@@ -92,8 +92,7 @@ class TermModel:
         spark = self.cues.sparkSession
         title = small_frame(spark, [(self.model_id,)], "model_id string")
         table = title.unionByName(self.cues, allowMissingColumns=True)
-        with files.replacing(spark, folder, _CUES.name) as path:
-            table.write.mode("overwrite").parquet(path)
+        table.write.mode("overwrite").parquet(files.replaceable(spark, folder, _CUES.name))
 
     def judge(self, reviews: DataFrame, key: Sequence[str]) -> DataFrame:
         """One row per review and aspect, with `sentiment` and `confidence`. `key` is unique.

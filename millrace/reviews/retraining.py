@@ -85,8 +85,8 @@ class Retraining:
         predictions = candidate.judge(reviews, ["review_id"]).selectExpr(
             "review_id", "aspect", "labels[aspect] AS label", "sentiment AS predicted"
         )
-        with files.replacing(spark, self.folder, "held_out") as path:
-            predictions.write.mode("overwrite").parquet(path)
+        path = files.replaceable(spark, self.folder, "held_out")
+        predictions.write.mode("overwrite").parquet(path)
         figures = labels.metrics_row(labels.scores(self.held_out(spark)), self.model_id)
         rounded = {name: F.round(name, 3) for name in ("accuracy", "f1_macro")}
         metrics = materialize(figures.withColumns(rounded))

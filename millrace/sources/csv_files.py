@@ -35,7 +35,7 @@ def read_csv(
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Write the table `name` inside `folder` in place of its last version; return its path."""
+    path = files.replaceable(rows.sparkSession, folder, name)
     writer = rows.write.options(**_DIALECT, quoteAll="true", timestampFormat=_TIME_FORMAT)
-    with files.replacing(rows.sparkSession, folder, name) as path:
-        writer.mode("overwrite").csv(path)
+    writer.mode("overwrite").csv(path)
     return path

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -55,22 +53,23 @@ def claim(spark: SparkSession, folder: str) -> None:
 
     A folder with anything else in it is refused, so a mistyped path can never cost foreign data.
     """
-    if exists(spark, f"{folder}/{_OWNER_MARK}"):
-        return
-    if set(names_in(spark, folder)) - {_OWNER_MARK}:
-        raise FileExistsError(f"{folder} holds files that were not written by this library")
-    make_folder(spark, f"{folder}/{_OWNER_MARK}")
+    _claim(spark, folder, mark=f"{folder}/{_OWNER_MARK}")
 
 
-@contextmanager
-def replacing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
-    """The path of this library's own table `name` in `folder`, for a write in overwrite mode."""
+def replaceable(spark: SparkSession, folder: str, name: str) -> str:
+    """The claimed path of the table `name` in `folder`, for a write in overwrite mode."""
     path = f"{folder}/{name}"
-    claim(spark, path)
-    try:
-        yield path
-    finally:
-        make_folder(spark, f"{path}/{_OWNER_MARK}")
+    # The mark lies beside the table, where it outlasts the overwrite.
+    _claim(spark, path, mark=f"{folder}/{_OWNER_MARK}_{name}")
+    return path
+
+
+def _claim(spark: SparkSession, folder: str, mark: str) -> None:
+    if exists(spark, mark):
+        return
+    if set(names_in(spark, folder)) - {_OWNER_MARK}:
+        raise FileExistsError(f"{folder} holds files that were not written by this library")
+    make_folder(spark, mark)
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> str:

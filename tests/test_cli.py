@@ -10,6 +10,7 @@ from millrace.fraud import sql as fraud_sql
 from millrace.fraud.features import FittedFeatures
 from millrace.fraud.model import FraudModel
 from millrace.plans.small import small_frame
+from millrace.reviews import sql as reviews_sql
 from millrace.reviews.schema import ASPECTS
 from tests.build import tuples
 from tests.compare import assert_has_sql_rows, run_sql
@@ -73,6 +74,31 @@ def test_published_exports_are_scored_like_the_backfill(
     assert result("fraud show --store ~/store --panel kpis").first().n_transactions == 0
 
 
+def test_fraud_store_upkeep(spark, run, result, database, small_data_dir):
+    topic, rules = "--topic @/fraud_messages.parquet", "--rules @/fraud_rules.parquet"
+    checked = result(f"fraud check-rules {topic} {rules}")
+    assert_has_sql_rows(checked, small_data_dir, fraud_sql.RULE_VALIDATION)
+    run(f"fraud score {topic} {rules} --model @/fraud_model.parquet --store ~/store")
+    days = run_sql(small_data_dir, "SELECT DISTINCT received_at::DATE::VARCHAR FROM fraud_messages")
+    run(f"fraud compact --store ~/store --days {' '.join(days[0].to_pylist())}")
+    run("fraud export-alerts --store ~/store")
+    alerts = database.query(spark, "SELECT * FROM fraud_alerts")
+    assert_has_sql_rows(alerts, small_data_dir, fraud_sql.ALERTS)
+    case = result(f"fraud look-up --store ~/store --transaction-id '{alerts.first()[0]}'")
+    assert set(tuples(case, "risk_level")) == {("HIGH",)}
+    purged = result("fraud purge --store ~/store --before 2100-01-01").where("n_after = 0")
+    assert tuples(purged, "table_name") == [("predictions",), ("raw",), ("rules_log",)]
+
+
+def test_live_figures_can_be_shown(run, result, small_data_dir):
+    run("fraud drop-resends --topic @/fraud_messages.parquet --folder ~/events")
+    events = result("fraud show-live --folder ~/events --job drop-resends")
+    assert_has_sql_rows(events, small_data_dir, fraud_sql.FIRST_COPIES)
+    run("reviews trend --topic @/review_messages.parquet --folder ~/trend")
+    trend = result("reviews show-trend --folder ~/trend")
+    assert_has_sql_rows(trend, small_data_dir, reviews_sql.MINUTE_TREND)
+
+
 def test_a_saved_dictionary_and_scaler_go_into_a_refitted_model(spark, run, tmp_path):
     exports = "--exports @/fraud_transactions.parquet"
     run(f"fraud fit-features {exports} --folder ~/fitted")
@@ -92,7 +118,7 @@ def test_nothing_is_published_without_input(run, tmp_path):
     assert not (tmp_path / "topic").exists()
 
 
-def test_reviews_from_file_to_promoted_model_to_results(run, result, tmp_path):
+def test_reviews_from_file_to_promoted_model_to_results(spark, run, result, database, tmp_path):
     with open(tmp_path / "labels.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([("Review", "Price"), *[("giá rẻ", 1), ("giá đắt", -1)] * 10])
     assert result("reviews retrain --labelled ~/labels.csv --models ~/models").first().promoted
@@ -102,6 +128,8 @@ def test_reviews_from_file_to_promoted_model_to_results(run, result, tmp_path):
     run("reviews judge --topic ~/topic --folder ~/job --models ~/models")
     totals = tuples(result("reviews show --folder ~/job --panel totals"), "sentiment", "n_results")
     assert totals == [("negative", 10), ("neutral", 20 * (len(ASPECTS) - 1)), ("positive", 10)]
+    run("reviews export --folder ~/job")
+    assert database.query(spark, "SELECT * FROM review_results").count() == 20 * len(ASPECTS)
 
 
 def test_frames_from_feed_to_dashboard(spark, run, result, tmp_path):
