@@ -1,0 +1,148 @@
+"""Finding secrets: by fixed patterns, and by how much likelier a string is random than a name."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from millrace.llm.expressions import constant, or_empty, total
+from millrace.llm.sampling import bounded_sample
+
+_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+# Each kind's lead-in, the secret that follows it, and the least length of that secret.
+KINDS = {
+    "assign": (_ASSIGNMENT, r"[A-Za-z0-9+/_.=-]+", 12),
+    "access": ("", r"AKIA[A-Z0-9]{14,}", 18),
+    "hex": ("", r"[0-9a-f]{16,}", 16),
+    "random": ("", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}", 16),
+}
+# The kind whose matches are only candidates, for the model to judge.
+_JUDGED = list(KINDS).index("random")
+
+# A state is a character from "+" to "z". State 0 is the start of a string, or any other character.
+_FIRST, _LAST = ord("+"), ord("z")
+_STATES = _LAST - _FIRST + 2
+
+
+@dataclass(frozen=True)
+class SecretModel:
+    """For each step from one character to the next, ln P(random string) - ln P(identifier)."""
+
+    log_ratios: tuple[float, ...]
+
+    def log_ratio(self, string: Column) -> Column:
+        """How much likelier the chain of random strings makes `string` than that of identifiers."""
+        table = constant(self.log_ratios, "array<double>")
+        return total(F.transform(_steps(string), lambda step: table[step]))
+
+
+def fit_secret_model(samples: DataFrame, smoothing: float = 0.02) -> SecretModel:
+    """Two first-order Markov chains from `samples` (sample, is_secret).
+
+    Each chain takes a step at random with the probability `smoothing`, so that one odd character
+    cannot decide. Rows with a null are ignored. Without samples every string has the ratio 0.
+    """
+    steps = samples.dropna(subset=["sample", "is_secret"]).select(
+        F.col("is_secret").cast("int"), F.explode(_steps(F.col("sample"))).alias("step")
+    )
+    counts = [[[0] * _STATES for _ in range(_STATES)] for _ in range(2)]
+    for is_secret, step, count in steps.groupBy("is_secret", "step").count().collect():
+        counts[is_secret][step // _STATES][step % _STATES] = count
+
+    def chain(rows: list[list[int]]) -> list[float]:
+        shares = ((count + 1) / (sum(row) + _STATES) for row in rows for count in row)
+        return [math.log((1 - smoothing) * share + smoothing / _STATES) for share in shares]
+
+    return SecretModel(tuple(random - name for name, random in zip(*map(chain, counts))))
+
+
+def labelled_samples(documents: DataFrame, max_documents: int = 500) -> DataFrame:
+    """Training samples (sample, is_secret) for a corpus in which nobody has labelled any.
+
+    The phrases of at most `max_documents` documents, spelled as identifiers are, stand for
+    ordinary names. Their digests, in the alphabets that keys come in, stand for random strings.
+    """
+    chosen = bounded_sample(documents.select("doc_id", "text"), "doc_id", max_documents)
+    found = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]{2,20}(?: [A-Za-z]{2,20}){0,2}\b"), 0)
+    phrases = chosen.select(F.explode(found).alias("phrase")).distinct()
+
+    draw = F.pmod(F.xxhash64("phrase"), F.lit(2**31))
+    numbered = F.concat_ws(" ", F.lower("phrase"), F.when(draw % 7 == 0, draw % 2099))
+    identifiers = [
+        *(F.replace(numbered, F.lit(" "), F.lit(joint)) for joint in ("", "_", "-", "/")),
+        F.replace(F.initcap(numbered), F.lit(" ")),
+        F.replace(F.upper(numbered), F.lit(" "), F.lit("_")),
+    ]
+    in_hex = F.md5("phrase")
+    in_base64 = F.base64(F.unhex(in_hex))
+    keys = [in_hex, F.upper(in_hex), in_base64, F.translate(in_base64, "+/=", "-_")]
+    keys += [case(F.translate(in_base64, "+/=", "")) for case in (F.lower, F.upper)]
+    one_each = [F.array(*styles)[draw % len(styles)] for styles in (identifiers, keys)]
+    labelled = phrases.select(F.posexplode(F.array(*one_each)).alias("label", "sample"))
+    return labelled.select("sample", (F.col("label") == 1).alias("is_secret"))
+
+
+def find_secrets(documents: DataFrame, model: SecretModel, threshold: float = 10.0) -> DataFrame:
+    """`doc_id` and `spans` (kind, start, end, log_ratio) for each of `documents` (doc_id, text).
+
+    Spans count code points from 0, end exclusive, and are ordered by start and then as in `KINDS`.
+    Matches of one kind are leftmost and do not overlap, and a span covers the secret without its
+    lead-in. Those of the fixed patterns always stay. Any other long run of key characters is a
+    `random` span if its log-likelihood ratio reaches `threshold`.
+
+    A null or empty text has no spans. Rows that are equal in id and text give one result, and a
+    null id is an id. Other columns are ignored, and an empty table gives an empty result.
+    """
+    texts = documents.select("doc_id", or_empty("text"))
+    matches = F.concat(*(_matches(number, *kind[:2]) for number, kind in enumerate(KINDS.values())))
+    document = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("document")
+    found = texts.select(document, "text").select("document", F.inline_outer(matches))
+    judged = found.withColumns(
+        {"size": F.length("secret"), "log_ratio": model.log_ratio(F.col("secret"))}
+    )
+    in_order = Window.partitionBy("document", "kind").orderBy("number")
+    gathered = judged.drop("secret").distinct().repartition("document")
+    placed = gathered.withColumn("end", F.sum("advance").over(in_order))
+
+    least = constant([kind[2] for kind in KINDS.values()], "array<int>")[F.col("kind")]
+    is_secret = (F.col("kind") != _JUDGED) | (F.col("log_ratio") >= threshold)
+    span = F.struct((F.col("end") - F.col("size")).alias("start"), "kind", "end", "log_ratio")
+    spans = F.sort_array(F.collect_list(F.when(is_secret & (F.col("size") >= least), span)))
+    names = constant(list(KINDS), "array<string>")
+    named = F.transform(spans, lambda span: span.withField("kind", names[span["kind"]]))
+    return placed.groupBy("document").agg(named.alias("spans")).select("document.doc_id", "spans")
+
+
+def _matches(kind: int, lead_in: str, secret: str) -> Column:
+    """A text's matches of one kind, each with `advance`, its end's distance from the last end.
+
+    No built-in function reports where matches are, but the gaps between them give it away.
+    """
+    pattern = lead_in + secret
+    matches = F.regexp_extract_all("text", F.lit(pattern), 0)
+    pairs = F.arrays_zip(F.split("text", pattern).alias("gap"), matches.alias("match"))
+
+    def described(pair: Column, number: Column) -> Column:
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            number.alias("number"),
+            (F.length(pair["gap"]) + F.length(pair["match"])).alias("advance"),
+            F.regexp_replace(pair["match"], f"^{lead_in}", "").alias("secret"),
+        )
+
+    listed = F.transform(F.filter(pairs, lambda pair: pair["match"].isNotNull()), described)
+    return F.when(F.col("text").rlike(pattern), listed).otherwise(F.array())
+
+
+def _steps(string: Column) -> Column:
+    """The number of each step in a string, from its start to its end."""
+
+    def state(character: Column) -> Column:
+        code = F.ascii(character)
+        return F.when(code.between(_FIRST, _LAST), code - _FIRST + 1).otherwise(0)
+
+    before, after = F.split(F.concat(F.lit(" "), string), ""), F.split(string, "")
+    return F.zip_with(before, after, lambda one, next_one: state(one) * _STATES + state(next_one))
