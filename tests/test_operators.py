@@ -104,3 +104,13 @@ def test_running_totals_count_each_load_once_in_any_order(spark, tmp_path):
     for name in ("june", "may", "june", "july", "may"):
         totals.add(name, small_frame(spark, loads[name], "key string, n bigint, top int"))
     assert tuples(table.read(spark), "key", "n", "top") == [("a", 11, 5), ("b", 2, 1), ("c", 1, 1)]
+
+
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, uncoalesced):
+    rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 7, nullif(id % 50, 1)) AS key")
+    lookup = spark.range(80).selectExpr("id % 40 AS key", "id AS value").hint("merge")
+    for how in ("inner", "left"):
+        joined = salted_join(rows, lookup, "key", "id", how, rows_per_salt=100)
+        assert tuples(joined) == tuples(rows.join(lookup, "key", how))
+    placed = tuples(joined.select("key", F.spark_partition_id()))
+    assert len({task for key, task in placed if key == 7}) > 3
