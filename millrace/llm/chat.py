@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.chat_template import ChatTemplate
 from millrace.llm.expressions import or_empty
-from millrace.llm.joins import salted_join
+from millrace.operators.joins import salted_join
 from millrace.plans.lineage import materialize
 
 

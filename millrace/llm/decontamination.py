@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.expressions import or_empty
-from millrace.llm.joins import salted_join, without
+from millrace.llm.joins import without
 from millrace.llm.templates import is_slot, literal_form, spaced_tokens, template_form
+from millrace.operators.joins import salted_join
 from millrace.operators.matching import matching
 from millrace.plans.lineage import materialize
 

@@ -1,48 +1,13 @@
-"""Joins that stay balanced when one key holds much of a corpus."""
+"""Applying an operator's verdicts to the documents."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.matching import MAX_BROADCAST_KEYS
 from millrace.plans.lineage import materialize
 
-ROWS_PER_SALT = 50_000
-MAX_SALTED_KEYS = 10_000
-
-
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    spread_by: Column | str,
-    how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """An inner or left join in which the frequent keys of `rows` are split by `spread_by`.
-
-    `rows` is read twice, first to count its keys. Only the counts of the `MAX_SALTED_KEYS` most
-    frequent ones are broadcast, and only their rows of `lookup` are repeated.
-    """
-    crowded = (
-        rows.groupBy(F.xxhash64(key).alias("_crowded"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), "_crowded")
-        .limit(MAX_SALTED_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        hashed = side.withColumn("_crowded", F.xxhash64(key))
-        counted = hashed.join(F.broadcast(crowded), "_crowded", "left")
-        return counted.select(*side.columns, salt.alias("_salt"))
-
-    spread = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
-    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
-
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """`documents` but for the ids in `rejected`. If those are few, no text is shuffled."""

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.expressions import constant, or_empty, total
-from millrace.llm.joins import salted_join
 from millrace.llm.language_model import LanguageModel
 from millrace.llm.tasks import map_rows
+from millrace.operators.joins import salted_join
 from millrace.plans.lineage import materialize
 
 UNDETERMINED = "und"
@@ -77,10 +77,10 @@ def identify_languages(
     overall = (declarations.sum(axis=0) + 1) / (declarations.sum() + len(languages))
 
     # Row 0 stands for no usable declaration, and row n for the n-th language.
-    expected = trust * np.eye(len(languages) + 1, len(languages), -1)
-    reliability = declarations + smoothing * (expected + (1 - trust) / len(expected))
-    reliability = constant((reliability / reliability.sum(axis=0)).tolist(), "array<array<double>>")
-    declared = reliability[F.col("declared")]
+    expected = trust * np.eye(len(languages)) + (1 - trust) / len(languages)
+    seen = declarations[1:] + smoothing * expected
+    reliability = np.vstack([np.ones(len(languages)), seen / seen.sum(axis=0)])
+    declared = constant(reliability.tolist(), "array<array<double>>")[F.col("declared")]
 
     prior = _country_prior(languages, overall, trust)
     for level in _LEVELS:

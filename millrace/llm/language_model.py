@@ -61,8 +61,8 @@ def fit_language_model(documents: DataFrame, max_examples: int = 20_000) -> Lang
         for column, counts in totals.items():
             yield column, np.flatnonzero(counts), counts[counts > 0]
 
-    partial = map_rows(examples.drop("doc_id"), count, "lang int, bucket array<long>, n array<long>")
-    cells = partial.select("lang", F.inline(F.arrays_zip("bucket", "n")))
+    parts = map_rows(examples.drop("doc_id"), count, "lang int, bucket array<long>, n array<long>")
+    cells = parts.select("lang", F.inline(F.arrays_zip("bucket", "n")))
     bucket, column, n = cells.groupBy("bucket", "lang").sum("n").toArrow().columns
     counts = np.zeros((1 << _BUCKET_BITS, len(languages)))
     counts[bucket.to_numpy(), column.to_numpy()] = n.to_numpy()

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.expressions import or_empty
-from millrace.llm.joins import salted_join
 from millrace.llm.patience import common_blocks
 from millrace.llm.tasks import map_groups, map_rows
+from millrace.operators.joins import salted_join
 from millrace.plans.lineage import materialize
 
 # Blank lines belong to the line before them, and go or stay with it.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.expressions import constant, or_empty, uniform
-from millrace.llm.joins import salted_join
+from millrace.operators.joins import salted_join
 from millrace.operators.ranking import with_position, with_running_total
 from millrace.plans.lineage import materialize
 

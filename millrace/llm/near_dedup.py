@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.expressions import or_empty
-from millrace.llm.joins import salted_join, without
+from millrace.llm.joins import without
 from millrace.llm.minhash import HASH_TYPE, Similarity
 from millrace.llm.tasks import map_groups, map_rows
 from millrace.operators.components import connected_components
 from millrace.operators.groups import with_group_totals
+from millrace.operators.joins import salted_join
 from millrace.operators.matching import matching
 from millrace.plans.lineage import materialize
 

@@ -53,7 +53,10 @@ def fit_secret_model(samples: DataFrame, smoothing: float = 0.02) -> SecretModel
         counts[is_secret][step // _STATES][step % _STATES] = count
 
     def chain(rows: list[list[int]]) -> list[float]:
-        shares = ((count + 1) / (sum(row) + _STATES) for row in rows for count in row)
+        # After a character that is seldom seen, the next is as likely as it is anywhere.
+        anywhere = [sum(column) + 1 for column in zip(*rows)]
+        prior = [_STATES * count / sum(anywhere) for count in anywhere]
+        shares = ((n + more) / (sum(row) + _STATES) for row in rows for n, more in zip(row, prior))
         return [math.log((1 - smoothing) * share + smoothing / _STATES) for share in shares]
 
     return SecretModel(tuple(random - name for name, random in zip(*map(chain, counts))))

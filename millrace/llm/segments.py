@@ -13,6 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Equal segments can differ by this much, because they are differences of running totals.
+_ROUNDING = 1e-6
+
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """Start, exclusive end and sum of the best segment and, recursively, of those beside it."""
@@ -36,23 +39,27 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 @dataclass(frozen=True)
 class ExtremeValues:
-    """Chance segments: n ordinary tokens hold `rate` x n x exp(-`decay` x s) that score s or more.
+    """The segments that ordinary text has by chance.
 
-    The best of them then follows a Gumbel distribution.
+    Those that score at least `level` occur at `rate` per token, and higher ones thin out
+    exponentially by `decay`. The best segment of a text then follows a Gumbel distribution.
     """
 
+    level: float
     rate: float
     decay: float
 
     @classmethod
     def fit(cls, scores: Sequence[float], n_tokens: int) -> ExtremeValues:
-        """From all segments of ordinary text, and one more with the mean that log-odds have."""
-        return cls((len(scores) + 1) / (n_tokens + 1), (len(scores) + 1) / (math.fsum(scores) + 1))
+        """From the upper half of all segments of ordinary text, and one that theory expects."""
+        level = float(np.median(scores)) if scores else 0.0
+        excess = [score - level for score in scores if score > level - _ROUNDING] + [1.0]
+        return cls(level, len(excess) / (n_tokens + 1), len(excess) / math.fsum(excess))
 
     def surprise(self, score: float, n_tokens: int) -> float:
         """-ln of the probability that ordinary text of this length has so good a segment."""
-        excess = self.decay * score - math.log(self.rate * n_tokens)
-        return excess if excess > 30 else -math.log(-math.expm1(-math.exp(-excess)))
+        rarity = self.decay * (score - self.level) - math.log(self.rate * n_tokens)
+        return max(rarity, 0.0) if abs(rarity) > 30 else -math.log(-math.expm1(-math.exp(-rarity)))
 
     def joint_surprise(self, scores: Sequence[float], n_tokens: int) -> float:
         """The surprise of a text's best r segments together, at the r that makes it largest."""

@@ -1,0 +1,94 @@
+import hashlib
+import random
+import re
+import string
+
+import pytest
+from pyspark.sql import functions as F
+
+from millrace.llm import queries
+from millrace.llm.schema import DOCUMENTS
+from millrace.llm.secrets import find_secrets, fit_secret_model, labelled_samples
+from millrace.plans.small import small_frame
+from tests.build import tuples
+from tests.llm.corpus import documents, prose, runs_python, words
+
+PATTERNS = {
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        12,
+    ),
+    "access": (r"(AKIA[A-Z0-9]+)", 18),
+    "hex": (r"([0-9a-f]+)", 16),
+}
+# All credentials in this file are made up for the test.
+PIECES = ["token", "API_key", "secret", "ſecret", "=", ": ", '"', " ", "\n", "😀", "AKIA", "ZZ1234Z"]
+PIECES += ["0123abcd", "0123abcd", "x" * 11, "password=", "passwd' = '"]
+
+
+def fixed_spans(text: str) -> list[tuple]:
+    found = [
+        (kind, *match.span(match.lastindex))
+        for kind, (pattern, least) in PATTERNS.items()
+        for match in re.finditer(pattern, text)
+        if len(match[match.lastindex]) >= least
+    ]
+    return sorted(found, key=lambda span: span[1])
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    corpus = documents(spark, ((n, prose(random.Random(n), 600)) for n in range(60)))
+    return fit_secret_model(labelled_samples(corpus, max_documents=50))
+
+
+def test_fixed_patterns_match_brute_force(spark, model):
+    chance = random.Random(2)
+    texts = ["".join(chance.choices(PIECES, k=60)) for _ in range(300)]
+    texts += ["token=secret: abcdefghijklm", "".join(texts) * 5, "a" * 200_000, ""]
+    result = find_secrets(documents(spark, enumerate(texts)), model)
+    found = [
+        [(span.kind, span.start, span.end) for span in row.spans if span.kind != "random"]
+        for row in sorted(result.collect())
+    ]
+    assert found == list(map(fixed_spans, texts))
+    assert {span[0] for spans in found for span in spans} == set(PATTERNS)
+    assert not runs_python(result)
+
+
+def test_held_out_keys_are_told_from_identifiers(spark, model):
+    chance = random.Random(3)
+    alphabets = [string.ascii_letters + string.digits, "0123456789ABCDEF", string.hexdigits[:16]]
+    rows = [("".join(chance.choices(alphabet, k=32)), True) for alphabet in alphabets * 100]
+    for joint, case in [("_", str.lower), ("", str.title), ("_", str.upper)] * 100:
+        rows.append((joint.join(map(case, words(chance, 5))), False))
+    samples = small_frame(spark, rows, "sample string, is_secret boolean")
+    right = samples.where((model.log_ratio(F.col("sample")) >= 10) == F.col("is_secret"))
+    assert right.count() >= 0.99 * len(rows)
+
+
+def test_the_model_adds_a_key_that_no_pattern_knows(spark, model):
+    key = "q8ZxV2hW9cYj4uXw7QzJ0vHc"
+    text = f"é {'_'.join(words(random.Random(4), 6))}={key};"
+    rows = [(1, text), (1, text), (2, None), (None, "")]
+    found = dict(find_secrets(documents(spark, rows), model).collect())
+    assert [(span.kind, text[span.start : span.end]) for span in found[1]] == [("random", key)]
+    assert found[2] == found[None] == []
+
+
+def test_empty_tables(spark):
+    untrained = fit_secret_model(labelled_samples(documents(spark, [(1, None)])))
+    assert set(untrained.log_ratios) == {0.0}
+    assert find_secrets(documents(spark, []), untrained).isEmpty()
+
+
+def test_the_query_matches_brute_force_and_leaves_prose_alone(spark, data_dir):
+    texts = dict(tuples(DOCUMENTS.read(spark, data_dir), "doc_id", "text"))
+    found = queries.secret_scan(spark, data_dir).collect()
+    assert len(found) == len(texts) and any("random" in row.spans for row in found)
+    for row in found:
+        spans = fixed_spans(texts[row.doc_id])
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(listed.count, PATTERNS))
+        assert bool(row.spans) == bool(spans)
