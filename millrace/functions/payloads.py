@@ -2,26 +2,81 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.values import cleaned_sql
 
+# A name that no sender can know, so no payload can forge what is wrapped around it.
+_SEAL = f"s{uuid.uuid4().hex}"
+_STRING = r"""r'("(?:[^"\\]++|\\.)*+)"'"""
+
 
 def json_object(text: str, members: Mapping[str, str], allow_nan: bool = True) -> Column:
     """The declared members of a JSON object as a struct; null unless the text is one object.
 
-    A member that is absent or of the wrong type is null and leaves the others intact. Left to
-    itself `from_json` ignores trailing text and gives the same answer for broken text as for
-    `{}`. Parsing the text inside a wrapper settles both in the same pass.
+    A member that is absent or of the wrong type is null and leaves the others intact. Of a
+    repeated name the last value counts.
+
+    Nearly every text is settled by one parse. After an error, though, `from_json` carries on
+    without telling a wrong type from broken syntax, and keeps the earlier value of a repeated
+    name. It also takes `INF` for a number. Only texts with such signs are looked at again.
+    """
+    quoted = [f"startswith(o.`{name}`, '\"')" for name, kind in members.items() if kind == "string"]
+    odd_number = f"(contains({text}, 'INF') OR contains({text}, '+Inf'))"
+    suspect = " OR ".join(["p.failed IS NOT NULL", odd_number, *quoted])
+
+    syntax = _once(_sealed(text, {}, allow_nan), "v", f"v.failed IS NULL AND {_is_whole('v')}")
+    sound = f"{syntax} AND regexp_replace({text}, {_STRING}, '') NOT RLIKE 'INF|[+]Inf'"
+    # With a mark at the end of every string, a member's text tells a string from any other value.
+    marked = f"regexp_replace({text}, {_STRING}, '$1~\"')"
+    as_texts = _sealed(marked, {f"{name}~": "string" for name in members}, allow_nan)
+    exact = _once(f"get({as_texts}.{_SEAL}, 0)", "t", _struct(members, _exact_member))
+
+    plain = _struct(members, lambda name, kind: f"o.`{name}`")
+    chosen = _once(f"p.{_SEAL}[0]", "o", f"IF({suspect}, IF({sound}, {exact}, NULL), {plain})")
+    whole = f"IF({_is_whole('p')}, {chosen}, NULL)"
+    return F.expr(_once(_sealed(text, members, allow_nan), "p", whole))
+
+
+def _sealed(text: str, members: Mapping[str, str], allow_nan: bool) -> str:
+    """SQL that parses a text as the first item of a list, and sets `failed` on any error.
+
+    `from_json` ignores trailing text. Here the second item is the seal only if there is none.
     """
-    fields = ", ".join(f"`{name}`: {kind}" for name, kind in members.items())
-    wrapped = F.concat(F.lit('[{"object":'), F.col(text), F.lit("}]"))
-    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
-    parsed = F.from_json(wrapped, f"array<struct<object: struct<{fields}>>>", options)
-    return F.get(parsed, 0)["object"]
+    fields = ", ".join(f"`{name}`: {kind}" for name, kind in {**members, _SEAL: "int"}.items())
+    wrapped = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":1}}]}}')"""
+    options = (
+        "'allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'failed', "
+        f"'allowNonNumericNumbers', '{allow_nan}'"
+    )
+    return f"from_json({wrapped}, '{_SEAL} array<struct<{fields}>>, failed string', map({options}))"
+
+
+def _is_whole(parsed: str) -> str:
+    return f"get({parsed}.{_SEAL}, 1).{_SEAL} = 1 AND get({parsed}.{_SEAL}, 0) IS NOT NULL"
+
+
+def _once(value: str, name: str, body: str) -> str:
+    """SQL for `body`, in which `name` stands for `value`, computed a single time."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _struct(members: Mapping[str, str], value_of: Callable[[str, str], str]) -> str:
+    return f"struct({', '.join(f'{value_of(*item)} AS `{item[0]}`' for item in members.items())})"
+
+
+def _exact_member(name: str, kind: str) -> str:
+    """SQL for a member, from the first parse `o` and the marked text of its last value in `t`."""
+    first, last = f"o.`{name}`", f"t.`{name}~`"
+    if kind == "string":
+        return f"""IF({last} RLIKE '^"(NaN|-?Infinity)"$', btrim({last}, '"'), {first})"""
+    if kind.startswith("struct"):
+        return f"IF(startswith({last}, '{{'), {first}, NULL)"
+    return f"try_cast({last} AS {kind})"
 
 
 def evaluated_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:

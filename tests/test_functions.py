@@ -1,4 +1,6 @@
 import json
+import math
+import random
 from datetime import UTC, date, datetime
 
 import pytest
@@ -23,6 +25,15 @@ PAYLOADS = {
     '{"x": {"x": 1}, "n": -7}': (True, None, -7, None),
     '{"X": 1, "N": 1}': (True, None, None, None),
     '{"x": 1, "x": 2, "n": 3, "n": null}': (True, 2.0, None, None),
+    '{"x": 1.5, "x": "1.5", "n": 3, "n": 3.0, "s": NaN}': (True, None, None, "NaN"),
+    '{"x": "a", "x": 1e2, "n": true, "n": 4, "s": "\\"NaN\\""}': (True, 100.0, 4, '"NaN"'),
+    '{"s": "+INF", "x": 1}': (True, 1.0, None, "+INF"),
+    '{"x": +INF, "n": 1}': NOTHING,
+    '{"x": {"v": tru}, "n": 1}': NOTHING,
+    'null,"object":{"x": 9}': NOTHING,
+    '{"x": 1.5},"y":1': NOTHING,
+    '{"x": 1.5}}] junk': NOTHING,
+    '{"x": 1.5},{}]} junk': NOTHING,
     "{}": (True, None, None, None),
     '{"x": 1, "s": "cut': NOTHING,
     '{"x": 1, "n": 2': NOTHING,
@@ -38,6 +49,38 @@ PAYLOADS = {
 }
 
 
+def as_python_reads(payload: str) -> tuple:
+    try:
+        found = json.loads(payload)
+    except ValueError:
+        return NOTHING
+    if not isinstance(found, dict):
+        return NOTHING
+    x, n, s = map(found.get, MEMBERS)
+    return (
+        True,
+        float(x) if type(x) in (int, float) and math.isfinite(x) else None,
+        n if type(n) is int and -(2**31) <= n < 2**31 else None,
+        s if s is None or isinstance(s, str) else json.dumps(s, separators=(",", ":")),
+    )
+
+
+def test_random_and_randomly_damaged_payloads_are_read_as_python_reads_them(spark):
+    values = '1 -7 2.5 true null NaN -Infinity "3" "" "a\\"}" "\\u00e9" [1,"]"] {"x":3} []'.split()
+    damage = [*'{}[],:"\\\' +\n', "INF", "null", "0", ""]
+    chance, payloads = random.Random(1), []
+    for _ in range(20_000):
+        pairs = (f'"{chance.choice("xnsy")}":{chance.choice(values)}' for _ in range(4))
+        payload = "{" + ",".join(pairs) + "}"
+        for _ in range(chance.randint(0, 2)):
+            at = chance.randint(0, len(payload))
+            payload = payload[:at] + chance.choice(damage) + payload[at + chance.randint(0, 1) :]
+        payloads.append(payload)
+    parsed = with_members(messages(spark, payloads), MEMBERS)
+    found = tuples(parsed, "payload", "is_object", *MEMBERS)
+    assert [row for row in found if row[1:] != as_python_reads(row[0])] == []
+
+
 def test_members_are_read_one_by_one_and_only_from_whole_objects(spark):
     parsed = with_members(messages(spark, PAYLOADS), MEMBERS).collect()
     assert {row.payload: (row.is_object, row.x, row.n, row.s) for row in parsed} == PAYLOADS

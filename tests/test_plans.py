@@ -33,7 +33,10 @@ def final_plan(result) -> str:
 )
 def test_a_payload_is_parsed_once_and_never_shuffled(spark, small_data_dir, query):
     plan = final_plan(query(spark, small_data_dir))
-    assert plan.count("from_json(") == 1
+    # One parse of every payload, and two more that only the few suspect ones go through.
+    assert plan.count("from_json(") == 3
+    assert sum("from_json(" in step for step in plan.splitlines()) == 1
+    assert not re.search(r"EvalPython[^\n]*payload", plan)
     assert not re.search(r"(keys=\[|hashpartitioning\()[^\n]*\b(payload|line|review|image)#", plan)
 
 
