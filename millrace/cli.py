@@ -15,6 +15,7 @@ import types
 import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.session import build_session
 from millrace.streaming import health
 
+log = logging.getLogger(__name__)
+
 AREAS = ("fraud", "reviews", "traffic", "monitoring", "gateway")
 ROWS_SHOWN = 40
 
@@ -91,10 +94,13 @@ def run(spark: SparkSession, options: dict) -> None:
     """Run a parsed command: wait for its streams, or deliver its result."""
     function = options.pop("run")
     output, progress = options.pop("output", None), options.pop("progress", None)
+    if progress:
+        start = partial(function, spark, **options)
+        for batch_no in health.follow(spark, start, health.progress_table(progress)):
+            log.info("batch %d is recorded in %s", batch_no, progress)
+        return
     result = function(spark, **options)
-    if isinstance(result, StreamingQuery) and progress:
-        health.follow(spark, result, health.progress_table(progress))
-    elif isinstance(result, StreamingQuery):
+    if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame) and output:
         result.write.parquet(output)

@@ -14,12 +14,12 @@ from millrace.fraud import dashboard, evaluation, records, scoring, summaries, t
 from millrace.fraud.features import FittedFeatures
 from millrace.fraud.live import LiveProfiles, MinuteTrend, ResendFilter
 from millrace.fraud.model import FraudModel, scored
-from millrace.fraud.network import NetworkModel
 from millrace.fraud.rules import RuleSet
 from millrace.fraud.schema import TRANSACTIONS
-from millrace.fraud.store import MAIN_TABLES, FraudStore, history_table, mirror_table
+from millrace.fraud.store import ALL_TABLES, FraudStore, history_table, mirror_tables
 from millrace.operators.ranking import top
-from millrace.sources.databases import Database, DatabaseTable
+from millrace.sources.databases import Database, SinkName, open_sink
+from millrace.sources.tables import TARGET_FILE_BYTES
 from millrace.sources.topics import open_topic, send
 
 Panel = Literal["kpis", "histogram", "per-minute", "risk", "rules", "transactions", "alerts"]
@@ -38,23 +38,24 @@ def score(
     model: str,
     rules: str,
     mirror: str | None = None,
-    network: str | None = None,
+    sink: SinkName | None = None,
     model_version: str = "v1",
     every: str | None = None,
 ) -> StreamingQuery:
     """Score the topic's messages, apply the rules and fill the store.
 
-    With --network, an ONNX file does the scoring and --model only encodes and scales. With
-    --every, such as '10 seconds', the job keeps running; otherwise it ends when it has caught up.
+    --mirror is a folder for monthly copies of the predictions, the rule log and the alerts. With
+    --sink database, each batch also goes to the database of the spark.millrace.jdbc.* settings.
+    With --every, such as '10 seconds', the job keeps running; otherwise it ends when caught up.
     """
-    if network is None:
-        scorer = FraudModel.load(spark, model, model_version)
-    else:
-        scorer = NetworkModel.from_files(spark, model, network, model_version)
-    rule_set, messages = RuleSet.load(spark, rules), open_topic(topic).stream(spark)
-    analytics = mirror_table(mirror) if mirror else None
-    job = scoring.ScoringJob(FraudStore.open(spark, store), scorer, rule_set, analytics)
-    return job.start(messages, every)
+    job = scoring.ScoringJob(
+        model=FraudModel.load(spark, model, model_version),
+        rules=RuleSet.load(spark, rules),
+        sink=open_sink(spark, sink),
+        mirrors=mirror_tables(mirror) if mirror else {},
+        store=FraudStore.open(spark, store),
+    )
+    return job.start(open_topic(topic).stream(spark), every)
 
 
 def backfill(
@@ -92,25 +93,30 @@ def follow_users(
     """Keep each user's profile current as export files arrive."""
     job = LiveProfiles(folder)
     exported = TRANSACTIONS.stream_path(spark, exports)
-    first = job.start_scoring(exported, FraudModel.load(spark, model), every)
+    scorer = FraudModel.load(spark, model)
     if every is None:
-        first.awaitTermination()
-        job.start_profiles(spark).awaitTermination()
+        job.catch_up(exported, scorer).awaitTermination()
     else:
+        job.start_scoring(exported, scorer, every)
         job.start_profiles(spark, every)
         spark.streams.awaitAnyTermination()
 
 
 def show_live(
-    spark: SparkSession, folder: str, job: Literal["trend", "drop-resends", "follow-users"]
+    spark: SparkSession,
+    folder: str,
+    job: Literal["trend", "drop-resends", "follow-users"],
+    since: datetime | None = None,
 ) -> DataFrame:
-    """The current figures that one of the live jobs keeps in its folder."""
+    """The current figures that a live job keeps in its folder; --since is an event time."""
+    if job == "follow-users" and since:
+        raise ValueError("user profiles have no time to select by")
     figures = {
         "trend": MinuteTrend(folder).trend,
         "drop-resends": ResendFilter(folder).events,
         "follow-users": LiveProfiles(folder).profiles,
     }
-    return figures[job].current(spark)
+    return figures[job].current(spark, since)
 
 
 def summarise(spark: SparkSession, exports: str, folder: str, model: str, load: str) -> None:
@@ -163,7 +169,7 @@ def check_rules(spark: SparkSession, rules: str, topic: str) -> DataFrame:
 
 
 def export_alerts(spark: SparkSession, store: str, since: datetime | None = None) -> None:
-    """Copy the store's alerts to the database named by the spark.millrace.jdbc.* settings."""
+    """Copy the store's alerts to case_alerts in the spark.millrace.jdbc.* settings' database."""
     table = scoring.alert_database_table(Database.from_settings(spark))
     scoring.export_alerts(FraudStore.open(spark, store).alerts.read_since(spark, since), table)
 
@@ -171,22 +177,21 @@ def export_alerts(spark: SparkSession, store: str, since: datetime | None = None
 def export(
     spark: SparkSession,
     store: str,
-    tables: Sequence[Literal["raw", "predictions", "features", "rules_log"]],
+    tables: Sequence[Literal["raw", "predictions", "features", "rules_log", "alerts"]],
     since: datetime | None = None,
 ) -> None:
-    """Copy other tables of the store to that database, each under its name after 'fraud_'."""
+    """Copy whole tables of the store to that database, each under its name after 'fraud_'."""
     database, source = Database.from_settings(spark), FraudStore.open(spark, store)
     for name in tables:
         table = source.table(name)
-        DatabaseTable.like(table, database, f"fraud_{name}").export(table.read_since(spark, since))
+        database.copy(f"fraud_{name}", table, table.read_since(spark, since))
 
 
 def repair_mirror(
     spark: SparkSession, store: str, mirror: str, since: datetime | None = None
 ) -> None:
-    """Add the predictions that the analytics mirror missed during an outage."""
-    predictions = FraudStore.open(spark, store).predictions.read_since(spark, since)
-    scoring.write_mirror(predictions, mirror_table(mirror))
+    """Add the rows that the analytics mirror missed during an outage."""
+    scoring.repair_mirrors(spark, FraudStore.open(spark, store), mirror_tables(mirror), since)
 
 
 def show(spark: SparkSession, store: str, panel: Panel, since: datetime | None = None) -> DataFrame:
@@ -225,11 +230,17 @@ def purge(spark: SparkSession, store: str, before: datetime) -> DataFrame:
     return FraudStore.open(spark, store).purge(spark, before)
 
 
-def compact(spark: SparkSession, store: str, days: Sequence[str]) -> None:
-    """Merge the small files of finished days, as in 2025-09-30, while the job is stopped."""
-    tables = FraudStore.open(spark, store)
-    for name in MAIN_TABLES:
-        tables.table(name).compact(spark, days)
+def compact(
+    spark: SparkSession,
+    store: str,
+    mirror: str | None = None,
+    since: datetime | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> None:
+    """Merge the small files of every table and of the mirror, while the job is stopped."""
+    copies = mirror_tables(mirror).values() if mirror else ()
+    for table in (*map(FraudStore.open(spark, store).table, ALL_TABLES), *copies):
+        table.compact(spark, table.partitions(spark, since), target_bytes)
 
 
 def reset(spark: SparkSession, store: str) -> None:

@@ -19,6 +19,7 @@ from millrace.fraud.scoring import judge
 from millrace.fraud.store import FraudStore
 from millrace.functions.times import floor_time, utc_date, utc_text
 from millrace.operators.ranking import top
+from millrace.sources.datasets import ddl
 from millrace.sources.tables import Table
 
 # Sketch sizes: distinct counts within about 0.4 %, quantiles within 0.01 % of their rank.
@@ -163,42 +164,39 @@ def look_up(
 
 def top_features(transactions: DataFrame, model: FraudModel, n: int = 3) -> DataFrame:
     """For each flagged transaction, the `n` features that raised its score most."""
-    names = [feature.name for feature in model.features]
-    flagged = transactions.withColumn("fraud_score", model.score()).where(is_flagged())
-    explained = flagged.select("txn_id", "fraud_score", model.contributions().alias("parts"))
-    # Ascending by the negated contribution, then by the feature's place in the model.
-    keyed = F.transform("parts", lambda part, i: F.struct((-part).alias("less"), i.alias("i")))
-    strongest = F.slice(F.sort_array(keyed), 1, n)
-    ranked = explained.distinct().select("txn_id", "fraud_score", F.posexplode(strongest))
-    return ranked.select(
-        "txn_id",
-        (F.col("pos") + 1).alias("rank"),
-        F.lit(names).cast("array<string>")[F.col("col.i")].alias("feature"),
-        (-F.col("col.less")).alias("contribution"),
-        "fraud_score",
+    judged = model.encoded(transactions).withColumn("fraud_score", model.score())
+    explained = judged.where(is_flagged()).select(
+        "txn_id", "fraud_score", model.top_features(n).alias("strongest")
     )
+    ranked = explained.distinct().select("txn_id", "fraud_score", F.posexplode("strongest"))
+    return ranked.select("txn_id", (F.col("pos") + 1).alias("rank"), "col.*", "fraud_score")
 
 
 def stored_case(spark: SparkSession, store: FraudStore, transaction_id: str | None) -> DataFrame:
-    """A stored transaction as it was judged at the time: its fields, score and violated rules."""
+    """A stored transaction as it was judged at the time, field by field; empty if it is unknown.
+
+    Only one day of each table is opened, and the id is pushed down to the scans.
+    """
+    days = store.days_of(spark, transaction_id)
 
     def rows_of(table: Table) -> DataFrame:
-        return table.read(spark).where(F.col("transaction_id") == F.lit(transaction_id))
+        return table.read(spark, days).where(F.col("transaction_id") == F.lit(transaction_id))
 
-    members = F.explode(F.from_json("features", "map<string, string>")).alias("field", "value")
-    fields = rows_of(store.features).select("transaction_id", members)
-    rule_ids = F.sort_array(F.collect_list("rule_id")).alias("rule_ids")
-    violated = rows_of(store.rules_log).groupBy(F.col("feature").alias("field")).agg(rule_ids)
-    verdict = rows_of(store.predictions).select("transaction_id", "fraud_score", risk_level())
+    cells = ", ".join(f"struct('{name}' AS field, {value_columns_sql(name)})" for name in FIELDS)
+    fields = (
+        rows_of(store.features)
+        .select("transaction_id", F.inline(F.array(F.from_json("features", ddl(FIELDS)))))
+        .selectExpr("transaction_id", f"inline(array({cells}))")
+    )
+    hits = F.sort_array(F.collect_list(F.struct("rule_id", "note"))).alias("hits")
+    violated = rows_of(store.rules_log).groupBy(F.col("feature").alias("field")).agg(hits)
     return (
-        fields.join(verdict, "transaction_id")
+        fields.join(rows_of(store.predictions), "transaction_id")
         .join(violated, "field", "left")
         .select(
-            "transaction_id",
-            "field",
-            "value",
-            F.coalesce("rule_ids", F.array()).alias("rule_ids"),
-            "fraud_score",
-            "risk_level",
+            *fields.columns,
+            F.coalesce("hits.rule_id", F.array()).alias("rule_ids"),
+            F.coalesce("hits.note", F.array()).alias("rule_notes"),
+            *("fraud_score", "prediction", risk_level(), "violated_rule_count"),
         )
     )

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.fraud.model import Feature, FraudModel, is_flagged
+from millrace.fraud.model import FraudModel, is_flagged
 from millrace.fraud.schema import CATEGORICAL, NUMERIC
 from millrace.functions.times import floor_time
 from millrace.functions.values import ratio, sql_literal
@@ -19,9 +19,6 @@ from millrace.sources.topics import MESSAGE_KEY
 
 NULL_CATEGORY = "None"
 
-# A model carries its dictionary inside the scoring expression, which has room for this many.
-MAX_MODEL_CATEGORIES = 10_000
-
 
 def _category(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(NULL_CATEGORY)).alias(name)
@@ -115,18 +112,10 @@ class FittedFeatures:
 
     def applied_to(self, spark: SparkSession, model: FraudModel) -> FraudModel:
         """The model with this dictionary and scaler. Its weights then need to be refitted."""
-        codes = self.codes(spark).orderBy("code")
-        listed = collect_small(codes, MAX_MODEL_CATEGORIES, "categories")
         fitted = collect_small(self.scaler(spark), len(NUMERIC), "features")
         scaling = {row.feature: {"center": row.center, "spread": row.spread} for row in fitted}
-
-        def prepared(feature: Feature) -> Feature:
-            if feature.name in scaling:
-                return replace(feature, **scaling[feature.name])
-            own = tuple(row.category for row in listed if row.feature == feature.name)
-            return replace(feature, categories=own)
-
-        return replace(model, features=tuple(map(prepared, model.features)))
+        features = (replace(feature, **scaling.get(feature.name, {})) for feature in model.features)
+        return replace(model, features=tuple(features)).with_codes(self.codes(spark))
 
 
 def batch_fitted_scores(events: DataFrame, model: FraudModel, seconds: int = 3600) -> DataFrame:
@@ -138,7 +127,7 @@ def batch_fitted_scores(events: DataFrame, model: FraudModel, seconds: int = 360
     batch_start = floor_time("received_at", seconds).alias("batch_start")
     columns = *MESSAGE_KEY, "received_at", batch_start, *NUMERIC, *CATEGORICAL
     once = events.select(*columns).distinct()
-    events = materialize(once.withColumn("frozen_score", model.score()))
+    events = materialize(model.encoded(once).withColumn("frozen_score", model.score()))
     codes = materialize(category_codes(events, ["received_at", *MESSAGE_KEY], ["batch_start"]))
     means = materialize(
         events.groupBy("batch_start").agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.fraud import records
 from millrace.fraud.model import FraudModel, is_flagged, scored
-from millrace.functions.times import EPOCH, floor_time, sender_time
+from millrace.functions.times import floor_time, sender_time
 from millrace.plans.concurrent import side_by_side
 from millrace.plans.lineage import cached
 from millrace.sources.datasets import stream_parquet
@@ -21,6 +22,9 @@ from millrace.streaming.summaries import Changelog, LiveSummary
 
 _MESSAGE = {"shard": "int", "log_offset": "bigint"}
 
+# Payloads without a usable clock are spread, by their hash, over this long a time before 1970.
+_CLOCKLESS_SECONDS = 8 * 86_400
+
 
 @dataclass(frozen=True)
 class MinuteTrend:
@@ -73,7 +77,7 @@ class MinuteTrend:
             with cached(scored(records.readable(batch), model, *kept)) as events:
                 side_by_side(
                     batch.sparkSession,
-                    lambda: self.trend.update(events.where("payload IS NULL")),
+                    lambda: self.trend.update(events.where("payload IS NULL"), batch_no),
                     lambda: self.too_late.insert_new(events.where("payload IS NOT NULL")),
                 )
 
@@ -114,7 +118,8 @@ class ResendFilter:
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         digest = F.unhex(F.sha2("payload", 256)).alias("digest")
-        sent_at = F.coalesce(sender_time("event_time"), F.lit(EPOCH)).alias("sent_at")
+        by_content = F.timestamp_seconds(-1 - F.pmod(F.hash("payload"), F.lit(_CLOCKLESS_SECONDS)))
+        sent_at = F.coalesce(sender_time("event_time"), by_content).alias("sent_at")
 
         def copies(batch: DataFrame) -> DataFrame:
             events = records.readable(batch)
@@ -160,8 +165,20 @@ class LiveProfiles:
         table = Table(f"{self.folder}/profiles", columns, ("user_id",), layout)
         return Changelog(table, "total_transactions")
 
+    def catch_up(self, exported: DataFrame, model: FraudModel) -> StreamingQuery:
+        """Work off the waiting exports, and publish the changed profiles after every batch."""
+        spark = exported.sparkSession
+        self.profiles.table.create(spark)
+        return self.start_scoring(
+            exported, model, then=lambda: self.start_profiles(spark).awaitTermination()
+        )
+
     def start_scoring(
-        self, exported: DataFrame, model: FraudModel, every: str | None = None
+        self,
+        exported: DataFrame,
+        model: FraudModel,
+        every: str | None = None,
+        then: Callable[[], object] | None = None,
     ) -> StreamingQuery:
         """Follow a stream of exported transactions."""
         second = F.unix_seconds(records.happened_at()).alias("event_second")
@@ -171,7 +188,7 @@ class LiveProfiles:
             return scored(of_users, model, "txn_id", "received_at", "user_id", second)
 
         checkpoint = f"{self.folder}/checkpoints/scoring"
-        return append_stream(exported, score, self.transactions, checkpoint, every)
+        return append_stream(exported, score, self.transactions, checkpoint, every, then)
 
     def start_profiles(self, spark: SparkSession, every: str | None = None) -> StreamingQuery:
         """Follow the scored transactions and publish the profiles that each batch changed."""
@@ -190,7 +207,7 @@ class LiveProfiles:
         )
         return for_each_batch(
             changed,
-            lambda batch, batch_no: self.profiles.table.append(batch),
+            self.profiles.publish,
             f"{self.folder}/checkpoints/profiles",
             every,
             output_mode="update",

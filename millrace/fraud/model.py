@@ -3,25 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.fraud.schema import ALERT_THRESHOLD, CATEGORICAL, FEATURES, FLAG_THRESHOLD, MODEL
 from millrace.functions.values import sql_literal
+from millrace.operators.joins import salted_join
+from millrace.plans.lineage import materialize
 from millrace.plans.small import collect_small, small_frame
+from millrace.sources import files
 from millrace.sources.datasets import ddl
 
 INTERCEPT = "intercept"
 
+# A list of up to this many categories is part of the scoring expression. A longer one is joined.
+INLINE_CATEGORIES = 256
+# Inside a saved model's folder. Readers of the model table pass over it.
+_DICTIONARY = "_dictionary/codes"
+
 # Scaled inputs are held within this bound, so that an absurd value cannot overflow.
 _LARGEST = 1e300
 
 
 @dataclass(frozen=True)
 class Feature:
-    """One input: how it is encoded and scaled, and its weight."""
+    """One input: how it is encoded and scaled, and its weight.
+
+    Its categories are listed here, or `n_joined` of them are in the model's dictionary.
+    """
 
     name: str
     number: int
@@ -29,6 +40,7 @@ class Feature:
     spread: float
     weight: float = 0.0
     categories: tuple[str, ...] | None = None
+    n_joined: int = 0
 
     @property
     def divisor(self) -> float:
@@ -38,6 +50,8 @@ class Feature:
         """A number or, if it is missing, the center; a category's place, or one past the last."""
         if self.name not in CATEGORICAL:
             return f"coalesce(double({self.name}), {sql_literal(self.center)})"
+        if self.n_joined:
+            return f"coalesce(double({self.name}_code), {self.n_joined}D)"
         listed = self.categories or ()
         codes = {}
         for place, category in enumerate(listed):
@@ -60,11 +74,15 @@ class Feature:
 
 @dataclass(frozen=True)
 class FraudModel:
-    """A logistic model over records. Scoring needs no join, no shuffle and no Python."""
+    """A logistic model over records that it has `encoded`.
+
+    Scoring needs no Python, and no join unless there is a `dictionary` (feature, category, code).
+    """
 
     features: tuple[Feature, ...]
     intercept: float = 0.0
     version: str = "v1"
+    dictionary: DataFrame | None = field(default=None, compare=False)
 
     @classmethod
     def from_table(cls, table: DataFrame, version: str = "v1") -> FraudModel:
@@ -86,12 +104,49 @@ class FraudModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, version: str = "v1") -> FraudModel:
-        return cls.from_table(MODEL.read_path(spark, path), version)
+        model = cls.from_table(MODEL.read_path(spark, path), version)
+        if files.is_file(spark, path) or not files.exists(spark, f"{path}/{_DICTIONARY}"):
+            return model
+        return model.with_codes(spark.read.parquet(f"{path}/{_DICTIONARY}"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write encoder, scaler and weights together to a new folder."""
-        rows = [(INTERCEPT, 0, 0.0, 1.0, self.intercept, None), *map(astuple, self.features)]
-        small_frame(spark, rows, ddl(MODEL.columns)).coalesce(1).write.parquet(path)
+        rows = [(INTERCEPT, 0, 0.0, 1.0, self.intercept, None)]
+        rows += [astuple(feature)[: len(MODEL.columns)] for feature in self.features]
+        if files.exists(spark, path):
+            raise FileExistsError(path)
+        # The dictionary goes first, so that no model can be loaded without it.
+        if self.dictionary is not None:
+            self.dictionary.write.parquet(f"{path}/{_DICTIONARY}")
+        small_frame(spark, rows, ddl(MODEL.columns)).coalesce(1).write.parquet(path, "append")
+
+    def with_codes(self, codes: DataFrame) -> FraudModel:
+        """The model with a stored table of `codes` (feature, category, code), each from 0 on."""
+        known = codes.where(F.col("feature").isin(*CATEGORICAL))
+        sizes = dict(known.groupBy("feature").count().collect())
+        joined = [name for name, size in sizes.items() if size > INLINE_CATEGORIES]
+        is_joined = F.col("feature").isin(joined)
+        inline = known.where(~is_joined).orderBy("code").collect()
+
+        def coded(feature: Feature) -> Feature:
+            if feature.name in joined:
+                return replace(feature, categories=None, n_joined=sizes[feature.name])
+            own = tuple(row.category for row in inline if row.feature == feature.name)
+            return replace(feature, categories=own, n_joined=0) if own else feature
+
+        dictionary = materialize(known.where(is_joined)) if joined else None
+        return replace(self, features=tuple(map(coded, self.features)), dictionary=dictionary)
+
+    def encoded(self, records: DataFrame) -> DataFrame:
+        """Records with the codes that the model's expressions expect from its dictionary."""
+        for name in (feature.name for feature in self.features if feature.n_joined):
+            if f"{name}_code" not in records.columns:
+                own = self.dictionary.where(F.col("feature") == name)
+                codes = own.selectExpr("category AS _category", f"code AS {name}_code")
+                keyed = records.withColumn("_category", F.col(name).cast("string"))
+                found = salted_join(keyed, codes, "_category", F.struct(*FEATURES), "left")
+                records = found.drop("_category")
+        return records
 
     def inputs(self) -> Column:
         """The encoded and filled inputs, in the model's order."""
@@ -101,9 +156,16 @@ class FraudModel:
         """The vector that the weights apply to."""
         return _array(feature.scaled_sql() for feature in self.features)
 
-    def contributions(self) -> Column:
-        """What each feature adds to the log odds of fraud."""
-        return _array(f"{sql_literal(f.weight)} * {f.scaled_sql()}" for f in self.features)
+    def top_features(self, n: int = 3) -> Column:
+        """The `n` features that raise the score most, as (feature, contribution), ties in order."""
+        parts = (
+            f"struct(-{sql_literal(f.weight)} * {f.scaled_sql()} AS less, {place} AS place, "
+            f"'{f.name}' AS feature)"
+            for place, f in enumerate(self.features)
+        )
+        kind = "array<struct<less: double, place: int, feature: string>>"
+        strongest = f"slice(sort_array(CAST(array({', '.join(parts)}) AS {kind})), 1, {n})"
+        return F.expr(f"transform({strongest}, p -> struct(p.feature, -p.less AS contribution))")
 
     def score(self) -> Column:
         """The probability of fraud."""
@@ -127,7 +189,7 @@ def _array(elements) -> Column:
 
 def scored(records: DataFrame, model: FraudModel, *keep: Column | str) -> DataFrame:
     """The columns `keep`, which must include the records' key, with `fraud_score`; no copies."""
-    return records.select(*keep, model.score().alias("fraud_score")).distinct()
+    return model.encoded(records).select(*keep, model.score().alias("fraud_score")).distinct()
 
 
 def is_flagged(score: str = "fraud_score") -> Column:

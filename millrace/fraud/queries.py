@@ -6,6 +6,7 @@ A job that keeps tables gets a scratch folder for them, and its result is read b
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from millrace.fraud.live import LiveProfiles, MinuteTrend, ResendFilter
 from millrace.fraud.model import INTERCEPT, FraudModel, is_alert, prediction, scored
 from millrace.fraud.rules import RuleSet
 from millrace.fraud.schema import FIELDS, MESSAGES, MODEL, RULES, TRANSACTIONS
-from millrace.fraud.store import FraudStore, history_table, mirror_table
+from millrace.fraud.store import FraudStore, history_table, mirror_tables
 from millrace.functions.times import newest_time
 from millrace.operators.ranking import latest
 from millrace.plans.lineage import scratch_folder
@@ -49,6 +50,12 @@ def _new_store(spark: SparkSession) -> FraudStore:
     return FraudStore.open(spark, scratch_folder(spark, "fraud-store"))
 
 
+def _filled_store(spark: SparkSession, data_dir: str) -> FraudStore:
+    job = scoring.ScoringJob(_new_store(spark), _model(spark, data_dir), _rules(spark, data_dir))
+    job.start(MESSAGES.stream(spark, data_dir)).awaitTermination()
+    return job.store
+
+
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the exported transactions to a topic folder; the messages as they were stored."""
     messages = records.to_messages(_transactions(spark, data_dir))
@@ -78,8 +85,8 @@ def field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole scoring job over the topic; the predictions table."""
     model, rules = _model(spark, data_dir), _rules(spark, data_dir)
-    mirror = mirror_table(scratch_folder(spark, "fraud-mirror"))
-    job = scoring.ScoringJob(_new_store(spark), model, rules, mirror)
+    mirrors = mirror_tables(scratch_folder(spark, "fraud-mirror"), "predictions")
+    job = scoring.ScoringJob(_new_store(spark), model, rules, mirrors)
     job.start(MESSAGES.stream(spark, data_dir)).awaitTermination()
     return job.store.predictions.read(spark).select(
         "transaction_id",
@@ -110,11 +117,25 @@ def store_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cascade_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the store and purge what happened over 48 hours ago; each table's rows."""
-    messages = MESSAGES.read(spark, data_dir)
-    store = _new_store(spark)
-    job = scoring.ScoringJob(store, _model(spark, data_dir), _rules(spark, data_dir))
-    job.write(messages)
-    return store.purge(spark, newest_time(messages, "received_at") - PURGE_AFTER)
+    newest = newest_time(MESSAGES.read(spark, data_dir), "received_at")
+    return _filled_store(spark, data_dir).purge(spark, newest - PURGE_AFTER)
+
+
+def stored_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the store and search it for the last alert, the first transaction and a hostile id."""
+    store = _filled_store(spark, data_dir)
+    # The stored time is rounded, so the order comes from the record and the end of its id.
+    sent = F.from_json("features", "event_time double")["event_time"].alias("event_time")
+    place = [F.split_part("transaction_id", F.lit("_"), F.lit(n)).cast("long") for n in (-2, -1)]
+    order = F.struct(records.happened_at(), *place)
+    stored = store.features.read(spark).select("transaction_id", "received_at", sent)
+    alerts = stored.join(store.alerts.read(spark), "transaction_id", "left_semi")
+    ids = {
+        alerts.agg(F.max_by("transaction_id", order)).first()[0],
+        stored.agg(F.min_by("transaction_id", order)).first()[0],
+        "x' OR '1'='1",
+    }
+    return reduce(DataFrame.union, (dashboard.stored_case(spark, store, wanted) for wanted in ids))
 
 
 def rules_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,10 +169,10 @@ def alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def analytics_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the analytics copy of the predictions; its content."""
     model, rules = _model(spark, data_dir), _rules(spark, data_dir)
-    mirror = mirror_table(scratch_folder(spark, "fraud-mirror"))
+    mirror = mirror_tables(scratch_folder(spark, "fraud-mirror"))["predictions"]
     judged = scoring.judge(_events(spark, data_dir), model, rules)
     scoring.write_mirror(scoring.prediction_rows(judged, model, rules).distinct(), mirror)
-    return mirror.read(spark).drop("model_version", "violated_rules")
+    return mirror.read(spark).drop("model_version", "violated_rules", "top_features")
 
 
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +203,7 @@ def user_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user profiles once the transactions are read as a stream."""
     job = LiveProfiles(scratch_folder(spark, "fraud-profiles"))
     exported = TRANSACTIONS.stream(spark, data_dir)
-    job.start_scoring(exported, _model(spark, data_dir)).awaitTermination()
-    job.start_profiles(spark).awaitTermination()
+    job.catch_up(exported, _model(spark, data_dir)).awaitTermination()
     return job.profiles.current(spark)
 
 

@@ -7,12 +7,15 @@ copies of that, which keeps the shuffle narrow.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.fraud.schema import FIELDS, TRANSACTIONS, UNKNOWN_SOURCE
 from millrace.functions.payloads import any_present, to_json_object, with_members
-from millrace.functions.times import event_time
+from millrace.functions.times import EPOCH, event_time
 from millrace.functions.values import cleaned_sql
 from millrace.sources.csv_files import read_csv
 from millrace.sources.topics import MESSAGE_COLUMNS
@@ -42,22 +45,24 @@ def from_export(exported: DataFrame) -> DataFrame:
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """The records in a Parquet table, or in headed CSV if the path ends in `.csv`.
 
-    CSV lines without the columns for it are numbered, and count as received when their file was
-    written. A value that is not of its column's type is null.
+    CSV lines without the columns for it are numbered, on from a hash of their file's name and
+    time, and count as received when the file was written. A value that is not of its column's
+    type is null.
     """
     if not path.endswith(".csv"):
         return from_export(TRANSACTIONS.read_path(spark, path))
     lines = read_csv(spark, path)
-    stand_ins = {
-        "txn_id": F.monotonically_increasing_id(),
-        "received_at": F.col("_metadata.file_modification_time"),
-    }
-    found = stand_ins | {name: F.col(f"`{name}`") for name in lines.columns}
+    written = F.col("_metadata.file_modification_time")
+    file = F.shiftrightunsigned(F.xxhash64("_metadata.file_path", written), 2)
+    # One task reads a whole file anyway, so this window gathers no more than the scan does.
+    line = F.row_number().over(Window.partitionBy(file).orderBy("_read_as"))
+    found = {"txn_id": file + line, "received_at": written}
+    found |= {name: F.col(f"`{name}`") for name in lines.columns}
     typed = [
         found.get(name, F.lit(None)).try_cast(kind).alias(name)
         for name, kind in TRANSACTIONS.columns.items()
     ]
-    return from_export(lines.select(*typed))
+    return from_export(lines.withColumn("_read_as", F.monotonically_increasing_id()).select(*typed))
 
 
 def labelled(records: DataFrame) -> DataFrame:
@@ -81,6 +86,12 @@ def transaction_id() -> Column:
     return F.concat_ws("_", *parts).alias("transaction_id")
 
 
+def time_in_id(transaction_id: str | None) -> datetime | None:
+    """The second with which an id begins; None for a text that cannot be an id."""
+    seconds = re.match(r"(-?[0-9]{1,10})_", transaction_id or "")
+    return EPOCH + timedelta(seconds=int(seconds[1])) if seconds else None
+
+
 def as_json() -> Column:
     """The record's fields as a strictly valid JSON object."""
     return to_json_object(FIELDS)

@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.fraud import records
-from millrace.fraud.model import FraudModel, alert_texts, is_alert, prediction, scored
+from millrace.fraud.model import FraudModel, alert_texts, is_alert, is_flagged, prediction, scored
 from millrace.fraud.rules import RuleSet
-from millrace.fraud.store import FraudStore
-from millrace.functions.times import floor_time, month_start, nearest_millisecond
+from millrace.fraud.store import MAIN_TABLES, FraudStore
+from millrace.functions.times import floor_time, month_start, nearest_millisecond, utc_date
 from millrace.plans.concurrent import side_by_side
 from millrace.plans.lineage import cached
-from millrace.sources.databases import Database, DatabaseTable
+from millrace.sources.databases import Database, DatabaseTable, Sink
 from millrace.sources.tables import Table
 from millrace.streaming.batches import append_stream, for_each_batch
 
@@ -58,7 +58,7 @@ def raw_rows(events: DataFrame, load_no: int) -> DataFrame:
 def feature_rows(events: DataFrame, model: FraudModel) -> DataFrame:
     """Each event's fields beside the vectors that the model made of them."""
     vectors = model.inputs().alias("inputs"), model.scaled().alias("scaled")
-    return events.select(*_IDENTITY, records.as_json().alias("features"), *vectors)
+    return model.encoded(events).select(*_IDENTITY, records.as_json().alias("features"), *vectors)
 
 
 def rule_log_rows(events: DataFrame, rules: RuleSet) -> DataFrame:
@@ -67,8 +67,16 @@ def rule_log_rows(events: DataFrame, rules: RuleSet) -> DataFrame:
 
 
 def prediction_rows(events: DataFrame, model: FraudModel, rules: RuleSet) -> DataFrame:
-    """The verdict on events that have their `fraud_score` and `hits`."""
-    return events.select(*_IDENTITY, *_origin(), *_verdict(model, rules))
+    """The verdict on events that were `judge`d, and for a flagged one the features behind it."""
+    strongest = F.when(is_flagged(), F.to_json(model.top_features()["feature"])).otherwise("[]")
+    verdict = *_verdict(model, rules), strongest.alias("top_features")
+    return events.select(*_IDENTITY, *_origin(), *verdict)
+
+
+def displaced_rows(events: DataFrame) -> DataFrame:
+    """The events that were received on another day than their id tells."""
+    timed = events.select(*_IDENTITY, floor_time(records.happened_at(), 1).alias("id_time"))
+    return timed.where(utc_date("id_time") != utc_date("received_at"))
 
 
 def alert_rows(events: DataFrame) -> DataFrame:
@@ -78,12 +86,12 @@ def alert_rows(events: DataFrame) -> DataFrame:
 
 def judge(events: DataFrame, model: FraudModel, rules: RuleSet) -> DataFrame:
     """Records with their `fraud_score` and `hits`."""
-    return events.select("*", model.score().alias("fraud_score"), rules.hits)
+    return model.encoded(events).select("*", model.score().alias("fraud_score"), rules.hits)
 
 
 def alerts_in(messages: DataFrame, model: FraudModel) -> DataFrame:
     """The distinct alerts among messages. Only alerts are shuffled."""
-    events = events_in(messages).withColumn("fraud_score", model.score())
+    events = model.encoded(events_in(messages)).withColumn("fraud_score", model.score())
     return alert_rows(events).distinct()
 
 
@@ -92,13 +100,23 @@ def append_raw(messages: DataFrame, raw: Table, load_no: int) -> None:
     raw.insert_new(raw_rows(events_in(messages.distinct()), load_no), raw.extent(messages))
 
 
-def write_mirror(predictions: DataFrame, mirror: Table) -> None:
-    """Add those of the distinct predictions to the analytics copy that it lacks.
+def write_mirror(rows: DataFrame, mirror: Table) -> None:
+    """Add those of a main table's distinct rows to its analytics copy that the copy lacks.
 
     The copy is timed by the topic's clock, so that a repeated row falls into the same month.
     """
-    mirror.create(predictions.sparkSession)
-    mirror.insert_new(predictions.withColumn("processed_at", floor_time("received_at", 1)))
+    mirror.insert_new(rows.withColumn("processed_at", floor_time("received_at", 1)))
+
+
+def repair_mirrors(
+    spark: SparkSession,
+    store: FraudStore,
+    mirrors: Mapping[str, Table],
+    since: datetime | None = None,
+) -> None:
+    """Fill the gaps of the analytics copies from the store, which stays as it is."""
+    for name, mirror in mirrors.items():
+        write_mirror(store.table(name).read_since(spark, since), mirror)
 
 
 @dataclass(frozen=True)
@@ -108,7 +126,8 @@ class ScoringJob:
     store: FraudStore
     model: FraudModel
     rules: RuleSet
-    mirror: Table | None = None
+    mirrors: Mapping[str, Table] = field(default_factory=dict)
+    sink: Sink | None = None
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of messages from where the store's checkpoint left off."""
@@ -116,37 +135,37 @@ class ScoringJob:
 
     def write(self, messages: DataFrame, batch_no: int = 0) -> None:
         """Store one batch. It is parsed and scored once; writing it again adds what is missing."""
-        store = self.store
+        spark, store = messages.sparkSession, self.store
         parsed = stamped(records.parse(messages.distinct()))
         with cached(judge(parsed, self.model, self.rules)) as batch:
             extent = store.raw.extent(batch)
             if not extent.n_rows:
                 return
             events = batch.where("readable")
-            predictions = prediction_rows(events, self.model, self.rules)
+            rows = {
+                "raw": raw_rows(events, batch_no),
+                "predictions": prediction_rows(events, self.model, self.rules),
+                "features": feature_rows(events, self.model),
+                "rules_log": rule_log_rows(events, self.rules),
+                "alerts": alert_rows(events),
+                "dead_letters": records.dead_letters(batch),
+            }
+            raw, *others = (partial(store.table(n).insert_new, rows[n], extent) for n in rows)
+            copies = (partial(self._try_mirror, n, rows[n], batch_no) for n in self.mirrors)
             # Raw rows go first, so that no other table ever names a transaction that raw lacks.
-            store.raw.insert_new(raw_rows(events, batch_no), extent)
-            writes = [
-                partial(table.insert_new, rows, extent)
-                for table, rows in (
-                    (store.predictions, predictions),
-                    (store.features, feature_rows(events, self.model)),
-                    (store.rules_log, rule_log_rows(events, self.rules)),
-                    (store.alerts, alert_rows(events)),
-                    (store.dead_letters, records.dead_letters(batch)),
-                )
-            ]
-            if self.mirror is not None:
-                writes.append(partial(self._try_mirror, predictions, batch_no))
-            side_by_side(messages.sparkSession, *writes)
+            side_by_side(spark, raw, partial(store.displaced.insert_new, displaced_rows(events)))
+            side_by_side(spark, *others, *copies)
+            for name in MAIN_TABLES if self.sink else ():
+                self.sink(f"fraud_{name}", store.table(name), rows[name])
         log.info("batch %d: %d messages", batch_no, extent.n_rows)
 
-    def _try_mirror(self, predictions: DataFrame, batch_no: int) -> None:
+    def _try_mirror(self, name: str, rows: DataFrame, batch_no: int) -> None:
         """An outage of the analytics store must not hold up scoring; its gap is filled later."""
+        mirror = self.mirrors[name]
         try:
-            write_mirror(predictions, self.mirror)
+            write_mirror(rows, mirror)
         except Exception:
-            log.exception("batch %d is missing from the mirror at %s", batch_no, self.mirror.path)
+            log.exception("batch %d is missing from the mirror at %s", batch_no, mirror.path)
 
 
 def start_alerts(
@@ -165,7 +184,7 @@ def alert_database_table(database: Database) -> DatabaseTable:
         "reason": "VARCHAR(100)",
         "created_at": "TIMESTAMP",
     }
-    return DatabaseTable(database, "fraud_alerts", columns, ("transaction_id",), time="created_at")
+    return DatabaseTable(database, "case_alerts", columns, ("transaction_id",), time="created_at")
 
 
 def export_alerts(alerts: DataFrame, table: DatabaseTable) -> None:
@@ -188,11 +207,14 @@ def backfill(
     model: FraudModel,
     rules: RuleSet,
     history: Table,
-    months: Iterable[int] | None = None,
+    months: Sequence[int] | None = None,
 ) -> None:
     """Score exported transactions, all or some months', in place of those months' predictions."""
     if months is not None:
         transactions = received_in(transactions, months)
     judged = scored(transactions, model, "txn_id", "received_at", rules.hits)
-    history.create(transactions.sparkSession)
-    history.replace_partitions(judged.select("txn_id", "received_at", *_verdict(model, rules)))
+    predictions = judged.select("txn_id", "received_at", *_verdict(model, rules))
+    if history.settle(transactions.sparkSession):
+        history.rewrite(predictions, map(str, months or ()))
+    else:
+        history.append(predictions)

@@ -454,3 +454,20 @@ TOP_FEATURES = f"""{HISTORY}
             AS rank,
         feature, weight * scaled AS contribution, fraud_score
     FROM parts JOIN scored USING (id) WHERE fraud_score > 0.5 QUALIFY rank <= 3"""
+
+STORED_CASES = f"""{LIVE},
+    wanted AS (
+        SELECT min_by(id, (happened_at, shard, log_offset)) AS id FROM scored
+        UNION
+        SELECT max_by(id, (happened_at, shard, log_offset)) FROM scored WHERE fraud_score > 0.8
+    ),
+    violated AS (
+        SELECT id, feature AS field, list(rule_id ORDER BY rule_id) AS ids,
+            list(note ORDER BY rule_id) AS notes
+        FROM hits GROUP BY ALL
+    )
+    SELECT id AS transaction_id, field, number AS value,
+        CASE WHEN is_text THEN text END AS value_text, coalesce(ids, []) AS rule_ids,
+        coalesce(notes, []) AS rule_notes, fraud_score, prediction, {_RISK} AS risk_level,
+        violated_rule_count
+    FROM wanted JOIN cells USING (id) JOIN judged USING (id) LEFT JOIN violated USING (id, field)"""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -11,6 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.fraud.records import time_in_id
 from millrace.plans.concurrent import side_by_side
 from millrace.plans.lineage import materialize
 from millrace.plans.small import small_frame
@@ -18,13 +18,13 @@ from millrace.sources import files
 from millrace.sources.tables import Table, by_day, by_month
 from millrace.sources.topics import MESSAGE_COLUMNS, MESSAGE_KEY
 
-log = logging.getLogger(__name__)
-
 MAIN_TABLES = ("raw", "predictions", "features", "rules_log", "alerts")
 
 # The tables whose rows belong to a raw row and go when it goes.
 DEPENDENT_TABLES = ("predictions", "rules_log")
 
+ALL_TABLES = (*MAIN_TABLES, "dead_letters", "displaced")
+
 _GENERATION = "generation-"
 _ORIGIN = {"source_id": "string", "event_time": "timestamp"}
 _VERDICT = {
@@ -34,6 +34,15 @@ _VERDICT = {
     "violated_rules": "string",
     "violated_rule_count": "int",
 }
+_PREDICTION = {**_VERDICT, "top_features": "string", **_ORIGIN}
+_HIT = {
+    "rule_id": "string",
+    "feature": "string",
+    "value": "double",
+    "value_text": "string",
+    "note": "string",
+}
+_ALERT = {"fraud_score": "double", "alert_level": "string", "reason": "string"}
 
 
 def _transaction_table(path: str, columns: Mapping[str, str], *key: str) -> Table:
@@ -52,7 +61,8 @@ class FraudStore:
     """The job's tables and checkpoint. They share one folder, because they are only right together.
 
     All tables are laid out by the day a message was received, so a transaction's rows lie in
-    the same partition of each.
+    the same partition of each. Its id tells the day it happened, which is mostly the same;
+    `displaced` lists the others by that day, so that any id is found without a search.
     """
 
     checkpoint: str
@@ -62,12 +72,13 @@ class FraudStore:
     rules_log: Table
     alerts: Table
     dead_letters: Table
+    displaced: Table
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> FraudStore:
         """The store under `root`, with any absent table created."""
         store = cls.in_folder(_generation_folder(root, max(_generations(spark, root), default=0)))
-        for name in (*MAIN_TABLES, "dead_letters"):
+        for name in ALL_TABLES:
             store.table(name).create(spark)
         return store
 
@@ -76,13 +87,15 @@ class FraudStore:
         """Drop tables and checkpoint in one step and create the tables anew.
 
         The store moves on to a new folder, so no crash can leave a checkpoint without its rows
-        or rows without their checkpoint. The retired folder is no longer read. Its files are
-        left for the operator to remove, which also makes a mistaken reset reversible.
+        or rows without their checkpoint. The tables of retired folders are then emptied; their
+        checkpoints, which hold no rows, are never read again.
         """
-        retired = max(_generations(spark, root), default=None)
-        if retired is not None:
-            files.make_folder(spark, _generation_folder(root, retired + 1))
-            log.warning("store reset; %s is no longer used", _generation_folder(root, retired))
+        retired = _generations(spark, root)
+        if retired:
+            files.make_folder(spark, _generation_folder(root, max(retired) + 1))
+        for number in retired:
+            tables = map(cls.in_folder(_generation_folder(root, number)).table, ALL_TABLES)
+            side_by_side(spark, *(partial(t.delete_where, spark, F.lit(True)) for t in tables))
         return cls.open(spark, root)
 
     @classmethod
@@ -92,32 +105,26 @@ class FraudStore:
             raw=_transaction_table(
                 f"{folder}/raw", {**_ORIGIN, "raw_payload": "string", "load_no": "int"}
             ),
-            predictions=_transaction_table(f"{folder}/predictions", {**_VERDICT, **_ORIGIN}),
+            predictions=_transaction_table(f"{folder}/predictions", _PREDICTION),
             features=_transaction_table(
                 f"{folder}/features",
                 {"features": "string", "inputs": "array<double>", "scaled": "array<double>"},
             ),
-            rules_log=_transaction_table(
-                f"{folder}/rules_log",
-                {
-                    "rule_id": "string",
-                    "feature": "string",
-                    "value": "double",
-                    "value_text": "string",
-                    "note": "string",
-                },
-                "rule_id",
-            ),
-            alerts=_transaction_table(
-                f"{folder}/alerts",
-                {"fraud_score": "double", "alert_level": "string", "reason": "string"},
-            ),
+            rules_log=_transaction_table(f"{folder}/rules_log", _HIT, "rule_id"),
+            alerts=_transaction_table(f"{folder}/alerts", _ALERT),
             dead_letters=Table(
                 f"{folder}/dead_letters",
                 {**MESSAGE_COLUMNS, "reason": "string"},
                 MESSAGE_KEY,
                 by_day("received_at"),
             ),
+            displaced=Table(
+                f"{folder}/displaced",
+                {"transaction_id": "string", "id_time": "timestamp", "received_at": "timestamp"},
+                ("transaction_id",),
+                by_month("id_time"),
+                order=("id_time",),
+            ),
         )
 
     def table(self, name: str) -> Table:
@@ -138,6 +145,14 @@ class FraudStore:
         tables = [counted(name, "transaction_id") for name in MAIN_TABLES]
         return reduce(DataFrame.union, tables, counted("dead_letters", *MESSAGE_KEY))
 
+    def days_of(self, spark: SparkSession, transaction_id: str | None) -> list[str]:
+        """The one partition that can hold a transaction; none for a malformed id."""
+        if (time := time_in_id(transaction_id)) is None:
+            return []
+        month = self.displaced.read(spark, [f"{time:%Y%m}"]).where(F.col("id_time") == F.lit(time))
+        listed = month.where(F.col("transaction_id") == F.lit(transaction_id))
+        return [*self.raw.extent(listed).partitions] or [f"{time:%Y-%m-%d}"]
+
     def orphans(self, spark: SparkSession) -> DataFrame:
         """The ids that a dependent table holds and `raw` does not, with their rows there."""
         return (
@@ -180,15 +195,20 @@ class FraudStore:
         return reduce(DataFrame.union, tables)
 
 
-def mirror_table(path: str) -> Table:
-    """The analytics copy of the predictions, laid out for scans over time."""
-    return Table(
-        path,
-        {"transaction_id": "string", **_VERDICT, **_ORIGIN, "processed_at": "timestamp"},
-        ("transaction_id",),
-        by_month("processed_at"),
-        order=("processed_at", "transaction_id"),
-    )
+def mirror_tables(folder: str, *names: str) -> dict[str, Table]:
+    """The analytics copies, all or some, by the names of their tables; laid out for time scans."""
+
+    def copy(name: str, columns: Mapping[str, str], then_by: str, *key: str) -> Table:
+        columns = {"transaction_id": "string", **columns, "processed_at": "timestamp"}
+        layout, order = by_month("processed_at"), ("processed_at", then_by)
+        return Table(f"{folder}/{name}", columns, ("transaction_id", *key), layout, order)
+
+    copies = {
+        "predictions": copy("predictions", _PREDICTION, "transaction_id"),
+        "rules_log": copy("rules_log", _HIT, "transaction_id", "rule_id"),
+        "alerts": copy("alerts", _ALERT, "fraud_score"),
+    }
+    return {name: copies[name] for name in names or copies}
 
 
 def history_table(path: str) -> Table:

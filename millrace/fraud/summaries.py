@@ -14,16 +14,15 @@ from millrace.fraud.scoring import received_in
 from millrace.functions.times import utc_date, year_month
 from millrace.operators.components import connected_components
 from millrace.operators.groups import with_group_totals
-from millrace.operators.totals import LOADS_COLUMN, RunningTotals
+from millrace.operators.totals import RunningTotals
 from millrace.plans.lineage import materialize
-from millrace.plans.small import collect_small
-from millrace.sources.tables import MAX_PARTITIONS, Table, by_hash, by_month, by_month_of_date
+from millrace.sources.tables import Table, by_month
 
 
 def monthly_loads(transactions: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     """The transactions as one named load per month of arrival, oldest first."""
     months = transactions.select(year_month("received_at")).distinct()
-    for month in sorted(row[0] for row in collect_small(months, MAX_PARTITIONS, "months")):
+    for month in sorted(row[0] for row in months.collect()):
         yield str(month), received_in(transactions, [month])
 
 
@@ -35,19 +34,9 @@ class DailyStatistics:
 
     @property
     def _totals(self) -> RunningTotals:
-        columns = {
-            "stat_date": "date",
-            "total_transactions": "bigint",
-            "fraud_transactions": "bigint",
-            "sum_fraud_score": "double",
-            "max_fraud_score": "double",
-            **LOADS_COLUMN,
-        }
-        return RunningTotals(
-            Table(self.path, columns, ("stat_date",), by_month_of_date("stat_date")),
-            sums=("total_transactions", "fraud_transactions", "sum_fraud_score"),
-            maxima=("max_fraud_score",),
-        )
+        counts = dict.fromkeys(("total_transactions", "fraud_transactions"), "bigint")
+        sums = {**counts, "sum_fraud_score": "double"}
+        return RunningTotals(self.path, {"stat_date": "date"}, sums, {"max_fraud_score": "double"})
 
     def add(self, load: str, transactions: DataFrame, model: FraudModel) -> None:
         """Merge a load that shares no transaction with any load of another name."""
@@ -62,8 +51,7 @@ class DailyStatistics:
         self._totals.add(load, totals)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        self._totals.table.create(spark)
-        return self._totals.table.read(spark).selectExpr(
+        return self._totals.read(spark).selectExpr(
             "stat_date",
             "total_transactions",
             "fraud_transactions",
@@ -77,23 +65,12 @@ class UserProfiles:
     """Each user's transactions, flags and latest score."""
 
     path: str
-    buckets: int = 8
 
     @property
     def _totals(self) -> RunningTotals:
-        columns = {
-            "user_id": "string",
-            "total_transactions": "bigint",
-            "fraud_attempts": "bigint",
-            "latest": "struct<received_at: timestamp, txn_id: bigint, fraud_score: double>",
-            **LOADS_COLUMN,
-        }
-        layout = by_hash("user_id", self.buckets)
-        return RunningTotals(
-            Table(self.path, columns, ("user_id",), layout, order=("user_id",)),
-            sums=("total_transactions", "fraud_attempts"),
-            maxima=("latest",),
-        )
+        sums = dict.fromkeys(("total_transactions", "fraud_attempts"), "bigint")
+        latest = {"latest": "struct<received_at: timestamp, txn_id: bigint, fraud_score: double>"}
+        return RunningTotals(self.path, {"user_id": "string"}, sums, latest)
 
     def add(self, load: str, transactions: DataFrame, model: FraudModel) -> None:
         """Merge a load that shares no transaction with any load of another name."""
@@ -107,8 +84,7 @@ class UserProfiles:
         self._totals.add(load, totals)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        self._totals.table.create(spark)
-        return self._totals.table.read(spark).selectExpr(
+        return self._totals.read(spark).selectExpr(
             "user_id",
             "total_transactions",
             "fraud_attempts",

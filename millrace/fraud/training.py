@@ -13,16 +13,17 @@ from millrace.fraud import records
 from millrace.fraud.features import fit_scaler
 from millrace.fraud.model import Feature, FraudModel
 from millrace.fraud.schema import CATEGORICAL, FEATURES, NUMERIC
+from millrace.operators.ranking import with_position
 from millrace.plans.concurrent import side_by_side
-from millrace.plans.lineage import cached
+from millrace.plans.lineage import cached, materialize
 from millrace.plans.small import collect_small
 
 # The objective is the mean logistic loss plus this factor times the sum of squared weights.
 PENALTY = 0.0005
 
-# A category gets a code of its own if at least one in this many transactions has it. All rarer
-# ones share the code of unlisted values, which also bounds the size of the dictionary.
-RAREST_CATEGORY = 500
+# A category's fraud rate is drawn towards the overall one as if by this many more transactions,
+# so that a rare category does not get an extreme code by chance.
+PRIOR_EXAMPLES = 20
 
 HOLD_OUT_EVERY = 5
 
@@ -54,13 +55,14 @@ def train(transactions: DataFrame) -> FraudModel:
         n_examples, n_fraud = examples.agg(F.count("*"), F.sum("fraud_bool")).first()
         if not n_examples:
             raise ValueError("there are no labelled transactions to train on")
-        numeric, categorical = side_by_side(
-            spark, lambda: _numeric_features(examples), lambda: _encoders(examples, n_examples)
+        rate = n_fraud / n_examples
+        numeric, codes = side_by_side(
+            spark, lambda: _numeric_features(examples), lambda: _codes(examples, rate)
         )
-        by_name = numeric | categorical
+        by_name = numeric | _coded_features(codes, n_examples)
         unweighted = FraudModel(
             tuple(replace(by_name[name], number=no) for no, name in enumerate(FEATURES, start=1))
-        )
+        ).with_codes(codes)
         fit = _fit(examples, unweighted)
     # With a single label there is nothing to tell apart: every score leans towards that label.
     return fit.model if fit else replace(unweighted, intercept=10.0 if n_fraud else -10.0)
@@ -74,7 +76,7 @@ def _fit(examples: DataFrame, model: FraudModel) -> Fit | None:
     n_train, n_fraud = examples.agg(F.count("*"), F.sum("fraud_bool")).first()
     if not n_train or n_fraud in (0, n_train):
         return None
-    vectors = examples.select(
+    vectors = model.encoded(examples).select(
         F.col("fraud_bool").alias("label"), array_to_vector(model.scaled()).alias("features")
     )
     # Spark ML halves its penalty factor, and leaves the intercept out of it.
@@ -94,28 +96,31 @@ def _numeric_features(examples: DataFrame) -> dict[str, Feature]:
     return {row.feature: Feature(row.feature, 0, row.center, row.spread) for row in scaler}
 
 
-def _encoders(examples: DataFrame, n_examples: int) -> dict[str, Feature]:
-    """Codes in the order of each category's fraud rate, so that one weight can use them."""
+def _codes(examples: DataFrame, overall_rate: float) -> DataFrame:
+    """A code for every category, in the order of its fraud rate, so one weight can use them."""
     pairs = ", ".join(f"'{name}', string({name})" for name in CATEGORICAL)
     seen = examples.selectExpr(
         "fraud_bool", f"stack({len(CATEGORICAL)}, {pairs}) AS (feature, category)"
     )
-    common = (
+    rate = (F.sum("fraud_bool") + PRIOR_EXAMPLES * overall_rate) / (F.count("*") + PRIOR_EXAMPLES)
+    rated = (
         seen.where("category IS NOT NULL")
         .groupBy("feature", "category")
-        .agg(F.count("*").alias("n"), F.avg("fraud_bool").alias("rate"))
-        .where(F.col("n") * RAREST_CATEGORY >= n_examples)
+        .agg(F.count("*").alias("n"), rate.alias("rate"))
+    )
+    return materialize(with_position(rated, ["feature"], ["rate", "category"], "code"))
+
+
+def _coded_features(codes: DataFrame, n_examples: int) -> dict[str, Feature]:
+    """Center and spread of each feature's codes. A null has the code after the last."""
+    code = F.col("code").cast("double")
+    sums = codes.groupBy("feature").agg(
+        F.count("*"), F.sum("n"), F.sum(code * F.col("n")), F.sum(code * code * F.col("n"))
     )
-    rows = collect_small(common, len(CATEGORICAL) * RAREST_CATEGORY, "categories")
-    rows.sort(key=lambda row: (row.rate, row.category))
-
-    def encoder(name: str) -> Feature:
-        own = [row for row in rows if row.feature == name]
-        counts = [row.n for row in own]
-        counts.append(n_examples - sum(counts))
-        center = sum(code * n for code, n in enumerate(counts)) / n_examples
-        variance = sum((code - center) ** 2 * n for code, n in enumerate(counts)) / n_examples
-        categories = tuple(row.category for row in own)
-        return Feature(name, 0, center, variance**0.5 or 1.0, categories=categories)
-
-    return {name: encoder(name) for name in CATEGORICAL}
+    features = {name: Feature(name, 0, 0.0, 1.0, categories=()) for name in CATEGORICAL}
+    for name, last, n_listed, total, squares in collect_small(sums, len(CATEGORICAL), "features"):
+        n_null = n_examples - n_listed
+        center = (total + n_null * last) / n_examples
+        variance = max((squares + n_null * last**2) / n_examples - center**2, 0.0)
+        features[name] = Feature(name, 0, center, variance**0.5 or 1.0)
+    return features

@@ -31,11 +31,12 @@ def monthly_table(path: str, **more_columns: str) -> Table:
 
 def read_last_months(spark: SparkSession, table: Table, n: int) -> DataFrame:
     """The newest stored month and the calendar months before it, `n` in all; no other is listed."""
-    stored = table.partitions(spark)
-    if not stored:
-        return table.read(spark, [])
-    newest = max(map(int, stored))
-    return table.read(spark, [f"{month_start(newest, -back):%Y%m}" for back in range(n)])
+    return table.read(spark, _last_months(table.partitions(spark), n))
+
+
+def _last_months(stored: list[str], n: int) -> list[str]:
+    newest = max(map(int, stored), default=None)
+    return [f"{month_start(newest, -back):%Y%m}" for back in range(n if stored else 0)]
 
 
 def with_defaults(records: DataFrame) -> DataFrame:
@@ -79,6 +80,13 @@ class Archive:
             partial(self.rejected.insert_new, rejected, extent),
         )
 
+    def last_months(self, spark: SparkSession, n: int) -> DataFrame:
+        """All records of the newest `n` months, with unknown texts and errors as null again."""
+        months = _last_months(self.accepted.partitions(spark) + self.rejected.partitions(spark), n)
+        unknown = {name: F.nullif(name, F.lit("")) for name in ("sms_id", "error_code")}
+        accepted = self.accepted.read(spark, months).withColumns(unknown)
+        return accepted.unionByName(self.rejected.read(spark, months).drop("reason"))
+
 
 def tier_at(now: datetime) -> Column:
     """The tier that a record belongs in at a time."""

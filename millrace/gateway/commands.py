@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.gateway import reports
-from millrace.gateway.archive import Archive, Tiers, read_last_months
+from millrace.gateway.archive import Archive, Tiers
 from millrace.gateway.records import RECORDS
 
 
@@ -33,4 +33,4 @@ def tier(
 
 def last_months(spark: SparkSession, archive: str, months: int = 3) -> DataFrame:
     """Traffic and failures per partner in the archive's newest months."""
-    return reports.month_report(read_last_months(spark, Archive(archive).accepted, months))
+    return reports.month_report(Archive(archive).last_months(spark, months))

@@ -1,4 +1,4 @@
-"""Evaluating alert rules over metric samples, at once or as they stream in.
+"""Evaluating alert rules over metric samples.
 
 A rule's signal gives one reading per sample. An episode is a run of a series' readings that meet
 the rule's condition, and it fires at its first reading that is the hold time after its start.
@@ -9,22 +9,18 @@ from __future__ import annotations
 import operator
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.times import MICROS, floor_time
+from millrace.functions.times import MICROS, time_range
 from millrace.functions.values import ratio
 from millrace.monitoring import buckets, series
-from millrace.monitoring.alert_rules import WINDOWED_SIGNALS, AlertRule
-from millrace.operators.episodes import FRAGMENT_COLUMNS, episodes, fragments
-from millrace.plans.lineage import cached, materialize
+from millrace.monitoring.alert_rules import AlertRule
+from millrace.operators.episodes import episodes, fragments
 from millrace.sources.tables import Table, by_day
-from millrace.streaming.batches import for_each_batch
 
 # A series that is silent for longer than this has ended its episode.
 MAX_GAP = 300 * MICROS
@@ -52,7 +48,7 @@ def _verdict(rule: AlertRule, has_reading: Column, reading: Column) -> Column:
     )
 
 
-def _judge_gauges(rows: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+def _judge_gauges(rows: DataFrame, rules: Sequence[AlertRule], slice_seconds: int) -> DataFrame:
     """Metrics with equal labels are packed into one chunk, which pairs them without a join."""
 
     def sample_of(metric: str) -> Column:
@@ -66,25 +62,25 @@ def _judge_gauges(rows: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
         return _verdict(rule, used.isNotNull(), ratio(used, value))
 
     points = series.samples(rows).select(series.without("metric"), "t", "series.metric", "value")
-    scrapes = series.sliced(points).groupBy(*_READING)
+    scrapes = series.sliced(points, slice_seconds).groupBy(*_READING)
     return scrapes.agg(F.array(*map(verdict, rules)).alias("verdicts"))
 
 
-def _judge_rates(rows: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+def _judge_rates(rows: DataFrame, rules: Sequence[AlertRule], slice_seconds: int) -> DataFrame:
     windows = sorted({rule.window_seconds for rule in rules})
     rates = {f"rate_{seconds}": series.growth(seconds) / seconds for seconds in windows}
     verdicts = [
         _verdict(rule, F.col("series.metric") == rule.metric, F.col(f"rate_{rule.window_seconds}"))
         for rule in rules
     ]
-    steps = series.steps(series.samples(rows), lookback=max(windows))
+    steps = series.steps(series.samples(rows), max(windows), slice_seconds)
     return steps.withColumns(rates).where("t >= slice").withColumn("verdicts", F.array(*verdicts))
 
 
-def _judge_histograms(rows: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+def _judge_histograms(rows: DataFrame, rules: Sequence[AlertRule], slice_seconds: int) -> DataFrame:
     """A histogram's buckets act as one series, read whenever its overflow bucket is sampled."""
     (seconds,) = {rule.window_seconds for rule in rules}
-    steps = series.steps(series.samples(buckets.only_buckets(rows)), lookback=seconds)
+    steps = series.steps(series.samples(buckets.only_buckets(rows)), seconds, slice_seconds)
     merged = series.keyed(steps.select(series.without("le"), "slice", "t", "series.le", "step"))
     # Each reading puts a row without a step among every bucket's samples, to take its count there.
     is_reading = (F.col("le") == buckets.OVERFLOW) & (F.col("t") >= F.col("slice"))
@@ -110,11 +106,14 @@ _JUDGES = {
 }
 
 
-def _selected(rows: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+def selected(rows: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+    """The samples that at least one rule is about."""
     return rows.where(reduce(operator.or_, (rule.selects() for rule in rules)))
 
 
-def find_fragments(rows: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+def find_fragments(
+    rows: DataFrame, rules: Sequence[AlertRule], slice_seconds: int = series.SLICE_SECONDS
+) -> DataFrame:
     """The runs of each slice in which a rule is met.
 
     All rules on gauges share one pass over their samples, as do all on rates, and all on
@@ -126,7 +125,8 @@ def find_fragments(rows: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
         passes[_JUDGES[rule.signal], window].append(rule)
     found = []
     for (judge, _), alike in passes.items():
-        judged = judge(_selected(rows, alike), alike).select(*_READING, F.inline_outer("verdicts"))
+        readings = judge(selected(rows, alike), alike, slice_seconds)
+        judged = readings.select(*_READING, F.inline_outer("verdicts"))
         found.append(fragments(judged.where("applies"), _KEYS, MAX_GAP))
     return reduce(DataFrame.unionByName, found)
 
@@ -146,84 +146,30 @@ def evaluate(rows: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
 
 
 def history_table(path: str) -> Table:
+    """Alerts by the day they last held, so that those which may still change lie together."""
     key = "alert", "job", "instance", "labels", "started_at"
-    return Table(path, {**EPISODE_COLUMNS, **_TEXT_COLUMNS}, key, by_day("started_at"))
+    return Table(path, {**EPISODE_COLUMNS, **_TEXT_COLUMNS}, key, by_day("last_at"))
 
 
-def record(alerts: DataFrame, history: Table) -> None:
-    """Add alerts to the history; a known episode that has gone on gets its new end."""
-    history.create(alerts.sparkSession)
-    history.upsert(materialize(alerts))
+def record(rows: DataFrame, rules: Sequence[AlertRule], history: Table) -> None:
+    """Evaluate the rules, in place of what the history says about them for the samples' time.
 
-
-@dataclass(frozen=True)
-class AlertWatch:
-    """Keeps the alerts of gauge rules current on a stream whose samples arrive in any order.
-
-    A late sample can start an episode earlier, join two or split one. So a batch judges the
-    hours it touches again from their stored samples, and the episodes that reach those hours are
-    put together anew from their fragments. Earlier alerts are left as they are.
+    A late sample that moves an episode's start thus leaves one row, and one that cancels it none.
     """
-
-    folder: str
-    rules: Sequence[AlertRule]
-
-    def __post_init__(self) -> None:
-        windowed = [rule.alert for rule in self.rules if rule.signal in WINDOWED_SIGNALS]
-        if windowed:
-            raise ValueError(f"rules on counters are evaluated in batch: {', '.join(windowed)}")
-
-    @property
-    def samples(self) -> Table:
-        columns = {**series.SAMPLES.columns, "series": series.SERIES_TYPE, "hour": "timestamp"}
-        return Table(f"{self.folder}/samples", columns, ("series", "ts"), by_day("hour"), ("hour",))
-
-    @property
-    def fragments(self) -> Table:
-        keys = {"series": series.SERIES_TYPE, "alert": "string"}
-        columns = {**keys, **FRAGMENT_COLUMNS, "hour": "timestamp"}
-        return Table(f"{self.folder}/fragments", columns, (*keys, "started"), by_day("hour"))
-
-    @property
-    def alerts(self) -> Table:
-        return history_table(f"{self.folder}/alerts")
-
-    def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        for table in (self.samples, self.fragments, self.alerts):
-            table.create(rows.sparkSession)
-        watched = _selected(rows, self.rules)
-        return for_each_batch(watched, self._revise, f"{self.folder}/checkpoint", every)
-
-    def _revise(self, batch: DataFrame, batch_no: int) -> None:
-        spark = batch.sparkSession
-        stamped = batch.withColumns(
-            {
-                "series": F.struct(*series.SERIES_FIELDS),
-                "hour": floor_time("ts", series.SLICE_SECONDS),
-            }
-        )
-        with cached(stamped.distinct()) as arrived:
-            extent = self.samples.extent(arrived)
-            if not extent.n_rows:
-                return
-            self.samples.insert_new(arrived, extent)
-        judged = find_fragments(self.samples.read_extent(spark, extent), self.rules)
-        by_hour = judged.withColumn("hour", F.timestamp_micros("slice"))
-        self.fragments.replace_extent(by_hour, extent)
-        self._publish(spark, horizon=extent.first_time - timedelta(microseconds=MAX_GAP))
-
-    def _publish(self, spark: SparkSession, horizon: datetime) -> None:
-        """Replace the alerts that last until `horizon` or longer."""
-        unsettled = F.col("last_at") >= F.lit(horizon)
-        # An episode that reaches the horizon has fired already, or is younger than its hold time.
-        longest_hold = timedelta(seconds=max(rule.hold_seconds for rule in self.rules))
-        fired_on = self.alerts.locate(spark, unsettled).partitions
-        first_day = min([(horizon - longest_hold).date().isoformat(), *fired_on])
-
-        def days_of(table: Table) -> list[str]:
-            return [day for day in table.partitions(spark) if day >= first_day]
-
-        days = days_of(self.alerts)
-        settled = self.alerts.read(spark, days).where(~unsettled).select(*self.alerts.columns)
-        revised = alerts_from(self.fragments.read(spark, days_of(self.fragments)), self.rules)
-        self.alerts.rewrite(settled.unionByName(revised.where(unsettled)), days)
+    fired = evaluate(rows, rules)
+    if not history.settle(rows.sparkSession):
+        history.append(fired)
+        return
+    first, last = time_range(rows, "ts")
+    in_range = F.col("started_at").between(F.lit(first), F.lit(last))
+    replace_since(history, fired, first, in_range & F.col("alert").isin([r.alert for r in rules]))
+
+
+def replace_since(
+    history: Table, fired: DataFrame, since: datetime, among: Column | bool = True
+) -> None:
+    """Exchange the alerts that last until `since` or longer for those in `fired`."""
+    spark, current = fired.sparkSession, (F.col("last_at") >= F.lit(since)) & among
+    days = history.partitions(spark, since)
+    kept = history.read(spark, days).where(~current).select(*history.columns)
+    history.rewrite(kept.unionByName(fired.where(current)), days)

@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.monitoring import alerts
-from millrace.monitoring.alert_rules import WINDOWED_SIGNALS, load_rules
+from millrace.monitoring.alert_rules import load_rules
 from millrace.monitoring.logs import LINES, RETENTION_HOURS, LogRouter, LogStore, Route
 from millrace.monitoring.offsets import offset_audit
 from millrace.monitoring.series import SAMPLES
+from millrace.monitoring.watch import AlertWatch
 from millrace.plans.small import small_frame
 from millrace.sources.topics import open_topic
-from millrace.streaming.health import checkpoint_state, progress_table, with_checkpoint
+from millrace.streaming.health import checkpoint_state, progress_report, progress_table
 
 
 def evaluate(spark: SparkSession, samples: str, history: str, rules: str | None = None) -> None:
     """Evaluate alert rules, a TOML file or the defaults, and record the alerts in a history."""
-    fired = alerts.evaluate(SAMPLES.read_path(spark, samples), load_rules(spark, rules))
-    alerts.record(fired, alerts.history_table(history))
+    rows = SAMPLES.read_path(spark, samples)
+    alerts.record(rows, load_rules(spark, rules), alerts.history_table(history))
 
 
 def watch(
@@ -33,9 +34,9 @@ def watch(
     rules: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the alerts of the rules on gauges current as sample files arrive."""
-    on_gauges = [rule for rule in load_rules(spark, rules) if rule.signal not in WINDOWED_SIGNALS]
-    return alerts.AlertWatch(folder, on_gauges).start(SAMPLES.stream_path(spark, samples), every)
+    """Keep the alerts of all rules, a TOML file or the defaults, current as sample files arrive."""
+    job = AlertWatch(folder, load_rules(spark, rules))
+    return job.start(SAMPLES.stream_path(spark, samples), every)
 
 
 def ship_logs(
@@ -88,5 +89,5 @@ def batches(
     spark: SparkSession, recorded: str, checkpoint: str, since: datetime | None = None
 ) -> DataFrame:
     """Rows, duration and backlog per batch of a stream that runs with --progress RECORDED."""
-    listed = progress_table(recorded).read_since(spark, since).drop("day")
-    return with_checkpoint(listed, checkpoint).orderBy(F.desc("started_at"))
+    report = progress_report(spark, progress_table(recorded), checkpoint, since)
+    return report.orderBy(F.desc("started_at"))

@@ -14,7 +14,7 @@ from millrace.functions.payloads import evaluated_once, json_object
 from millrace.functions.text import matches_whole
 from millrace.functions.times import floor_time
 from millrace.plans.concurrent import side_by_side
-from millrace.plans.lineage import cached, materialize
+from millrace.plans.lineage import materialize
 from millrace.sources.datasets import Dataset
 from millrace.sources.tables import Table, by_day
 from millrace.streaming.batches import append_stream
@@ -143,14 +143,13 @@ class LogRouter:
         own, rest = self.table(self.route.service), self.table(CATCH_ALL)
         own.create(spark)
         rest.create(spark)
-        taken = self.route.takes()
-        with cached(lines.distinct()) as once:
-            extent = own.extent(once)
-            side_by_side(
-                spark,
-                lambda: own.insert_new(once.where(taken), extent),
-                lambda: rest.insert_new(once.where(~taken), extent),
-            )
+        # The two filters split the input, so every line is still shuffled only once.
+        taken, extent = self.route.takes(), own.extent(lines)
+        side_by_side(
+            spark,
+            lambda: own.insert_new(lines.where(taken).distinct(), extent),
+            lambda: rest.insert_new(lines.where(~taken).distinct(), extent),
+        )
 
     def volumes(self, spark: SparkSession) -> DataFrame:
         """Lines and bytes per container, counted from what was routed."""

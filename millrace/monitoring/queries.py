@@ -13,10 +13,11 @@ from millrace.fraud.schema import MESSAGES as FRAUD_MESSAGES
 from millrace.functions.times import newest_time
 from millrace.monitoring import alerts, logs, panels
 from millrace.monitoring.alert_rules import default_rules
-from millrace.monitoring.alerts import EPISODE_COLUMNS, AlertWatch
+from millrace.monitoring.alerts import EPISODE_COLUMNS
 from millrace.monitoring.logs import LINES, LogRouter, LogStore, Route
 from millrace.monitoring.offsets import offset_audit
 from millrace.monitoring.series import SAMPLES
+from millrace.monitoring.watch import AlertWatch
 from millrace.plans.lineage import scratch_folder
 from millrace.reviews.schema import MESSAGES as REVIEW_MESSAGES
 from millrace.traffic.frames import MESSAGES as FRAME_MESSAGES
@@ -60,7 +61,7 @@ def availability(spark: SparkSession, data_dir: str) -> DataFrame:
 def rules_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate all alert rules; the alert history with severities and summaries."""
     history = alerts.history_table(scratch_folder(spark, "alert-history"))
-    alerts.record(alerts.evaluate(SAMPLES.read(spark, data_dir), default_rules()), history)
+    alerts.record(SAMPLES.read(spark, data_dir), default_rules(), history)
     return history.read(spark).select(*EPISODE_COLUMNS, "severity", "summary")
 
 

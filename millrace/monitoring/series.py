@@ -74,15 +74,15 @@ def label_text() -> Column:
     return F.expr(f"concat_ws(',', {pairs}) AS labels")
 
 
-def _chunks(points: DataFrame, lookback: int = 0) -> DataFrame:
+def _chunks(points: DataFrame, slice_seconds: int, lookback: int = 0) -> DataFrame:
     """One row per series and `slice`, with its distinct `points` in order of time.
 
     With a `lookback`, a chunk also holds the points of that many seconds before its slice.
     """
-    slices = floor_micros(F.col("t"), SLICE_SECONDS)
+    slices = floor_micros(F.col("t"), slice_seconds)
     if lookback:
-        last = floor_micros(F.col("t") + lookback * MICROS, SLICE_SECONDS)
-        slices = F.explode(F.sequence(slices, last, F.lit(SLICE_SECONDS * MICROS)))
+        last = floor_micros(F.col("t") + lookback * MICROS, slice_seconds)
+        slices = F.explode(F.sequence(slices, last, F.lit(slice_seconds * MICROS)))
     point = F.struct("t", *(name for name in points.columns if name not in ("series", "t")))
     return (
         keyed(points.select("series", slices.alias("slice"), point.alias("point")))
@@ -94,21 +94,23 @@ def _chunks(points: DataFrame, lookback: int = 0) -> DataFrame:
     )
 
 
-def sliced(points: DataFrame) -> DataFrame:
+def sliced(points: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """The distinct points with their `slice`, partitioned for windows over a `CHUNK`."""
-    return _chunks(points).select(*CHUNK, F.inline("points"))
+    return _chunks(points, slice_seconds).select(*CHUNK, F.inline("points"))
 
 
-def steps(counter_samples: DataFrame, lookback: int = 0) -> DataFrame:
+def steps(
+    counter_samples: DataFrame, lookback: int = 0, slice_seconds: int = SLICE_SECONDS
+) -> DataFrame:
     """`CHUNK`, `t` and `step`: how much a counter grew since its previous sample.
 
     A counter that fell has restarted, and its step is its own value. A first sample's step is 0.
     The previous sample may lie any number of slices back, so each chunk hands its last value on;
-    only those values, one per hour, are ordered per series. With a `lookback`, a slice also
+    only those values, one per slice, are ordered per series. With a `lookback`, a slice also
     lists the steps of that many seconds before it, which are the rows with `t < slice`.
     """
-    chunks = _chunks(counter_samples, lookback)
-    next_chunk_begins = f"slice + {(SLICE_SECONDS - lookback) * MICROS}"
+    chunks = _chunks(counter_samples, slice_seconds, lookback)
+    next_chunk_begins = f"slice + {(slice_seconds - lookback) * MICROS}"
     handed_on = F.expr(f"try_element_at(filter(points, p -> p.t < {next_chunk_begins}), -1).value")
     earlier = Window.partitionBy(*KEY).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = chunks.select(*CHUNK, handed_on.alias("last")).select(

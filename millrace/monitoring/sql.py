@@ -171,6 +171,7 @@ RATE_ALERTS = _episodes(_RATES)
 RESOURCE_ALERTS = _episodes(_SHARES)
 SLOW_REQUEST_ALERTS = _episodes(_SLOW)
 SILENCE_ALERTS = _episodes(_SILENCE)
+COUNTER_ALERTS = f"({RATE_ALERTS}) UNION ALL ({SLOW_REQUEST_ALERTS}) UNION ALL ({SILENCE_ALERTS})"
 
 ALERT_HISTORY = f"""
     SELECT *,

@@ -2,47 +2,60 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.plans.lineage import cached
-from millrace.sources.tables import Table
+from millrace.sources.tables import Layout, Table
 
-LOADS_COLUMN = {"loads": "array<string>"}
+LOADS_PER_FOLD = 32
+
+_FOLDED = "folded"
 
 
 @dataclass(frozen=True)
 class RunningTotals:
-    """A table of `sums` and `maxima` per key, into which each load is merged exactly once.
+    """A table of `sums` and `maxima` per `key`, each given as names and types.
 
-    Every row lists the loads it contains. The list is written with the totals, so a load that
-    is applied again, even after a write that stopped half way, is never counted twice.
+    A load is stored as a partition of its own, so it costs what it brings and rewrites nothing.
+    From time to time the loads are folded into one. Their emptied partitions stay, so a load
+    that is applied again, however much later, is never counted twice.
     """
 
-    table: Table
-    sums: tuple[str, ...]
-    maxima: tuple[str, ...]
+    path: str
+    key: Mapping[str, str]
+    sums: Mapping[str, str]
+    maxima: Mapping[str, str]
+
+    @property
+    def table(self) -> Table:
+        columns = {**self.key, **self.sums, **self.maxima, "load": "string"}
+        key = tuple(self.key)
+        return Table(self.path, columns, key, Layout("part", "string", "load", F.col), order=key)
 
     def add(self, load: str, totals: DataFrame) -> None:
         """Merge one load's totals, one row per key. Other keys keep their values."""
-        key = list(self.table.key)
-        with cached(totals):
-            extent = self.table.extent(totals)
-            if not extent.n_rows:
-                return
-            stored = self.table.read(totals.sparkSession, extent.partitions)
-            incoming = totals.select(*key, F.struct(*self.sums, *self.maxima).alias("new"))
-            counted = F.coalesce(F.array_contains("loads", load), F.lit(False))
-            paired = stored.join(incoming, key, "full").withColumn(
-                "new", F.when(~counted, F.col("new"))
-            )
-            this_load = F.when(F.col("new").isNotNull(), F.array(F.lit(load))).otherwise(F.array())
-            merged = paired.select(
-                *key,
-                *(F.expr(f"nvl({name}, 0) + nvl(new.{name}, 0) AS {name}") for name in self.sums),
-                *(F.greatest(name, f"new.{name}").alias(name) for name in self.maxima),
-                F.concat(F.coalesce("loads", F.array()), this_load).alias("loads"),
-            )
-            self.table.replace_partitions(merged, extent)
+        spark = totals.sparkSession
+        name = f"load-{hashlib.sha256(load.encode()).hexdigest()[:32]}"
+        if name in self.table.settle(spark):
+            return
+        self.table.replace_partitions(totals.withColumn("load", F.lit(name)))
+        loads = set(self.table.partitions(spark)) - {_FOLDED}
+        if name in loads and len(loads) % LOADS_PER_FOLD == 0:
+            self.fold(spark)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """One row per key."""
+        self.table.create(spark)
+        return self.table.read(spark).groupBy(*self.key).agg(
+            *(F.sum(name).alias(name) for name in self.sums),
+            *(F.max(name).alias(name) for name in self.maxima),
+        )
+
+    def fold(self, spark: SparkSession) -> None:
+        """Store each key once again, in one step."""
+        folded = self.read(spark).withColumn("load", F.lit(_FOLDED))
+        self.table.rewrite(folded, self.table.locate(spark, F.lit(True)).partitions)

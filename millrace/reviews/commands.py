@@ -17,7 +17,7 @@ from millrace.reviews.live import SentimentJob, SentimentTrend
 from millrace.reviews.registry import ModelHome
 from millrace.reviews.retraining import Retraining, new_candidate_id
 from millrace.reviews.schema import LABELLED, METRICS, REGISTRY
-from millrace.sources.databases import Database, DatabaseTable
+from millrace.sources.databases import Database, SinkName, open_sink
 from millrace.sources.topics import open_topic
 
 Stage = Literal["prepare", "train", "evaluate", "promote"]
@@ -40,17 +40,20 @@ def judge(
     folder: str,
     models: str | None = None,
     keywords_id: str = KeywordClassifier.model_id,
+    sink: SinkName | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Judge the topic's reviews and store one result per aspect.
 
-    With --models, the current model of that folder judges; otherwise the keywords do. With
+    With --models, the current model of that folder judges; otherwise the keywords do. With --sink
+    database, each batch also goes to the database of the spark.millrace.jdbc.* settings. With
     --every, such as '10 seconds', the job keeps running; otherwise it ends when it has caught up.
     """
     classifier = KeywordClassifier(keywords_id)
     if models:
         classifier = ModelHome(models).current_model(spark)
-    return SentimentJob(folder).start(open_topic(topic).stream(spark), classifier, every)
+    job = SentimentJob(folder, open_sink(spark, sink))
+    return job.start(open_topic(topic).stream(spark), classifier, every)
 
 
 def trend(spark: SparkSession, topic: str, folder: str, every: str | None = None) -> StreamingQuery:
@@ -58,20 +61,19 @@ def trend(spark: SparkSession, topic: str, folder: str, every: str | None = None
     return SentimentTrend(folder).start(open_topic(topic).stream(spark), KeywordClassifier(), every)
 
 
-def show_trend(spark: SparkSession, folder: str) -> DataFrame:
+def show_trend(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
     """The current figures that the trend job keeps in its folder."""
-    return SentimentTrend(folder).trend.current(spark)
+    return SentimentTrend(folder).trend.current(spark, since)
 
 
 def export(spark: SparkSession, folder: str, since: datetime | None = None) -> None:
     """Copy the stored results to the database named by the spark.millrace.jdbc.* settings."""
     results = SentimentJob(folder).results
-    target = DatabaseTable.like(results, Database.from_settings(spark), "review_results")
-    target.export(results.read_since(spark, since))
+    Database.from_settings(spark).copy(SentimentJob.NAME, results, results.read_since(spark, since))
 
 
-def compact(spark: SparkSession, folder: str, days: Sequence[str]) -> None:
-    """Merge the small files of finished days, as in 2025-09-30, while the job is stopped."""
+def compact(spark: SparkSession, folder: str, days: Sequence[str] | None = None) -> None:
+    """Merge small files, everywhere or on --days as in 2025-09-30, while the job is stopped."""
     SentimentJob(folder).results.compact(spark, days)
 
 

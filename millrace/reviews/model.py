@@ -10,12 +10,15 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.payloads import evaluated_once
 from millrace.functions.text import has_text
+from millrace.operators.joins import salted_join
+from millrace.operators.matching import matching
 from millrace.plans.lineage import materialize
 from millrace.plans.small import small_frame
 from millrace.reviews.keywords import MIXED, SILENT
@@ -26,6 +29,8 @@ from millrace.sources.datasets import Dataset
 # A term is a cue for a label if at least this share of the reviews with the term have the label.
 MIN_RELIABILITY = 0.8
 
+MAX_BROADCAST_CUES = 500_000
+
 _CUES = Dataset(
     "model",
     {"model_id": "string", "term": "string", "verdict": "string", "reliability": "double"},
@@ -97,14 +102,25 @@ class TermModel:
     def judge(self, reviews: DataFrame, key: Sequence[str]) -> DataFrame:
         """One row per review and aspect, with `sentiment` and `confidence`. `key` is unique.
 
-        A loaded model is a stored table, so the planner knows whether it is small enough to
-        broadcast.
+        Terms are matched by hash, which bounds the size of a cue. If there are too many cues to
+        broadcast, other terms are dropped before the shuffle, and frequent cues are split.
         """
-        found = _per_term(reviews, *key).join(self.cues, "term")
+        hashed = F.xxhash64("term")
+        terms = _per_term(reviews, *key).withColumn("term", hashed)
+        cues = self.cues.withColumn("term", hashed)
+        if self._n_cues <= MAX_BROADCAST_CUES:
+            found = terms.join(F.broadcast(cues), "term")
+        else:
+            cued = matching(terms, cues, ["term"], self._n_cues)
+            found = salted_join(cued, cues, "term", F.struct(*key))
         strongest = found.groupBy(*key).agg(*_best_per_verdict(F.col("reliability")))
         evidence = reviews.join(strongest, list(key), "left").fillna(0.0, _VERDICTS)
         return evidence.select(*reviews.columns, F.inline(F.array(*map(_judgement, ASPECTS))))
 
+    @cached_property
+    def _n_cues(self) -> int:
+        return self.cues.count()
+
 
 def _judgement(aspect: str) -> Column:
     up, down = F.col(f"{aspect}_positive"), F.col(f"{aspect}_negative")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,12 @@ _PROPERTY_SETTINGS = {
     "password": "spark.millrace.jdbc.password",
 }
 
+# Where a job sends each batch besides its own tables: given a name, the stored table and the rows.
+Sink = Callable[[str, Table, DataFrame], None]
+SinkName = Literal["database"]
+
 _ROWS_PER_ROUND_TRIP = 10_000
+_ROW_NO = "row_no BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY"
 
 # Spark's plain types in standard SQL. Unlimited text has no standard name.
 _SQL_TYPES = {
@@ -58,6 +64,15 @@ class Database:
         """The longest text that the database can compare."""
         return "VARCHAR(32672)" if self.url.startswith("jdbc:derby:") else "TEXT"
 
+    @property
+    def long_text_type(self) -> str:
+        """Text of any length."""
+        return "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
+
+    def copy(self, name: str, table: Table, rows: DataFrame) -> None:
+        """Add the rows of a stored table that the database's table `name` lacks. A `Sink`."""
+        DatabaseTable.like(table, self, name).export(rows)
+
     def query(self, spark: SparkSession, sql: str) -> DataFrame:
         """The result of a query that the database runs, fetched over one connection."""
         return spark.read.format("jdbc").options(**self.options, query=sql).load()
@@ -85,12 +100,12 @@ class DatabaseTable:
 
     @classmethod
     def like(cls, table: Table, database: Database, name: str) -> DatabaseTable:
-        """A table for the rows of a stored one that is laid out by time, without its arrays."""
-        types = {**_SQL_TYPES, "string": database.text_type}
+        """A table for the rows of a stored one that is laid out by time. Arrays become JSON."""
         columns = {
-            column: f"{types[kind]} NOT NULL" if column in table.key else types[kind]
+            column: f"{_SQL_TYPES.get(kind, database.text_type)} NOT NULL"
+            if column in table.key
+            else _SQL_TYPES.get(kind, database.long_text_type)
             for column, kind in table.columns.items()
-            if kind in types
         }
         return cls(database, name, columns, table.key, table.layout.source)
 
@@ -104,14 +119,14 @@ class DatabaseTable:
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key the table lacks, all of them or none.
 
-        The executors fill a staging table, which a retried task may fill twice. One statement
-        then moves the distinct new rows across, so the table never sees a row twice.
+        The executors fill a staging table, which a retried task may fill twice. Once it is down
+        to one row per new key, a single statement moves it across.
         """
         staging = f"{self.name}_load_{uuid.uuid4().hex[:12]}"
         staged, columns, values = self._staged(rows)
         same_key = " AND ".join(f't."{name}" = s."{name}"' for name in self.key)
         with self.database.connect(rows.sparkSession) as connection:
-            _execute(connection, f"CREATE TABLE {staging} ({_defined(columns)})")
+            _execute(connection, f"CREATE TABLE {staging} ({_defined(columns)}, {_ROW_NO})")
             try:
                 staged.write.format("jdbc").mode("append").options(
                     **self.database.options,
@@ -119,12 +134,15 @@ class DatabaseTable:
                     numPartitions=self.database.connections,
                     batchsize=_ROWS_PER_ROUND_TRIP,
                 ).save()
-                _execute(
-                    connection,
+                drop = f"DELETE FROM {staging} s WHERE EXISTS (SELECT 1 FROM"
+                for statement in (
+                    f"CREATE INDEX {staging}_key ON {staging} ({_listed(self.key)}, row_no)",
+                    f"{drop} {staging} t WHERE {same_key} AND t.row_no < s.row_no)",
+                    f"{drop} {self.name} t WHERE {same_key})",
                     f"INSERT INTO {self.name} ({_listed(self.columns)}) "
-                    f"SELECT DISTINCT {', '.join(values)} FROM {staging} s "
-                    f"WHERE NOT EXISTS (SELECT 1 FROM {self.name} t WHERE {same_key})",
-                )
+                    f"SELECT {', '.join(values)} FROM {staging}",
+                ):
+                    _execute(connection, statement)
             finally:
                 _execute(connection, f"DROP TABLE {staging}")
 
@@ -155,9 +173,11 @@ class DatabaseTable:
         Spark sends a null text as its own choice of text type, which Derby refuses for a VARCHAR.
         So null texts travel as flags.
         """
-        staged, columns, values = rows.select(*self.columns), dict(self.columns), []
-        for name, kind in staged.dtypes:
-            if kind != "string":
+        arrays = {name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")}
+        staged = rows.withColumns(arrays).select(*self.columns)
+        columns, values = dict(self.columns), []
+        for name, kind in self.columns.items():
+            if not kind.startswith("VARCHAR"):
                 values.append(f'"{name}"')
                 continue
             flag = f"{name}_is_set"
@@ -173,6 +193,11 @@ class DatabaseTable:
             return found.next()
 
 
+def open_sink(spark: SparkSession, name: SinkName | None) -> Sink | None:
+    """The sink that a command line names; fails at once if its settings are absent."""
+    return Database.from_settings(spark).copy if name else None
+
+
 def _defined(columns: Mapping[str, str]) -> str:
     return ", ".join(f'"{name}" {kind}' for name, kind in columns.items())
 

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 # Marks a folder that this library set up. Spark's readers pass over such names.
 _OWNER_MARK = "_millrace"
 
+_MAX_NOTE_BYTES = 2**30
+
+# The working folders that this run has made: the only paths that it may remove.
+_working_folders: set[str] = set()
+
 
 def own_attempt() -> dict[str, str]:
     """The options for one append that must not pick up the leftovers of an earlier one.
@@ -30,7 +37,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def as_uri(spark: SparkSession, path: str) -> str:
-    """`path` with the scheme of its file system, for libraries that do not share Spark's default."""
+    """`path` with the scheme of its file system, for libraries with another default one."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()
 
@@ -88,6 +95,46 @@ def make_temporary_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def make_working_folder(spark: SparkSession, prefix: str) -> str:
+    """Create a folder with a new name that begins with the path `prefix`."""
+    path = f"{prefix}{uuid.uuid4().hex}"
+    make_folder(spark, path)
+    _working_folders.add(path)
+    return path
+
+
+def release(spark: SparkSession, folder: str, first: str | None = None) -> bool:
+    """Remove a working folder, beginning with its entry `first`, if this run has made it."""
+    if folder not in _working_folders:
+        return False
+    for path in (f"{folder}/{first}", folder) if first else (folder,):
+        system, location = _locate(spark, path)
+        if not system.delete(location, True) and system.exists(location):
+            raise OSError(f"cannot remove {path}")
+    _working_folders.remove(folder)
+    return True
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
+def write_note(spark: SparkSession, path: str, content: dict) -> None:
+    """Write a small JSON file that appears whole or not at all."""
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    with closing(system.create(location, False)) as stream:
+        stream.write(json.dumps(content).encode())
+    move(spark, draft, path)
+
+
+def read_note(spark: SparkSession, path: str) -> dict:
+    return json.loads(read_bytes(spark, path, "note", _MAX_NOTE_BYTES))
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it is absent."""
     system, location = _locate(spark, folder)
@@ -108,7 +155,8 @@ def read_bytes(spark: SparkSession, path: str, what: str, at_most: int) -> bytes
         stream.close()
 
 
-def size_of(spark: SparkSession, folder: str) -> int:
-    """The bytes in all files under a folder."""
+def sizes_in(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The names and bytes of the data files in a folder."""
     system, location = _locate(spark, folder)
-    return system.getContentSummary(location).getLength()
+    sizes = {entry.getPath().getName(): entry.getLen() for entry in system.listStatus(location)}
+    return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}

@@ -1,4 +1,4 @@
-"""Partitioned Parquet tables whose writes can safely be repeated.
+"""Partitioned Parquet tables whose writes can safely be interrupted and repeated.
 
 Every table derives its partition from a column of the row itself. A copy of a row therefore
 always falls into the partition of the original, and a write only has to look at the partitions
@@ -7,59 +7,63 @@ that its own rows fall into, however large the table has grown. A table has one
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
-from itertools import accumulate
+from datetime import UTC, datetime, timedelta
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import EPOCH, month_of_date, utc_date, year_month
+from millrace.functions.times import EPOCH, floor_micros, month_of_date, utc_date, year_month
 from millrace.operators.matching import MAX_BROADCAST_KEYS, matching
-from millrace.plans.small import collect_small
-from millrace.sources import files
+from millrace.session import WRITE_SETTINGS, tune
+from millrace.sources import file_times, files
 from millrace.sources.datasets import ddl
-
-MAX_PARTITIONS = 100_000
+from millrace.sources.file_times import ALL_TIME, Span
 
 # A load over no more partitions than this is written by its tasks as it lies. A wider one is
 # first regrouped, or every task would leave a small file in every partition.
 FEW_PARTITIONS = 4
 
-# Beyond this many partitions a load is a backfill, and time ranges would skip little.
+# A scan is given this many ranges of time. Beyond that, the closest ones are joined.
 MAX_TIME_RANGES = 32
 
-# From this size on, partitions are searched for a small load's keys instead of being shuffled.
+# From this size on, stored rows are searched for a small load's keys instead of being shuffled.
 SEARCH_FROM_BYTES = 256 * 1024 * 1024
 
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+# The new rows of partitions that are being replaced. They count from when `_PLAN` lies beside them
+# until it is gone or `_DONE` is there too.
+_REPLACEMENT, _PLAN, _DONE = "_replacement-", "plan.json", "done"
+
 
 @dataclass(frozen=True)
 class Layout:
-    """How the partition `column` of type `kind` follows from the data column `source`."""
+    """How the partition `column` of type `kind` follows from the data column `source`.
+
+    If that is a timestamp, `spelling` is the partition's name as a `strftime` format.
+    """
 
     column: str
     kind: str
     source: str
     derive: Callable[[Column | str], Column]
-
-    def since(self, time: datetime) -> Column:
-        """Whether a row is from `time` or later, in a form that also rules out partitions."""
-        first = F.lit(time)
-        return (F.col(self.column) >= self.derive(first)) & (F.col(self.source) >= first)
+    spelling: str | None = None
 
     def before(self, time: datetime) -> Column:
-        """The opposite of `since`."""
+        """Whether a row is from before `time`, in a form that also rules out partitions."""
         end = F.lit(time)
         return (F.col(self.column) <= self.derive(end)) & (F.col(self.source) < end)
 
 
 def by_day(time: str) -> Layout:
-    return Layout("day", "date", time, utc_date)
+    return Layout("day", "date", time, utc_date, "%Y-%m-%d")
 
 
 def by_month(time: str) -> Layout:
-    return Layout("yyyymm", "int", time, year_month)
+    return Layout("yyyymm", "int", time, year_month, "%Y%m")
 
 
 def by_month_of_date(date: str) -> Layout:
@@ -72,15 +76,22 @@ def by_hash(key: str, buckets: int) -> Layout:
 
 @dataclass(frozen=True)
 class Extent:
-    """What a load covers: its partitions, each with its first and last time in microseconds."""
+    """What a load covers: its partitions, each with its span in every hour that it touches."""
 
-    partitions: Mapping[str, tuple[int | None, int | None]]
+    partitions: Mapping[str, Sequence[Span]]
     n_rows: int
 
     @property
     def first_time(self) -> datetime:
         """The earliest time in a load with some rows for a table that is laid out by time."""
-        return EPOCH + timedelta(microseconds=min(first for first, _ in self.partitions.values()))
+        return EPOCH + timedelta(microseconds=self.ranges()[0][0])
+
+    def ranges(self) -> list[Span]:
+        """At most `MAX_TIME_RANGES` spans that cover all times and leave out the widest gaps."""
+        spans = sorted(chain.from_iterable(self.partitions.values()))
+        by_gap = sorted(range(1, len(spans)), key=lambda n: spans[n - 1][1] - spans[n][0])
+        cuts = [0, *sorted(by_gap[: MAX_TIME_RANGES - 1]), len(spans)] if spans else []
+        return [(spans[begin][0], spans[end - 1][1]) for begin, end in zip(cuts, cuts[1:])]
 
 
 @dataclass(frozen=True)
@@ -101,50 +112,73 @@ class Table:
         """Create the table if it is absent; an existing one keeps its rows."""
         files.claim(spark, self.path)
 
-    def partitions(self, spark: SparkSession) -> list[str]:
-        """The stored partitions' values, as their folders spell them."""
-        prefix = f"{self.layout.column}="
-        names = files.names_in(spark, self.path)
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+    def partitions(self, spark: SparkSession, since: datetime | None = None) -> list[str]:
+        """The partitions' values as their folders spell them: all, or those from a time on."""
+        stored, replacement = self._survey(spark)
+        found = sorted({*stored, *self._plan(spark, replacement)})
+        if since is None:
+            return found
+        first = since.astimezone(UTC).strftime(self.layout.spelling)
+        return [value for value in found if (len(value), value) >= (len(first), first)]
 
     def read(self, spark: SparkSession, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions without listing the files of any other."""
-        reader = spark.read.schema(self.schema)
-        if partitions is None:
-            return reader.parquet(self.path)
-        stored = sorted(set(partitions).intersection(self.partitions(spark)))
-        if not stored:
-            return self._no_rows(spark).withColumn(self.layout.column, self._partition())
-        return reader.option("basePath", self.path).parquet(*map(self._folder, stored))
+        stored, replacement = self._survey(spark)
+        if partitions is None and replacement is None:
+            return spark.read.schema(self.schema).parquet(self.path)
+        replaced = self._plan(spark, replacement)
+        wanted = {*stored, *replaced} if partitions is None else set(partitions)
+        rows = self._scan(spark, map(self._folder, wanted.intersection(stored) - replaced.keys()))
+        if wanted.isdisjoint(replaced):
+            return rows
+        chosen = F.col(self.layout.column).cast("string").isin(*wanted.intersection(replaced))
+        return rows.union(self._replacing_rows(spark, replacement).where(chosen))
 
     def read_since(self, spark: SparkSession, since: datetime | None) -> DataFrame:
-        """The rows of a table laid out by time from `since` on, without opening older files."""
+        """The rows of a table laid out by time from `since` on, without listing older files."""
         if since is None:
             return self.read(spark)
-        return self.read(spark).where(self.layout.since(since))
+        recent = self.read(spark, self.partitions(spark, since))
+        return recent.where(F.col(self.layout.source) >= F.lit(since))
 
     def locate(self, spark: SparkSession, condition: Column) -> Extent:
         """Where the stored rows that meet `condition` lie. Only the columns it names are read."""
         return self.extent(self.read(spark).where(condition))
 
     def extent(self, rows: DataFrame) -> Extent:
-        """The part of this table that `rows` fall into."""
-        source = self.layout.source
-        timed = self.columns[source] == "timestamp"
-        time = F.unix_micros(source) if timed else F.lit(None).cast("long")
-        spans = rows.groupBy(self._partition().cast("string")).agg(
-            F.min(time), F.max(time), F.count("*")
-        )
-        found = collect_small(spans, MAX_PARTITIONS, "partitions in one load")
-        return Extent({row[0]: (row[1], row[2]) for row in found}, sum(row[3] for row in found))
+        """The part of this table that `rows` fall into: one entry per partition or hour."""
+        time = F.unix_micros(self.layout.source if self.layout.spelling else F.lit(None))
+        hours = rows.groupBy(self._partition().cast("string"), floor_micros(time, 3600))
+        partitions, n_rows = {}, 0
+        for value, _, first, last, n in hours.agg(F.min(time), F.max(time), F.count("*")).collect():
+            partitions.setdefault(value, []).extend([] if first is None else [(first, last)])
+            n_rows += n
+        return Extent(partitions, n_rows)
 
     def read_extent(self, spark: SparkSession, extent: Extent) -> DataFrame:
-        """The stored rows within an extent. Row groups outside its times are skipped."""
-        return self.read(spark, extent.partitions).where(self._within(extent))
+        """The stored rows within an extent, and few others. Files of other times stay closed."""
+        return self._nearby(spark, extent)[0]
+
+    def file_sizes(self, spark: SparkSession, partitions: Iterable[str] | None = None) -> dict:
+        """The bytes of each data file, in a list per partition."""
+        stored = self._survey(spark)[0]
+        chosen = stored if partitions is None else set(partitions).intersection(stored)
+        return {value: [*files.sizes_in(spark, self._folder(value)).values()] for value in chosen}
 
     def append(self, rows: DataFrame, extent: Extent | None = None) -> None:
         """Add rows without looking at the stored ones."""
-        self._write(rows, "append", extent)
+        spark, laid_out = rows.sparkSession, self._laid_out(rows, extent)
+        if not self.settle(spark) or not self.layout.spelling:
+            self._write(laid_out, "append")
+            return
+        incoming = files.make_working_folder(spark, f"{self.path}/_incoming-")
+        try:
+            self._write(laid_out, "append", incoming)
+            for value in self._values(files.names_in(spark, incoming)):
+                spans = extent.partitions[value] if extent else [ALL_TIME]
+                file_times.admit(spark, self._folder(value, incoming), self._folder(value), spans)
+        finally:
+            files.release(spark, incoming)
 
     def insert_new(self, rows: DataFrame, extent: Extent | None = None) -> None:
         """Add those of the distinct `rows` whose key is not stored yet; change no stored row.
@@ -154,79 +188,143 @@ class Table:
         """
         if extent is not None and not extent.n_rows:
             return
-        if self.partitions(rows.sparkSession):
+        if self.settle(rows.sparkSession):
             extent = extent or self.extent(rows)
             rows = rows.join(self._stored_keys(rows, extent), list(self.key), "left_anti")
         self.append(rows, extent)
 
-    def replace_partitions(self, rows: DataFrame, extent: Extent | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows` the content of the partitions they fall into; leave the others alone."""
-        self._write(rows, "overwrite", extent)
+        self.rewrite(rows, [])
 
     def upsert(self, rows: DataFrame) -> None:
         """Add `rows`, each in place of the stored row with the same key."""
         spark = rows.sparkSession
-        if not self.partitions(spark):
+        if not self.settle(spark):
             self.append(rows)
             return
-        extent = self.extent(rows)
-        untouched = self.read(spark, extent.partitions).join(rows, list(self.key), "left_anti")
-        self.replace_partitions(self._conform(untouched).union(self._conform(rows)), extent)
-
-    def rewrite(self, rows: DataFrame, partitions: Iterable[str]) -> None:
-        """Like `replace_partitions`, and those of `partitions` that get no row are left empty."""
-        spark = rows.sparkSession
+        nearby = self.read(spark, self.extent(rows).partitions)
+        untouched = nearby.join(rows, list(self.key), "left_anti")
+        self.replace_partitions(self._conform(untouched).union(self._conform(rows)))
+
+    def rewrite(
+        self, rows: DataFrame, partitions: Iterable[str], n_files: Mapping[str, int] | None = None
+    ) -> None:
+        """Like `replace_partitions`, and those of `partitions` that get no row are left empty.
+
+        Spark clears a partition before it moves the new files in. So the new rows are first
+        stored in full beside the partitions, and a plan is written that makes them count. If the
+        job dies after that, readers use those rows, and the next write finishes the exchange.
+        """
+        spark = tune(rows.sparkSession, WRITE_SETTINGS)
         self.create(spark)
-        vacated = set(partitions).intersection(self.partitions(spark))
-        if not vacated:
-            self.replace_partitions(rows)
-            return
-        extent = self.extent(rows)
-        if extent.n_rows:
-            self.replace_partitions(rows, extent)
-        for partition in sorted(vacated.difference(extent.partitions)):
-            self._no_rows(spark).write.mode("overwrite").parquet(self._folder(partition))
-
-    def replace_extent(self, rows: DataFrame, extent: Extent) -> None:
-        """Put `rows` in place of all that `read_extent` would give."""
-        outside = self.read(rows.sparkSession, extent.partitions).where(~self._within(extent))
-        self.rewrite(self._conform(outside).union(self._conform(rows)), extent.partitions)
+        replacement = files.make_working_folder(spark, f"{self.path}/{_REPLACEMENT}")
+        self._conform(rows).write.parquet(f"{replacement}/rows")
+        filled = self.extent(self._replacing_rows(spark, replacement)).partitions
+        plan = dict.fromkeys(set(partitions).intersection(self.settle(spark)), 0)
+        plan |= {value: (n_files or {}).get(value) for value in filled}
+        files.write_note(spark, f"{replacement}/{_PLAN}", plan)
+        self.settle(spark)
 
     def delete_where(self, spark: SparkSession, condition: Column) -> int:
         """Delete the rows that meet `condition`, rewriting only partitions that hold any."""
+        self.settle(spark)
         doomed = self.locate(spark, condition)
         if doomed.n_rows:
             kept = self.read(spark, doomed.partitions).where(~condition.eqNullSafe(True))
             self.rewrite(kept, doomed.partitions)
         return doomed.n_rows
 
-    def compact(self, spark: SparkSession, partitions: Iterable[str]) -> None:
-        """Merge the small files that micro-batches left in partitions which no job is writing."""
-        self.replace_partitions(self.read(spark, partitions))
+    def compact(
+        self,
+        spark: SparkSession,
+        partitions: Iterable[str] | None = None,
+        target_bytes: int = TARGET_FILE_BYTES,
+    ) -> None:
+        """Merge files until no partition has two below a quarter of the target size.
 
-    def _stored_keys(self, rows: DataFrame, extent: Extent) -> DataFrame:
-        spark = rows.sparkSession
-        keys = self.read_extent(spark, extent).select(*self.key)
-        if extent.n_rows > MAX_BROADCAST_KEYS:
-            return keys
-        touched = extent.partitions.keys() & self.partitions(spark)
-        sizes = accumulate(files.size_of(spark, self._folder(partition)) for partition in touched)
-        is_large = any(size >= SEARCH_FROM_BYTES for size in sizes)
-        return matching(keys, rows, self.key, extent.n_rows) if is_large else keys
+        Partitions that have no such two are left as they are.
+        """
+        self.settle(spark)
+        while n_files := {
+            value: max(min(sum(sizes) // target_bytes, len(sizes) - 1), 1)
+            for value, sizes in self.file_sizes(spark, partitions).items()
+            if sum(4 * size < target_bytes for size in sizes) > 1
+        }:
+            self.rewrite(self.read(spark, n_files), n_files, n_files)
+            partitions = n_files
+
+    def settle(self, spark: SparkSession) -> list[str]:
+        """Claim the folder and finish any replacement; returns the partitions."""
+        self.create(spark)
+        stored, replacement = self._survey(spark)
+        if replacement is None:
+            return stored
+        plan, column = self._plan(spark, replacement), self.layout.column
+        rows = self._replacing_rows(spark, replacement)
+        if fixed := {value: n for value, n in plan.items() if n}:
+            n_files = F.create_map(*map(F.lit, chain(*fixed.items())))[F.col(column).cast("string")]
+            file = F.pmod(F.xxhash64(*self.key), n_files)
+            self._write(rows.repartition(4 * sum(fixed.values()), column, file), "overwrite")
+        elif None in plan.values():
+            self._write(rows.hint("rebalance", column), "overwrite")
+        for value in (value for value, n in plan.items() if n == 0):
+            self._no_rows(spark).write.mode("overwrite").parquet(self._folder(value))
+        if not files.release(spark, replacement, first=_PLAN):
+            files.make_folder(spark, f"{replacement}/{_DONE}")
+        return sorted({*stored, *plan})
+
+    def _survey(self, spark: SparkSession) -> tuple[list[str], str | None]:
+        """The partitions that have a folder, and the folder of an unfinished replacement."""
+        names = files.names_in(spark, self.path)
+        for folder in (f"{self.path}/{name}" for name in names if name.startswith(_REPLACEMENT)):
+            if {_PLAN, _DONE}.intersection(files.names_in(spark, folder)) == {_PLAN}:
+                return self._values(names), folder
+        return self._values(names), None
 
-    def _partition(self) -> Column:
-        return self.layout.derive(self.layout.source)
+    def _plan(self, spark: SparkSession, replacement: str | None) -> dict[str, int | None]:
+        """The replaced partitions, each with its number of files if that is fixed."""
+        return files.read_note(spark, f"{replacement}/{_PLAN}") if replacement else {}
+
+    def _replacing_rows(self, spark: SparkSession, replacement: str) -> DataFrame:
+        rows = spark.read.schema(ddl(self.columns)).parquet(f"{replacement}/rows")
+        return rows.withColumn(self.layout.column, self._partition())
 
-    def _within(self, extent: Extent) -> Column:
+    def _nearby(self, spark: SparkSession, extent: Extent) -> tuple[DataFrame, int]:
+        """The rows around an extent, and the bytes of the files that they are read from."""
         ranges = [
             f"`{self.layout.source}` BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
-            for first, last in extent.partitions.values()
-            if first is not None
+            for first, last in extent.ranges()
         ]
-        return F.expr(" OR ".join(ranges) if 0 < len(ranges) <= MAX_TIME_RANGES else "true")
+        within = " OR ".join(ranges) or "true"
+        stored, replacement = self._survey(spark)
+        if replacement:
+            return self.read(spark, extent.partitions).where(within), SEARCH_FROM_BYTES
+        sizes = {}
+        for value in extent.partitions.keys() & stored:
+            sizes |= file_times.overlapping(spark, self._folder(value), extent.partitions[value])
+        return self._scan(spark, sizes).where(within), sum(sizes.values())
 
-    def _folder(self, partition: str) -> str:
-        return f"{self.path}/{self.layout.column}={partition}"
+    def _stored_keys(self, rows: DataFrame, extent: Extent) -> DataFrame:
+        nearby, size = self._nearby(rows.sparkSession, extent)
+        keys = nearby.select(*self.key)
+        is_search = size >= SEARCH_FROM_BYTES and extent.n_rows <= MAX_BROADCAST_KEYS
+        return matching(keys, rows, self.key, extent.n_rows) if is_search else keys
+
+    def _scan(self, spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+        if not (paths := sorted(paths)):
+            return self._no_rows(spark).withColumn(self.layout.column, self._partition())
+        return spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+
+    def _partition(self) -> Column:
+        return self.layout.derive(self.layout.source)
+
+    def _values(self, names: Iterable[str]) -> list[str]:
+        prefix = f"{self.layout.column}="
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def _folder(self, partition: str, root: str | None = None) -> str:
+        return f"{root or self.path}/{self.layout.column}={partition}"
 
     def _no_rows(self, spark: SparkSession) -> DataFrame:
         nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
@@ -238,17 +336,19 @@ class Table:
             *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
         )
 
-    def _write(self, rows: DataFrame, mode: str, extent: Extent | None) -> None:
-        self.create(rows.sparkSession)
-        partition = self.layout.column
-        laid_out = self._conform(rows).withColumn(partition, self._partition())
-        if extent is None or len(extent.partitions) > FEW_PARTITIONS:
-            # Unlike `repartition`, the hint splits a partition that holds much of the data.
-            laid_out = laid_out.hint("rebalance", partition)
+    def _laid_out(self, rows: DataFrame, extent: Extent | None) -> DataFrame:
+        laid_out = self._conform(rows).withColumn(self.layout.column, self._partition())
+        if extent is not None and len(extent.partitions) <= FEW_PARTITIONS:
+            return laid_out
+        # Unlike `repartition`, the hint splits a partition that holds much of the data.
+        return laid_out.hint("rebalance", self.layout.column)
+
+    def _write(self, laid_out: DataFrame, mode: str, path: str | None = None) -> None:
+        tune(laid_out.sparkSession, WRITE_SETTINGS)
         (
-            laid_out.sortWithinPartitions(partition, *self.order)
-            .write.partitionBy(partition)
+            laid_out.sortWithinPartitions(self.layout.column, *self.order)
+            .write.partitionBy(self.layout.column)
             .options(partitionOverwriteMode="dynamic", **files.own_attempt())
             .mode(mode)
-            .parquet(self.path)
+            .parquet(path or self.path)
         )

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.ranking import with_position
@@ -71,7 +71,7 @@ class KafkaTopic:
         reader = spark.readStream.format("kafka").options(**self.reader_options(spark))
         return from_kafka_records(reader.load())
 
-    def send(self, messages: DataFrame) -> None:
+    def send(self, messages: DataFrame, after: None = None) -> None:
         """Send each row's `payload`. A task that is retried sends its rows again."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         values = messages.select(F.col("payload").alias("value"))
@@ -91,23 +91,27 @@ class FolderTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return _MESSAGES.stream_path(spark, self.path, self.files_per_batch)
 
-    def send(self, messages: DataFrame) -> None:
+    def send(self, messages: DataFrame, after: int | None = None) -> int:
         """Append each row's `payload`, keeping its other columns beside it.
 
         Every task opens a shard of its own, so offsets are unique without any coordination.
+        Returns the highest shard. Pass it to the next call as `after` to save a scan of the topic.
         """
         spark = messages.sparkSession
-        first_shard = 0
-        if files.exists(spark, self.path):
-            first_shard = self.read(spark).agg(F.coalesce(F.max("shard") + 1, F.lit(0))).first()[0]
+        if after is None and files.exists(spark, self.path):
+            after = self.read(spark).agg(F.max("shard")).first()[0]
+        after = -1 if after is None else after
         numbered = messages.withColumns(
             {
-                "shard": F.spark_partition_id() + first_shard,
+                "shard": F.spark_partition_id() + after + 1,
                 "log_offset": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK),
                 "received_at": F.current_timestamp(),
             }
         )
-        numbered.write.options(**files.own_attempt()).mode("append").parquet(self.path)
+        sent = Observation()
+        observed = numbered.observe(sent, F.coalesce(F.max("shard"), F.lit(after)).alias("highest"))
+        observed.write.options(**files.own_attempt()).mode("append").parquet(self.path)
+        return sent.get["highest"]
 
     def read_sent(self, like: DataFrame) -> DataFrame:
         """What the folder holds, with the columns of the sent frame `like`."""
@@ -142,8 +146,8 @@ def send_paced(messages: DataFrame, topic: Topic, order: str, per_second: float)
     numbered = materialize(with_position(messages, [], [order], "_position"))
     total = numbered.count()
     per_wave = max(int(per_second), 1)
-    began = time.monotonic()
+    began, sent = time.monotonic(), None
     for first in range(0, total, per_wave):
         time.sleep(max(began + first / per_second - time.monotonic(), 0))
         wave = numbered.where(F.col("_position").between(first, first + per_wave - 1))
-        topic.send(wave.drop("_position"))
+        sent = topic.send(wave.drop("_position"), sent)

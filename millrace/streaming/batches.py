@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.plans.lineage import cached
-from millrace.session import TUNING, WRITE_SETTINGS, tune
+from millrace.session import tune
 from millrace.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ def for_each_batch(
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
         # The batch belongs to the stream's own copy of the session, not to the caller's.
-        tune(batch.sparkSession, TUNING | WRITE_SETTINGS)
+        tune(batch.sparkSession)
         handle(batch, batch_no)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -54,14 +54,20 @@ def append_stream(
     table: Table,
     checkpoint: str,
     every: str | None = None,
+    then: Callable[[], object] | None = None,
 ) -> StreamingQuery:
-    """Store the distinct rows that `prepare` makes of each batch, each exactly once."""
+    """Store the distinct rows that `prepare` makes of each batch, each exactly once.
+
+    `then` is called after that, and a batch counts as done only once it has returned.
+    """
     table.create(stream.sparkSession)
 
     def store(batch: DataFrame, batch_no: int) -> None:
         with cached(prepare(batch)) as rows:
             extent = table.extent(rows)
             table.insert_new(rows, extent)
+        if then:
+            then()
         log.info("batch %d: %d rows for %s", batch_no, extent.n_rows, table.path)
 
     return for_each_batch(stream, store, checkpoint, every)

@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from queue import Empty, SimpleQueue
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from millrace.plans.small import small_frame
 from millrace.sources import files
 from millrace.sources.datasets import ddl
 from millrace.sources.tables import Table, by_day
 
+# How long to wait for news before asking a stream whether it still runs.
+_PATIENCE_SECONDS = 60
+
 _BATCH_COLUMNS = {
     "batch_id": "bigint",
     "started_at": "timestamp",
@@ -66,62 +73,96 @@ def offset_backlog(source: dict) -> int | None:
     )
 
 
-def recent_batches(
-    spark: SparkSession, query: StreamingQuery, rows_waiting: int | None = None
-) -> DataFrame:
-    """One row per batch that the query still remembers.
+def file_backlog(spark: SparkSession, source: dict, checkpoint: str) -> int | None:
+    """The rows in the files that a folder source has yet to read; None for another source.
 
-    Kafka tells the backlog itself. For a folder, pass the rows that were waiting before the
-    first of these batches.
+    The checkpoint lists the files read so far, and only the footers of the others are opened.
     """
-    rows = []
-    for progress in query.recentProgress:
-        batch = json.loads(progress.json)
-        if "addBatch" not in batch["durationMs"]:
-            continue
-        n_rows = sum(source["numInputRows"] for source in batch["sources"])
-        duration_ms = batch["durationMs"]["triggerExecution"]
-        if rows_waiting is not None:
-            rows_waiting = max(rows_waiting - n_rows, 0)
-        backlog = offset_backlog(batch["sources"][0])
-        rows.append(
-            (
-                batch["batchId"],
-                datetime.fromisoformat(batch["timestamp"]),
-                n_rows,
-                duration_ms,
-                1000 * n_rows / max(duration_ms, 1),
-                rows_waiting if backlog is None else backlog,
-            )
-        )
-    return small_frame(spark, rows, ddl(_BATCH_COLUMNS))
-
-
-def with_checkpoint(batches: DataFrame, checkpoint: str) -> DataFrame:
-    """Batches with whether the checkpoint exists, and whether it records each as done."""
-    state = checkpoint_state(batches.sparkSession, checkpoint)
-    committed = F.col("batch_id") <= state.last_committed
-    return batches.withColumns({"checkpoint_exists": F.lit(state.exists), "committed": committed})
-
-
-def progress_report(
-    spark: SparkSession, query: StreamingQuery, checkpoint: str, rows_waiting: int | None = None
-) -> DataFrame:
-    """The health of a query of this application."""
-    return with_checkpoint(recent_batches(spark, query, rows_waiting), checkpoint)
+    if not (folder := re.fullmatch(r"FileStreamSource\[(.*)\]", source["description"])):
+        return None
+    path = F.regexp_replace("path", "^[a-z0-9]+:/+", "").alias("file")
+    log = spark.read.schema("path string, batchId bigint").json(f"{checkpoint}/sources/0")
+    read = log.where(F.col("batchId") <= source["endOffset"]["logOffset"]).select(path)
+    reader = spark.read.schema("unread int")
+    present = small_frame(spark, zip(reader.parquet(folder[1]).inputFiles()), "path string")
+    waiting = present.select("path", path).join(read, "file", "left_anti").collect()
+    return reader.parquet(*(unquote(row.path) for row in waiting)).count() if waiting else 0
 
 
 def progress_table(path: str) -> Table:
-    """One stream's batches, for other applications to look at. A repeated batch is listed again."""
+    """One stream's batches, for any application to look at. A repeated batch is listed again."""
     return Table(path, _BATCH_COLUMNS, ("batch_id", "started_at"), by_day("started_at"))
 
 
-def follow(spark: SparkSession, query: StreamingQuery, table: Table, seconds: int = 30) -> None:
-    """Wait for a query to end, adding its batches to a progress table every so many seconds."""
+def follow(spark: SparkSession, start: Callable[[], StreamingQuery], table: Table) -> Iterator[int]:
+    """Start a stream, and add each batch to a progress table as it ends; yields their numbers.
+
+    The iteration ends with the stream, and raises its failure if it has one.
+    """
     table.create(spark)
-    ended = False
-    while not ended:
-        try:
-            ended = query.awaitTermination(seconds)
-        finally:
-            table.insert_new(recent_batches(spark, query))
+    inbox = _Inbox()
+    spark.streams.addListener(inbox)
+    try:
+        query = start()
+        checkpoint = query._jsq.streamingQuery().resolvedCheckpointRoot()
+        for batch in inbox.batches_of(query):
+            figures = _figures(spark, batch, checkpoint)
+            table.append(small_frame(spark, [figures], ddl(table.columns)))
+            yield batch["batchId"]
+        query.awaitTermination()
+    finally:
+        spark.streams.removeListener(inbox)
+
+
+def progress_report(
+    spark: SparkSession, table: Table, checkpoint: str, since: datetime | None = None
+) -> DataFrame:
+    """The recorded batches, with whether the checkpoint exists and has each as done."""
+    batches = table.read_since(spark, since).select(*table.columns)
+    state = checkpoint_state(spark, checkpoint)
+    committed = F.col("batch_id") <= state.last_committed
+    return batches.withColumns({"checkpoint_exists": F.lit(state.exists), "committed": committed})
+
+
+class _Inbox(StreamingQueryListener):
+    """Receives every batch of a session's streams, of which a stream remembers only the last."""
+
+    def __init__(self):
+        self._events = SimpleQueue()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self._events.put((str(event.progress.runId), json.loads(event.progress.json)))
+
+    def onQueryTerminated(self, event) -> None:
+        self._events.put((str(event.runId), None))
+
+    def batches_of(self, query: StreamingQuery) -> Iterator[dict]:
+        while True:
+            was_active = query.isActive
+            try:
+                run, batch = self._events.get(timeout=_PATIENCE_SECONDS)
+            except Empty:
+                if was_active:
+                    continue
+                return
+            if run == query.runId and batch is None:
+                return
+            if run == query.runId and "addBatch" in batch["durationMs"]:
+                yield batch
+
+
+def _figures(spark: SparkSession, batch: dict, checkpoint: str) -> tuple:
+    n_rows = sum(source["numInputRows"] for source in batch["sources"])
+    duration_ms, source = batch["durationMs"]["triggerExecution"], batch["sources"][0]
+    backlog = offset_backlog(source)
+    return (
+        batch["batchId"],
+        datetime.fromisoformat(batch["timestamp"]),
+        n_rows,
+        duration_ms,
+        1000 * n_rows / max(duration_ms, 1),
+        file_backlog(spark, source, checkpoint) if backlog is None else backlog,
+    )

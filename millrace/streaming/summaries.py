@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.operators.matching import matching
 from millrace.plans.concurrent import side_by_side
 from millrace.plans.lineage import cached
-from millrace.sources.tables import Table
+from millrace.sources.tables import TARGET_FILE_BYTES, Table
 from millrace.streaming.batches import for_each_batch
 
+BATCHES_PER_TIDYING = 16
+
 
 @dataclass(frozen=True)
 class Changelog:
@@ -27,16 +30,35 @@ class Changelog:
     table: Table
     count: str
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The newest revision of every key."""
+    def current(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
+        """The newest revision of every key, or of those from a time on."""
+        return self._newest(self.table.read_since(spark, since))
+
+    def publish(self, revisions: DataFrame, batch_no: int, extent: Extent | None = None) -> None:
+        """Add a batch's revisions. Now and then, drop the outdated ones where they have piled up.
+
+        A partition is rewritten once its small files outweigh its large ones, so the work of
+        rewriting stays in proportion to what is added.
+        """
+        self.table.append(revisions, extent)
+        if (batch_no + 1) % BATCHES_PER_TIDYING:
+            return
+        spark, due = revisions.sparkSession, []
+        for partition, sizes in self.table.file_sizes(spark, extent and extent.partitions).items():
+            small = [size for size in sizes if 4 * size < TARGET_FILE_BYTES]
+            if len(small) > 1 and 2 * sum(small) >= sum(sizes):
+                due.append(partition)
+        if due:
+            self.compact(spark, due)
+
+    def compact(self, spark: SparkSession, partitions: Iterable[str] | None = None) -> None:
+        """Keep only the newest revisions, everywhere or in some partitions."""
+        self.table.replace_partitions(self._newest(self.table.read(spark, partitions)))
+
+    def _newest(self, revisions: DataFrame) -> DataFrame:
         figures = [name for name in self.table.columns if name not in self.table.key]
         newest = F.max_by(F.struct(*figures), self.count).alias("newest")
-        revisions = self.table.read(spark).groupBy(*self.table.key)
-        return revisions.agg(newest).select(*self.table.key, "newest.*")
-
-    def compact(self, spark: SparkSession) -> None:
-        """Keep only the newest revisions. Run it while the stream is stopped."""
-        self.table.replace_partitions(self.current(spark))
+        return revisions.groupBy(*self.table.key).agg(newest).select(*self.table.key, "newest.*")
 
 
 @dataclass(frozen=True)
@@ -55,7 +77,7 @@ class LiveSummary:
         self.facts.create(spark)
         self.summary.table.create(spark)
 
-    def update(self, facts: DataFrame) -> None:
+    def update(self, facts: DataFrame, batch_no: int) -> None:
         """Take in distinct facts, which should be cached, and revise their groups."""
         spark, columns = facts.sparkSession, self.facts.columns
         extent = self.facts.extent(facts)
@@ -68,7 +90,7 @@ class LiveSummary:
         side_by_side(
             spark,
             lambda: self.facts.append(new, extent),
-            lambda: self.summary.table.append(self.summarise(stored.union(new)), extent),
+            lambda: self.summary.publish(self.summarise(stored.union(new)), batch_no, extent),
         )
 
     def start(
@@ -83,9 +105,9 @@ class LiveSummary:
 
         def revise(batch: DataFrame, batch_no: int) -> None:
             with cached(prepare(batch)) as facts:
-                self.update(facts)
+                self.update(facts, batch_no)
 
         return for_each_batch(stream, revise, checkpoint, every)
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        return self.summary.current(spark)
+    def current(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
+        return self.summary.current(spark, since)

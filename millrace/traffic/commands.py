@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.operators.networks import ship_network
 from millrace.operators.ranking import top
-from millrace.sources.databases import Database, DatabaseTable
+from millrace.sources.databases import Database, SinkName, open_sink
 from millrace.sources.topics import open_topic, send
 from millrace.traffic import dashboard
 from millrace.traffic.counting import VEHICLE_CLASSES, CountingJob, TrafficTrend, VehicleCounter
-from millrace.traffic.detectors import MarkerDetector, NetworkDetector
 from millrace.traffic.feeds import read_feeds, read_picture_feed, read_table_feed, to_messages
 
 Panel = Literal["kpis", "cameras", "trend", "classes", "feeds", "frames"]
@@ -42,23 +40,17 @@ def count(
     spark: SparkSession,
     topic: str,
     folder: str,
-    network: str | None = None,
-    network_classes: Sequence[str] = (),
     classes: Sequence[str] = VEHICLE_CLASSES,
+    sink: SinkName | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Count the vehicles in the topic's frames and store the counts.
+    """Count the vehicles of --classes in the topic's frames and store the counts.
 
-    With --network, an ONNX detector whose classes are --network-classes looks at the frames;
-    --classes are the ones that count. With --every, such as '10 seconds', the job keeps running;
-    otherwise it ends when it has caught up.
+    With --sink database, each batch also goes to the database of the spark.millrace.jdbc.*
+    settings. With --every, such as '10 seconds', the job keeps running; otherwise it ends when it
+    has caught up.
     """
-    if network and not network_classes:
-        raise ValueError("--network needs --network-classes")
-    detector = MarkerDetector()
-    if network:
-        detector = NetworkDetector(ship_network(spark, network), network_classes)
-    job = CountingJob(folder, VehicleCounter(detector, classes))
+    job = CountingJob(folder, VehicleCounter(classes=classes), open_sink(spark, sink))
     return job.start(open_topic(topic).stream(spark), every)
 
 
@@ -67,20 +59,19 @@ def trend(spark: SparkSession, topic: str, folder: str, every: str | None = None
     return TrafficTrend(folder).start(open_topic(topic).stream(spark), every)
 
 
-def show_trend(spark: SparkSession, folder: str) -> DataFrame:
+def show_trend(spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
     """The current figures that the trend job keeps in its folder."""
-    return TrafficTrend(folder).trend.current(spark)
+    return TrafficTrend(folder).trend.current(spark, since)
 
 
 def export(spark: SparkSession, folder: str, since: datetime | None = None) -> None:
     """Copy the stored counts to the database named by the spark.millrace.jdbc.* settings."""
     counts = CountingJob(folder).counts
-    target = DatabaseTable.like(counts, Database.from_settings(spark), "vehicle_counts")
-    target.export(counts.read_since(spark, since))
+    Database.from_settings(spark).copy(CountingJob.NAME, counts, counts.read_since(spark, since))
 
 
-def compact(spark: SparkSession, folder: str, days: Sequence[str]) -> None:
-    """Merge the small files of finished days, as in 2025-09-30, while the job is stopped."""
+def compact(spark: SparkSession, folder: str, days: Sequence[str] | None = None) -> None:
+    """Merge small files, everywhere or on --days as in 2025-09-30, while the job is stopped."""
     CountingJob(folder).counts.compact(spark, days)
 
 

@@ -57,7 +57,8 @@ def test_published_exports_are_scored_like_the_backfill(
     run(f"fraud score --topic ~/topic --store ~/store {deployed}")
     run("fraud repair-mirror --store ~/store --mirror ~/mirror --since 2020-01-01")
     run(f"fraud backfill {exports} --history ~/history {deployed}")
-    history, mirror = (spark.read.parquet(str(tmp_path / name)) for name in ("history", "mirror"))
+    history = spark.read.parquet(str(tmp_path / "history"))
+    mirror = spark.read.parquet(str(tmp_path / "mirror" / "predictions"))
     assert_has_sql_rows(history, small_data_dir, fraud_sql.HISTORY_PREDICTIONS)
     verdict = "fraud_score", "violated_rules"
     assert tuples(mirror, *verdict) == tuples(history, *verdict)
@@ -78,11 +79,13 @@ def test_fraud_store_upkeep(spark, run, result, database, small_data_dir):
     topic, rules = "--topic @/fraud_messages.parquet", "--rules @/fraud_rules.parquet"
     checked = result(f"fraud check-rules {topic} {rules}")
     assert_has_sql_rows(checked, small_data_dir, fraud_sql.RULE_VALIDATION)
-    run(f"fraud score {topic} {rules} --model @/fraud_model.parquet --store ~/store")
-    days = run_sql(small_data_dir, "SELECT DISTINCT received_at::DATE::VARCHAR FROM fraud_messages")
-    run(f"fraud compact --store ~/store --days {' '.join(days[0].to_pylist())}")
+    model = "--model @/fraud_model.parquet"
+    run(f"fraud score {topic} {rules} {model} --store ~/store --sink database")
+    streamed = database.query(spark, "SELECT * FROM fraud_rules_log")
+    assert_has_sql_rows(streamed, small_data_dir, fraud_sql.RULES_LOG)
+    run("fraud compact --store ~/store")
     run("fraud export-alerts --store ~/store")
-    alerts = database.query(spark, "SELECT * FROM fraud_alerts")
+    alerts = database.query(spark, "SELECT * FROM case_alerts")
     assert_has_sql_rows(alerts, small_data_dir, fraud_sql.ALERTS)
     case = result(f"fraud look-up --store ~/store --transaction-id '{alerts.first()[0]}'")
     assert set(tuples(case, "risk_level")) == {("HIGH",)}

@@ -141,6 +141,27 @@ def test_training_copes_with_odd_rows_and_survives_saving(spark, small_data_dir,
     assert scored(odd, training.train(honest), "txn_id").where("fraud_score > 0.5").isEmpty()
 
 
+def test_every_category_of_a_large_dictionary_gets_a_code_and_is_scored(spark, tmp_path):
+    # One source in a thousand rows is always fraud; 20,000 others have one or two rows each.
+    exported = spark.range(30_000).selectExpr(
+        "id AS txn_id",
+        "int(id % 1000 = 0 OR id % 20020 < 2000) AS fraud_bool",
+        "IF(id % 1000 = 0, 'rare', string(id % 20020)) AS source",
+        "IF(id % 1000 = 0, 'rare', 'usual') AS device_os",
+    )
+    transactions = records.from_export(exported)
+    training.train(transactions).save(spark, str(tmp_path / "model"))
+    model = FraudModel.load(spark, str(tmp_path / "model"))
+    features = {feature.name: feature for feature in model.features}
+    assert features["device_os"].categories == ("usual", "rare")
+    assert features["source"].n_joined == exported.select("source").distinct().count() > 20_000
+    unseen = transactions.limit(1).withColumns({"txn_id": F.lit(-1), "source": F.lit("new")})
+    verdicts = scored(transactions.union(unseen), model, "txn_id", "fraud_bool")
+    assert verdicts.count() == 30_001
+    (_, honest), (_, fraudulent) = tuples(verdicts.groupBy("fraud_bool").avg("fraud_score"))
+    assert honest < 0.1 < 0.5 < fraudulent
+
+
 def test_the_retrained_review_model_is_measured_and_promoted(spark, data_dir):
     found = reviews.retrain_chain(spark, data_dir).collect()
     truth = f"""SELECT review_id, aspect, label FROM ({reviews_sql.TRAINING_SET})

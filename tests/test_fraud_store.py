@@ -1,6 +1,7 @@
 """The scoring job under failures, and the upkeep of its store."""
 
 import logging
+import os
 from dataclasses import replace
 from pathlib import Path
 
@@ -8,14 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from millrace.fraud import dashboard, records, scoring, sql, summaries
-from millrace.fraud.model import FraudModel
+from millrace.fraud.model import Feature, FraudModel
 from millrace.fraud.rules import RuleSet
 from millrace.fraud.schema import MESSAGES, MODEL, RULES, TRANSACTIONS
-from millrace.fraud.store import MAIN_TABLES, FraudStore, history_table, mirror_table
+from millrace.fraud.store import MAIN_TABLES, FraudStore, history_table, mirror_tables
 from millrace.functions.times import time_range
 from millrace.sources.tables import Table
 from millrace.streaming.health import checkpoint_state
-from tests.build import NOON, data_files, frame, messages, tuples
+from tests.build import NOON, at, data_files, frame, message_rows, messages, tuples
 from tests.compare import assert_has_sql_rows, run_sql
 
 
@@ -60,14 +61,38 @@ def test_a_failed_write_fails_the_batch_and_a_restart_finishes_it(
 def test_a_mirror_outage_is_reported_and_can_be_made_up_for(
     spark, small_data_dir, job, full_sizes, tmp_path, caplog
 ):
-    mirror = mirror_table(str(tmp_path / "mirror"))
+    mirrors = mirror_tables(str(tmp_path / "mirror"))
+    down = {name: Unreachable(**vars(mirror)) for name, mirror in mirrors.items()}
     with caplog.at_level(logging.ERROR):
-        replace(job, mirror=Unreachable(**vars(mirror))).write(MESSAGES.read(spark, small_data_dir))
-    assert "missing from the mirror" in caplog.text
+        replace(job, mirrors=down).write(MESSAGES.read(spark, small_data_dir))
+    assert caplog.text.count("missing from the mirror") == 3
     assert job.store.row_counts(spark) == full_sizes
     for _ in range(2):
-        scoring.write_mirror(job.store.predictions.read(spark), mirror)
-    assert_has_sql_rows(mirror.read(spark), small_data_dir, sql.ANALYTICS_MIRROR)
+        scoring.repair_mirrors(spark, job.store, mirrors)
+    expected = {"predictions": sql.ANALYTICS_MIRROR, "rules_log": sql.RULES_LOG}
+    for name, definition in (expected | {"alerts": sql.ALERTS}).items():
+        assert_has_sql_rows(mirrors[name].read(spark), small_data_dir, definition)
+
+
+def test_a_sink_gets_raw_rows_first_and_its_failure_fails_the_batch(spark, job):
+    received = []
+
+    def sink(name, table, rows):
+        received.append((name, rows.select(*table.columns).count()))
+        if name == "fraud_rules_log":
+            raise OSError("made-up outage")
+
+    with pytest.raises(OSError):
+        replace(job, sink=sink).write(messages(spark, [{"velocity_24h": 10.0}, "no JSON"]))
+    assert received == [(f"fraud_{name}", n) for name, n in zip(MAIN_TABLES, (1, 1, 1, 2))]
+
+
+def test_the_top_features_are_stored_for_flagged_transactions_only(spark, job):
+    weights = {"income": 1.0, "customer_age": 2.0, "velocity_6h": 1.0, "velocity_4w": -1.0}
+    model = FraudModel(tuple(Feature(name, 0, 0.0, 1.0, w) for name, w in weights.items()))
+    replace(job, model=model).write(messages(spark, [dict.fromkeys(weights, 1), {"income": -1}]))
+    stored = tuples(job.store.predictions.read(spark), "top_features")
+    assert stored == [('["customer_age","income","velocity_6h"]',), ("[]",)]
 
 
 def test_a_batch_without_alerts_writes_no_alert_file(spark, job):
@@ -92,6 +117,8 @@ def test_reset_empties_the_store_and_touches_nothing_else(spark, small_data_dir,
     FraudStore.reset(spark, str(root))
     reopened = FraudStore.open(spark, str(root))
     assert reopened.row_counts(spark) == dict.fromkeys(MAIN_TABLES, 0)
+    assert job.store.census(spark).where("n_rows > 0").isEmpty()
+    assert spark.read.parquet(job.store.raw.path).isEmpty()
     assert not checkpoint_state(spark, reopened.checkpoint).exists
     assert (root / "notes.txt").exists()
     assert Path(FraudStore.reset(spark, str(tmp_path / "absent")).raw.path).is_dir()
@@ -121,12 +148,32 @@ def test_orphans_and_stored_cases(spark, job):
     case = dashboard.stored_case(spark, store, first)
     assert case.count() == 34
     violated = tuples(case.where("size(rule_ids) > 0"), "field", "value", "rule_ids")
-    assert violated == [("velocity_24h", "10.0", ["R1", "R15"])]
+    assert violated == [("velocity_24h", 10.0, ["R1", "R15"])]
     assert dashboard.stored_case(spark, store, "' OR '1' = '1").isEmpty()
     store.raw.delete_where(spark, records.source() == "a")
     assert tuples(store.orphans(spark)) == [("predictions", first, 1), ("rules_log", first, 2)]
 
 
+def test_a_late_transaction_is_looked_up_in_the_day_of_its_arrival_alone(spark, job):
+    late, other = message_rows([{"event_time": 1_000_000_000.5}, {"income": 1.0}])
+    job.write(frame(spark, MESSAGES.columns, [late, other | {"received_at": at(days=3)}]))
+    case = dashboard.stored_case(spark, job.store, "1000000000_SRC_0_0")
+    assert tuples(case.dropna(subset="value"), "field", "value") == [("event_time", 1e9 + 0.5)]
+    assert all(f"day={NOON.date()}" in path for path in case.inputFiles())
+    assert dashboard.stored_case(spark, job.store, "1000000000_SRC_0_9").inputFiles() == []
+
+
+def test_lines_of_two_export_files_get_different_ids_and_keep_them(spark, tmp_path):
+    def ids(name: str) -> list[tuple]:
+        return tuples(records.read_exports(spark, str(tmp_path / name)), "income", "txn_id")
+
+    for name in ("monday.csv", "tuesday.csv"):
+        (tmp_path / name).write_text("income\n1\n2\n3\n")
+        os.utime(tmp_path / name, (0, 0))
+    assert len({txn_id for _, txn_id in ids("monday.csv") + ids("tuesday.csv")}) == 6
+    assert ids("monday.csv") == sorted(ids("monday.csv"), key=lambda row: row[1])
+
+
 def test_rerunning_a_month_replaces_it_and_leaves_the_others(spark, small_data_dir, job, tmp_path):
     transactions = records.from_export(TRANSACTIONS.read(spark, small_data_dir))
     history = history_table(str(tmp_path / "history"))
@@ -138,6 +185,8 @@ def test_rerunning_a_month_replaces_it_and_leaves_the_others(spark, small_data_d
     assert versions == [(202509, "v1"), (202510, "v2"), (202511, "v1")]
     assert history.read(spark).count() == n_rows
     assert others.items() <= data_files(history.path).items()
+    scoring.backfill(transactions.limit(0), job.model, job.rules, history, [202510])
+    assert history.read(spark).where("yyyymm = 202510").isEmpty()
 
 
 def test_summaries_ignore_a_load_that_is_applied_again(spark, small_data_dir, job, tmp_path):

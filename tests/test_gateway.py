@@ -2,11 +2,12 @@ from pathlib import Path
 
 import pytest
 
-from millrace.gateway import reports
+from millrace.gateway import reports, sql
 from millrace.gateway.archive import Archive, Tiers, monthly_table, read_last_months
-from millrace.gateway.records import COLUMNS
+from millrace.gateway.records import COLUMNS, RECORDS
 from millrace.sources.tables import Table
 from tests.build import NOON, at, data_files, frame, tuples
+from tests.compare import assert_matches_sql
 
 
 def records(spark, *rows: dict):
@@ -71,6 +72,13 @@ def test_the_month_report_reads_three_calendar_months_only(spark, tmp_path):
     ]
 
 
+def test_the_archives_defaults_count_neither_as_a_text_nor_as_an_error(spark, data_dir, tmp_path):
+    archive = Archive(str(tmp_path))
+    archive.load(RECORDS.read(spark, data_dir))
+    report = reports.month_report(archive.last_months(spark, 3))
+    assert assert_matches_sql(report, data_dir, sql.MONTH_REPORT) > 0
+
+
 def test_duplicates(spark):
     rows = [
         {"sms_id": "s", "event_time": at(seconds=1)},

@@ -13,6 +13,7 @@ from millrace.monitoring.alert_rules import default_rules, load_rules, parse_rul
 from millrace.monitoring.logs import LINES, LogRouter, LogStore, Route
 from millrace.monitoring.offsets import offset_audit
 from millrace.monitoring.series import SAMPLES
+from millrace.monitoring.watch import AlertWatch
 from millrace.plans.small import small_frame
 from millrace.sources.topics import MESSAGE_COLUMNS
 from tests.build import NOON, at, data_files, deliver, frame, tuples, write_dataset
@@ -99,14 +100,13 @@ def test_slicing_by_the_hour_changes_nothing(spark, wild_data_dir, uncoalesced,
 def test_late_hours_revise_the_alerts_around_them(spark, wild_data_dir, tmp_path):
     samples = pq.read_table(SAMPLES.path_in(wild_data_dir)).sort_by("ts")
     fifth = samples.num_rows // 5 + 1
-    rules = default_rules("InstanceDown", "KafkaConsumerLagHigh")
-    watch = alerts.AlertWatch(str(tmp_path / "job"), rules)
+    watch = AlertWatch(str(tmp_path / "job"), default_rules())
     for parts in ((4, 0), (2,), (3, 1)):
         folder = deliver(
             tmp_path / "input", *(samples.slice(part * fifth, fifth) for part in parts)
         )
         watch.start(SAMPLES.stream_path(spark, folder)).awaitTermination()
-    assert_has_sql_rows(watch.alerts.read(spark), wild_data_dir, sql.GAUGE_ALERTS)
+    assert_has_sql_rows(watch.alerts.read(spark), wild_data_dir, sql.ALERT_HISTORY)
 
 
 def up(values: dict[int, int]) -> list[dict]:
@@ -115,7 +115,7 @@ def up(values: dict[int, int]) -> list[dict]:
 
 
 def test_a_late_sample_takes_an_alert_back(spark, tmp_path):
-    watch = alerts.AlertWatch(str(tmp_path / "job"), default_rules("InstanceDown"))
+    watch = AlertWatch(str(tmp_path / "job"), default_rules("InstanceDown"))
     for values, expected in (({-30: 0, 30: 0}, [(at(seconds=-30), at(seconds=30))]), ({0: 1}, [])):
         folder = deliver(tmp_path / "input", frame(spark, SAMPLES.columns, up(values)).toArrow())
         watch.start(SAMPLES.stream_path(spark, folder)).awaitTermination()
@@ -123,7 +123,7 @@ def test_a_late_sample_takes_an_alert_back(spark, tmp_path):
 
 
 def test_a_batch_extends_an_alert_of_days_ago_and_leaves_settled_days_alone(spark, tmp_path):
-    watch = alerts.AlertWatch(str(tmp_path / "job"), default_rules("InstanceDown"))
+    watch = AlertWatch(str(tmp_path / "job"), default_rules("InstanceDown"))
 
     def take(down_at: Iterable[int]) -> list[tuple]:
         samples = frame(spark, SAMPLES.columns, up(dict.fromkeys(down_at, 0)))
@@ -141,6 +141,30 @@ def test_a_batch_extends_an_alert_of_days_ago_and_leaves_settled_days_alone(spar
     assert untouched and data_files(f"{watch.alerts.path}/day={settled[0].date()}") == untouched
 
 
+def test_a_late_counter_sample_changes_the_step_of_a_successor_days_later(spark, tmp_path):
+    rule = replace(default_rules("RedisErrorRate")[0], window_seconds=100, threshold=5)
+    watch = AlertWatch(str(tmp_path / "job"), [replace(rule, hold_seconds=60)])
+
+    def take(*samples: tuple) -> list[tuple]:
+        series = {"metric": rule.metric, "job": "job", "instance": "a"}
+        rows = [{**series, "ts": time, "value": float(value)} for time, value in samples]
+        folder = deliver(tmp_path / "input", frame(spark, SAMPLES.columns, rows).toArrow())
+        watch.start(SAMPLES.stream_path(spark, folder)).awaitTermination()
+        return tuples(watch.alerts.read(spark), "started_at", "fired_at", "last_at")
+
+    # A first sample has no step. Its predecessor gives it 1000, or 10 a second for 100 seconds.
+    assert take(*((at(seconds=second), 1000) for second in (-30, 30, 60, 90))) == []
+    assert take((at(days=-9), 0)) == [(at(seconds=-30), at(seconds=30), at(seconds=60))]
+    assert take((at(seconds=65), 1000)) == [(at(seconds=-30), at(seconds=30), at(seconds=65))]
+    assert take((at(days=-4), 990)) == []
+
+
+def test_availability_counts_each_scrape_once(spark, tmp_path):
+    write_dataset(tmp_path, SAMPLES, up({0: 1, 15: 0, 30: 1, 45: 1}) * 2)
+    (row,) = tuples(queries.availability(spark, str(tmp_path)))
+    assert row[:5] == ("job", "a", 4, 1, 0.75)
+
+
 def test_one_absurd_sample_does_not_drown_the_steps_after_it(spark):
     counter = {"metric": "sms_published_total", "job": "job", "instance": "a"}
     values = {second: 1e300 if second == 15 else min(second, 900) for second in range(0, 1500, 15)}
@@ -150,15 +174,15 @@ def test_one_absurd_sample_does_not_drown_the_steps_after_it(spark):
     assert tuples(fired, "started_at") == [(at(seconds=900 + 180),)]
 
 
-def test_rules_come_from_a_file_and_a_rerun_only_extends_the_history(spark, tmp_path):
+def test_rules_come_from_a_file_and_a_rerun_leaves_one_row_per_episode(spark, tmp_path):
     (tmp_path / "rules.toml").write_text(
         '[[rule]]\nalert = "Flat"\nsignal = "value"\nmetric = "up"\ncomparison = "<"\n'
         'threshold = 0.5\nhold_seconds = 10\nseverity = "page"\nsummary = "{instance}/{topic}!"\n'
     )
     rules = load_rules(spark, str(tmp_path / "rules.toml"))
     history = alerts.history_table(str(tmp_path / "history"))
-    for values in ({0: 0, 10: 0}, {0: 0, 10: 0, 20: 0}):
-        alerts.record(alerts.evaluate(frame(spark, SAMPLES.columns, up(values)), rules), history)
+    for values in ({0: 0, 10: 0}, {0: 0, 10: 0, 20: 0}, {-5: 0, 0: 0, 10: 0, 20: 0}, {999: 1}):
+        alerts.record(frame(spark, SAMPLES.columns, up(values)), rules, history)
     found = tuples(history.read(spark), "alert", "last_at", "severity", "summary")
     assert found == [("Flat", at(seconds=20), "page", "a/!")]
 
@@ -175,8 +199,6 @@ def test_a_broken_rule_is_refused(change):
 def test_unusable_rule_sets_are_refused():
     with pytest.raises(ValueError):
         parse_rules("")
-    with pytest.raises(ValueError, match="RedisErrorRate"):
-        alerts.AlertWatch("anywhere", default_rules("RedisErrorRate"))
 
 
 def test_histogram_quantiles(spark):

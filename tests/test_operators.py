@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from millrace.operators import groups, ranking
 from millrace.operators.components import connected_components
-from millrace.operators.totals import LOADS_COLUMN, RunningTotals
+from millrace.operators.joins import salted_join
+from millrace.operators.totals import RunningTotals
 from millrace.plans.small import small_frame
-from millrace.sources.tables import Table, by_hash
-from tests.build import at, tuples
+from tests.build import at, data_files, tuples
 
 
 @pytest.fixture(scope="module")
@@ -96,14 +96,24 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark, uncoalesced, s
     assert tuples(found) == sorted((node, root) for node, root in least.items() if node != root)
 
 
-def test_running_totals_count_each_load_once_in_any_order(spark, tmp_path):
-    columns = {"key": "string", "n": "bigint", "top": "int", **LOADS_COLUMN}
-    table = Table(str(tmp_path), columns, ("key",), by_hash("key", 2))
-    totals = RunningTotals(table, sums=("n",), maxima=("top",))
-    loads = {"may": [("a", 1, 5), ("b", 2, 1)], "june": [("a", 10, 3), ("c", 1, 1)], "july": []}
-    for name in ("june", "may", "june", "july", "may"):
-        totals.add(name, small_frame(spark, loads[name], "key string, n bigint, top int"))
-    assert tuples(table.read(spark), "key", "n", "top") == [("a", 11, 5), ("b", 2, 1), ("c", 1, 1)]
+def test_running_totals_count_each_load_once_and_rewrite_only_when_they_fold(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("millrace.operators.totals.LOADS_PER_FOLD", 3)
+    totals = RunningTotals(str(tmp_path), {"key": "string"}, {"n": "bigint"}, {"top": "int"})
+    loads = {"may": [("a", 1, 5), ("b", 2, 1)], "june": [("a", 10, 3)], "july": []}
+    loads["august"] = [("c", 1, 1)]
+
+    def add(*names: str) -> dict:
+        for name in names:
+            totals.add(name, small_frame(spark, loads[name], "key string, n bigint, top int"))
+        return data_files(tmp_path)
+
+    assert add("june").items() < add("may", "june", "july").items()
+    add("august", "may")
+    expected = [("a", 11, 5), ("b", 2, 1), ("c", 1, 1)]
+    assert tuples(totals.read(spark)) == tuples(totals.table.read(spark), "key", "n", "top")
+    assert tuples(totals.read(spark)) == expected
 
 
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, uncoalesced):

@@ -11,9 +11,10 @@ from millrace.operators import matching
 from millrace.plans import lineage
 from millrace.plans.concurrent import side_by_side
 from millrace.plans.small import small_frame
-from millrace.sources import tables, topics
+from millrace.sources import files, tables, topics
 from millrace.sources.csv_files import read_csv, write_csv
 from millrace.sources.databases import URL_SETTING, Database, DatabaseTable
+from millrace.sources.datasets import ddl
 from millrace.sources.tables import Table, by_day
 from tests.build import NOON, at, data_files, tuples
 
@@ -125,11 +126,70 @@ def test_delete_rewrites_only_the_partitions_that_lose_rows(spark, table):
     assert untouched.items() <= data_files(table.path).items()
 
 
-def test_replace_extent_keeps_the_rest_of_a_partition(spark, table):
-    table.append(rows(spark, (1, 0, "a"), (2, 1, "b"), (3, 2, "c")))
-    extent = table.extent(rows(spark, (0, 1, "")))
-    table.replace_extent(rows(spark, (9, 1, "new")), extent)
-    assert tuples(table.read(spark), "id") == [(1,), (3,), (9,)]
+class DiesInMidCommit(Table):
+    """Stops an overwrite where a kill hurts most: the old files gone, the new ones not yet in."""
+
+    def _write(self, laid_out, mode, path=None) -> None:
+        for name in data_files(self.path):
+            if name.startswith(f"day={NOON.date()}"):
+                Path(self.path, name).unlink()
+        raise OSError("made-up kill")
+
+
+@pytest.mark.parametrize("same_run", [True, False])
+def test_a_rewrite_that_dies_in_mid_commit_loses_no_row(spark, table, monkeypatch, same_run):
+    table.append(rows(spark, (1, 0, "x"), (2, 1, "kept"), (3, 24, "x"), (4, 48, "kept")))
+    with pytest.raises(OSError, match="made-up kill"):
+        DiesInMidCommit(**vars(table)).delete_where(spark, F.col("text") == "x")
+    if not same_run:
+        monkeypatch.setattr(files, "_working_folders", set())
+    assert tuples(table.read(spark), "id") == [(2,), (4,)]
+    assert table.delete_where(spark, F.col("text") == "x") == 0
+    table.insert_new(rows(spark, (2, 1, "again"), (5, 1, "new")))
+    expected = [(2, "kept"), (4, "kept"), (5, "new")]
+    assert tuples(table.read(spark), "id", "text") == expected
+    assert tuples(spark.read.parquet(table.path), "id", "text") == expected
+
+
+def test_a_compaction_that_dies_can_be_rerun_and_then_has_nothing_to_do(spark, table):
+    for first in range(0, 1200, 100):
+        table.append(rows(spark, *((key, 0, f"text {key}") for key in range(first, first + 100))))
+    with pytest.raises(OSError, match="made-up kill"):
+        DiesInMidCommit(**vars(table)).compact(spark, target_bytes=9000)
+    table.compact(spark, target_bytes=9000)
+    (sizes,), compacted = table.file_sizes(spark).values(), data_files(table.path)
+    assert 1 < len(sizes) < 12 and sorted(sizes)[1] >= 9000 / 4
+    assert tuples(table.read(spark), "id") == [(key,) for key in range(1200)]
+    table.compact(spark, target_bytes=9000)
+    assert data_files(table.path) == compacted
+
+
+def test_the_files_that_a_batch_opens_do_not_grow_with_the_batches_before_it(spark, table):
+    def batch(*seconds: int):
+        return small_frame(spark, [(n, at(seconds=n), "") for n in seconds], ddl(COLUMNS))
+
+    opened = []
+    for number in range(8):
+        # Each batch repeats the last row of the one before.
+        load = batch(10 * number, 10 * number + 10)
+        opened.append(len(table.read_extent(spark, table.extent(load)).inputFiles()))
+        table.insert_new(load.coalesce(1))
+    assert opened[-1] == opened[2] <= 3
+    table.insert_new(batch(30, 35, 3600, 7200, 10_800))
+    table.insert_new(batch(35, 7200))
+    assert table.read(spark).count() == 13
+
+
+def test_an_extent_over_many_days_still_leaves_out_its_widest_gaps(spark, table):
+    extent = table.extent(rows(spark, *((n, 24 * n * n, "") for n in range(100))))
+    ranges = extent.ranges()
+    assert len(ranges) == tables.MAX_TIME_RANGES and ranges[-1][0] == ranges[-1][1]
+
+
+def test_only_working_folders_of_this_run_are_removed(spark, tmp_path):
+    own = files.make_working_folder(spark, f"{tmp_path}/work-")
+    assert not files.release(spark, str(tmp_path)) and Path(own).exists()
+    assert files.release(spark, own) and not Path(own).exists()
 
 
 def test_files_are_sorted(spark, table):
@@ -162,7 +222,7 @@ def test_paced_sending_keeps_order_and_rate(spark):
         def __init__(self):
             self.waves = []
 
-        def send(self, wave):
+        def send(self, wave, after):
             self.waves.append((time.monotonic(), sorted(row.id for row in wave.collect())))
 
     topic = Recorder()
@@ -171,6 +231,22 @@ def test_paced_sending_keeps_order_and_rate(spark):
     assert topic.waves[-1][0] - topic.waves[0][0] >= 1.9
 
 
+def test_paced_sending_scans_the_topic_once(spark, tmp_path):
+    scans = []
+
+    class Counting(topics.FolderTopic):
+        def read(self, spark):
+            scans.append(self.path)
+            return super().read(spark)
+
+    topic = Counting(str(tmp_path / "topic"))
+    payloads = spark.range(300).selectExpr("id", "string(id) AS payload")
+    topic.send(payloads)
+    topics.send_paced(payloads, topic, "id", per_second=100)
+    assert len(scans) == 1
+    assert topic.read(spark).select("shard", "log_offset").distinct().count() == 600
+
+
 def test_kafka_addresses_and_records(spark):
     topic = topics.open_topic("kafka://a:9092,b:9092/orders?startingOffsets=latest")
     options = topic.reader_options(spark)
@@ -209,7 +285,7 @@ def test_a_failed_database_write_is_raised_and_adds_nothing(spark, database_tabl
 
 def test_a_stored_table_is_exported_with_its_key_and_its_nulls(spark, table, database):
     target = DatabaseTable.like(replace(table, key=("id", "at")), database, "copy")
-    load = rows(spark, (1, 0, "a"), (1, 30, None))
+    load = rows(spark, (1, 0, "dài " * 50_000), (1, 30, None))
     for _ in range(2):
         target.export(load)
     assert tuples(target.read(spark)) == tuples(load)

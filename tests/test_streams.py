@@ -1,5 +1,7 @@
 """Every stream gives its defined result whatever the order, the batches and the stops."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -9,17 +11,28 @@ from millrace.fraud.live import LiveProfiles, MinuteTrend, ResendFilter
 from millrace.fraud.model import FraudModel
 from millrace.fraud.rules import RuleSet
 from millrace.fraud.schema import MESSAGES, MODEL, RULES, TRANSACTIONS
-from millrace.fraud.store import FraudStore, mirror_table
+from millrace.fraud.store import FraudStore, mirror_tables
 from millrace.monitoring import sql as monitoring_sql
 from millrace.monitoring.alert_rules import default_rules
-from millrace.monitoring.alerts import AlertWatch
 from millrace.monitoring.logs import LINES, LogStore, Route
 from millrace.monitoring.series import SAMPLES
+from millrace.monitoring.watch import AlertWatch
+from millrace.operators.joins import salted_join
+from millrace.plans.small import small_frame
+from millrace.reviews import model as review_model
 from millrace.reviews import schema as review_schema
 from millrace.reviews import sql as reviews_sql
 from millrace.reviews.keywords import KeywordClassifier
 from millrace.reviews.live import SentimentJob, SentimentTrend
-from millrace.streaming.health import checkpoint_state, offset_backlog, progress_report
+from millrace.reviews.messages import reviews_in
+from millrace.streaming import summaries
+from millrace.streaming.health import (
+    checkpoint_state,
+    follow,
+    offset_backlog,
+    progress_report,
+    progress_table,
+)
 from millrace.traffic import frames
 from millrace.traffic import sql as traffic_sql
 from millrace.traffic.counting import CountingJob, TrafficTrend
@@ -57,8 +70,8 @@ def replay(spark, data_dir, tmp_path):
 
 def test_fraud_scoring(spark, data_dir, replay, folder, model, tmp_path):
     rules = RuleSet.load(spark, RULES.path_in(data_dir))
-    store, mirror = FraudStore.open(spark, folder), mirror_table(str(tmp_path / "mirror"))
-    replay(MESSAGES, scoring.ScoringJob(store, model, rules, mirror).start)
+    store, mirrors = FraudStore.open(spark, folder), mirror_tables(str(tmp_path / "mirror"))
+    replay(MESSAGES, scoring.ScoringJob(store, model, rules, mirrors).start)
     for table, sql in {
         store.raw.path: f"{fraud_sql.LIVE} {fraud_sql.RAW_ROWS}",
         store.predictions.path: fraud_sql.PREDICTIONS,
@@ -66,7 +79,9 @@ def test_fraud_scoring(spark, data_dir, replay, folder, model, tmp_path):
         store.rules_log.path: fraud_sql.RULES_LOG,
         store.alerts.path: fraud_sql.ALERTS,
         store.dead_letters.path: fraud_sql.DEAD_LETTERS,
-        mirror.path: fraud_sql.ANALYTICS_MIRROR,
+        mirrors["predictions"].path: fraud_sql.ANALYTICS_MIRROR,
+        mirrors["rules_log"].path: fraud_sql.RULES_LOG,
+        mirrors["alerts"].path: fraud_sql.ALERTS,
     }.items():
         assert_has_sql_rows(spark.read.parquet(table), data_dir, sql)
 
@@ -101,12 +116,9 @@ def test_fraud_resends(spark, data_dir, replay, folder):
 
 def test_fraud_profiles_also_after_compaction(spark, data_dir, replay, folder, model):
     job = LiveProfiles(folder)
-
-    def start(rows):
-        job.start_scoring(rows, model).awaitTermination()
-        return job.start_profiles(spark)
-
-    replay(TRANSACTIONS, start)
+    replay(TRANSACTIONS, lambda rows: job.catch_up(rows, model))
+    # The profiles were published once for each of the three batches of input.
+    assert checkpoint_state(spark, f"{folder}/checkpoints/profiles").last_committed == 2
     assert_has_sql_rows(job.profiles.current(spark), data_dir, fraud_sql.LIVE_USER_PROFILES)
     job.profiles.compact(spark)
     assert_has_sql_rows(job.profiles.table.read(spark), data_dir, fraud_sql.LIVE_USER_PROFILES)
@@ -140,10 +152,28 @@ def test_review_results(spark, data_dir, replay, folder):
     assert results.where("processed_at IS NULL").isEmpty()
 
 
-def test_review_trend(spark, data_dir, replay, folder):
+def test_a_model_with_a_hot_cue_gives_the_same_without_broadcasts(
+    spark, data_dir, replay, folder, monkeypatch
+):
+    cues = [(".", "Price_positive", 0.9), ("tot", "General_positive", 0.85)]
+    columns = "term string, verdict string, reliability double"
+    trained = review_model.TermModel("m", small_frame(spark, cues, columns).hint("merge"))
+    reviews = reviews_in(review_schema.MESSAGES.read(spark, data_dir)).distinct()
+    shown = "shard", "log_offset", "aspect", "sentiment"
+    expected = tuples(trained.judge(reviews, shown[:2]), *shown)
+    monkeypatch.setattr(review_model, "MAX_BROADCAST_CUES", 0)
+    monkeypatch.setattr(review_model, "salted_join", partial(salted_join, rows_per_salt=20))
+    job = SentimentJob(folder)
+    replay(review_schema.MESSAGES, lambda rows: job.start(rows, trained))
+    assert tuples(job.results.read(spark), *shown) == expected
+
+
+def test_review_trend_drops_outdated_revisions(spark, data_dir, replay, folder, monkeypatch):
+    monkeypatch.setattr(summaries, "BATCHES_PER_TIDYING", 3)
     job = SentimentTrend(folder)
     replay(review_schema.MESSAGES, lambda rows: job.start(rows, KeywordClassifier()))
     assert_has_sql_rows(job.trend.current(spark), data_dir, reviews_sql.MINUTE_TREND)
+    assert_has_sql_rows(job.trend.summary.table.read(spark), data_dir, reviews_sql.MINUTE_TREND)
 
 
 def test_vehicle_counts(spark, data_dir, replay, folder):
@@ -168,10 +198,10 @@ def test_log_shipping(spark, data_dir, replay, folder):
     assert_has_sql_rows(store.table.read(spark), data_dir, monitoring_sql.SHIPPED_LINES)
 
 
-def test_gauge_alerts(spark, data_dir, replay, folder):
-    watch = AlertWatch(folder, default_rules("InstanceDown", "KafkaConsumerLagHigh"))
+def test_all_ten_alert_rules(spark, data_dir, replay, folder):
+    watch = AlertWatch(folder, default_rules())
     replay(SAMPLES, watch.start)
-    assert_has_sql_rows(watch.alerts.read(spark), data_dir, monitoring_sql.GAUGE_ALERTS)
+    assert_has_sql_rows(watch.alerts.read(spark), data_dir, monitoring_sql.ALERT_HISTORY)
 
 
 def test_a_restart_without_new_input_writes_nothing(spark, small_data_dir, folder):
@@ -187,9 +217,15 @@ def test_progress_report_shows_the_backlog_shrink(spark, small_data_dir, folder,
     first, second = (part.num_rows for part in parts)
     job = CountingJob(folder)
     before = checkpoint_state(spark, job.checkpoint)
-    query = job.start(frames.MESSAGES.stream_path(spark, deliver(tmp_path / "input", *parts), 1))
-    query.awaitTermination()
-    report = progress_report(spark, query, job.checkpoint, first + second)
+    stream = frames.MESSAGES.stream_path(spark, deliver(tmp_path / "in put", *parts), 1)
+    recorded = progress_table(str(tmp_path / "progress"))
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        for batch_no in follow(spark, lambda: job.start(stream), recorded):
+            assert recorded.read(spark).count() == batch_no + 1
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    report = progress_report(spark, recorded, job.checkpoint)
     found = tuples(report, "batch_id", "n_rows", "backlog_rows", "committed")
     assert found in (
         [(0, first, second, True), (1, second, 0, True)],

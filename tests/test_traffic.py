@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.plans.small import small_frame
-from millrace.traffic import feeds, frames, pixels, queries, sql
+from millrace.traffic import feeds, frames, queries, sql
 from millrace.traffic.counting import VehicleCounter
 from tests.build import message_rows, messages, tuples, write_dataset
 from tests.compare import assert_matches_sql
@@ -30,6 +30,7 @@ ENCODED = base64.b64encode(grey_map([[7, 7]])).decode()
 STATUS = [
     (sent(ROAD), "ok"),
     (sent(grey_map([[10]])), "ok"),
+    (sent(b"P5\n" + b"0" * 90 + b"1 1\n255\n."), "ok"),
     (sent(ROAD + b"\0"), "bad_image"),
     (sent(ROAD[:-1]), "bad_image"),
     (sent(b"P5\n0 0\n255\n"), "bad_image"),
@@ -94,24 +95,3 @@ def test_feeds_are_merged_and_an_absent_one_is_reported(spark, tmp_path, caplog)
     assert read_back == [(0, expected), (2, expected)]
     with pytest.raises(FileNotFoundError):
         feeds.read_feeds(spark, paths[1:2])
-
-
-def test_overlapping_candidates_of_one_class_are_one_object():
-    candidates = [
-        (10, 10, 8, 8, 0.6, 0.0),
-        (10.5, 10, 8, 8, 0.9, 0.0),
-        (10, 10, 8, 8, 0.0, 0.5),
-        (40, 10, 8, 8, 0.3, 0.0),
-        (70, 10, 8, 8, 0.2, 0.1),
-    ]
-    assert pixels.found_classes(np.array(candidates).T, 0.25, 0.7) == [0, 1, 0]
-    assert pixels.found_classes(np.zeros((6, 3)), 0.25, 0.7) == []
-
-
-def test_pictures_are_fitted_to_the_network():
-    picture = pixels.decode_picture(grey_map([[0, 255], [51, 102]]))
-    fitted = pixels.network_input(picture, (4, 6))
-    assert fitted.shape == (1, 3, 4, 6) and fitted.dtype == np.float32
-    assert (fitted[0, 1, 0] * 255).round().tolist() == [0, 0, 255, 255, 114, 114]
-    assert pixels.network_input(np.zeros((720, 1280, 3)), None).shape == (1, 3, 384, 640)
-    assert [pixels.decode_picture(data) for data in (b"", b"junk", ROAD[:-1])] == [None] * 3
