@@ -12,7 +12,7 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import documents, runs_python
 
 LONG = "the same opening " * 50_000
-TEXTS = ["a b", "a \t\r\n b", "a\vb", " a b", "A b", "a b", None, "", " ", "\n\n", "é"]
+TEXTS = ["a b", "a \t\r\n b", "a\vb", " a b", "A b", "a\xa0b", None, "", " ", "\n\n", "é"]
 TEXTS += [LONG + "x", LONG + "y", LONG + "x", *["hot"] * 300, *["hot  too", "hot too"] * 20]
 ROWS = [*enumerate(TEXTS, start=-3), (0, "a b"), (-3, "a b"), (None, "hot"), (None, "alone")]
 
