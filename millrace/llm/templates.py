@@ -40,7 +40,7 @@ def spaced_tokens(text: Column) -> Column:
 
 
 def literal_form(spaced: Column) -> Column:
-    """The tokens as an array, in upper case, which also folds the letters that lower case splits."""
+    """The tokens as an array, in upper case, which unlike lower case makes ß equal to ss."""
     return F.split(F.upper(F.ltrim(spaced)), " ")
 
 

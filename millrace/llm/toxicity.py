@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.expressions import or_empty
 from millrace.llm.joins import without
+from millrace.llm.minhash import Similarity
 from millrace.llm.sampling import bounded_sample
 from millrace.llm.segments import ExtremeValues, maximal_segments
 from millrace.llm.tasks import map_rows
@@ -96,20 +97,18 @@ def fit_toxicity(
     """A model from at most `max_examples` documents that `labels` (doc_id, toxic) mark 0 or 1.
 
     It has at most `max_cues` cues. Chance and the curve are fitted on scores from lexicons that
-    have not seen the scored document. Other labels and null ids are ignored. A text that is
-    labelled repeatedly counts once, as toxic if it ever is. Without examples of both classes
-    there are no cues, and every text scores 0.
+    have not seen the scored document. Other labels, null ids and blank texts are ignored. A text
+    that is labelled repeatedly counts once, as toxic if it ever is. Without examples of both
+    classes there are no cues, and every text scores 0.
     """
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     doc_id = F.col("doc_id").cast("long")
     chosen = bounded_sample(usable.select(doc_id, "toxic"), "doc_id", max_examples)
     texts = matching(documents.select(doc_id, or_empty("text")), chosen, ["doc_id"], max_examples)
-    examples = materialize(
-        texts.join(chosen, "doc_id")
-        .groupBy("text")
-        .agg(F.max("toxic").cast("int").alias("toxic"))
-        .withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS)))
-    )
+    labelled = texts.join(chosen, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    fold = F.pmod(F.hash("text"), F.lit(_FOLDS)).alias("fold")
+    distinct = _without_near_copies(materialize(labelled))
+    examples = materialize(distinct.select("text", F.col("toxic").cast("int"), fold))
     counts, sizes = _cue_counts(examples, max_cues)
     unseen = [_lexicon(counts, sizes, np.arange(_FOLDS) != fold) for fold in range(_FOLDS)]
     scanned = _scan_unseen(examples, unseen)
@@ -174,6 +173,25 @@ def _located(text: str, segments: list[tuple]) -> list[tuple]:
     return [(words[start][0], words[end - 1][1], *rest) for start, end, *rest in segments]
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """The examples that come first in each of their MinHash buckets.
+
+    Otherwise every rare word of a toxic text that is copied with small changes would be a cue.
+    """
+    rough = Similarity(bands=8, band_hashes=4)
+
+    def buckets(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for digest, text in rows:
+            keys = np.frombuffer(rough.sketch(text.encode())[2] or b"", np.int64)
+            yield from ((digest, band, key) for band, key in enumerate(keys.tolist()))
+
+    keyed = examples.withColumn("digest", F.xxhash64("text"))
+    banded = map_rows(keyed.select("digest", "text"), buckets, "digest long, band int, key long")
+    firsts = banded.groupBy("band", "key").agg(F.min("digest").alias("digest"))
+    always_first = firsts.groupBy("digest").count().where(F.col("count") == rough.bands)
+    return keyed.join(always_first, "digest", "left_semi")
+
+
 def _count_words(examples: Iterator[tuple]) -> Iterator[tuple]:
     """A word counts once per document, so that one ranting text cannot make it a cue."""
     for piece in batched(examples, _DOCUMENTS_PER_COUNT):

@@ -11,7 +11,8 @@ from millrace.plans.small import small_frame
 from tests.build import tuples
 from tests.llm.corpus import runs_python, with_clashing_columns
 
-PIECES = ["<s>", "</s>", "<|says|>", "[INST]", "[/INST]", "<", "[", "\\", "/s>", "\n", "😀", "\ufeff"]
+PIECES = ["<s>", "</s>", "<|says|>", "[INST]", "[/INST]", "<", "[", "\\", "/s>"]
+PIECES += ["\n", "😀", "\ufeff"]
 
 
 def tree(spark, rows):

@@ -37,7 +37,7 @@ def test_targets_are_reshared_and_met_to_half_a_document(spark, uncoalesced):
     counts = {"B": 3, "a": 300, "b": 60, "z": 40, "é": 9, "\U0001f600": 1, None: 25}
     sources = [source for source, n in counts.items() for _ in range(n)]
     rows = [(n, source, prose(chance, chance.randint(1, 40))) for n, source in enumerate(sources)]
-    rows += [(-1, "a", None), (-2, "a", " \t\n"), (-3, "b", "one word\x1c")]
+    rows += [(-1, "a", None), (-2, "a", " \t\n"), (-3, "b", "one\xa0word\x1c")]
     docs, sizes = corpus(spark, rows), Counter()
     for _, source, text in rows:
         sizes[source] += len((text or "").encode().split())
