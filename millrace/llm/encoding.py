@@ -4,23 +4,45 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Sequence
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MAX_TOKENIZER_BYTES = 64 * 1024 * 1024
-_REMEMBERED_WORDS = 700_000
-_LONGEST_REMEMBERED = 64
-_PROBE = "It's  a test,\n\tof 12 Wörter \u0301 (and\r\nspaces). "
+
+# A tokenizer needs about a hundred times the memory of the text it is given.
+_BYTES_PER_CALL = 256 * 1024
+_BYTES_PER_SENTENCE = 4096
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 500_000, 64
+# Latin, Greek or Cyrillic letters that stay one letter in lower case, and any punctuation after.
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-Ωα-ωЀ-џ]+)(?P<stop>[.,;:!?]*)$"
+_PROBE = "It's  a Test,\n\tof 12 WÖRTER?! \u0301 (and\r\nspaces). ".encode()
+
+
+def in_pieces(items: Iterable, limit: int, size: Callable[[object], int] = len) -> Iterator[list]:
+    """`items` in lists that each end as soon as their sizes reach `limit`."""
+    piece, filled = [], 0
+    for item in items:
+        piece.append(item)
+        filled += size(item) + 1
+        if filled >= limit:
+            yield piece
+            piece, filled = [], 0
+    if piece:
+        yield piece
 
 
 class Encoder:
     """A tokenizer file of the `tokenizers` library, applied to whole texts without special tokens.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands. With `by_word`
-    a frequent word is then encoded only once, which is several times faster and changes no id.
+    `by_word` is for a tokenizer that lowers case, drops white space, cuts punctuation from letters
+    and marks the end of each word. It gives a word the same ids wherever it stands, so each
+    distinct word is encoded only once, which is several times faster and changes no id.
     """
 
     def __init__(self, path: str, by_word: bool = False):
@@ -29,29 +51,65 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        vocabulary = self._tokenizer.get_vocab()
+        self.n_ids = max(vocabulary.values()) + 1
+        self.type_code = "H" if self.n_ids <= 2**16 else "I"
+
         self._by_word = by_word
         self._known: dict[bytes, bytes] = {}
-        self.n_ids = max(self._tokenizer.get_vocab().values()) + 1
-        self.type_code = "H" if self.n_ids <= 2**16 else "I"
-        if self.encode([_PROBE.encode()]) != self._encode_each([_PROBE.encode()]):
+        self._ends_word = np.zeros(self.n_ids, bool)
+        if mark := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(mark)]] = True
+        if self.encode([_PROBE]) != self._encode_each([_PROBE]):
             raise ValueError(f"this tokenizer cannot be applied word by word: {path}")
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, packed as `type_code` says."""
         if not self._by_word:
             return self._encode_each(texts)
-        known, split = self._known, [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(known))
-        known.update(zip(new, self._encode_each(new)))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(known) > _REMEMBERED_WORDS or len(word) > _LONGEST_REMEMBERED:
-                del known[word]
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = split.flatten().dictionary_encode()
+        letters, stops = pc.extract_regex(words.dictionary, _PLAIN_WORD).flatten()
+        ids = pc.binary_join_element_wise(
+            self._looked_up(pc.ascii_lower(letters), self._encode_plain),
+            self._looked_up(pc.coalesce(stops, words.dictionary), self._encode_each),
+            b"",
+            null_handling="replace",
+        )
+        per_text = pa.ListArray.from_arrays(split.offsets, ids.take(words.indices))
+        return pc.binary_join(per_text, b"").to_pylist()
+
+    def _looked_up(self, parts: pa.Array, encode: Callable[[list], list]) -> pa.Array:
+        """The ids of `parts`, of which only the distinct new ones are encoded."""
+        known, coded = self._known, parts.dictionary_encode()
+        distinct = coded.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        new = [part for part in distinct if part not in known]
+        known.update(zip(new, encode(new)))
+        ids = pa.array([known[part] for part in distinct], pa.binary())
+        for part in reversed(new):
+            if len(known) > _REMEMBERED_WORDS or len(part) > _LONGEST_REMEMBERED:
+                del known[part]
+        return ids.take(coded.indices)
+
+    def _encode_plain(self, words: list[bytes]) -> list[bytes]:
+        """Words are encoded many at a time, as one text whose ids are cut at the word ends."""
+        encoded = []
+        for sentence in in_pieces(words, _BYTES_PER_SENTENCE):
+            (packed,) = self._encode_each([b" ".join(sentence)])
+            ids = np.frombuffer(packed, self.type_code)
+            ends = ((np.flatnonzero(self._ends_word[ids]) + 1) * ids.itemsize).tolist()
+            if len(ends) == len(sentence):
+                encoded += (packed[start:end] for start, end in pairwise([0, *ends]))
+            else:
+                encoded += self._encode_each(sentence)
         return encoded
 
     def _encode_each(self, texts: Sequence[bytes]) -> list[bytes]:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [array(self.type_code, encoding.ids).tobytes() for encoding in encodings]
+        decoded = (text.decode(errors="replace") for text in texts)
+        return [
+            array(self.type_code, encoding.ids).tobytes()
+            for piece in in_pieces(decoded, _BYTES_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(piece, add_special_tokens=False)
+        ]

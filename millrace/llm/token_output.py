@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.encoding import Encoder
+from millrace.llm.encoding import Encoder, in_pieces
 from millrace.llm.expressions import or_empty
 from millrace.llm.tasks import map_rows
 from millrace.llm.token_shards import Layout, Shard, write_shard
@@ -20,7 +20,7 @@ from millrace.sources import files
 
 _MANIFEST = "manifest"
 _SHARD_COLUMNS = "shard int, file string, n_documents long, n_tokens long, n_sequences long"
-_TEXT_BYTES_AT_ONCE = 512 * 1024
+_BYTES_AT_ONCE, _BYTES_PER_ROW = 8 * 1024 * 1024, 128
 
 
 def write_tokens(
@@ -89,20 +89,7 @@ def _encoded(
     rows: Iterator[tuple], encoder: Encoder, end_id: int
 ) -> Iterator[tuple[int | None, np.ndarray]]:
     ending = np.array([end_id], encoder.type_code).tobytes()
-    for piece in _in_pieces(rows):
+    for piece in in_pieces(rows, _BYTES_AT_ONCE, lambda row: _BYTES_PER_ROW + len(row[1])):
         doc_ids, texts = zip(*piece)
         for doc_id, ids in zip(doc_ids, encoder.encode(texts)):
             yield doc_id, np.frombuffer(ids + ending, encoder.type_code)
-
-
-def _in_pieces(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
-    """Rows (id, text) in lists of bounded size, because a tokenizer needs many times as much."""
-    piece, size = [], 0
-    for row in rows:
-        piece.append(row)
-        size += len(row[1]) + 1
-        if size >= _TEXT_BYTES_AT_ONCE:
-            yield piece
-            piece, size = [], 0
-    if piece:
-        yield piece

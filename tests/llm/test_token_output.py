@@ -17,7 +17,8 @@ from millrace.llm.token_shards import Layout, Shard
 from tests.build import tuples
 from tests.llm.corpus import documents, prose
 
-PIECES = [*" \t\n\v\f\r\x1c\x85 ́'.7Σİé😀", "s", "word", "<|endoftext|>", '"']
+PIECES = [*" \t\n\v\f\r\x1c\x85\xa0\u0301'.7Σİé😀", "s", "Word", "ÀΣž", "J", "\u030c", "!?"]
+PIECES += ["<|endoftext|>", "<|ENDOFTEXT|>", '"', " ", " "]
 
 
 def tokenizer_file(name: str = queries.TOKENIZER_FILE) -> str:
