@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from millrace.functions.values import cleaned_sql
 # A name that no sender can know, so no payload can forge what is wrapped around it.
 _SEAL = f"s{uuid.uuid4().hex}"
 _STRING = r"""r'("(?:[^"\\]++|\\.)*+)"'"""
+_MARKED_STRING = r"""r'("(?:[^"\\~]++|\\.|~(?!"))*+)~"'"""
 
 
 def json_object(text: str, members: Mapping[str, str], allow_nan: bool = True) -> Column:
@@ -21,25 +22,19 @@ def json_object(text: str, members: Mapping[str, str], allow_nan: bool = True) -
     A member that is absent or of the wrong type is null and leaves the others intact. Of a
     repeated name the last value counts.
 
-    Nearly every text is settled by one parse. After an error, though, `from_json` carries on
-    without telling a wrong type from broken syntax, and keeps the earlier value of a repeated
-    name. It also takes `INF` for a number. Only texts with such signs are looked at again.
+    Nearly every text is settled by one strict parse. After an error, though, `from_json` carries
+    on without telling a wrong type from broken syntax, and keeps the earlier value of a repeated
+    name; with NaN it would also allow `INF`. So only a text with an error is looked at again.
     """
-    quoted = [f"startswith(o.`{name}`, '\"')" for name, kind in members.items() if kind == "string"]
-    odd_number = f"(contains({text}, 'INF') OR contains({text}, '+Inf'))"
-    suspect = " OR ".join(["p.failed IS NOT NULL", odd_number, *quoted])
-
-    syntax = _once(_sealed(text, {}, allow_nan), "v", f"v.failed IS NULL AND {_is_whole('v')}")
+    syntax = _once(_sealed(text, {}, allow_nan), "v", _is_whole("v"))
     sound = f"{syntax} AND regexp_replace({text}, {_STRING}, '') NOT RLIKE 'INF|[+]Inf'"
     # With a mark at the end of every string, a member's text tells a string from any other value.
     marked = f"regexp_replace({text}, {_STRING}, '$1~\"')"
     as_texts = _sealed(marked, {f"{name}~": "string" for name in members}, allow_nan)
-    exact = _once(f"get({as_texts}.{_SEAL}, 0)", "t", _struct(members, _exact_member))
-
-    plain = _struct(members, lambda name, kind: f"o.`{name}`")
-    chosen = _once(f"p.{_SEAL}[0]", "o", f"IF({suspect}, IF({sound}, {exact}, NULL), {plain})")
-    whole = f"IF({_is_whole('p')}, {chosen}, NULL)"
-    return F.expr(_once(_sealed(text, members, allow_nan), "p", whole))
+    values = [f"{_unmarked(f't.`{name}~`', kind)} AS `{name}`" for name, kind in members.items()]
+    exact = _once(f"{as_texts}.{_SEAL}[0]", "t", f"struct({', '.join(values)}, t.{_SEAL})")
+    chosen = f"IF({_is_whole('p')}, p.{_SEAL}[0], IF({sound}, {exact}, NULL))"
+    return F.expr(_once(_sealed(text, members, allow_nan=False), "p", chosen))
 
 
 def _sealed(text: str, members: Mapping[str, str], allow_nan: bool) -> str:
@@ -57,7 +52,8 @@ def _sealed(text: str, members: Mapping[str, str], allow_nan: bool) -> str:
 
 
 def _is_whole(parsed: str) -> str:
-    return f"get({parsed}.{_SEAL}, 1).{_SEAL} = 1 AND get({parsed}.{_SEAL}, 0) IS NOT NULL"
+    first, second = (f"get({parsed}.{_SEAL}, {place})" for place in range(2))
+    return f"{parsed}.failed IS NULL AND {first} IS NOT NULL AND {second}.{_SEAL} = 1"
 
 
 def _once(value: str, name: str, body: str) -> str:
@@ -65,18 +61,16 @@ def _once(value: str, name: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _struct(members: Mapping[str, str], value_of: Callable[[str, str], str]) -> str:
-    return f"struct({', '.join(f'{value_of(*item)} AS `{item[0]}`' for item in members.items())})"
-
-
-def _exact_member(name: str, kind: str) -> str:
-    """SQL for a member, from the first parse `o` and the marked text of its last value in `t`."""
-    first, last = f"o.`{name}`", f"t.`{name}~`"
-    if kind == "string":
-        return f"""IF({last} RLIKE '^"(NaN|-?Infinity)"$', btrim({last}, '"'), {first})"""
-    if kind.startswith("struct"):
-        return f"IF(startswith({last}, '{{'), {first}, NULL)"
-    return f"try_cast({last} AS {kind})"
+def _unmarked(marked: str, kind: str) -> str:
+    """SQL for a value of type `kind`, from its text with marked strings."""
+    if kind in ("int", "double"):
+        return f"try_cast({marked} AS {kind})"
+    as_json = f"regexp_replace({marked}, {_MARKED_STRING}, '$1\"')"
+    if kind != "string":
+        return f"from_json(IF(endswith({marked}, '}}'), {as_json}, NULL), '{kind}')"
+    # Of all other values, only NaN and the infinities come back in quotes.
+    other = f"IF(startswith({marked}, '\"'), btrim({marked}, '\"'), {as_json})"
+    return f"IF(endswith({marked}, '~'), left({marked}, length({marked}) - 1), {other})"
 
 
 def evaluated_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:

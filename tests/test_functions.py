@@ -67,7 +67,7 @@ def as_python_reads(payload: str) -> tuple:
 
 def test_random_and_randomly_damaged_payloads_are_read_as_python_reads_them(spark):
     values = '1 -7 2.5 true null NaN -Infinity "3" "" "a\\"}" "\\u00e9" [1,"]"] {"x":3} []'.split()
-    damage = [*'{}[],:"\\\' +\n', "INF", "null", "0", ""]
+    damage = [*'{}[],:"\\\' +\n', "INF", "null", "0", "~", ""]
     chance, payloads = random.Random(1), []
     for _ in range(20_000):
         pairs = (f'"{chance.choice("xnsy")}":{chance.choice(values)}' for _ in range(4))

@@ -33,9 +33,9 @@ def final_plan(result) -> str:
 )
 def test_a_payload_is_parsed_once_and_never_shuffled(spark, small_data_dir, query):
     plan = final_plan(query(spark, small_data_dir))
-    # One parse of every payload, and two more that only the few suspect ones go through.
-    assert plan.count("from_json(") == 3
-    assert sum("from_json(" in step for step in plan.splitlines()) == 1
+    # One step parses. Its second look, at the few payloads with an error, is there once too.
+    (parsing,) = (step for step in plan.splitlines() if "from_json(" in step)
+    assert parsing.count("INF|") == 1
     assert not re.search(r"EvalPython[^\n]*payload", plan)
     assert not re.search(r"(keys=\[|hashpartitioning\()[^\n]*\b(payload|line|review|image)#", plan)
 
