@@ -90,6 +90,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def parser_of(area: str) -> argparse.ArgumentParser:
+    """The commands of one package alone, for a package that brings its own entry point."""
+    parser = argparse.ArgumentParser(f"millrace.{area}")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, function in functions_of(area, "commands").items():
+        _add_command(commands, name, function)
+    return parser
+
+
 def run(spark: SparkSession, options: dict) -> None:
     """Run a parsed command: wait for its streams, or deliver its result."""
     function = options.pop("run")
@@ -108,8 +117,10 @@ def run(spark: SparkSession, options: dict) -> None:
         result.show(ROWS_SHOWN, truncate=False)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
+    options = vars((parser or build_parser()).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
     run(build_session("millrace"), options)

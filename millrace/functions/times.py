@@ -34,14 +34,10 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
 
 
-def month_of_date(date: Column | str) -> Column:
-    """Year * 100 + month of a date."""
-    return F.year(date) * 100 + F.month(date)
-
-
 def year_month(time: Column | str) -> Column:
     """Year * 100 + month of a timestamp."""
-    return month_of_date(utc_date(time))
+    date = utc_date(time)
+    return F.year(date) * 100 + F.month(date)
 
 
 def month_start(yyyymm: int, months_later: int = 0) -> datetime:

@@ -9,13 +9,13 @@ from __future__ import annotations
 import operator
 from collections import defaultdict
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.times import MICROS, time_range
+from millrace.functions.times import EPOCH, MICROS, time_range
 from millrace.functions.values import ratio
 from millrace.monitoring import buckets, series
 from millrace.monitoring.alert_rules import AlertRule
@@ -25,6 +25,8 @@ from millrace.sources.tables import Table, by_day
 # A series that is silent for longer than this has ended its episode.
 MAX_GAP = 300 * MICROS
 
+LONGEST_SILENCE = timedelta(days=1)
+
 EPISODE_COLUMNS = {
     "alert": "string",
     "job": "string",
@@ -151,18 +153,38 @@ def history_table(path: str) -> Table:
     return Table(path, {**EPISODE_COLUMNS, **_TEXT_COLUMNS}, key, by_day("last_at"))
 
 
-def record(rows: DataFrame, rules: Sequence[AlertRule], history: Table) -> None:
+def record(
+    rows: DataFrame, rules: Sequence[AlertRule], history: Table, since: datetime | None = None
+) -> None:
     """Evaluate the rules, in place of what the history says about them for the samples' time.
 
     A late sample that moves an episode's start thus leaves one row, and one that cancels it none.
+    With `since`, alerts that ended earlier are left alone and their samples are not read; a
+    counter that was silent for all of `LONGEST_SILENCE` before them then counts as new.
     """
-    fired = evaluate(rows, rules)
-    if not history.settle(rows.sparkSession):
-        history.append(fired)
-        return
-    first, last = time_range(rows, "ts")
-    in_range = F.col("started_at").between(F.lit(first), F.lit(last))
-    replace_since(history, fired, first, in_range & F.col("alert").isin([r.alert for r in rules]))
+    spark, of_rules = rows.sparkSession, F.col("alert").isin([rule.alert for rule in rules])
+    is_new = not history.settle(spark)
+    if since is not None:
+        horizon = since - timedelta(microseconds=MAX_GAP)
+        window = timedelta(seconds=max(rule.window_seconds for rule in rules))
+        begin = earliest_start(spark, history, rules, horizon) - window - LONGEST_SILENCE
+        fired = evaluate(rows.where(F.col("ts") >= F.lit(begin)), rules)
+        replace_since(history, fired, horizon, of_rules)
+    elif is_new:
+        history.append(evaluate(rows, rules))
+    else:
+        first, last = time_range(rows, "ts")
+        in_range = F.col("started_at").between(F.lit(first), F.lit(last))
+        replace_since(history, evaluate(rows, rules), first, in_range & of_rules)
+
+
+def earliest_start(
+    spark: SparkSession, history: Table, rules: Sequence[AlertRule], horizon: datetime
+) -> datetime:
+    """When an episode that reaches `horizon` can have begun: it has fired, or is still young."""
+    young = horizon - timedelta(seconds=max(rule.hold_seconds for rule in rules))
+    started = history.read_since(spark, horizon).agg(F.min(F.unix_micros("started_at"))).first()[0]
+    return young if started is None else min(young, EPOCH + timedelta(microseconds=started))
 
 
 def replace_since(

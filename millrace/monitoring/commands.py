@@ -21,10 +21,19 @@ from millrace.sources.topics import open_topic
 from millrace.streaming.health import checkpoint_state, progress_report, progress_table
 
 
-def evaluate(spark: SparkSession, samples: str, history: str, rules: str | None = None) -> None:
-    """Evaluate alert rules, a TOML file or the defaults, and record the alerts in a history."""
+def evaluate(
+    spark: SparkSession,
+    samples: str,
+    history: str,
+    rules: str | None = None,
+    since: datetime | None = None,
+) -> None:
+    """Evaluate alert rules, a TOML file or the defaults, and record the alerts in a history.
+
+    With --since, only what the samples from then on can have changed is evaluated again.
+    """
     rows = SAMPLES.read_path(spark, samples)
-    alerts.record(rows, load_rules(spark, rules), alerts.history_table(history))
+    alerts.record(rows, load_rules(spark, rules), alerts.history_table(history), since)
 
 
 def watch(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.times import EPOCH, MICROS, floor_time
+from millrace.functions.times import MICROS, floor_time
 from millrace.functions.values import finite
 from millrace.monitoring import alerts, series
 from millrace.monitoring.alert_rules import AlertRule
@@ -100,9 +100,8 @@ class AlertWatch:
         touched = series.keyed(arrived).select(*self.chunks.columns).distinct()
         self.chunks.insert_new(touched, extent)
         in_series = Window.partitionBy("family", "series_hash").orderBy("slice_at")
-        linked = self._known_chunks(touched, extent).withColumns(
-            {"before": F.lag("slice_at").over(in_series), "next": F.lead("slice_at").over(in_series)}
-        )
+        before, after = (step("slice_at").over(in_series) for step in (F.lag, F.lead))
+        linked = self._known_chunks(touched, extent).withColumns({"before": before, "next": after})
 
         def cells(rows: DataFrame, *slices: Column | str) -> DataFrame:
             return rows.select("family", F.explode(F.array(*slices)).alias("slice_at")).dropna()
@@ -153,11 +152,7 @@ class AlertWatch:
 
     def _publish(self, spark: SparkSession, horizon: datetime) -> None:
         """Replace the alerts that last until `horizon` or longer."""
-        # An episode that reaches the horizon has fired already, or is younger than its hold time.
-        begin = horizon - timedelta(seconds=max(rule.hold_seconds for rule in self.rules))
-        unsettled = self.alerts.read_since(spark, horizon)
-        if (started := unsettled.agg(F.min(F.unix_micros("started_at"))).first()[0]) is not None:
-            begin = min(begin, EPOCH + timedelta(microseconds=started))
+        begin = alerts.earliest_start(spark, self.alerts, self.rules, horizon)
         cells = self.fragments.current(spark, since=begin - timedelta(seconds=SLICE_SECONDS))
         revised = alerts.alerts_from(cells.select(F.inline("runs")), self.rules)
         alerts.replace_since(self.alerts, revised, horizon)

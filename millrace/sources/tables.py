@@ -15,7 +15,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import EPOCH, floor_micros, month_of_date, utc_date, year_month
+from millrace.functions.times import EPOCH, floor_micros, utc_date, year_month
 from millrace.operators.matching import MAX_BROADCAST_KEYS, matching
 from millrace.session import WRITE_SETTINGS, tune
 from millrace.sources import file_times, files
@@ -66,10 +66,6 @@ def by_month(time: str) -> Layout:
     return Layout("yyyymm", "int", time, year_month, "%Y%m")
 
 
-def by_month_of_date(date: str) -> Layout:
-    return Layout("yyyymm", "int", date, month_of_date)
-
-
 def by_hash(key: str, buckets: int) -> Layout:
     return Layout("bucket", "int", key, lambda name: F.pmod(F.hash(name), F.lit(buckets)))
 

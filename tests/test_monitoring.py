@@ -187,6 +187,15 @@ def test_rules_come_from_a_file_and_a_rerun_leaves_one_row_per_episode(spark, tm
     assert found == [("Flat", at(seconds=20), "page", "a/!")]
 
 
+def test_evaluating_from_a_time_on_extends_an_older_alert_and_spares_the_rest(spark, tmp_path):
+    rules, history = default_rules("InstanceDown"), alerts.history_table(str(tmp_path))
+    outage, old = dict.fromkeys(range(-200_100, 1, 300), 0), {-900_000: 0, -899_940: 0}
+    alerts.record(frame(spark, SAMPLES.columns, up(outage)), rules, history)
+    alerts.record(frame(spark, SAMPLES.columns, up(old | outage | {60: 0})), rules, history, NOON)
+    found = tuples(history.read(spark), "started_at", "last_at")
+    assert found == [(at(seconds=-200_100), at(seconds=60))]
+
+
 @pytest.mark.parametrize(
     "change",
     [{"signal": "mean"}, {"comparison": "!="}, {"window_seconds": 60}, {"summary": "{host}"}],
