@@ -35,6 +35,16 @@ class Similarity:
     batch_bands: int = 8
     miss_probability: float = 1e-6
 
+    @classmethod
+    def of_at_least(cls, percent: int) -> Similarity:
+        """The widest bands that miss a pair at `percent` less than once in 100,000 times."""
+        n_hashes = cls.bands * cls.band_hashes
+        for width in (20, 10, 8, 5, 4, 2, 1):
+            if (1 - (percent / 100) ** width) ** (n_hashes // width) < 1e-5:
+                layout = {"bands": n_hashes // width, "band_hashes": width}
+                return cls(percent=percent, batch_bands=40 // width, **layout)
+        raise ValueError(f"a similarity of {percent} percent is too low to search for")
+
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         """The distinct runs of words, A-Z lowered; a shorter text is a single shingle."""
         words = text.lower().split()

@@ -95,3 +95,8 @@ def test_the_bound_is_that_of_the_posterior():
         return density[grid >= 0.75].sum() / density.sum()
 
     assert posterior(least - 1) < 1e-3 <= posterior(least)
+
+
+def test_a_lower_threshold_gets_narrower_bands():
+    assert Similarity.of_at_least(75) == Similarity()
+    assert [Similarity.of_at_least(percent).band_hashes for percent in (50, 90)] == [2, 8]
