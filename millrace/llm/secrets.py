@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ class SecretModel:
 
     def log_ratio(self, string: Column) -> Column:
         """How much likelier the chain of random strings makes `string` than that of identifiers."""
-        table = constant(self.log_ratios, "array<double>")
+        table = F.lit(np.array(self.log_ratios))
         return total(F.transform(_steps(string), lambda step: table[step]))
 
 
