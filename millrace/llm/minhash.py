@@ -54,18 +54,22 @@ class Similarity:
         common = len(one & other)
         return common > 0 and 100 * common >= self.percent * (len(one) + len(other) - common)
 
-    def sketch(self, text: bytes) -> tuple[int, bytes | None, bytes | None]:
-        """The size of a text's shingle set, a 128-bit digest of the set, and its signature."""
+    def hashes(self, text: bytes) -> np.ndarray:
+        """The 64-bit hashes of a text's shingles, in order and without repeats."""
         words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
         if not len(words):
-            return 0, None, None
+            return words
         width = min(self.shingle_words, len(words))
         hashes = np.zeros(len(words) - width + 1, np.uint64)
         for start in range(width):
             hashes = (hashes + words[start : start + len(hashes)]) * _MIXER
         hashes.sort()
-        hashes = hashes[np.append(True, hashes[1:] != hashes[:-1])]
+        return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
+    def sketch(self, text: bytes) -> tuple[int, bytes | None, bytes | None]:
+        """The size of a text's shingle set, a 128-bit digest of the set, and its signature."""
+        if not len(hashes := self.hashes(text)):
+            return 0, None, None
         keys = (hashes >> np.uint64(32)).astype(np.uint32)
         least = [
             (self._permutations * keys[start : start + _SHINGLES_AT_ONCE]).min(axis=1)

@@ -1,11 +1,13 @@
 """Near-duplicate detection: banded MinHash, sequential Bayesian pruning and exact verification.
 
-A bucket can hold much of a corpus, so its pairs are never listed. Three steps shrink it instead:
+A bucket can hold much of a corpus, so its pairs are never listed. These steps shrink it instead:
 
 1. Documents with equal shingle sets become one node.
 2. Each node is compared with one pivot, the node that heads most of its buckets. That joins a
    large group of near copies at one comparison per member.
-3. In buckets that still hold several components, every pair from different components is
+3. A bucket that is still crowded, as by a passage that many texts share, loses the nodes that
+   have too few shingles in any other component to be linked with one.
+4. In buckets that still hold several components, every pair from different components is
    screened, in tiles of bounded size. Only links that join two components leave a tile.
 """
 
@@ -31,6 +33,8 @@ from millrace.plans.lineage import materialize
 
 # A tile holds two blocks of about this many shingles, which bounds the memory of a task.
 BLOCK_SHINGLES = 200_000
+# From this many blocks on, counting a bucket's shingles costs less than the tiles that it saves.
+CROWDED_BLOCKS = 32
 # What a node weighs besides its shingles, so that blocks of short texts are bounded too.
 _NODE_WEIGHT = 128
 # The low bits of a bucket's key are the number of its band.
@@ -93,7 +97,13 @@ def _components(
     texts = materialize(matching(texts, candidates, ["node"], candidates.count()))
 
     def joined_within(groups: DataFrame) -> DataFrame:
-        tiles = _tiles(materialize(groups), candidates, block_shingles)
+        groups = materialize(groups)
+        layout = materialize(_layout(groups))
+        crowded = layout.where(f"whole - passive.weight > {CROWDED_BLOCKS * block_shingles}")
+        if not crowded.isEmpty():
+            groups = materialize(_thinned(groups, crowded, texts, similarity))
+            layout = _layout(groups)
+        tiles = _tiles(salted_join(groups, layout, "group", "node"), candidates, block_shingles)
         return connected_components(_verified_links(tiles, texts, similarity))
 
     early = joined_within(_around_pivots(candidates))
@@ -139,19 +149,47 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return known.select(*rows.columns, F.coalesce("component", "node").alias("label"))
 
 
-def _tiles(groups: DataFrame, candidates: DataFrame, block_shingles: int) -> DataFrame:
-    """The signatures of each group, dealt into tiles so that any two of different sides meet once.
-
-    The heaviest side of a group is passive: its blocks never meet each other. A small group is a
-    single tile. In a tile, each row that `asks` is compared with the later rows that `answer`.
-    """
+def _layout(groups: DataFrame) -> DataFrame:
+    """For each group with several sides, its `whole` weight and its heaviest, `passive` side."""
     sides = groups.groupBy("group", "side").agg(F.sum("weight").alias("weight"))
-    layout = (
+    return (
         sides.groupBy("group")
         .agg(F.max(F.struct("weight", "side")).alias("passive"), F.sum("weight").alias("whole"))
         .where("whole > passive.weight")
     )
-    laid_out = salted_join(groups, layout, "group", "node")
+
+
+def _thinned(
+    groups: DataFrame, crowded: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """`groups` without the members of `crowded` ones that cannot have a link there.
+
+    A link takes `percent` of a node's shingles in one other text, so no link is lost.
+    """
+
+    def hashed(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((node, label, similarity.hashes(text).view(np.int64)) for node, label, text in rows)
+
+    marks = crowded.selectExpr("group", "true AS crowded")
+    marked = materialize(salted_join(groups, marks, "group", "node", "left"))
+    suspects = marked.where("crowded").select("node", "label").distinct().join(texts, "node")
+    shingles = map_rows(suspects, hashed, "node long, label long, hashes array<long>").selectExpr(
+        "node", "label", "size(hashes) AS size", "explode(hashes) AS shingle"
+    )
+    holders = {"low": (F.min, "label"), "high": (F.max, "label")}
+    shared = with_group_totals(shingles, ["shingle"], "node", holders).where("low < high")
+    counted = shared.groupBy("node", "size").count()
+    hopeful = counted.where(f"100 * count >= {similarity.percent}L * size")
+    kept = marked.where("crowded").join(hopeful, "node", "left_semi")
+    return marked.where("crowded IS NULL").unionByName(kept).drop("crowded")
+
+
+def _tiles(laid_out: DataFrame, candidates: DataFrame, block_shingles: int) -> DataFrame:
+    """The signatures of each group, dealt into tiles so that any two of different sides meet once.
+
+    The blocks of a group's passive side never meet each other, and a small group is a single
+    tile. In a tile, each row that `asks` is compared with the later rows that `answer`.
+    """
     signed = laid_out.join(candidates.select("node", "signature"), "node")
 
     active, is_small = F.col("side") != F.col("passive.side"), F.col("whole") <= block_shingles

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from millrace.llm import queries
+from millrace.llm import near_dedup, queries
 from millrace.llm.minhash import HASH_TYPE, Similarity
 from millrace.llm.near_dedup import drop_near_duplicates, near_duplicates
 from millrace.llm.schema import DOCUMENTS
@@ -55,6 +55,17 @@ def test_clouds_chains_and_odd_texts_match_brute_force(spark, block_shingles):
     assert tuples(found) == brute_force(rows)
 
 
+def test_texts_that_only_share_a_passage_leave_its_crowded_buckets_unscreened(spark, monkeypatch):
+    chance, tiled, tiles = random.Random(4), [], near_dedup._tiles
+    passage = prose(chance, 60)
+    texts = [f"{passage} {prose(chance, n)}" for n in [*[30] * 400, *range(5, 20)]]
+    rows = list(enumerate([*texts, texts[0] + " again"]))
+    monkeypatch.setattr(near_dedup, "CROWDED_BLOCKS", 4)
+    monkeypatch.setattr(near_dedup, "_tiles", lambda *args: tiled.append(args[0]) or tiles(*args))
+    assert tuples(near_duplicates(documents(spark, rows), block_shingles=500)) == brute_force(rows)
+    assert tiled[-1].where("node < 400").count() < 400
+
+
 def test_the_query_matches_brute_force(spark, data_dir):
     rows = tuples(DOCUMENTS.read(spark, data_dir), "doc_id", "text")
     assert tuples(queries.near_dedup(spark, data_dir)) == brute_force(rows)
