@@ -168,7 +168,9 @@ def top_features(transactions: DataFrame, model: FraudModel, n: int = 3) -> Data
     explained = judged.where(is_flagged()).select(
         "txn_id", "fraud_score", model.top_features(n).alias("strongest")
     )
-    ranked = explained.distinct().select("txn_id", "fraud_score", F.posexplode("strongest"))
+    # Exploding a bare column would make the optimizer derive a filter on all features from it.
+    places = F.posexplode(F.slice("strongest", 1, n))
+    ranked = explained.distinct().select("txn_id", "fraud_score", places)
     return ranked.select("txn_id", (F.col("pos") + 1).alias("rank"), "col.*", "fraud_score")
 
 
