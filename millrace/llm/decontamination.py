@@ -152,16 +152,26 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     return windows.where(2 * F.size(_slots(F.col("tokens"))) <= F.size("tokens"))
 
 
-def _alignments(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """The item tokens that each document matches at each `shift`, its distance from the item."""
-    sizes = dict(item_windows.groupBy("width").count().collect())
+def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
+    """The hashes of `_window_hashes` as rows.
+
+    Zipping shifted copies of the tokens stays in generated code, which a lambda does not.
+    """
     spaced = texts.select("document", spaced_tokens(F.col("text")).alias("spaced"))
-    hashes = F.array(*map(_window_hashes, sorted(sizes))).cast("array<array<long>>")
-    windows = (
+    n_windows = F.greatest(F.size("parts") - widths[0] + 1, F.lit(1))
+    shifted = (F.slice("parts", k + 1, n_windows).alias(f"t{k}") for k in range(widths[-1]))
+    hashes = (F.xxhash64("form", *(f"run.t{k}" for k in range(width))) for width in widths)
+    return (
         spaced.select("document", _forms(F.col("spaced")))
-        .select("document", F.explode(hashes).alias("hashes"))
-        .select("document", F.posexplode("hashes").alias("place", "window"))
+        .select("document", "form", F.posexplode(F.arrays_zip(*shifted)).alias("place", "run"))
+        .select("document", "place", F.explode(F.array(*hashes)).alias("window"))
     )
+
+
+def _alignments(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The item tokens that each document matches at each `shift`, its distance from the item."""
+    sizes = dict(item_windows.groupBy("width").count().collect())
+    windows = _document_windows(texts, sorted(sizes) or [1])
     hits = materialize(matching(windows, item_windows, ["window"], sum(sizes.values())))
     shift = (F.col("place") - F.col("start")).alias("shift")
     return (
