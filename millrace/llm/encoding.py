@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import copy
 import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 MAX_TOKENIZER_BYTES = 64 * 1024 * 1024
@@ -48,7 +51,7 @@ class Encoder:
     def __init__(self, path: str, by_word: bool = False):
         if Path(path).stat().st_size > MAX_TOKENIZER_BYTES:
             raise ValueError(f"tokenizer is larger than {MAX_TOKENIZER_BYTES} bytes: {path}")
-        self._tokenizer = Tokenizer.from_file(path)
+        self._loaded = SimpleNamespace(value=(Tokenizer.from_file(path), {}))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
@@ -56,13 +59,18 @@ class Encoder:
         self.type_code = "H" if self.n_ids <= 2**16 else "I"
 
         self._by_word = by_word
-        self._known: dict[bytes, bytes] = {}
         self._ends_word = np.zeros(self.n_ids, bool)
         if mark := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             self._ends_word[[n for token, n in vocabulary.items() if token.endswith(mark)]] = True
-        if self.encode([_PROBE]) != self._encode_each([_PROBE]):
+        if by_word and self.encode([_PROBE]) != self._encode_each([_PROBE]):
             raise ValueError(f"this tokenizer cannot be applied word by word: {path}")
 
+    def for_tasks(self, spark: SparkSession) -> Encoder:
+        """A copy that each Python worker loads once, so its tasks share the words they know."""
+        shared = copy.copy(self)
+        shared._loaded = spark.sparkContext.broadcast((self._tokenizer, {}))
+        return shared
+
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, packed as `type_code` says."""
         if not self._by_word:
@@ -79,6 +87,14 @@ class Encoder:
         per_text = pa.ListArray.from_arrays(split.offsets, ids.take(words.indices))
         return pc.binary_join(per_text, b"").to_pylist()
 
+    @property
+    def _tokenizer(self) -> Tokenizer:
+        return self._loaded.value[0]
+
+    @property
+    def _known(self) -> dict[bytes, bytes]:
+        return self._loaded.value[1]
+
     def _looked_up(self, parts: pa.Array, encode: Callable[[list], list]) -> pa.Array:
         """The ids of `parts`, of which only the distinct new ones are encoded."""
         known, coded = self._known, parts.dictionary_encode()

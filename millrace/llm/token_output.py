@@ -43,7 +43,7 @@ def write_tokens(
     if files.exists(spark, f"{folder}/{_MANIFEST}"):
         raise FileExistsError(f"{folder} holds token ids already")
     files.make_folder(spark, folder)
-    uri = files.as_uri(spark, folder)
+    uri, encoder = files.as_uri(spark, folder), encoder.for_tasks(spark)
 
     def write(rows: Iterator[tuple]) -> Iterator[tuple]:
         shard = TaskContext.get().partitionId()

@@ -81,18 +81,16 @@ def test_odd_rows_come_back_in_order_from_equal_sequences(spark, encoder, tmp_pa
         write_tokens(corpus, str(folder), encoder, 1)
 
 
-def test_the_file_of_a_failed_attempt_is_not_read(spark, encoder, tmp_path):
-    class DiesOnce:
-        n_ids, type_code = encoder.n_ids, encoder.type_code
-
+def test_the_file_of_a_failed_attempt_is_not_read(spark, tmp_path):
+    class DiesOnce(Encoder):
         def encode(self, texts):
-            for place, ids in enumerate(encoder.encode(texts)):
+            for place, ids in enumerate(Encoder.encode(self, texts)):
                 if place == 9 and TaskContext.get().attemptNumber() == 0:
                     raise ConnectionError("a made-up loss of the executor")
                 yield ids
 
-    rows = [(n, f"text number {n}") for n in range(20)]
-    manifest = write_tokens(documents(spark, rows), str(tmp_path), DiesOnce(), 1, Layout(4, 2))
+    rows, encoder = [(n, f"text number {n}") for n in range(20)], DiesOnce(tokenizer_file())
+    manifest = write_tokens(documents(spark, rows), str(tmp_path), encoder, 1, Layout(4, 2))
     assert len(list(tmp_path.glob("*.arrow"))) > manifest.count()
     assert tuples(audit_tokens(spark, str(tmp_path))) == audit_of(rows)
 
