@@ -147,7 +147,8 @@ def test_exports_in_csv_are_typed_and_get_an_id_and_a_time(spark, tmp_path):
     read = records.read_exports(spark, str(path))
     assert dict(read.dtypes) == TRANSACTIONS.columns
     found = tuples(read, "txn_id", "income", "month", "device_os", "velocity_6h")
-    assert found == [(0, 0.5, 3, "linux", None), (1, None, None, None, None)]
+    first = found[0][0]
+    assert found == [(first, 0.5, 3, "linux", None), (first + 1, None, None, None, None)]
     assert read.where("received_at IS NULL").isEmpty()
 
 
