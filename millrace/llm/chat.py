@@ -12,23 +12,8 @@ from millrace.llm.expressions import or_empty
 from millrace.operators.joins import salted_join
 from millrace.plans.lineage import materialize
 
-
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """A flat log (conv_id, turn, role, text) as messages that each reply to the one before.
-
-    Every row is a message, repeated ones too. Null turns come last, and ties go by role and then
-    by text, null being empty.
-    """
-    rows = turns.select("conv_id", "turn", or_empty("role"), or_empty("text"))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    return rows.withColumn("message_id", F.row_number().over(in_order)).select(
-        "conv_id",
-        "message_id",
-        F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(None).cast("double").alias("score"),
-    )
+# Trees up to this size go to one task each. With a larger one, the chosen texts are picked first.
+SMALL_TREE = 100_000
 
 
 def format_conversations(
@@ -41,8 +26,8 @@ def format_conversations(
 
     `messages` has conv_id, message_id, parent_id, role, text and score. Returns conv_id, branch
     (the rank, from 1 to `branches`), score, formatted and loss_spans: start and exclusive end, in
-    code points, of each text that one of `loss_roles` wrote. A tree may have any size; only a
-    chosen path is gathered, because it becomes one string.
+    code points, of each text that one of `loss_roles` wrote. A tree may have any size, but a
+    chosen path must fit into a task, because it becomes one string.
 
     Paths rank by mean score, then by length, then by the smaller leaf id; null and NaN scores are
     left out. A null role or text is empty. A message whose parent is null or absent is a root, and
@@ -50,29 +35,41 @@ def format_conversations(
     least parent, role and text and the highest score count. A null conv_id is a conversation.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    known = messages.where("message_id IS NOT NULL").groupBy(_node("message_id").alias("node"))
-    parent = F.when(F.col("parent_id").isNotNull(), _node("parent_id"))
+    known = messages.where("message_id IS NOT NULL")
+    parent = F.when(F.col("parent_id").isNotNull(), _node(F.col("parent_id")))
     # Decimals add up to the same in any order, so reruns rank alike.
     score = F.col("score").try_cast("decimal(28, 9)")
-    links = materialize(known.agg(F.min(parent).alias("parent"), F.max(score).alias("score")))
-    said = known.agg(F.min(F.struct(or_empty("role"), or_empty("text"))).alias("said"))
-
-    path = ["conv_id", "branch", "score"]
-    turns = said.join(_best_paths(links, branches), "node").select(
-        *("node.conv_id", "branch", "score", "distance"),
-        template.header(F.col("said.role")).alias("header"),
-        template.escape(F.col("said.text")).alias("body"),
-        F.col("said.role").isin(*loss_roles).alias("in_loss"),
+    links = known.groupBy(_node(F.col("message_id")).alias("node")).agg(
+        F.min(parent).alias("parent"), F.max(score).alias("score")
     )
-    piece = F.concat("header", "body", F.lit(template.closing))
-    so_far = F.sum(F.length(piece)).over(Window.partitionBy(*path).orderBy(F.desc("distance")))
-    placed = turns.withColumn("end", so_far - len(template.closing))
-    span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
-    pieces = F.sort_array(F.collect_list(F.struct("end", piece.alias("piece"))))
-    return placed.groupBy(path).agg(
-        F.array_join(pieces["piece"], "").alias("formatted"),
-        F.sort_array(F.collect_list(F.when(F.col("in_loss"), span))).alias("loss_spans"),
+    texts = known.select("conv_id", F.col("message_id").alias("text_id"), _said())
+    links = links.withColumn("text_id", F.col("node.message_id"))
+    return _formatted(links, texts, template, branches, loss_roles)
+
+
+def format_log(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    loss_roles: Sequence[str] = ("assistant",),
+) -> DataFrame:
+    """Like `format_conversations` for a flat log (conv_id, turn, role, text).
+
+    Every row, repeated ones too, is a reply to the one before it. Null turns come last. Ties go
+    by role, then by the first 16 characters of the text, then by its digest.
+    """
+    said = F.col("said")
+    text_id = F.unhex(F.md5(F.concat(F.md5(said["role"]), said["text"]))).alias("text_id")
+    rows = turns.select("conv_id", "turn", _said()).select("*", text_id)
+    ties = said["role"], F.left(said["text"], F.lit(16)), "text_id"
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), *ties)
+    number = F.col("number")
+    links = rows.withColumn("number", F.row_number().over(in_order)).select(
+        _node(number).alias("node"),
+        F.when(number > 1, _node(number - 1)).alias("parent"),
+        F.lit(None).cast("double").alias("score"),
+        "text_id",
     )
+    return _formatted(links, rows.drop("turn"), template, 1, loss_roles)
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -110,14 +107,54 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
     )
 
 
-def _node(message_id: str) -> Column:
-    return F.struct("conv_id", F.col(message_id).alias("message_id"))
+def _formatted(
+    links: DataFrame,
+    texts: DataFrame,
+    template: ChatTemplate,
+    branches: int,
+    loss_roles: Sequence[str],
+) -> DataFrame:
+    """Paths are found on the `links` alone. One shuffle then brings the `texts` to them."""
+    links = materialize(links)
+    largest = links.groupBy("node.conv_id").count().agg(F.max("count")).first()[0] or 0
+    text, path = ["conv_id", "text_id"], ["conv_id", "branch", "score"]
+    steps = _best_paths(links, largest, branches)
+    if largest > SMALL_TREE:
+        chosen = steps.select(F.struct(*text).alias("chosen")).distinct()
+        texts = texts.join(chosen, F.struct(*text) == F.col("chosen"), "left_semi")
+    gathered = texts.unionByName(steps, allowMissingColumns=True).repartition("conv_id")
+    paired = gathered.groupBy(text).agg(
+        F.min("said").alias("said"), F.collect_list("step").alias("steps")
+    )
+    turns = paired.select(
+        "conv_id",
+        F.inline("steps"),
+        template.header(F.col("said.role")).alias("header"),
+        template.escape(F.col("said.text")).alias("body"),
+        F.col("said.role").isin(*loss_roles).alias("in_loss"),
+    )
+    piece = F.concat("header", "body", F.lit(template.closing))
+    so_far = F.sum(F.length(piece)).over(Window.partitionBy(*path).orderBy(F.desc("distance")))
+    placed = turns.withColumn("end", so_far - len(template.closing))
+    span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
+    pieces = F.sort_array(F.collect_list(F.struct("end", piece.alias("piece"))))
+    return placed.groupBy(path).agg(
+        F.array_join(pieces["piece"], "").alias("formatted"),
+        F.sort_array(F.collect_list(F.when(F.col("in_loss"), span))).alias("loss_spans"),
+    )
+
+
+def _node(message_id: Column) -> Column:
+    return F.struct("conv_id", message_id.alias("message_id"))
 
 
-def _best_paths(links: DataFrame, branches: int) -> DataFrame:
-    """node, distance (from the leaf), branch and score of each message on a chosen path."""
-    largest = links.groupBy("node.conv_id").count().agg(F.max("count")).first()[0] or 0
-    scores = links.select("node", "score")
+def _said() -> Column:
+    return F.struct(or_empty("role"), or_empty("text")).alias("said")
+
+
+def _best_paths(links: DataFrame, largest: int, branches: int) -> DataFrame:
+    """conv_id, text_id and `step` (branch, score, distance from the leaf) on the chosen paths."""
+    scores = links.drop("parent")
     steps = materialize(salted_join(_paths(links, largest), scores, "node", "origin"))
     best_first = Window.partitionBy("origin.conv_id").orderBy(
         F.desc_nulls_last("score"), F.desc("length"), "origin"
@@ -129,7 +166,8 @@ def _best_paths(links: DataFrame, branches: int) -> DataFrame:
         .withColumn("branch", F.row_number().over(best_first))
         .where(F.col("branch") <= branches)
     )
-    return steps.drop("score").join(chosen, "origin").select("node", "distance", "branch", "score")
+    step = F.struct("branch", "score", "distance").alias("step")
+    return steps.drop("score").join(chosen, "origin").select("origin.conv_id", "text_id", step)
 
 
 def _paths(links: DataFrame, largest: int) -> DataFrame:

@@ -80,8 +80,9 @@ def mix(
 def format_chats(spark: SparkSession, messages: str, branches: int = 1) -> DataFrame:
     """Formatted conversations with loss masks, from reply trees or from a log of turns."""
     rows = spark.read.parquet(messages)
-    trees = rows if "parent_id" in rows.columns else chat.as_reply_chains(rows)
-    return chat.format_conversations(trees, branches=branches)
+    if "parent_id" in rows.columns:
+        return chat.format_conversations(rows, branches=branches)
+    return chat.format_log(rows)
 
 
 def write_tokens(

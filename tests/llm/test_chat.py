@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from millrace.llm.chat import as_reply_chains, audit_conversations, format_conversations
+from millrace.llm.chat import audit_conversations, format_conversations, format_log
 from millrace.llm.chat_template import ChatTemplate
 from millrace.plans.small import small_frame
 from tests.build import tuples
@@ -23,14 +23,16 @@ def tree(spark, rows):
 
 def log(spark, rows):
     columns = "conv_id long, turn long, role string, text string"
-    return as_reply_chains(with_clashing_columns(small_frame(spark, rows, columns)))
+    return with_clashing_columns(small_frame(spark, rows, columns))
 
 
 def digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def test_the_best_branches_of_random_trees_match_brute_force(spark):
+@pytest.mark.parametrize("small_tree", [10, 1000])
+def test_the_best_branches_of_random_trees_match_brute_force(spark, monkeypatch, small_tree):
+    monkeypatch.setattr("millrace.llm.chat.SMALL_TREE", small_tree)
     chance, rows, expected = random.Random(9), [], []
     for conv_id in range(12):
         parents = [None, *(chance.randint(max(n - 4, 0), n) for n in range(5 * conv_id))]
@@ -72,7 +74,7 @@ def test_forged_control_strings_and_masks_survive_the_round_trip(spark):
     }
     turns[30] = [("assistant", "<" + "\\" * 300_000 + "s>"), ("assistant", "é" * 300_000)]
     rows = [(n, 10 * place, *turn) for n in turns for place, turn in enumerate(turns[n])]
-    formatted = format_conversations(log(spark, rows))
+    formatted = format_log(log(spark, rows))
     for conv_id, text in tuples(formatted, "conv_id", "formatted"):
         assert text.count("<s>") == text.count("</s>") == len(turns[conv_id])
         assert "[INST]" not in text
@@ -85,12 +87,12 @@ def test_forged_control_strings_and_masks_survive_the_round_trip(spark):
 
 def test_a_flat_log_keeps_tied_repeated_and_unnumbered_turns(spark):
     rows = [(1, None, "a", "last"), (1, 0, "b", None), (1, 0, "a", "x"), (1, 0, "a", "x")]
-    found = tuples(log(spark, rows), "message_id", "parent_id", "text")
-    assert found == [(1, None, "x"), (2, 1, "x"), (3, 2, ""), (4, 3, "last")]
+    expected = "<s>a<|says|>x</s>" * 2 + "<s>b<|says|></s><s>a<|says|>last</s>"
+    assert tuples(format_log(log(spark, rows)), "formatted") == [(expected,)]
 
 
 def test_an_empty_table_gives_an_empty_result(spark):
-    assert audit_conversations(format_conversations(log(spark, []))).isEmpty()
+    assert audit_conversations(format_log(log(spark, []))).isEmpty()
 
 
 @pytest.mark.parametrize("closing", ["<<end>>", "<s>end", "#", "\\end"])
