@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.llm import chat, decontamination, mixing, secrets, token_output, toxicity
+from millrace.llm import chat, credentials, decontamination, mixing, token_output, toxicity
 from millrace.llm.encoding import Encoder
 from millrace.llm.exact_dedup import exact_duplicates
 from millrace.llm.joins import without
@@ -53,8 +53,8 @@ def drop_leaks(spark: SparkSession, documents: str, benchmark: str) -> DataFrame
 def find_secrets(spark: SparkSession, documents: str, samples: str | None = None) -> DataFrame:
     """The spans of secrets, with a model from --samples (sample, is_secret) or from the corpus."""
     rows = spark.read.parquet(documents)
-    labelled = spark.read.parquet(samples) if samples else secrets.labelled_samples(rows)
-    return secrets.find_secrets(rows, secrets.fit_secret_model(labelled))
+    labelled = spark.read.parquet(samples) if samples else credentials.labelled_samples(rows)
+    return credentials.find_secrets(rows, credentials.fit_secret_model(labelled))
 
 
 def find_languages(spark: SparkSession, pages: str, examples: str) -> DataFrame:

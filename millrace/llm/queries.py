@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import mixing, secrets, token_output, toxicity
+from millrace.llm import credentials, mixing, token_output, toxicity
 from millrace.llm.decontamination import contamination
 from millrace.llm.encoding import Encoder
 from millrace.llm.exact_dedup import exact_duplicates
@@ -53,7 +53,7 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest for the fixed patterns, and all spans."""
     documents = DOCUMENTS.read(spark, data_dir)
-    model = secrets.fit_secret_model(secrets.labelled_samples(documents))
+    model = credentials.fit_secret_model(credentials.labelled_samples(documents))
     fixed = ("assign", "access", "hex")
 
     def of_kind(*kinds: str) -> Column:
@@ -63,7 +63,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(named, ",")
 
-    return secrets.find_secrets(documents, model).select(
+    return credentials.find_secrets(documents, model).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in fixed),
         F.sha2(listed(of_kind(*fixed)), 256).alias("base_sha256"),

@@ -38,6 +38,7 @@ _PRIOR_COUNT = 5.0
 _LEAST_LOG_ODDS, _LEAST_ERRORS = 1.0, 2.5
 _FOLDS = 5
 _DOCUMENTS_PER_COUNT = 1000
+_LONGEST_REMEMBERED = 64
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ class _Scanner(dict):
 
     def __missing__(self, word: str) -> float:
         log_odds = self.lexicon.log_odds(word)
-        if len(self) < self.capacity:
+        if len(self) < self.capacity and len(word) <= _LONGEST_REMEMBERED:
             self[word] = log_odds
         return log_odds
 

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm import queries
+from millrace.llm.credentials import find_secrets, fit_secret_model, labelled_samples
 from millrace.llm.schema import DOCUMENTS
-from millrace.llm.secrets import find_secrets, fit_secret_model, labelled_samples
 from millrace.plans.small import small_frame
 from tests.build import tuples
 from tests.llm.corpus import documents, prose, runs_python, words
