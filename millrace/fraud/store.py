@@ -168,6 +168,8 @@ class FraudStore:
         Dependent rows go first and raw rows last. A purge that is interrupted leaves no orphan,
         and the next one finds the same transactions again.
         """
+        for name in (*DEPENDENT_TABLES, "raw"):
+            self.table(name).settle(spark)
         n_before = self.row_counts(spark)
         expired = self.raw.read(spark).where(F.col("event_time") < F.lit(before))
         doomed = materialize(expired.select("transaction_id", "received_at"))

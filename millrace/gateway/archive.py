@@ -115,7 +115,7 @@ class Tiers:
         `now` must not go back from run to run.
         """
         for tier in TIERS:
-            self.table(tier).create(spark)
+            self.table(tier).settle(spark)
         overdue = {
             tier: tier_at(now).isin(*TIERS[place + 1 :])
             for place, tier in enumerate(TIERS[:-1])

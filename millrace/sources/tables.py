@@ -110,7 +110,7 @@ class Table:
 
     def partitions(self, spark: SparkSession, since: datetime | None = None) -> list[str]:
         """The partitions' values as their folders spell them: all, or those from a time on."""
-        stored, replacement = self._survey(spark)
+        stored, replacement = self._listing(spark)
         found = sorted({*stored, *self._plan(spark, replacement)})
         if since is None:
             return found
@@ -119,7 +119,7 @@ class Table:
 
     def read(self, spark: SparkSession, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions without listing the files of any other."""
-        stored, replacement = self._survey(spark)
+        stored, replacement = self._listing(spark)
         if partitions is None and replacement is None:
             return spark.read.schema(self.schema).parquet(self.path)
         replaced = self._plan(spark, replacement)
@@ -157,7 +157,7 @@ class Table:
 
     def file_sizes(self, spark: SparkSession, partitions: Iterable[str] | None = None) -> dict:
         """The bytes of each data file, in a list per partition."""
-        stored = self._survey(spark)[0]
+        stored = self._listing(spark)[0]
         chosen = stored if partitions is None else set(partitions).intersection(stored)
         return {value: [*files.sizes_in(spark, self._folder(value)).values()] for value in chosen}
 
@@ -215,7 +215,11 @@ class Table:
         spark = tune(rows.sparkSession, WRITE_SETTINGS)
         self.create(spark)
         replacement = files.make_working_folder(spark, f"{self.path}/{_REPLACEMENT}")
-        self._conform(rows).write.parquet(f"{replacement}/rows")
+        try:
+            self._conform(rows).write.parquet(f"{replacement}/rows")
+        except Exception:
+            files.release(spark, replacement)
+            raise
         filled = self.extent(self._replacing_rows(spark, replacement)).partitions
         plan = dict.fromkeys(set(partitions).intersection(self.settle(spark)), 0)
         plan |= {value: (n_files or {}).get(value) for value in filled}
@@ -253,7 +257,7 @@ class Table:
     def settle(self, spark: SparkSession) -> list[str]:
         """Claim the folder and finish any replacement; returns the partitions."""
         self.create(spark)
-        stored, replacement = self._survey(spark)
+        stored, replacement = self._listing(spark)
         if replacement is None:
             return stored
         plan, column = self._plan(spark, replacement), self.layout.column
@@ -270,7 +274,7 @@ class Table:
             files.make_folder(spark, f"{replacement}/{_DONE}")
         return sorted({*stored, *plan})
 
-    def _survey(self, spark: SparkSession) -> tuple[list[str], str | None]:
+    def _listing(self, spark: SparkSession) -> tuple[list[str], str | None]:
         """The partitions that have a folder, and the folder of an unfinished replacement."""
         names = files.names_in(spark, self.path)
         for folder in (f"{self.path}/{name}" for name in names if name.startswith(_REPLACEMENT)):
@@ -293,7 +297,7 @@ class Table:
             for first, last in extent.ranges()
         ]
         within = " OR ".join(ranges) or "true"
-        stored, replacement = self._survey(spark)
+        stored, replacement = self._listing(spark)
         if replacement:
             return self.read(spark, extent.partitions).where(within), SEARCH_FROM_BYTES
         sizes = {}

@@ -97,7 +97,9 @@ def test_live_figures_can_be_shown(run, result, small_data_dir):
     run("fraud drop-resends --topic @/fraud_messages.parquet --folder ~/events")
     events = result("fraud show-live --folder ~/events --job drop-resends")
     assert_has_sql_rows(events, small_data_dir, fraud_sql.FIRST_COPIES)
-    run("reviews trend --topic @/review_messages.parquet --folder ~/trend")
+    run("reviews trend --topic @/review_messages.parquet --folder ~/trend --progress ~/progress")
+    batches = result("monitoring batches --recorded ~/progress --checkpoint ~/trend/checkpoint")
+    assert tuples(batches, "batch_id", "backlog_rows", "committed") == [(0, 0, True)]
     trend = result("reviews show-trend --folder ~/trend")
     assert_has_sql_rows(trend, small_data_dir, reviews_sql.MINUTE_TREND)
 

@@ -137,6 +137,7 @@ def test_an_interrupted_purge_leaves_no_orphan_and_can_be_rerun(spark, small_dat
     store.purge(spark, cutoff)
     for table in (store.raw, store.predictions):
         assert [key for (key,) in tuples(table.read(spark), "transaction_id")] == kept
+        assert spark.read.parquet(table.path).count() == len(kept)
     assert store.orphans(spark).isEmpty()
     assert {n for (n,) in tuples(store.purge(spark, cutoff), "n_deleted")} == {0}
 
