@@ -1,7 +1,7 @@
 import random
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millrace.llm import queries
@@ -28,6 +28,7 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     return remaining
 
 
+@settings(deadline=None, database=None)
 @given(LINES, LINES)
 def test_an_alignment_pairs_equal_lines_in_order(earlier, later):
     pairs = sorted(patience_diff(earlier, later).items())

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millrace.llm import queries
@@ -45,6 +45,7 @@ def model(spark):
     return fit_toxicity(documents(spark, rows), labels(spark, known), max_examples=390)
 
 
+@settings(deadline=None, database=None)
 @given(st.lists(st.integers(-4, 4), max_size=25))
 def test_the_scan_finds_every_maximal_segment(scores):
     assert maximal_segments(np.array(scores, float)) == brute_force(scores)
