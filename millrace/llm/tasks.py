@@ -10,13 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millrace.session import tune
+
 _ROWS_AT_ONCE = 1024
+# A batch is held several times outside the heap, by the executor and by its Python worker.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 Step = Callable[[Iterator[tuple]], Iterable[tuple]]
 
 
 def map_rows(rows: DataFrame, step: Step, columns: str) -> DataFrame:
     """What `step` yields for each partition, which it sees as one stream of tuples."""
+    tune(rows.sparkSession, _SMALL_BATCHES)
     schema = StructType.fromDDL(columns)
     layout = to_arrow_schema(schema)
 
@@ -29,6 +34,8 @@ def map_rows(rows: DataFrame, step: Step, columns: str) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in batched(step(unpacked(batches)), _ROWS_AT_ONCE):
             yield pa.record_batch(list(map(pa.array, zip(*piece), layout.types)), schema=layout)
+        # The worker lives on, and its next task may need the memory for Python objects.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(task, schema)
 
