@@ -3,21 +3,56 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Keys travel as 8-byte hashes, so this bounds the broadcast however long the keys are.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# A block of the Bloom filter is eight 64-bit words, so the filter has at most 64 MB of bits.
+MAX_FILTER_BLOCKS = 2**20
+_WORDS = range(8)
+# Keys per block at which a filter lets one in 170 other keys pass, and at which one in three.
+_ROOMY, _FULL = 48, 128
+
 
 def matching(rows: DataFrame, load: DataFrame, key: Sequence[str], load_size: int) -> DataFrame:
     """Those of `rows` whose `key` occurs in `load`, and rarely those of another with its hash.
 
     `load` has at most `load_size` rows. If that is small, `rows` are filtered where they are read
-    and not shuffled.
+    and not shuffled. Up to about 130 million, a Bloom filter keeps most rows out of the shuffle.
+    The size affects the plan, not the result.
     """
     digest = F.xxhash64(*key)
     wanted = load.select(digest.alias("_wanted"))
-    wanted = F.broadcast(wanted) if load_size <= MAX_BROADCAST_KEYS else wanted.distinct()
-    return rows.join(wanted, digest == F.col("_wanted"), "left_semi")
+    if load_size <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(wanted), digest == F.col("_wanted"), "left_semi")
+    if load_size <= MAX_FILTER_BLOCKS * _FULL:
+        rows = probably_matching(rows, load, key, load_size)
+    return rows.join(wanted.distinct(), digest == F.col("_wanted"), "left_semi")
+
+
+def probably_matching(
+    rows: DataFrame, load: DataFrame, key: Sequence[str], load_size: int
+) -> DataFrame:
+    """All of `rows` whose `key` occurs in `load`, and some others, without shuffling them.
+
+    This is a split-block Bloom filter held in a table of bounded size: a key picks one row of it,
+    and one bit in each of that row's words.
+    """
+    digest = F.xxhash64(*key)
+    block = F.pmod(digest, F.lit(min(load_size // _ROOMY + 1, MAX_FILTER_BLOCKS)))
+
+    def bit(word: int) -> Column:
+        place = F.shiftright(F.xxhash64(digest), 6 * word).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    blocks = load.groupBy(block.alias("_block")).agg(
+        *(F.bit_or(bit(word)).alias(f"_word{word}") for word in _WORDS)
+    )
+    are_set = (F.col(f"_word{word}").bitwiseAND(bit(word)) != 0 for word in _WORDS)
+    passes = reduce(and_, are_set, block == F.col("_block"))
+    return rows.join(F.broadcast(blocks), passes, "left_semi")

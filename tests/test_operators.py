@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators import groups, ranking
+from millrace.operators import groups, matching, ranking
 from millrace.operators.components import connected_components
 from millrace.operators.joins import salted_join
 from millrace.operators.totals import RunningTotals
@@ -124,3 +124,17 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, uncoale
         assert tuples(joined) == tuples(rows.join(lookup, "key", how))
     placed = tuples(joined.select("key", F.spark_partition_id()))
     assert len({task for key, task in placed if key == 7}) > 3
+
+
+@pytest.mark.parametrize("most_blocks, most_others", [(2**20, 0.01), (80, 0.35)])
+def test_a_bloom_filter_keeps_every_match_and_few_others(
+    spark, monkeypatch, most_blocks, most_others
+):
+    monkeypatch.setattr(matching, "MAX_FILTER_BLOCKS", most_blocks)
+    rows = spark.range(210_000).selectExpr("id", "nullif(id, 0) AS key")
+    load = rows.where("id < 10000")
+    passed = matching.probably_matching(rows, load, ["key"], 10_000)
+    assert passed.where("id < 10000").count() == 10_000
+    assert 0 < passed.where("id >= 10000").count() < most_others * 200_000
+    for size in (10_000, matching.MAX_BROADCAST_KEYS + 1, 10**12):
+        assert matching.matching(rows, load, ["key"], size).count() == 10_000
