@@ -7,6 +7,7 @@ from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -40,6 +41,25 @@ def map_rows(rows: DataFrame, step: Step, columns: str) -> DataFrame:
     return rows.mapInArrow(task, schema)
 
 
+def filter_rows(
+    rows: DataFrame, value: Column, new_test: Callable[[], Callable[[object], bool]]
+) -> DataFrame:
+    """The `rows` whose `value` passes a test that each task sets up once.
+
+    Only the value is handed to Python, so the other columns may be of any type.
+    """
+    tune(rows.sparkSession, _SMALL_BATCHES)
+
+    @F.arrow_udf("boolean")
+    def passes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        test = new_test()
+        for batch in batches:
+            yield pa.array(map(test, batch.to_pylist()), pa.bool_())
+        pa.default_memory_pool().release_unused()
+
+    return rows.where(passes(value))
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], step: Step, columns: str
 ) -> DataFrame:

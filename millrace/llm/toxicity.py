@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import batched, compress
 
@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.expressions import or_empty
-from millrace.llm.joins import without
 from millrace.llm.minhash import Similarity
 from millrace.llm.sampling import bounded_sample
 from millrace.llm.segments import ExtremeValues, maximal_segments
-from millrace.llm.tasks import map_rows
+from millrace.llm.tasks import filter_rows, map_rows
 from millrace.operators.matching import matching
 from millrace.plans.lineage import materialize
 
@@ -160,8 +159,22 @@ def score_toxicity(
 def drop_toxic(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """`documents`, with all their columns, but for the ids that score `threshold` or more."""
-    return without(documents, score_toxicity(documents, model, threshold).where("predicted = 1"))
+    """`documents`, with all their columns, but for those that score `threshold` or more.
+
+    Each row is judged by its own text, whatever its id, where it is read: there is one pass and
+    no shuffle, however many rows go.
+    """
+
+    def new_test() -> Callable[[str], bool]:
+        scanner = _Scanner(model.lexicon)
+
+        def is_clean(text: str) -> bool:
+            n_words, segments = scanner.scan(text)
+            return model.probability([score for _, _, score in segments], n_words) < threshold
+
+        return is_clean
+
+    return filter_rows(documents, or_empty("text"), new_test)
 
 
 def _stems(word: str) -> list[str]:

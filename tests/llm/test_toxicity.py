@@ -81,6 +81,15 @@ def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, model):
     assert kept.columns == corpus.columns and kept.count() == 5
 
 
+def test_a_toxic_row_goes_alone_and_without_a_shuffle(spark, model):
+    rant = f"{INSULT} {STEM}y"
+    corpus = documents(spark, [(1, rant), (1, "fine"), (None, rant), (None, None)])
+    kept = drop_toxic(corpus, model)
+    assert tuples(kept, "doc_id", "text") == [(None, None), (1, "fine")]
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert drop_toxic(documents(spark, []), model).isEmpty()
+
+
 def test_without_examples_nothing_is_toxic(spark):
     untrained = fit_toxicity(documents(spark, []), labels(spark, []))
     assert tuples(score_toxicity(documents(spark, [(1, INSULT)]), untrained)) == [(1, 0.0, 0, [])]
