@@ -1,4 +1,9 @@
-"""Finding benchmark items in a corpus, also with other numbers, units and names filled in."""
+"""Finding benchmark items in a corpus, also with other numbers, units and names filled in.
+
+A text is cut down to its excerpt: the windows that it shares with the benchmark, and its own words
+in them. Items are aligned with each distinct excerpt once, so a passage that many documents and
+many items hold never pairs all of the ones with all of the others.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.expressions import or_empty
+from millrace.llm.expressions import constant, or_empty
 from millrace.llm.joins import without
 from millrace.llm.templates import is_slot, literal_form, spaced_tokens, template_form
 from millrace.operators.joins import salted_join
@@ -43,24 +48,24 @@ def contamination(
 
     Texts that are null or have no tokens match nothing. An item shorter than the short window
     matches only a document that consists of it. Rows that share a doc_id, null included, share
-    one verdict, and a repeated item counts once. Equal coverage goes to the smaller item_id.
-    Other columns are ignored. Against an empty benchmark every document is clean.
+    the verdict of their best covered text, and a repeated item counts once. Equal coverage goes to
+    the smaller item_id. Other columns are ignored. Against an empty benchmark every document is
+    clean.
     """
+    quoting, held = _findings(documents, benchmark, overlap)
     best = F.min(F.struct((-F.col("coverage")).alias("rank"), "item_id", "reparameterised"))
-    per_document = (
-        leaks(documents, benchmark, overlap)
-        .groupBy(_document())
-        .agg(F.count("*").alias("n_items"), F.max("coverage").alias("coverage"), best.alias("best"))
-    )
+    verdicts = held.groupBy("excerpt").agg(best.withField("n_items", F.count("*")).alias("best"))
+    judged = salted_join(quoting, verdicts, "excerpt", "doc_id")
+    per_document = judged.groupBy(_document()).agg(F.min("best").alias("best"))
     return (
         documents.select(_document())
         .join(per_document, "document", "left")
         .select(
             "document.doc_id",
             F.col("best").isNotNull().alias("contaminated"),
-            F.coalesce("n_items", F.lit(0)).alias("n_items"),
+            F.coalesce("best.n_items", F.lit(0)).alias("n_items"),
             "best.item_id",
-            F.coalesce("coverage", F.lit(0.0)).alias("coverage"),
+            F.coalesce(-F.col("best.rank"), F.lit(0.0)).alias("coverage"),
             F.coalesce("best.reparameterised", F.lit(False)).alias("reparameterised"),
         )
     )
@@ -70,36 +75,58 @@ def decontaminate(
     documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """`documents`, with all their columns, but for those that hold an item."""
-    return without(documents, leaks(documents, benchmark, overlap).select("doc_id").distinct())
+    quoting, held = _findings(documents, benchmark, overlap)
+    leaked = held.select("excerpt").distinct()
+    return without(documents, salted_join(quoting, leaked, "excerpt", "doc_id"))
 
 
-def leaks(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """One row per document and item that it holds: doc_id, item_id, coverage, reparameterised."""
-    texts = documents.select(_document(), or_empty("text"))
-    aligned = materialize(_alignments(texts, materialize(_item_windows(benchmark, overlap))))
-    suspects = matching(texts, aligned, ["document"], aligned.count())
-    filled = suspects.select("document", literal_form(spaced_tokens(F.col("text"))).alias("words"))
-
-    def with_found(token: Column) -> Column:
-        return token.withField("found", F.get("words", token["place"] + F.col("shift")))
+def leaked_items(
+    documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+) -> DataFrame:
+    """The items that the corpus holds, and that a model trained on it cannot be judged by.
 
-    compared = aligned.join(filled, "document").select(
-        "document", "item", F.transform("tokens", with_found).alias("tokens")
+    Returns item_id, n_documents, n_reparameterised (those that hold it with other values),
+    first_doc_id and the best coverage. Rows that are equal in id and text count once; all else is
+    as in `contamination`.
+    """
+    quoting, held = _findings(documents, benchmark, overlap)
+    holders = quoting.groupBy("excerpt").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+    per_id = held.groupBy("excerpt", "item_id").agg(
+        F.max("coverage").alias("coverage"), F.bool_and("reparameterised").alias("changed")
     )
+    return (
+        per_id.join(holders, "excerpt")
+        .groupBy("item_id")
+        .agg(
+            F.sum("n").alias("n_documents"),
+            F.sum(F.col("n") * F.col("changed").cast("int")).alias("n_reparameterised"),
+            F.min("first").alias("first_doc_id"),
+            F.max("coverage").alias("coverage"),
+        )
+    )
+
+
+def _findings(
+    documents: DataFrame, benchmark: DataFrame, overlap: Overlap
+) -> tuple[DataFrame, DataFrame]:
+    """Who has which excerpt, and the item_id, coverage and reparameterised that each holds."""
+    item_windows = materialize(_item_windows(benchmark, overlap))
+    excerpts = materialize(_excerpts(documents, item_windows))
     places = (
-        compared.where(_slot_consistency(F.col("tokens")) >= overlap.consistency)
-        .select("document", "item", F.inline("tokens"))
-        .groupBy("document", "item", "place")
+        _alignments(excerpts, item_windows)
+        .where(_slot_consistency(F.col("tokens")) >= overlap.consistency)
+        .select("excerpt", "item", F.inline("tokens"))
+        .groupBy("excerpt", "item", "place")
         .agg(F.bool_or(F.col("word") == F.col("found")).alias("equal"))
     )
-    judged = places.groupBy("document", "item").agg(
+    judged = places.groupBy("excerpt", "item").agg(
         (F.count("*") / F.col("item.size")).alias("coverage"),
         F.count_if("equal").alias("n_equal"),
         (~F.bool_and("equal")).alias("reparameterised"),
     )
     held = (F.col("n_equal") >= overlap.equal_tokens) | (F.col("coverage") >= overlap.coverage)
-    columns = ["document.doc_id", "item.item_id", "coverage", "reparameterised"]
-    return judged.where(held).select(columns)
+    columns = ["excerpt", "item.item_id", "coverage", "reparameterised"]
+    return excerpts.select("doc_id", "excerpt"), judged.where(held).select(columns)
 
 
 def _document() -> Column:
@@ -164,20 +191,43 @@ def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
     return (
         spaced.select("document", _forms(F.col("spaced")))
         .select("document", "form", F.posexplode(F.arrays_zip(*shifted)).alias("place", "run"))
-        .select("document", "place", F.explode(F.array(*hashes)).alias("window"))
+        .select("document", "place", F.posexplode(F.array(*hashes)).alias("width_no", "window"))
     )
 
 
-def _alignments(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """The item tokens that each document matches at each `shift`, its distance from the item."""
+def _excerpts(documents: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Per text with a hit: doc_id, the `quoted` windows, and their digest as `excerpt`."""
     sizes = dict(item_windows.groupBy("width").count().collect())
-    windows = _document_windows(texts, sorted(sizes) or [1])
-    hits = materialize(matching(windows, item_windows, ["window"], sum(sizes.values())))
+    widths = sorted(sizes) or [1]
+    document = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("document")
+    texts = documents.select(document, or_empty("text"))
+    hits = matching(_document_windows(texts, widths), item_windows, ["window"], sum(sizes.values()))
+    width = constant(widths, "array<int>")[F.col("width_no")].alias("width")
+    in_order = F.sort_array(F.collect_set(F.struct("place", "window", width)))
+    hit_texts = materialize(hits.groupBy("document").agg(in_order.alias("hits")))
+
+    suspects = matching(texts, hit_texts, ["document"], hit_texts.count()).distinct()
+    filled = suspects.select("document", literal_form(spaced_tokens(F.col("text"))).alias("words"))
+
+    def with_words(hit: Column) -> Column:
+        place = hit["place"] - F.col("hits")[0]["place"]
+        found = F.slice("words", hit["place"] + 1, hit["width"])
+        return F.struct(place.alias("place"), hit["window"].alias("window"), found.alias("found"))
+
+    quoted = F.transform("hits", with_words).alias("quoted")
+    cut = hit_texts.join(filled, "document").select("document.doc_id", quoted)
+    return cut.withColumn("excerpt", F.unhex(F.sha2(F.to_json("quoted"), 256)))
+
+
+def _alignments(excerpts: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The item tokens that each excerpt matches at each `shift`, with the words `found` there."""
+    quoted = materialize(excerpts.dropDuplicates(["excerpt"]).select("excerpt", F.inline("quoted")))
     shift = (F.col("place") - F.col("start")).alias("shift")
+    tokens = F.transform("tokens", lambda token, k: token.withField("found", F.get("found", k)))
     return (
-        salted_join(hits, item_windows, "window", "document")
-        .select("document", "item", "form", shift, F.explode("tokens").alias("token"))
-        .groupBy("document", "item", "form", "shift")
+        salted_join(quoted, item_windows, "window", "excerpt")
+        .select("excerpt", "item", "form", shift, F.explode(tokens).alias("token"))
+        .groupBy("excerpt", "item", "form", "shift")
         .agg(F.collect_set("token").alias("tokens"))
     )
 

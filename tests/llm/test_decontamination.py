@@ -1,7 +1,7 @@
 import random
 
-from millrace.llm import queries
-from millrace.llm.decontamination import contamination, decontaminate
+from millrace.llm import decontamination, queries
+from millrace.llm.decontamination import contamination, decontaminate, leaked_items
 from millrace.operators import matching
 from millrace.plans.small import small_frame
 from tests.build import tuples
@@ -74,6 +74,37 @@ def test_rows_with_one_id_share_their_verdict(spark):
     assert kept.columns == corpus.columns and tuples(kept, "doc_id") == [(2,), (2,)]
 
 
+def test_two_texts_of_one_id_do_not_add_up_to_a_leak(spark):
+    halves = [" ".join(PASSAGE.split()[start : start + 10]) for start in (0, 30)]
+    rows = [(1, halves[0]), (1, " ".join(["x"] * 30) + " " + halves[1])]
+    assert tuples(contamination(documents(spark, rows), benchmark(spark)), "n_items") == [(0,)] * 2
+
+
+def test_a_passage_of_many_documents_and_items_is_aligned_once_per_item(spark, monkeypatch):
+    chance, aligned, align = random.Random(1), [], decontamination._alignments
+    items = [(n, f"{PASSAGE} q {prose(chance, 20)}") for n in range(50)]
+    rows = [(n, f"{prose(chance, n)} x {PASSAGE} y {prose(chance, 9)}") for n in range(300)]
+    monkeypatch.setattr(
+        decontamination, "_alignments", lambda *args: aligned.append(align(*args)) or aligned[-1]
+    )
+    found = contamination(documents(spark, rows), benchmark(spark, items))
+    assert tuples(found, "n_items", "item_id") == [(50, 0)] * 300
+    assert aligned[0].where("form = 0").count() == len(items)
+
+
+def test_leaked_items_count_their_holders(spark):
+    corpus = documents(spark, [*enumerate(text for text, _ in CASES), (1, CASES[1][0])])
+    found = leaked_items(corpus, benchmark(spark))
+    assert tuples(found, "item_id", "n_documents", "n_reparameterised", "first_doc_id") == [
+        (1, 4, 1, 0),
+        (2, 1, 0, 5),
+        (3, 1, 0, 7),
+        (4, 1, 0, 9),
+        (5, 1, 0, 10),
+        (9, 1, 0, 5),
+    ]
+
+
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), benchmark(spark)).isEmpty()
     clean = contamination(documents(spark, [(1, PASSAGE)]), benchmark(spark, []))
