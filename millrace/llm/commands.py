@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.llm import chat, credentials, decontamination, mixing, token_output, toxicity
 from millrace.llm.encoding import Encoder
-from millrace.llm.exact_dedup import exact_duplicates
-from millrace.llm.joins import without
+from millrace.llm.exact_dedup import drop_exact_duplicates
 from millrace.llm.language import identify_languages
 from millrace.llm.language_model import fit_language_model
 from millrace.llm.line_dedup import remove_repeated_lines
@@ -27,8 +26,7 @@ def drop_toxic(
 
 def drop_copies(spark: SparkSession, documents: str) -> DataFrame:
     """The smallest id of each text, white space aside."""
-    rows = spark.read.parquet(documents)
-    return without(rows, exact_duplicates(rows).where("doc_id != keep_id"))
+    return drop_exact_duplicates(spark.read.parquet(documents))
 
 
 def drop_near_copies(
@@ -50,6 +48,11 @@ def drop_leaks(spark: SparkSession, documents: str, benchmark: str) -> DataFrame
     return decontamination.decontaminate(*map(spark.read.parquet, (documents, benchmark)))
 
 
+def list_leaked_items(spark: SparkSession, documents: str, benchmark: str) -> DataFrame:
+    """The items of --benchmark (item_id, text) that the documents hold, and how many do."""
+    return decontamination.leaked_items(*map(spark.read.parquet, (documents, benchmark)))
+
+
 def find_secrets(spark: SparkSession, documents: str, samples: str | None = None) -> DataFrame:
     """The spans of secrets, with a model from --samples (sample, is_secret) or from the corpus."""
     rows = spark.read.parquet(documents)

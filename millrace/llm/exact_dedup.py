@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.expressions import or_empty
+from millrace.llm.joins import without_copies
 from millrace.plans.lineage import materialize
 
 # Every run of white space but a lone space, which is as it should be already.
@@ -55,14 +56,35 @@ def exact_duplicates(documents: DataFrame, sample_fraction: float = 0.01) -> Dat
     return runs.where(~is_split).select(result).union(_merged(runs.where(is_split)).select(result))
 
 
+def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
+    """`documents`, with all their columns, down to exactly one row per text.
+
+    That holds for null and repeated ids too: an id with two texts loses only the copied one.
+    """
+    verdicts = exact_duplicates(documents).select(
+        _row_key(F.col("text_sha256")).alias("key"),
+        (~F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("is_copy"),
+    )
+    digest = F.sha2(_content(), 256)
+    return without_copies(documents, verdicts, _row_key(digest), digest)
+
+
+def _row_key(sha256: Column) -> Column:
+    """An id, with enough of a text's digest to tell the texts of that id apart."""
+    return F.struct("doc_id", F.xxhash64(sha256).alias("digest"))
+
+
+def _content() -> Column:
+    return F.regexp_replace(or_empty("text"), _SPACING, " ").cast("binary")
+
+
 def _contents(documents: DataFrame) -> DataFrame:
     """The normalised bytes with their range key.
 
     Splitters are collected, so they hold only the leading bytes. A checksum of the whole keeps
     texts with a common opening from falling into one range.
     """
-    content = F.regexp_replace(or_empty("text"), _SPACING, " ").cast("binary")
-    return documents.select("doc_id", content.alias("content")).withColumns(
+    return documents.select("doc_id", _content().alias("content")).withColumns(
         {"lead": F.substring("content", 1, _LEAD_BYTES), "checksum": F.xxhash64("content")}
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.matching import MAX_BROADCAST_KEYS
@@ -11,6 +11,32 @@ from millrace.plans.lineage import materialize
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """`documents` but for the ids in `rejected`. If those are few, no text is shuffled."""
-    ids = materialize(rejected.select("doc_id"))
-    listed = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_KEYS else ids
-    return documents.join(listed, documents["doc_id"].eqNullSafe(listed["doc_id"]), "left_anti")
+    ids = materialize(rejected.select(F.col("doc_id").alias("key")))
+    return _joined(documents, F.col("doc_id"), ids, "left_anti")
+
+
+def without_copies(
+    documents: DataFrame, verdicts: DataFrame, key: Column, content: Column
+) -> DataFrame:
+    """`documents` but for the copies, and with one of the rows that agree in `key` and `content`.
+
+    `verdicts` has a row for each of theirs: its `key`, which is of fixed size, and `is_copy`.
+    Which of several repeats stays does not depend on the partitioning.
+    """
+    is_copy = F.bool_or(F.col("is_copy").eqNullSafe(True)).alias("is_copy")
+    counted = verdicts.groupBy("key").agg(is_copy, F.count("*").alias("n_rows"))
+    listed = materialize(counted.where("is_copy OR n_rows > 1"))
+    single, repeated = _joined(documents, key, listed, "left_anti"), listed.where("NOT is_copy")
+    if repeated.isEmpty():
+        return single
+    repeats = _joined(documents, key, repeated, "left_semi").select(
+        F.struct(key, content).alias("same"), F.struct("*").alias("row")
+    )
+    first = F.min_by("row", F.md5(F.to_json("row"))).alias("row")
+    return single.union(repeats.groupBy("same").agg(first).select("row.*"))
+
+
+def _joined(documents: DataFrame, key: Column, listed: DataFrame, how: str) -> DataFrame:
+    keys = listed.select("key")
+    keys = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    return documents.join(keys, key.eqNullSafe(keys["key"]), how)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.expressions import or_empty
-from millrace.llm.joins import without
+from millrace.llm.joins import without_copies
 from millrace.llm.minhash import HASH_TYPE, Similarity
 from millrace.llm.tasks import map_groups, map_rows
 from millrace.operators.components import connected_components
@@ -82,8 +82,13 @@ def near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """`documents`, with all their columns, down to the smallest id of each group."""
-    return without(documents, near_duplicates(documents, similarity).where("NOT kept"))
+    """`documents`, with all their columns, down to the smallest id of each group.
+
+    Of rows that are equal in id and text, one stays.
+    """
+    groups = near_duplicates(documents, similarity)
+    verdicts = groups.selectExpr("doc_id AS key", "NOT kept AS is_copy")
+    return without_copies(documents, verdicts, F.col("doc_id"), F.sha2("text", 256))
 
 
 def _components(

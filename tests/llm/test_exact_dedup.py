@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm import queries, sql
-from millrace.llm.exact_dedup import exact_duplicates
+from millrace.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tests.build import tuples
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import documents, runs_python
@@ -40,6 +40,15 @@ def test_equality_is_decided_by_the_bytes_and_not_by_the_checksum(spark, monkeyp
     assert_same_rows(tuples(exact_duplicates(documents(spark, ROWS), 1.0)), brute_force(ROWS))
 
 
+def test_dropping_leaves_every_text_exactly_once(spark):
+    rows = [(1, "a b"), (1, "a b"), (2, "a  b"), (2, "c"), (3, "c"), (None, "c"), (None, "d")]
+    corpus = documents(spark, rows)
+    kept = drop_exact_duplicates(corpus)
+    assert kept.columns == corpus.columns
+    assert tuples(kept, "doc_id", "text") == [(None, "d"), (1, "a b"), (2, "c")]
+    assert drop_exact_duplicates(documents(spark, [])).isEmpty()
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
 

@@ -79,6 +79,16 @@ def test_null_and_repeated_ids(spark):
     assert tuples(found, "doc_id", "component_id", "kept") == expected
 
 
+def test_one_of_repeated_rows_stays(spark):
+    one, other = (prose(random.Random(seed), 50) for seed in range(2))
+    rows = [(1, one), (1, one), (1, other), (2, one + " x"), (3, None), (3, None), (None, "x")]
+    corpus = documents(spark, rows)
+    kept = drop_near_duplicates(corpus)
+    assert kept.columns == corpus.columns
+    stays = [(None, "x"), *sorted([(1, one), (1, other)]), (3, None)]
+    assert tuples(kept, "doc_id", "text") == stays
+
+
 def test_an_empty_table_keeps_its_columns(spark):
     kept = drop_near_duplicates(documents(spark, []))
     assert kept.isEmpty() and kept.columns == documents(spark, []).columns
