@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,10 +34,11 @@ class ChatTemplate:
                 raise ValueError(f"control string {control!r} can overlap with one or its escape")
 
     def escape(self, text: Column) -> Column:
-        return F.regexp_replace(text, self._first_character(""), r"$1\\")
+        firsts = sorted({control[0] for control in self._controls()})
+        return _replaced(text, firsts, self._first_character(""), r"$1\\")
 
     def unescape(self, text: Column) -> Column:
-        return F.regexp_replace(text, self._first_character(r"\\"), "$1")
+        return _replaced(text, ["\\"], self._first_character(r"\\"), "$1")
 
     def header(self, role: Column) -> Column:
         """What stands before a turn's text."""
@@ -59,3 +62,9 @@ class ChatTemplate:
         """A pattern for the start of a control string, however often escaped, and `then`."""
         forms = (rf"{re.escape(c[0])}\\*+{re.escape(c[1:])}" for c in self._controls())
         return f"(?s)(?={'|'.join(forms)})(.){then}"
+
+
+def _replaced(text: Column, signs: list[str], pattern: str, replacement: str) -> Column:
+    """Every match holds one of `signs`, and looking for those is far cheaper than matching."""
+    may_match = reduce(or_, map(text.contains, signs))
+    return F.when(may_match, F.regexp_replace(text, pattern, replacement)).otherwise(text)
