@@ -90,7 +90,9 @@ def leaked_items(
     as in `contamination`.
     """
     quoting, held = _findings(documents, benchmark, overlap)
-    holders = quoting.groupBy("excerpt").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+    holders = quoting.groupBy("excerpt").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("first")
+    )
     per_id = held.groupBy("excerpt", "item_id").agg(
         F.max("coverage").alias("coverage"), F.bool_and("reparameterised").alias("changed")
     )
