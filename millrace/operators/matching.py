@@ -15,7 +15,7 @@ MAX_BROADCAST_KEYS = 2_000_000
 # A block of the Bloom filter is eight 64-bit words, so the filter has at most 64 MB of bits.
 MAX_FILTER_BLOCKS = 2**20
 _WORDS = range(8)
-# Keys per block at which a filter lets one in 170 other keys pass, and at which one in three.
+# Keys per block at which a filter lets one in 130 other keys pass, and at which one in three.
 _ROOMY, _FULL = 48, 128
 
 
