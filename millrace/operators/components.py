@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.groups import with_group_totals
-from millrace.plans.lineage import materialize
+from millrace.plans.lineage import Iteration
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,9 +20,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = materialize(links.where("high > low").distinct())
+    states = Iteration(edges.sparkSession)
+    links = states.advance(links.where("high > low").distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = states.advance(_small_star(_large_star(links)))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

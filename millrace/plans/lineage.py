@@ -38,10 +38,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the files survive the loss of executors, and they tell the planner their
     true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+class Iteration:
+    """The states of a loop, each computed from the one before. Only the newest takes up space."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, scratch_folder(spark, "loop")
+        self._newest: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, but the state before `rows` can no longer be read afterwards."""
+        folder = files.make_working_folder(self._spark, f"{self._folder}/state-")
+        state = _stored(rows, folder)
+        if self._newest:
+            files.release(self._spark, self._newest)
+        self._newest = folder
+        return state
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager

@@ -11,7 +11,9 @@ from millrace.operators import groups, matching, ranking
 from millrace.operators.components import connected_components
 from millrace.operators.joins import salted_join
 from millrace.operators.totals import RunningTotals
+from millrace.plans.lineage import Iteration
 from millrace.plans.small import small_frame
+from millrace.sources import files
 from tests.build import at, data_files, tuples
 
 
@@ -96,6 +98,17 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark, uncoalesced, s
     assert tuples(found) == sorted((node, root) for node, root in least.items() if node != root)
 
 
+def test_a_loop_gives_up_a_state_only_once_the_next_is_stored(spark):
+    states = Iteration(spark)
+    first = states.advance(spark.range(3))
+    first_files = first.inputFiles()
+    with pytest.raises(Exception, match="step failed"):
+        states.advance(first.where(F.raise_error("step failed").isNull()))
+    second = states.advance(first.selectExpr("id + 1 AS id"))
+    assert tuples(second) == [(1,), (2,), (3,)]
+    assert first_files and not any(files.exists(spark, path) for path in first_files)
+
+
 def test_running_totals_count_each_load_once_and_rewrite_only_when_they_fold(
     spark, tmp_path, monkeypatch
 ):
