@@ -15,12 +15,21 @@ _SEAL = f"s{uuid.uuid4().hex}"
 _STRING = r"""r'("(?:[^"\\]++|\\.)*+)"'"""
 _MARKED_STRING = r"""r'("(?:[^"\\~]++|\\.|~(?!"))*+)~"'"""
 
+# Each member's type ("int", "double" or "string"), or the members of the object that it holds.
+type Members = Mapping[str, str | Members]
 
-def json_object(text: str, members: Mapping[str, str], allow_nan: bool = True) -> Column:
+
+def json_object(text: str, members: Members, allow_nan: bool = True) -> Column:
     """The declared members of a JSON object as a struct; null unless the text is one object.
 
     A member that is absent or of the wrong type is null and leaves the others intact. Of a
-    repeated name the last value counts.
+    repeated name the last value counts, in nested objects too.
+    """
+    return F.expr(_object(text, members, allow_nan))
+
+
+def _object(text: str, members: Members, allow_nan: bool) -> str:
+    """SQL for `json_object`.
 
     Nearly every text is settled by one strict parse. After an error, though, `from_json` carries
     on without telling a wrong type from broken syntax, and keeps the earlier value of a repeated
@@ -31,24 +40,34 @@ def json_object(text: str, members: Mapping[str, str], allow_nan: bool = True) -
     # With a mark at the end of every string, a member's text tells a string from any other value.
     marked = f"regexp_replace({text}, {_STRING}, '$1~\"')"
     as_texts = _sealed(marked, {f"{name}~": "string" for name in members}, allow_nan)
-    values = [f"{_unmarked(f't.`{name}~`', kind)} AS `{name}`" for name, kind in members.items()]
+    values = [
+        f"{_unmarked(f't.`{name}~`', kind, allow_nan)} AS `{name}`"
+        for name, kind in members.items()
+    ]
     exact = _once(f"{as_texts}.{_SEAL}[0]", "t", f"struct({', '.join(values)}, t.{_SEAL})")
     chosen = f"IF({_is_whole('p')}, p.{_SEAL}[0], IF({sound}, {exact}, NULL))"
-    return F.expr(_once(_sealed(text, members, allow_nan=False), "p", chosen))
+    return _once(_sealed(text, members, allow_nan=False), "p", chosen)
+
+
+def _sql_type(kind: str | Members) -> str:
+    if isinstance(kind, str):
+        return kind
+    fields = (f"`{name}`: {_sql_type(inner)}" for name, inner in {**kind, _SEAL: "int"}.items())
+    return f"struct<{', '.join(fields)}>"
 
 
-def _sealed(text: str, members: Mapping[str, str], allow_nan: bool) -> str:
+def _sealed(text: str, members: Members, allow_nan: bool) -> str:
     """SQL that parses a text as the first item of a list, and sets `failed` on any error.
 
     `from_json` ignores trailing text. Here the second item is the seal only if there is none.
     """
-    fields = ", ".join(f"`{name}`: {kind}" for name, kind in {**members, _SEAL: "int"}.items())
+    schema = f"{_SEAL} array<{_sql_type(members)}>, failed string"
     wrapped = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":1}}]}}')"""
     options = (
         "'allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'failed', "
         f"'allowNonNumericNumbers', '{allow_nan}'"
     )
-    return f"from_json({wrapped}, '{_SEAL} array<struct<{fields}>>, failed string', map({options}))"
+    return f"from_json({wrapped}, '{schema}', map({options}))"
 
 
 def _is_whole(parsed: str) -> str:
@@ -61,13 +80,14 @@ def _once(value: str, name: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _unmarked(marked: str, kind: str) -> str:
+def _unmarked(marked: str, kind: str | Members, allow_nan: bool) -> str:
     """SQL for a value of type `kind`, from its text with marked strings."""
     if kind in ("int", "double"):
         return f"try_cast({marked} AS {kind})"
     as_json = f"regexp_replace({marked}, {_MARKED_STRING}, '$1\"')"
     if kind != "string":
-        return f"from_json(IF(endswith({marked}, '}}'), {as_json}, NULL), '{kind}')"
+        nested = f"IF(endswith({marked}, '}}'), {as_json}, NULL)"
+        return _once(nested, "j", _object("j", kind, allow_nan))
     # Of all other values, only NaN and the infinities come back in quotes.
     other = f"IF(startswith({marked}, '\"'), btrim({marked}, '\"'), {as_json})"
     return f"IF(endswith({marked}, '~'), left({marked}, length({marked}) - 1), {other})"

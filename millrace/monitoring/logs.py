@@ -32,9 +32,7 @@ LINES = Dataset(
 RETENTION_HOURS = 168
 CATCH_ALL = "catch_all"
 
-_RECORD = {
-    "record": "struct<time: struct<repr: string>, level: struct<name: string>, message: string>"
-}
+_RECORD = {"record": {"time": {"repr": "string"}, "level": {"name": "string"}, "message": "string"}}
 _ZONED_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,9})?[+-]\d\d:\d\d"
 
 

@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 import pytest
 
 from millrace.functions import times
-from millrace.functions.payloads import to_json_object, with_members
+from millrace.functions.payloads import json_object, to_json_object, with_members
 from millrace.functions.text import WHITE_SPACE, has_text, strip
 from millrace.functions.values import sql_literal
 from millrace.plans.small import collect_small, small_frame
@@ -86,6 +86,20 @@ def test_members_are_read_one_by_one_and_only_from_whole_objects(spark):
     assert {row.payload: (row.is_object, row.x, row.n, row.s) for row in parsed} == PAYLOADS
 
 
+def test_the_last_of_a_repeated_name_counts_in_nested_objects(spark):
+    expected = {
+        '{"a": {"b": {"s": "x"}, "n": 1}}': ("x", 1),
+        '{"a": {"b": {"s": "x"}, "b": 5, "n": 1}}': (None, 1),
+        '{"a": {"b": 5, "b": {"s": "x~"}, "n": 1, "n": "1"}}': ("x~", None),
+        '{"a": {"b": {"s": "x", "s": "\\"}"}, "n": []}}': ('"}', None),
+        '{"a": {"b": "{\\"s\\": 1}", "n": 2}}': (None, 2),
+        '{"a": {"n": 1}, "a": [{"n": 2}]}': (None, None),
+    }
+    parsed = json_object("payload", {"a": {"b": {"s": "string"}, "n": "int"}})["a"]
+    found = messages(spark, expected).select("payload", parsed["b"]["s"], parsed["n"])
+    assert {row[0]: row[1:] for row in found.collect()} == expected
+
+
 def test_written_json_spells_out_nulls_and_keeps_letters(spark):
     row = small_frame(spark, [(1e-7, None, 'đẹp "😊"')], "x double, n int, s string")
     text = row.select(to_json_object(MEMBERS)).first()[0]
