@@ -22,10 +22,15 @@ from millrace.plans.lineage import materialize
 _LINE_BREAK = r"\n(?=[^\S\n]*\S)"
 _WHITE_SPACE = " \t\n\v\f\r"
 _DOCUMENT = ["doc_id", "digest"]
+# Documents are aligned in pages of this many lines, which bounds what one shared hash can cost.
+PAGE_LINES = 128
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_block_chars: int = 20, rare_count: int = 1000
+    documents: DataFrame,
+    min_block_chars: int = 20,
+    rare_count: int = 1000,
+    page_lines: int = PAGE_LINES,
 ) -> DataFrame:
     """Each row of `documents` (doc_id, text) without the blocks that a smaller id has too.
 
@@ -36,6 +41,9 @@ def remove_repeated_lines(
     lines behind a frequent hash are a common block already and go without an alignment, which
     would send one document to all the others. The first holder of a line always keeps it.
 
+    Of two long documents, only the pages of `page_lines` that share a hash are aligned. So the work
+    grows with the lines shared, also if one document is quoted by very many or quotes very many.
+
     Returns doc_id, n_lines, n_removed_lines, n_removed_chars and the remaining text.
 
     A null text stays null, a blank one has no lines, and a full copy becomes empty. Repeats within
@@ -54,17 +62,24 @@ def remove_repeated_lines(
             F.transform("lines", lambda line: F.length(line)).alias("sizes"),
         )
     )
-    overlaps = materialize(_overlaps(lines, min_block_chars, rare_count))
+    overlaps = materialize(_overlaps(lines, min_block_chars, rare_count, page_lines))
     own = overlaps.drop("partners").join(lines, _DOCUMENT)
-    partners = overlaps.select(*_DOCUMENT, F.explode("partners").alias("partner")).join(
-        lines.select(F.col("doc_id").alias("partner"), "hashes"), "partner"
+    # A page runs on into the next, far enough to hold the shortest block from each of its lines.
+    page_reach = page_lines + min_block_chars
+    tops = F.explode(F.sequence(F.lit(0), F.size("hashes") - 1, F.lit(page_lines)))
+    pages = lines.withColumn("partner_top", tops).select(
+        F.col("doc_id").alias("partner"),
+        "partner_top",
+        F.slice("hashes", F.col("partner_top") + 1, page_reach).alias("hashes"),
     )
+    wanted = overlaps.select(*_DOCUMENT, F.inline("partners"))
+    partners = wanted.join(pages, ["partner", "partner_top"])
     pairs = own.unionByName(partners, allowMissingColumns=True)
     masks = map_groups(
-        pairs.select(*_DOCUMENT, "partner", "hashes", "sizes", "frequent"),
+        pairs.select(*_DOCUMENT, "top", "hashes", "sizes", "frequent"),
         _DOCUMENT,
-        [F.asc_nulls_first("partner")],
-        partial(_align, min_block_chars),
+        [F.asc_nulls_first("top")],
+        partial(_align, min_block_chars, page_reach),
         "removed array<boolean>",
     )
     return _cut(texts.join(masks, _DOCUMENT, "left"))
@@ -74,30 +89,47 @@ def _lines(text: Column | str) -> Column:
     return F.split(text, _LINE_BREAK)
 
 
-def _overlaps(lines: DataFrame, min_block_chars: int, rare_count: int) -> DataFrame:
-    """Per document that repeats something: its earlier `partners` and its `frequent` blocks."""
+def _overlaps(
+    lines: DataFrame, min_block_chars: int, rare_count: int, page_lines: int
+) -> DataFrame:
+    """Per document that repeats something: its `frequent` blocks, and its earlier `partners`.
+
+    A partner comes with the first lines of two pages that share a hash: `top` and `partner_top`.
+    """
     anchors = materialize(
         map_rows(
             lines,
             partial(_anchors, min_block_chars),
-            "doc_id long, digest long, anchor long, start int, end int",
+            "doc_id long, digest long, anchor long, start int, end int, first_start int",
         )
     )
-    holders = anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+
+    def top_of(line: Column) -> Column:
+        return line - line % page_lines
+
+    holders = anchors.groupBy("anchor").agg(
+        F.min("doc_id").alias("partner"),
+        F.min_by(top_of(F.col("first_start")), "doc_id").alias("partner_top"),
+        F.count("*").alias("n"),
+    )
+    partner = F.struct("partner", "partner_top", top_of(F.col("start")).alias("top"))
     repeats = salted_join(anchors, holders.where("n > 1"), "anchor", "doc_id")
     is_rare = F.col("n") <= rare_count
     return (
-        repeats.where("doc_id > first")
+        repeats.where("doc_id > partner")
         .groupBy(_DOCUMENT)
         .agg(
-            F.collect_set(F.when(is_rare, F.col("first"))).alias("partners"),
+            F.collect_set(F.when(is_rare, partner)).alias("partners"),
             F.collect_set(F.when(~is_rare, F.array("start", "end"))).alias("frequent"),
         )
     )
 
 
 def _anchors(min_block_chars: int, documents: Iterator[tuple]) -> Iterator[tuple]:
-    """The hash of the shortest block that starts, and of the shortest that ends, at each line."""
+    """The hash of the shortest block that starts, and of the shortest that ends, at each line.
+
+    Each comes with its place, and with the first place at which the document has that hash.
+    """
     for doc_id, digest, hashes, sizes in documents:
         before, hashes, blocks = [0, *accumulate(sizes)], array("q", hashes), set()
         for place, size in enumerate(sizes):
@@ -107,19 +139,21 @@ def _anchors(min_block_chars: int, documents: Iterator[tuple]) -> Iterator[tuple
                 blocks.add((place, bisect_left(before, before[place] + min_block_chars)))
                 start = bisect_right(before, before[place + 1] - min_block_chars) - 1
                 blocks.add((start, place + 1))
-        for start, end in blocks:
+        firsts = {}
+        for start, end in sorted(blocks):
             if start >= 0 and end <= len(sizes):
                 anchor = xxhash.xxh3_64_intdigest(hashes[start:end].tobytes()) - 2**63
-                yield doc_id, digest, anchor, start, end
+                yield doc_id, digest, anchor, start, end, firsts.setdefault(anchor, start)
 
 
-def _align(min_block_chars: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Which lines go, from a document's own row and then its partners', one at a time."""
+def _align(min_block_chars: int, page_reach: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Which lines go, from a document's own row and then its partners' pages, one at a time."""
     _, later, sizes, frequent = next(rows)
     blocks = set(map(tuple, frequent))
-    for partner, earlier, _, _ in rows:
-        if partner is not None:
-            blocks.update(common_blocks(earlier, later))
+    for top, earlier, _, _ in rows:
+        if top is not None:
+            common = common_blocks(earlier, later[top : top + page_reach])
+            blocks.update((top + start, top + end) for start, end in common)
     removed = [False] * len(later)
     for start, end in blocks:
         if sum(sizes[start:end]) >= min_block_chars:

@@ -44,18 +44,36 @@ def test_unique_lines_anchor_the_alignment():
     assert patience_diff("x{a}{b}y", "z{b}w") == {1: 4, 2: 5, 3: 6}
 
 
-@pytest.mark.parametrize("rare_count", [1, 4, 1000])
-def test_rare_and_frequent_blocks_match_brute_force(spark, rare_count):
+@pytest.mark.parametrize("rare_count, page_lines", [(1, 128), (4, 128), (1000, 128), (1000, 3)])
+def test_rare_and_frequent_blocks_match_brute_force(spark, rare_count, page_lines):
     chance = random.Random(8)
     pool = [[prose(chance, chance.randint(1, 5)) for _ in range(4)] for _ in range(50)]
     rows = [(n, "\n".join(pool[0])) for n in range(100, 140)]
     for doc_id in range(60):
         blocks = [block[chance.randint(0, 2) :] for block in chance.choices(pool, k=5)]
         rows.append((doc_id, "\n".join(line for block in blocks for line in block)))
-    found = remove_repeated_lines(documents(spark, rows), rare_count=rare_count)
+    found = remove_repeated_lines(documents(spark, rows), 20, rare_count, page_lines)
     assert tuples(found, "doc_id", "text") == brute_force(rows)
 
 
+@pytest.mark.parametrize("long_id", [-1, 10**6])
+def test_a_long_document_that_shares_each_line_with_another_one(spark, long_id):
+    # Aligning whole documents would handle the long one 30,000 times.
+    lines = [f"line {n} of a long list" for n in range(30_000)]
+    rows = [*enumerate(lines), (long_id, "\n".join(lines))]
+    found = remove_repeated_lines(documents(spark, rows))
+    kept = tuples(found.where("text != ''"), "doc_id", "text")
+    assert kept == (rows[-1:] if long_id < 0 else rows[:-1])
+
+
+def test_a_block_of_short_lines_is_found_across_the_end_of_a_page(spark):
+    block = list("abcdefghijklmnopqrst")
+    own = [[f"{doc_id}: own line number {n}" for n in range(127 - doc_id)] for doc_id in range(3)]
+    rows = [(doc_id, "\n".join(lines + block)) for doc_id, lines in enumerate(own)]
+    found = tuples(remove_repeated_lines(documents(spark, rows)), "doc_id", "text")
+    assert found == [rows[0], (1, "\n".join(own[1])), (2, "\n".join(own[2]))]
+
+
 def test_odd_rows(spark):
     line, many = "a line that is long enough", [f"line {n} of a long list" for n in range(30_000)]
     rows = [
