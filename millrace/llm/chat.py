@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from millrace.llm.chat_template import ChatTemplate
 from millrace.llm.expressions import or_empty
 from millrace.operators.joins import salted_join
-from millrace.plans.lineage import materialize
+from millrace.plans.lineage import Iteration, materialize
 
 # Trees up to this size go to one task each. With a larger one, the chosen texts are picked first.
 SMALL_TREE = 100_000
+# Decimals add up to the same in any order, so reruns rank alike.
+_SCORE_TYPE = "decimal(28, 9)"
+_TOTALS = {"total": "decimal(37, 9)", "n_scored": "long", "length": "long"}
 
 
 def format_conversations(
@@ -37,14 +40,20 @@ def format_conversations(
     """
     known = messages.where("message_id IS NOT NULL")
     parent = F.when(F.col("parent_id").isNotNull(), _node(F.col("parent_id")))
-    # Decimals add up to the same in any order, so reruns rank alike.
-    score = F.col("score").try_cast("decimal(28, 9)")
-    links = known.groupBy(_node(F.col("message_id")).alias("node")).agg(
-        F.min(parent).alias("parent"), F.max(score).alias("score")
+    score = F.col("score").try_cast(_SCORE_TYPE)
+    node = _node(F.col("message_id"))
+    links = materialize(
+        known.groupBy(node.alias("node")).agg(
+            F.min(parent).alias("parent"), F.max(score).alias("score")
+        )
     )
-    texts = known.select("conv_id", F.col("message_id").alias("text_id"), _said())
-    links = links.withColumn("text_id", F.col("node.message_id"))
-    return _formatted(links, texts, template, branches, loss_roles)
+    largest = _most_per_tree(links)
+    steps = _best_paths(links, largest, branches)
+    texts = known.select("conv_id", "message_id", _said())
+    if largest > SMALL_TREE:
+        chosen = steps.select(node.alias("chosen")).distinct()
+        texts = texts.join(chosen, node == F.col("chosen"), "left_semi")
+    return _formatted(_gathered(texts, steps), template, loss_roles)
 
 
 def format_log(
@@ -55,21 +64,25 @@ def format_log(
     """Like `format_conversations` for a flat log (conv_id, turn, role, text).
 
     Every row, repeated ones too, is a reply to the one before it. Null turns come last. Ties go
-    by role, then by the first 16 characters of the text, then by its digest.
+    by role, then by text.
     """
-    said = F.col("said")
-    text_id = F.unhex(F.md5(F.concat(F.md5(said["role"]), said["text"]))).alias("text_id")
-    rows = turns.select("conv_id", "turn", _said()).select("*", text_id)
-    ties = said["role"], F.left(said["text"], F.lit(16)), "text_id"
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), *ties)
-    number = F.col("number")
-    links = rows.withColumn("number", F.row_number().over(in_order)).select(
-        _node(number).alias("node"),
-        F.when(number > 1, _node(number - 1)).alias("parent"),
-        F.lit(None).cast("double").alias("score"),
-        "text_id",
+    # The chains follow from the sizes alone, so the texts are numbered only where they are joined.
+    sizes, number = turns.groupBy("conv_id").count(), F.col("number")
+    links = materialize(
+        sizes.withColumn("number", F.explode(F.sequence(F.lit(1), "count"))).select(
+            _node(number).alias("node"),
+            F.when(number > 1, _node(number - 1)).alias("parent"),
+            F.lit(None).cast(_SCORE_TYPE).alias("score"),
+        )
+    )
+    steps = _best_paths(links, _most_per_tree(links), branches=1)
+    in_order = Window.partitionBy("conv_id").orderBy(
+        F.isnull("said"), F.asc_nulls_last("turn"), "said"
+    )
+    numbered = _gathered(turns.select("conv_id", "turn", _said()), steps).withColumn(
+        "message_id", F.coalesce("message_id", F.row_number().over(in_order))
     )
-    return _formatted(links, rows.drop("turn"), template, 1, loss_roles)
+    return _formatted(numbered, template, loss_roles)
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -107,23 +120,13 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
     )
 
 
-def _formatted(
-    links: DataFrame,
-    texts: DataFrame,
-    template: ChatTemplate,
-    branches: int,
-    loss_roles: Sequence[str],
-) -> DataFrame:
-    """Paths are found on the `links` alone. One shuffle then brings the `texts` to them."""
-    links = materialize(links)
-    largest = links.groupBy("node.conv_id").count().agg(F.max("count")).first()[0] or 0
-    text, path = ["conv_id", "text_id"], ["conv_id", "branch", "score"]
-    steps = _best_paths(links, largest, branches)
-    if largest > SMALL_TREE:
-        chosen = steps.select(F.struct(*text).alias("chosen")).distinct()
-        texts = texts.join(chosen, F.struct(*text) == F.col("chosen"), "left_semi")
-    gathered = texts.unionByName(steps, allowMissingColumns=True).repartition("conv_id")
-    paired = gathered.groupBy(text).agg(
+def _gathered(texts: DataFrame, steps: DataFrame) -> DataFrame:
+    """Paths are found on the links alone. This one shuffle then brings the `texts` to them."""
+    return texts.unionByName(steps, allowMissingColumns=True).repartition("conv_id")
+
+
+def _formatted(gathered: DataFrame, template: ChatTemplate, loss_roles: Sequence[str]) -> DataFrame:
+    paired = gathered.groupBy("conv_id", "message_id").agg(
         F.min("said").alias("said"), F.collect_list("step").alias("steps")
     )
     turns = paired.select(
@@ -133,6 +136,7 @@ def _formatted(
         template.escape(F.col("said.text")).alias("body"),
         F.col("said.role").isin(*loss_roles).alias("in_loss"),
     )
+    path = ["conv_id", "branch", "score"]
     piece = F.concat("header", "body", F.lit(template.closing))
     so_far = F.sum(F.length(piece)).over(Window.partitionBy(*path).orderBy(F.desc("distance")))
     placed = turns.withColumn("end", so_far - len(template.closing))
@@ -152,33 +156,73 @@ def _said() -> Column:
     return F.struct(or_empty("role"), or_empty("text")).alias("said")
 
 
+def _most_per_tree(nodes: DataFrame) -> int:
+    return nodes.groupBy("node.conv_id").count().agg(F.max("count")).first()[0] or 0
+
+
 def _best_paths(links: DataFrame, largest: int, branches: int) -> DataFrame:
-    """conv_id, text_id and `step` (branch, score, distance from the leaf) on the chosen paths."""
-    scores = links.drop("parent")
-    steps = materialize(salted_join(_paths(links, largest), scores, "node", "origin"))
+    """conv_id, message_id and `step` (branch, score, distance from the leaf) on the chosen paths.
+
+    A long thread with a reply to each message has paths of quadratic size in all. So where there
+    are more leaves than `branches`, the paths are first ranked by their totals alone, and only the
+    best are spelled out.
+    """
+    parents = links.where("parent IS NOT NULL").selectExpr("parent AS node").distinct()
+    leaves = materialize(links.select("node").join(parents, "node", "left_anti"))
+    if _most_per_tree(leaves) > branches:
+        whole = _path_totals(links, largest).join(leaves.toDF("origin"), "origin")
+        leaves = _ranked(whole, largest, branches).selectExpr("origin AS node")
+    paths = _paths(links, leaves, largest)
+    steps = materialize(salted_join(paths, links.drop("parent"), "node", "origin"))
+    totals = steps.groupBy("origin").agg(F.sum("score"), F.count("score"), F.count("*"))
+    chosen = _ranked(totals.toDF("origin", *_TOTALS), largest, branches)
+    step = F.struct("branch", "score", "distance").alias("step")
+    return steps.drop("score").join(chosen, "origin").select("node.*", step)
+
+
+def _ranked(totals: DataFrame, largest: int, branches: int) -> DataFrame:
+    """origin, score and branch of each tree's best paths. A task hands on only its own best."""
+    score = F.try_divide(F.col("total").cast(_TOTALS["total"]), "n_scored").cast("double")
     best_first = Window.partitionBy("origin.conv_id").orderBy(
         F.desc_nulls_last("score"), F.desc("length"), "origin"
     )
-    chosen = (
-        steps.groupBy("origin")
-        .agg(F.avg("score").cast("double").alias("score"), F.count("*").alias("length"))
-        .where(F.col("length") <= largest)
-        .withColumn("branch", F.row_number().over(best_first))
+    return (
+        totals.where(F.col("length") <= largest)
+        .withColumn("score", score)
+        .select("origin", "score", F.row_number().over(best_first).alias("branch"))
         .where(F.col("branch") <= branches)
     )
-    step = F.struct("branch", "score", "distance").alias("step")
-    return steps.drop("score").join(chosen, "origin").select("origin.conv_id", "text_id", step)
 
 
-def _paths(links: DataFrame, largest: int) -> DataFrame:
-    """Each leaf as `origin`, with every `node` above it and its `distance`.
+def _path_totals(links: DataFrame, largest: int) -> DataFrame:
+    """Each message as `origin`, with the `_TOTALS` of the path from its root down to it.
+
+    A walk that has got as far as `node` takes over the walk from there, which doubles its reach.
+    """
+    walks = links.select(
+        "node", "parent", F.zeroifnull("score"), F.isnotnull("score").cast("long"), F.lit(1)
+    ).toDF("origin", "node", *_TOTALS)
+    sums = [
+        (F.col(name) + F.zeroifnull(f"rest.{name}")).cast(kind) for name, kind in _TOTALS.items()
+    ]
+    states, reach = Iteration(links.sparkSession), 1
+    while reach <= largest and not (unfinished := walks.where("node IS NOT NULL")).isEmpty():
+        onward = walks.select("origin", F.struct("node", *_TOTALS)).toDF("node", "rest")
+        longer = salted_join(unfinished, onward, "node", "origin", "left")
+        finished = walks.where("node IS NULL")
+        walks = states.advance(finished.union(longer.select("origin", "rest.node", *sums)))
+        reach *= 2
+    return walks.drop("node")
+
+
+def _paths(links: DataFrame, leaves: DataFrame, largest: int) -> DataFrame:
+    """Each of `leaves` as `origin`, with every `node` above it and its `distance`.
 
     `jumps` leads from each message to the one `reach` above it. One join moves both the paths and
     the jumps themselves that far, so a depth of d takes log2(d) joins. A walk that gets longer
     than the `largest` tree goes round a cycle.
     """
     jumps = links.where("parent IS NOT NULL").selectExpr("node AS origin", "parent AS node")
-    leaves = links.join(jumps.select("node").distinct(), "node", "left_anti")
     paths = materialize(leaves.selectExpr("node AS origin", "node", "0L AS distance"))
     reach = 1
     while reach <= largest and not jumps.isEmpty():

@@ -49,7 +49,18 @@ def test_the_best_branches_of_random_trees_match_brute_force(spark, monkeypatch,
     assert not runs_python(found)
 
 
-def test_odd_trees(spark):
+def test_a_long_thread_with_a_reply_to_every_message_is_not_spelled_out_in_full(spark):
+    # All root-to-leaf paths together would have 200 million steps.
+    depth, best = 20_000, 15_000
+    rows = [(1, n, n - 1 if n else None, "user", "on", 1.0) for n in range(depth)]
+    rows += [(1, depth + n, n, "assistant", f"r{n}", 2.0 * (n == best)) for n in range(depth)]
+    expected = "<s>user<|says|>on</s>" * (best + 1) + f"<s>assistant<|says|>r{best}</s>"
+    (found,) = format_conversations(tree(spark, rows)).collect()
+    assert (found.formatted, found.score) == (expected, pytest.approx(1 + 1 / (best + 2)))
+
+
+@pytest.mark.parametrize("branches", [1, 5])
+def test_odd_trees(spark, branches):
     rows = [
         (None, 1, None, None, None, float("nan")),
         (1, 2, 99, "assistant", "orphan", None),
@@ -58,7 +69,7 @@ def test_odd_trees(spark):
         *((2, n, parent, "user", "cycle", 9.0) for n, parent in [(1, 2), (2, 1), (3, 2), (5, 5)]),
         (2, 4, None, "user", "root", 0.0),
     ]
-    found = format_conversations(tree(spark, rows), branches=5)
+    found = format_conversations(tree(spark, rows), branches=branches)
     assert tuples(found, "conv_id", "formatted", "loss_spans") == [
         (None, "<s><|says|></s>", []),
         (1, "<s>assistant<|says|>orphan</s>", [{"start": 20, "end": 26}]),
