@@ -223,16 +223,15 @@ def _paths(links: DataFrame, leaves: DataFrame, largest: int) -> DataFrame:
     than the `largest` tree goes round a cycle.
     """
     jumps = links.where("parent IS NOT NULL").selectExpr("node AS origin", "parent AS node")
-    paths = materialize(leaves.selectExpr("node AS origin", "node", "0L AS distance"))
-    reach = 1
+    paths = growing = materialize(leaves.selectExpr("node AS origin", "node", "0L AS distance"))
+    reach, is_step = 1, F.col("distance").isNotNull()
     while reach <= largest and not jumps.isEmpty():
-        both = paths.unionByName(jumps, allowMissingColumns=True)
-        moved = materialize(
-            salted_join(both, jumps.toDF("node", "above"), "node", "origin").selectExpr(
-                "origin", "above AS node", f"distance + {reach} AS distance"
-            )
-        )
-        paths = paths.union(moved.where("distance IS NOT NULL"))
-        jumps = moved.where("distance IS NULL").drop("distance")
+        both = growing.unionByName(jumps, allowMissingColumns=True)
+        met = materialize(salted_join(both, jumps.toDF("node", "above"), "node", "origin"))
+        moved = met.selectExpr("origin", "above AS node", f"distance + {reach} AS distance")
+        paths = paths.union(moved.where(is_step))
+        # A step with nothing this far above it has nothing farther up either, and is done.
+        growing = moved.union(met.select(moved.columns)).where(is_step)
+        jumps = moved.where(~is_step).drop("distance")
         reach *= 2
     return paths
