@@ -96,7 +96,8 @@ def _equal_runs(rows: DataFrame, range_key: list[str]) -> DataFrame:
     """
     in_order = Window.partitionBy(*range_key).orderBy("content", F.asc_nulls_last("doc_id"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    equals = Window.partitionBy(*range_key).orderBy("content").rangeBetween(0, 0)
+    # A whole partition can spill, whereas a sliding frame would hold all copies in the heap.
+    equals = Window.partitionBy(*range_key, "content")
     opens_run = ~F.col("content").eqNullSafe(F.lag("content").over(in_order))
     return (
         rows.repartitionByRange(*range_key)
