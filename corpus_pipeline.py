@@ -15,7 +15,7 @@ from millrace.llm.mixing import apply_mix
 from millrace.llm.near_dedup import drop_near_duplicates
 from millrace.llm.schema import BENCHMARK, DOCUMENTS
 from millrace.llm.toxicity import drop_toxic
-from millrace.plans.lineage import materialize
+from millrace.plans.lineage import Iteration
 from millrace.session import build_session
 
 
@@ -56,11 +56,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Apply the stages to a data folder's documents; each reads what the one before has written.
 
-    The token files last as long as the application, unless they go to a `token_folder`.
+    A stage's output is given up once the next one is written. The token files last as long as the
+    application, unless they go to a `token_folder`.
     """
-    docs = DOCUMENTS.read(spark, sf_dir)
+    docs, outputs = DOCUMENTS.read(spark, sf_dir), Iteration(spark)
     for _, stage in STAGES[:-1] if token_folder else STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = outputs.advance(stage(spark, docs, sf_dir))
     return queries.tokens_written(docs, token_folder) if token_folder else docs
 
 
