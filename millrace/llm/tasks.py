@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, groupby
 
@@ -35,8 +37,7 @@ def map_rows(rows: DataFrame, step: Step, columns: str) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in batched(step(unpacked(batches)), _ROWS_AT_ONCE):
             yield pa.record_batch(list(map(pa.array, zip(*piece), layout.types)), schema=layout)
-        # The worker lives on, and its next task may need the memory for Python objects.
-        pa.default_memory_pool().release_unused()
+        _return_free_memory()
 
     return rows.mapInArrow(task, schema)
 
@@ -55,7 +56,7 @@ def filter_rows(
         test = new_test()
         for batch in batches:
             yield pa.array(map(test, batch.to_pylist()), pa.bool_())
-        pa.default_memory_pool().release_unused()
+        _return_free_memory()
 
     return rows.where(passes(value))
 
@@ -77,3 +78,10 @@ def map_groups(
     keys_first = rows.select(*keys, *(name for name in rows.columns if name not in keys))
     gathered = keys_first.repartition(*keys).sortWithinPartitions(*keys, *order)
     return map_rows(gathered, by_group, f"{rows.select(*keys).schema.toDDL()}, {columns}")
+
+
+def _return_free_memory() -> None:
+    """A worker lives on after its task, and its allocators would keep the most it ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

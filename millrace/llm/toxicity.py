@@ -11,7 +11,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import batched, compress
+from itertools import compress
 
 import numpy as np
 import regex
@@ -36,7 +36,7 @@ _PRIOR_COUNT = 5.0
 # A cue must be this many standard errors above these log-odds, which topic or language can give.
 _LEAST_LOG_ODDS, _LEAST_ERRORS = 1.0, 2.5
 _FOLDS = 5
-_DOCUMENTS_PER_COUNT = 1000
+_COUNTS_AT_ONCE = 100_000
 _LONGEST_REMEMBERED = 64
 
 
@@ -208,12 +208,18 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
 
 def _count_words(examples: Iterator[tuple]) -> Iterator[tuple]:
     """A word counts once per document, so that one ranting text cannot make it a cue."""
-    for piece in batched(examples, _DOCUMENTS_PER_COUNT):
-        cells = [Counter() for _ in range(2 * _FOLDS)]
-        for text, toxic, fold in piece:
-            cells[2 * fold + toxic].update(set(map(str.lower, _WORD.findall(text))))
+    cells = [Counter() for _ in range(2 * _FOLDS)]
+
+    def drained() -> Iterator[tuple]:
         for cell, words in enumerate(cells):
             yield from ((cell, word, count) for word, count in words.items())
+            words.clear()
+
+    for text, toxic, fold in examples:
+        cells[2 * fold + toxic].update(set(map(str.lower, _WORD.findall(text))))
+        if sum(map(len, cells)) >= _COUNTS_AT_ONCE:
+            yield from drained()
+    yield from drained()
 
 
 def _cue_counts(examples: DataFrame, max_cues: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
