@@ -35,7 +35,9 @@ def test_a_payload_is_parsed_once_and_never_shuffled(spark, small_data_dir, quer
     plan = final_plan(query(spark, small_data_dir))
     # One step parses. Its second look, at the few payloads with an error, is there once too.
     (parsing,) = (step for step in plan.splitlines() if "from_json(" in step)
-    assert parsing.count("INF|") == 1
+    # The reader has one syntax check per declared object, and a log line nests three in its own.
+    n_objects = 4 if query.__name__ == "log_level_counts" else 1
+    assert parsing.count("INF|") == n_objects
     assert not re.search(r"EvalPython[^\n]*payload", plan)
     assert not re.search(r"(keys=\[|hashpartitioning\()[^\n]*\b(payload|line|review|image)#", plan)
 
