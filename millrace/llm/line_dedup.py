@@ -31,6 +31,7 @@ def remove_repeated_lines(
     min_block_chars: int = 20,
     rare_count: int = 1000,
     page_lines: int = PAGE_LINES,
+    boilerplate_holders: int = 5,
 ) -> DataFrame:
     """Each row of `documents` (doc_id, text) without the blocks that a smaller id has too.
 
@@ -41,6 +42,9 @@ def remove_repeated_lines(
     lines behind a frequent hash are a common block already and go without an alignment, which
     would send one document to all the others. The first holder of a line always keeps it.
 
+    A few documents can share a shorter line by chance. One that `boilerplate_holders` different
+    ids hold is boilerplate, and goes from all but the first, whatever its length and neighbours.
+
     Of two long documents, only the pages of `page_lines` that share a hash are aligned. So the work
     grows with the lines shared, also if one document is quoted by very many or quotes very many.
 
@@ -62,7 +66,9 @@ def remove_repeated_lines(
             F.transform("lines", lambda line: F.length(line)).alias("sizes"),
         )
     )
-    overlaps = materialize(_overlaps(lines, min_block_chars, rare_count, page_lines))
+    overlaps = materialize(
+        _overlaps(lines, min_block_chars, rare_count, page_lines, boilerplate_holders)
+    )
     own = overlaps.drop("partners").join(lines, _DOCUMENT)
     # A page runs on into the next, far enough to hold the shortest block from each of its lines.
     page_reach = page_lines + min_block_chars
@@ -90,7 +96,11 @@ def _lines(text: Column | str) -> Column:
 
 
 def _overlaps(
-    lines: DataFrame, min_block_chars: int, rare_count: int, page_lines: int
+    lines: DataFrame,
+    min_block_chars: int,
+    rare_count: int,
+    page_lines: int,
+    boilerplate_holders: int,
 ) -> DataFrame:
     """Per document that repeats something: its `frequent` blocks, and its earlier `partners`.
 
@@ -100,21 +110,28 @@ def _overlaps(
         map_rows(
             lines,
             partial(_anchors, min_block_chars),
-            "doc_id long, digest long, anchor long, start int, end int, first_start int",
+            "doc_id long, digest long, anchor long, start int, end int, first_start int, "
+            "is_short boolean",
         )
     )
 
     def top_of(line: Column) -> Column:
         return line - line % page_lines
 
-    holders = anchors.groupBy("anchor").agg(
+    blocks = anchors.where("NOT is_short").groupBy("anchor")
+    holders = blocks.agg(
         F.min("doc_id").alias("partner"),
         F.min_by(top_of(F.col("first_start")), "doc_id").alias("partner_top"),
         F.count("*").alias("n"),
     )
+    short_lines = anchors.where("is_short").groupBy("anchor")
+    boilerplate = short_lines.agg(
+        F.min("doc_id").alias("partner"), F.count_distinct("doc_id").alias("n")
+    ).where(F.col("n") >= boilerplate_holders)
+    repeated = holders.where("n > 1").unionByName(boilerplate, allowMissingColumns=True)
     partner = F.struct("partner", "partner_top", top_of(F.col("start")).alias("top"))
-    repeats = salted_join(anchors, holders.where("n > 1"), "anchor", "doc_id")
-    is_rare = F.col("n") <= rare_count
+    repeats = salted_join(anchors, repeated, "anchor", "doc_id")
+    is_rare = (F.col("n") <= rare_count) & ~F.col("is_short")
     return (
         repeats.where("doc_id > partner")
         .groupBy(_DOCUMENT)
@@ -129,13 +146,14 @@ def _anchors(min_block_chars: int, documents: Iterator[tuple]) -> Iterator[tuple
     """The hash of the shortest block that starts, and of the shortest that ends, at each line.
 
     Each comes with its place, and with the first place at which the document has that hash.
+    A line that is too short to be a block is hashed alone as well, and marked as short.
     """
     for doc_id, digest, hashes, sizes in documents:
         before, hashes, blocks = [0, *accumulate(sizes)], array("q", hashes), set()
         for place, size in enumerate(sizes):
-            if size >= min_block_chars:
+            if size:
                 blocks.add((place, place + 1))
-            elif size:
+            if 0 < size < min_block_chars:
                 blocks.add((place, bisect_left(before, before[place] + min_block_chars)))
                 start = bisect_right(before, before[place + 1] - min_block_chars) - 1
                 blocks.add((start, place + 1))
@@ -143,7 +161,8 @@ def _anchors(min_block_chars: int, documents: Iterator[tuple]) -> Iterator[tuple
         for start, end in sorted(blocks):
             if start >= 0 and end <= len(sizes):
                 anchor = xxhash.xxh3_64_intdigest(hashes[start:end].tobytes()) - 2**63
-                yield doc_id, digest, anchor, start, end, firsts.setdefault(anchor, start)
+                is_short = before[end] - before[start] < min_block_chars
+                yield doc_id, digest, anchor, start, end, firsts.setdefault(anchor, start), is_short
 
 
 def _align(min_block_chars: int, page_reach: int, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -152,12 +171,12 @@ def _align(min_block_chars: int, page_reach: int, rows: Iterator[tuple]) -> Iter
     blocks = set(map(tuple, frequent))
     for top, earlier, _, _ in rows:
         if top is not None:
-            common = common_blocks(earlier, later[top : top + page_reach])
-            blocks.update((top + start, top + end) for start, end in common)
+            for start, end in common_blocks(earlier, later[top : top + page_reach]):
+                if sum(sizes[top + start : top + end]) >= min_block_chars:
+                    blocks.add((top + start, top + end))
     removed = [False] * len(later)
     for start, end in blocks:
-        if sum(sizes[start:end]) >= min_block_chars:
-            removed[start:end] = map(bool, sizes[start:end])
+        removed[start:end] = map(bool, sizes[start:end])
     yield (removed,)
 
 

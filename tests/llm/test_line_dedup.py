@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -15,13 +16,18 @@ LINES = st.lists(st.sampled_from("abcdefgh"), max_size=20)
 
 
 def brute_force(rows: list[tuple]) -> list[tuple]:
-    """Each text without the runs of lines, of 20 characters or more, that an earlier text has."""
+    """Each text without the runs of lines, of 20 characters or more, that an earlier text has.
+
+    A single line of any length counts as such a run if five texts hold it.
+    """
+    holders = Counter(x for _, text in rows for x in set(map(str.strip, text.split("\n"))) if x)
     seen, remaining = set(), []
     for doc_id, text in sorted(rows):
         lines = text.split("\n")
         bare = tuple(line.strip() for line in lines)
         spans = [(a, b) for b in range(len(lines) + 1) for a in range(max(b - 20, 0), b)]
         blocks = [(a, b) for a, b in spans if sum(map(len, bare[a:b])) >= 20]
+        blocks += [(n, n + 1) for n, line in enumerate(bare) if holders[line] >= 5]
         gone = {n for a, b in blocks if bare[a:b] in seen for n in range(a, b)}
         remaining.append((doc_id, "\n".join(x for n, x in enumerate(lines) if n not in gone)))
         seen.update(bare[a:b] for a, b in blocks)
@@ -74,6 +80,16 @@ def test_a_block_of_short_lines_is_found_across_the_end_of_a_page(spark):
     assert found == [rows[0], (1, "\n".join(own[1])), (2, "\n".join(own[2]))]
 
 
+@pytest.mark.parametrize("rare_count", [1, 1000])
+def test_a_short_line_goes_once_many_documents_hold_it(spark, rare_count):
+    rows = [(n, f"top {n}\nRead more\nmiddle {n}\n Read more\nend {n}") for n in range(5)]
+    # Repeats within a text or under one id do not make more holders.
+    few = [(n, f"Yes\nonly in {n}\nYes") for n in (5, 5, 6, 7, 8)]
+    found = remove_repeated_lines(documents(spark, rows + few), rare_count=rare_count)
+    cut = [(n, f"top {n}\nmiddle {n}\nend {n}") for n in range(1, 5)]
+    assert tuples(found, "doc_id", "text") == [rows[0], *cut, *few]
+
+
 def test_odd_rows(spark):
     line, many = "a line that is long enough", [f"line {n} of a long list" for n in range(30_000)]
     rows = [
