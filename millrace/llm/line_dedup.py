@@ -38,9 +38,9 @@ def remove_repeated_lines(
     A block is a run of lines with at least `min_block_chars` characters, not counting the white
     space around each line. Lines too short to be a block are hashed together with their
     neighbours. A hash is rare if the corpus has it at most `rare_count` times. A document is
-    aligned with the first holder of each of its rare hashes, and loses the aligned blocks. The
-    lines behind a frequent hash are a common block already and go without an alignment, which
-    would send one document to all the others. The first holder of a line always keeps it.
+    aligned with the first holder of each of its rare hashes, and loses the lines behind the hash
+    and the aligned blocks. The lines behind a frequent hash go without an alignment, which would
+    send one document to all the others. The first holder of a line always keeps it.
 
     A few documents can share a shorter line by chance. One that `boilerplate_holders` different
     ids hold is boilerplate, and goes from all but the first, whatever its length and neighbours.
@@ -82,7 +82,7 @@ def remove_repeated_lines(
     partners = wanted.join(pages, ["partner", "partner_top"])
     pairs = own.unionByName(partners, allowMissingColumns=True)
     masks = map_groups(
-        pairs.select(*_DOCUMENT, "top", "hashes", "sizes", "frequent"),
+        pairs.select(*_DOCUMENT, "top", "hashes", "sizes", "seeds"),
         _DOCUMENT,
         [F.asc_nulls_first("top")],
         partial(_align, min_block_chars, page_reach),
@@ -102,8 +102,9 @@ def _overlaps(
     page_lines: int,
     boilerplate_holders: int,
 ) -> DataFrame:
-    """Per document that repeats something: its `frequent` blocks, and its earlier `partners`.
+    """Per document that repeats something: its `seeds`, and its earlier `partners`.
 
+    A seed is the start and end of the lines behind a hash, rare or not, that an earlier id has.
     A partner comes with the first lines of two pages that share a hash: `top` and `partner_top`.
     """
     anchors = materialize(
@@ -137,7 +138,7 @@ def _overlaps(
         .groupBy(_DOCUMENT)
         .agg(
             F.collect_set(F.when(is_rare, partner)).alias("partners"),
-            F.collect_set(F.when(~is_rare, F.array("start", "end"))).alias("frequent"),
+            F.collect_set(F.array("start", "end")).alias("seeds"),
         )
     )
 
@@ -167,8 +168,8 @@ def _anchors(min_block_chars: int, documents: Iterator[tuple]) -> Iterator[tuple
 
 def _align(min_block_chars: int, page_reach: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     """Which lines go, from a document's own row and then its partners' pages, one at a time."""
-    _, later, sizes, frequent = next(rows)
-    blocks = set(map(tuple, frequent))
+    _, later, sizes, seeds = next(rows)
+    blocks = set(map(tuple, seeds))
     for top, earlier, _, _ in rows:
         if top is not None:
             for start, end in common_blocks(earlier, later[top : top + page_reach]):

@@ -90,6 +90,14 @@ def test_a_short_line_goes_once_many_documents_hold_it(spark, rare_count):
     assert tuples(found, "doc_id", "text") == [rows[0], *cut, *few]
 
 
+@pytest.mark.parametrize("rare_count", [1, 1000])
+def test_a_block_goes_although_its_lines_first_occur_apart(spark, rare_count):
+    earlier, later, rest = ("\n".join(10 * x for x in text) for text in ("AXBYAB", "PABQ", "PQ"))
+    corpus = documents(spark, [(1, earlier), (2, later)])
+    found = remove_repeated_lines(corpus, rare_count=rare_count)
+    assert tuples(found, "doc_id", "text") == [(1, earlier), (2, rest)]
+
+
 def test_odd_rows(spark):
     line, many = "a line that is long enough", [f"line {n} of a long list" for n in range(30_000)]
     rows = [
