@@ -19,6 +19,9 @@ from millrace.operators.joins import salted_join
 from millrace.operators.matching import matching
 from millrace.plans.lineage import materialize
 
+# The number of the template among a text's forms.
+_TEMPLATE = 1
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -29,6 +32,10 @@ class Overlap:
     tokens unchanged, or span `coverage` of it. Windows count only if their slots are filled
     consistently: at least `consistency` of the replacements must be one to one, as they are when
     every "Ann" has become "Omar".
+
+    A window that is mostly slots would match any table of numbers. It counts only in line with a
+    matched seed: a window of the item that is at most half slots or, if it has none, one of those
+    with the most words. An item that is nothing but slots is matched literally.
     """
 
     window: int = 8
@@ -152,7 +159,7 @@ def _window_hashes(width: int) -> Column:
 def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """The windows of every item, with the tokens that they stand for.
 
-    A window that is mostly slots says nothing about an item, and would match any table of numbers.
+    A `seed` says enough about its item to be looked for everywhere. All literal windows are seeds.
     """
     spaced = F.col("spaced")
     items = benchmark.select("item_id", spaced_tokens(or_empty("text")).alias("spaced")).distinct()
@@ -177,8 +184,16 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
         tokens = F.transform(places, token)
         return F.struct(digest.alias("window"), start.alias("start"), tokens.alias("tokens"))
 
-    windows = shaped.select("item", "form", "width", F.inline(F.transform("hashes", window)))
-    return windows.where(2 * F.size(_slots(F.col("tokens"))) <= F.size("tokens"))
+    fewest = F.array_min(F.transform("windows", lambda each: F.size(_slots(each["tokens"]))))
+    n_slots, n_tokens = F.size(_slots(F.col("tokens"))), F.size("tokens")
+    is_seed = (n_slots <= F.greatest(n_tokens / 2, "fewest_slots")) & (n_slots < n_tokens)
+    return (
+        shaped.withColumn("windows", F.transform("hashes", window))
+        .withColumn("fewest_slots", fewest)
+        .select("item", "form", "width", "fewest_slots", F.inline("windows"))
+        .withColumn("seed", is_seed)
+        .drop("fewest_slots")
+    )
 
 
 def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
@@ -197,18 +212,36 @@ def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
-def _excerpts(documents: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """Per text with a hit: doc_id, the `quoted` windows, and their digest as `excerpt`."""
+def _hits(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Per text that has any of `item_windows`: their place, window and width as sorted `hits`."""
     sizes = dict(item_windows.groupBy("width").count().collect())
     widths = sorted(sizes) or [1]
-    document = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("document")
-    texts = documents.select(document, or_empty("text"))
     hits = matching(_document_windows(texts, widths), item_windows, ["window"], sum(sizes.values()))
     width = constant(widths, "array<int>")[F.col("width_no")].alias("width")
     in_order = F.sort_array(F.collect_set(F.struct("place", "window", width)))
-    hit_texts = materialize(hits.groupBy("document").agg(in_order.alias("hits")))
+    return hits.groupBy("document").agg(in_order.alias("hits"))
+
+
+def _with_nearby(seeded: DataFrame, others: DataFrame, reach: int) -> DataFrame:
+    """The hits of `seeded`, and those of `others` that lie between them or within `reach`."""
+    first, last = (F.element_at("hits", end)["place"] for end in (1, -1))
+    nearby = F.filter("others", lambda hit: hit["place"].between(first - reach, last + reach))
+    hits = F.coalesce(F.sort_array(F.concat("hits", nearby)), "hits").alias("hits")
+    both = seeded.join(others.withColumnRenamed("hits", "others"), "document", "left")
+    return both.select("document", hits)
+
+
+def _excerpts(documents: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Per text with a seed: doc_id, the `quoted` windows, and their digest as `excerpt`."""
+    document = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("document")
+    texts = documents.select(document, or_empty("text"))
+    hit_texts = materialize(_hits(texts, item_windows.where("seed")))
 
     suspects = matching(texts, hit_texts, ["document"], hit_texts.count()).distinct()
+    slot_heavy = item_windows.where("NOT seed")
+    if reach := slot_heavy.agg(F.max("item.size")).first()[0]:
+        suspects = materialize(suspects)
+        hit_texts = materialize(_with_nearby(hit_texts, _hits(suspects, slot_heavy), reach))
     filled = suspects.select("document", literal_form(spaced_tokens(F.col("text"))).alias("words"))
 
     def with_words(hit: Column) -> Column:
@@ -222,13 +255,25 @@ def _excerpts(documents: DataFrame, item_windows: DataFrame) -> DataFrame:
 
 
 def _alignments(excerpts: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """The item tokens that each excerpt matches at each `shift`, with the words `found` there."""
+    """The item tokens that each excerpt matches at each `shift`, with the words `found` there.
+
+    Seeds give the shifts. The rest of an item's template is compared at those shifts alone.
+    """
     quoted = materialize(excerpts.dropDuplicates(["excerpt"]).select("excerpt", F.inline("quoted")))
     shift = (F.col("place") - F.col("start")).alias("shift")
+    seeds = salted_join(quoted, item_windows.where("seed"), "window", "excerpt")
+    shifts = seeds.where(F.col("form") == _TEMPLATE).select("excerpt", "item", shift).distinct()
+    rest = (
+        salted_join(materialize(shifts), item_windows.where("NOT seed"), "item", "excerpt")
+        .withColumn("place", F.col("start") + F.col("shift"))
+        .join(quoted, ["excerpt", "place", "window"])
+    )
+    columns = ["excerpt", "item", "form", shift, "tokens", "found"]
     tokens = F.transform("tokens", lambda token, k: token.withField("found", F.get("found", k)))
     return (
-        salted_join(quoted, item_windows, "window", "excerpt")
-        .select("excerpt", "item", "form", shift, F.explode(tokens).alias("token"))
+        seeds.select(columns)
+        .union(rest.select(columns))
+        .withColumn("token", F.explode(tokens))
         .groupBy("excerpt", "item", "form", "shift")
         .agg(F.collect_set("token").alias("tokens"))
     )

@@ -68,6 +68,27 @@ def test_copies_and_reparameterised_questions_are_told_from_clean_text(spark, mo
     assert not runs_python(result)
 
 
+def test_questions_that_are_mostly_slots_are_found_with_other_values(spark):
+    # These questions are made up for the test. Each window of the second is mostly slots.
+    walk = "{} walks {} km, {} walks {} km and {} walks {} km. How far in total?".format
+    legs = "Tom {} km, Ann {} km plus Ben {} km, Eve {} km".format
+    items = [(1, walk("Tom", 3, "Ann", 5, "Ben", 7)), (2, legs(1, 2, 3, 4))]
+    copy, clean = walk("Tom", 4, "Ann", 6, "Ben", 9), (None, 0.0, False)
+    cases = [
+        (copy, (1, 1.0, True)),
+        (among_prose(walk("Omar", 4, "Zoë", 6, "Eve", 9)), (1, 1.0, True)),
+        (among_prose(legs(5, 6, 7, 8)), (2, 1.0, True)),
+        (among_prose(walk("Omar", 4, "Omar", 4, "Omar", 4)), clean),
+        (among_prose(copy.replace(" and ", " and rests. It is 2 km and ")), clean),
+        (among_prose(legs(5, 6, 7, 8).replace("plus", "minus")), clean),
+    ]
+    corpus = documents(spark, enumerate(text for text, _ in cases))
+    found = contamination(corpus, benchmark(spark, items))
+    expected = [(n, *verdict) for n, (_, verdict) in enumerate(cases)]
+    assert tuples(found, "doc_id", "item_id", "coverage", "reparameterised") == expected
+    assert tuples(decontaminate(corpus, benchmark(spark, items)), "doc_id") == [(3,), (4,), (5,)]
+
+
 def test_rows_with_one_id_share_their_verdict(spark):
     corpus = documents(spark, [(1, PASSAGE), (1, "x"), (None, PASSAGE), (2, "x"), (2, "x")])
     kept = decontaminate(corpus, benchmark(spark))
