@@ -43,8 +43,17 @@ COUNTRY_SUFFIXES = {
     "zh": "cn tw",
 }
 
+# Stopping at the next tag of the same name keeps a page of many unclosed ones linear.
+_IN_MENU = r"[^<]++|<(?!/?\k<menu>[\s/>])"
+_MENU_END = r"</\k<menu>(?=[\s/>])[^<>]*+>"
+# As in a browser, an unclosed comment, script or style hides the rest of the page. An unclosed nav
+# or footer loses only its tag.
 _NOT_CONTENT = (
-    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|[a-z/!?][^<>]*+>)"
+    r"(?is)<(?:!--.*?(?:-->|\z)"
+    r"|(?<code>script|style)(?=[\s/>]).*?(?:</\k<code>(?=[\s/>])[^<>]*+>|\z)"
+    r"|(?<menu>nav|footer)(?=[\s/>])"
+    rf"(?:{_IN_MENU}|<\k<menu>(?:{_IN_MENU})*+{_MENU_END})*+{_MENU_END}"
+    r"|[a-z/!?][^<>]*+>)"
 )
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",

@@ -58,6 +58,24 @@ def test_each_kind_of_evidence_decides_where_stronger_ones_are_silent(spark, mod
     assert [lang for _, lang, _ in found[len(crawl) :]] == [case[2] for case in cases]
 
 
+def test_text_after_custom_elements_and_unclosed_menus_is_scored(spark, model):
+    body, menu = text_in("fr"), text_in("en", 500)
+    bodies = [
+        f"<nav-bar>the</nav-bar>{body}",
+        f"<style-box>{body}</style-box>",
+        f"<nav class=top>{body}",
+        f"<FOOTER>{body}",
+        f"<nav>{body}<nav>{menu}</nav>",
+        f"<nav>{menu}<nav>{menu}</nav>{menu}</NAV >{body}",
+        f"<footer>{'<a>the</a> ' * 50_000}</footer>{body}",
+        "<nav>" * 50_000 + body,
+        f"{body}<script>{menu}",
+    ]
+    rows = [(n, None, f"<title>nicht</title>{page}") for n, page in enumerate(bodies)]
+    found = identify_languages(pages(spark, rows), model)
+    assert tuples(found, "page_id", "text_lang") == [(n, "fr") for n in range(len(rows))]
+
+
 def test_the_posterior_of_a_page_without_text_is_the_smoothed_prior(spark, model):
     rows = [(n, "http://a.site.example", text_in("fr", 200)) for n in range(7)]
     found = identify_languages(pages(spark, [*rows, (9, "http://b.site.example", "")]), model)
