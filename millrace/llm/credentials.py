@@ -90,12 +90,13 @@ def labelled_samples(documents: DataFrame, max_documents: int = 500) -> DataFram
 
 
 def find_secrets(documents: DataFrame, model: SecretModel, threshold: float = 10.0) -> DataFrame:
-    """`doc_id` and `spans` (kind, start, end, log_ratio) for each of `documents` (doc_id, text).
+    """`doc_id` and `spans` for each of `documents` (doc_id, text).
 
-    Spans count code points from 0, end exclusive, and are ordered by start and then as in `KINDS`.
-    Matches of one kind are leftmost and do not overlap, and a span covers the secret without its
-    lead-in. Those of the fixed patterns always stay. Any other long run of key characters is a
-    `random` span if its log-likelihood ratio reaches `threshold`.
+    Spans (kind, start, end, log_ratio, match_start) count code points from 0, end exclusive, and
+    are ordered by start and then as in `KINDS`. Matches of one kind are leftmost and do not
+    overlap. The secret begins at `start`, and the match with its lead-in at `match_start`. Spans of
+    the fixed patterns always stay. Any other long run of key characters is a `random` span if its
+    log-likelihood ratio reaches `threshold`.
 
     A null or empty text has no spans. Rows that are equal in id and text give one result, and a
     null id is an id. Other columns are ignored, and an empty table gives an empty result.
@@ -113,7 +114,9 @@ def find_secrets(documents: DataFrame, model: SecretModel, threshold: float = 10
 
     least = constant([kind[2] for kind in KINDS.values()], "array<int>")[F.col("kind")]
     is_secret = (F.col("kind") != _JUDGED) | (F.col("log_ratio") >= threshold)
-    span = F.struct((F.col("end") - F.col("size")).alias("start"), "kind", "end", "log_ratio")
+    start = (F.col("end") - F.col("size")).alias("start")
+    match_start = (F.col("end") - F.col("match_size")).alias("match_start")
+    span = F.struct(start, "kind", "end", "log_ratio", match_start)
     spans = F.sort_array(F.collect_list(F.when(is_secret & (F.col("size") >= least), span)))
     names = constant(list(KINDS), "array<string>")
     named = F.transform(spans, lambda span: span.withField("kind", names[span["kind"]]))
@@ -134,6 +137,7 @@ def _matches(kind: int, lead_in: str, secret: str) -> Column:
             F.lit(kind).alias("kind"),
             number.alias("number"),
             (F.length(pair["gap"]) + F.length(pair["match"])).alias("advance"),
+            F.length(pair["match"]).alias("match_size"),
             F.regexp_replace(pair["match"], f"^{lead_in}", "").alias("secret"),
         )
 

@@ -10,7 +10,7 @@ from millrace.llm import queries
 from millrace.llm.credentials import find_secrets, fit_secret_model, labelled_samples
 from millrace.llm.schema import DOCUMENTS
 from millrace.plans.small import small_frame
-from tests.build import tuples
+from tests.build import tuples, write_dataset
 from tests.llm.corpus import documents, prose, runs_python, words
 
 PATTERNS = {
@@ -26,9 +26,9 @@ PIECES = ["token", "API_key", "secret", "ſecret", "=", ": ", '"', " ", "\n", "
 PIECES += ["0123abcd", "0123abcd", "x" * 11, "password=", "passwd' = '"]
 
 
-def fixed_spans(text: str) -> list[tuple]:
+def fixed_spans(text: str, whole_match: bool = False) -> list[tuple]:
     found = [
-        (kind, *match.span(match.lastindex))
+        (kind, *match.span(0 if whole_match else match.lastindex))
         for kind, (pattern, least) in PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[match.lastindex]) >= least
@@ -82,12 +82,25 @@ def test_empty_tables(spark):
     assert find_secrets(documents(spark, []), untrained).isEmpty()
 
 
+def test_the_query_lists_an_assignment_from_its_keyword_on(spark, tmp_path):
+    listed = {
+        "😀 Token = '0123456789abcdef'": "assign:2:27,hex:11:27",
+        "0123456789abcdeapikey:AKIAZZ1234ZZZ1234Z": "hex:0:16,assign:15:40,access:22:40",
+        "password = 'elevenchars'": "",
+    }
+    rows = [{"doc_id": number, "text": text} for number, text in enumerate(listed)]
+    found = sorted(queries.secret_scan(spark, write_dataset(tmp_path, DOCUMENTS, rows)).collect())
+    for row, spans in zip(found, listed.values(), strict=True):
+        assert ",".join(span for span in row.spans.split(",") if "random" not in span) == spans
+        assert row.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+
+
 def test_the_query_matches_brute_force_and_leaves_prose_alone(spark, data_dir):
     texts = dict(tuples(DOCUMENTS.read(spark, data_dir), "doc_id", "text"))
     found = queries.secret_scan(spark, data_dir).collect()
     assert len(found) == len(texts) and any("random" in row.spans for row in found)
     for row in found:
-        spans = fixed_spans(texts[row.doc_id])
+        spans = fixed_spans(texts[row.doc_id], whole_match=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(listed.count, PATTERNS))
