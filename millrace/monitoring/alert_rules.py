@@ -57,10 +57,13 @@ class AlertRule:
             if not passed:
                 raise ValueError(f"alert rule {self.alert}: {problem}")
 
-    def selects(self) -> Column:
-        """Whether the rule is about a sample."""
-        metrics = filter(None, (self.metric, self.free_metric))
-        return F.col("metric").isin(*metrics) & self.fits_labels()
+    @property
+    def metrics(self) -> list[str]:
+        return [name for name in (self.metric, self.free_metric) if name]
+
+    def selects(self, prefix: str = "") -> Column:
+        """Whether the rule is about a series whose columns begin with `prefix`."""
+        return F.col(f"{prefix}metric").isin(*self.metrics) & self.fits_labels(prefix)
 
     def fits_labels(self, prefix: str = "") -> Column:
         """Whether `only` and `unless` let a series through whose columns begin with `prefix`."""

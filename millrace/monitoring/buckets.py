@@ -12,9 +12,9 @@ from millrace.functions.text import matches_whole
 OVERFLOW = "+Inf"
 
 
-def only_buckets(rows: DataFrame) -> DataFrame:
+def only_buckets(rows: DataFrame, le: str = "le") -> DataFrame:
     """The rows whose `le` is a bound: a decimal number or '+Inf'."""
-    return rows.where(matches_whole(F.col("le"), r"-?[0-9]+(?:\.[0-9]+)?|\+Inf"))
+    return rows.where(matches_whole(F.col(le), r"-?[0-9]+(?:\.[0-9]+)?|\+Inf"))
 
 
 def ordered(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

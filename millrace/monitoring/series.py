@@ -7,6 +7,7 @@ chunk instead of once per sample. Times `t` are epoch microseconds.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,6 +44,9 @@ SLICE_SECONDS = 3600
 KEY = ("series_hash", "series")
 CHUNK = (*KEY, "slice")
 
+# How many samples one task unpacks and sorts.
+SAMPLES_PER_TASK = 100_000
+
 # Larger steps are summed on their own, so that one absurd sample cannot drown the later ones.
 _HUGE_STEP = 2.0**32
 
@@ -74,59 +78,80 @@ def label_text() -> Column:
     return F.expr(f"concat_ws(',', {pairs}) AS labels")
 
 
-def _chunks(points: DataFrame, slice_seconds: int, lookback: int = 0) -> DataFrame:
-    """One row per series and `slice`, with its distinct `points` in order of time.
-
-    With a `lookback`, a chunk also holds the points of that many seconds before its slice.
-    """
-    slices = floor_micros(F.col("t"), slice_seconds)
-    if lookback:
-        last = floor_micros(F.col("t") + lookback * MICROS, slice_seconds)
-        slices = F.explode(F.sequence(slices, last, F.lit(slice_seconds * MICROS)))
-    point = F.struct("t", *(name for name in points.columns if name not in ("series", "t")))
-    return (
-        keyed(points.select("series", slices.alias("slice"), point.alias("point")))
+def packed(points: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """One row per series and `slice`, with its distinct `points` in order of time."""
+    slices, point = floor_micros(F.col("t"), slice_seconds), F.struct("t", "value")
+    chunks = (
+        points.select("series", slices.alias("slice"), point.alias("point"))
         # A join on the slice would add this test to one side only, and the two could no longer
         # share their scan.
         .where("slice IS NOT NULL")
-        .groupBy(*CHUNK)
+        .groupBy(F.xxhash64("series", "slice"), "slice", "series")
         .agg(F.sort_array(F.collect_set("point")).alias("points"))
     )
+    return keyed(chunks).select(*CHUNK, "points")
 
 
-def sliced(points: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
-    """The distinct points with their `slice`, partitioned for windows over a `CHUNK`."""
-    return _chunks(points, slice_seconds).select(*CHUNK, F.inline("points"))
+def with_lookback(parts: DataFrame, lookback: int, slice_seconds: int) -> DataFrame:
+    """Whole chunks that also hold the points of `lookback` seconds before their slice.
+
+    A chunk may be given in several `parts`, and a point in more than one of them.
+    """
+    last = floor_micros(F.array_max("points.t") + lookback * MICROS, slice_seconds)
+    reached = F.explode(F.sequence("slice", last, F.lit(slice_seconds * MICROS)))
+    in_reach = F.expr(f"filter(points, p -> p.t >= slice - {lookback * MICROS})")
+    return (
+        parts.select(*KEY, reached.alias("slice"), "points")
+        .groupBy(*CHUNK)
+        .agg(F.sort_array(F.flatten(F.collect_list(in_reach))).alias("points"))
+        .selectExpr(*CHUNK, "filter(points, (p, i) -> i = 0 OR p != points[i - 1]) AS points")
+    )
 
 
-def steps(
-    counter_samples: DataFrame, lookback: int = 0, slice_seconds: int = SLICE_SECONDS
+def packed_steps(
+    chunks: DataFrame, lookback: int = 0, slice_seconds: int = SLICE_SECONDS
 ) -> DataFrame:
-    """`CHUNK`, `t` and `step`: how much a counter grew since its previous sample.
+    """Chunks with `points` of `t` and `step`: how much a counter grew since its previous sample.
 
     A counter that fell has restarted, and its step is its own value. A first sample's step is 0.
     The previous sample may lie any number of slices back, so each chunk hands its last value on;
-    only those values, one per slice, are ordered per series. With a `lookback`, a slice also
-    lists the steps of that many seconds before it, which are the rows with `t < slice`.
+    only those values, one per slice, are ordered per series. Chunks `with_lookback` also list the
+    steps of that many seconds before their slice, which are those with `t < slice`.
     """
-    chunks = _chunks(counter_samples, slice_seconds, lookback)
     next_chunk_begins = f"slice + {(slice_seconds - lookback) * MICROS}"
     handed_on = F.expr(f"try_element_at(filter(points, p -> p.t < {next_chunk_begins}), -1).value")
     earlier = Window.partitionBy(*KEY).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = chunks.select(*CHUNK, handed_on.alias("last")).select(
         *CHUNK, F.last("last", ignorenulls=True).over(earlier).alias("carried")
     )
-    paired = chunks.join(carried, list(CHUNK)).selectExpr(
-        *CHUNK,
-        "inline(arrays_zip(points, concat(array(carried), points.value))) AS (point, previous)",
-    )
-    return paired.where("point IS NOT NULL").selectExpr(
-        *CHUNK,
-        "point.t",
-        "IF(point.value < previous, point.value, nvl(point.value - previous, 0D)) AS step",
+
+    def step(point: Column, previous: Column) -> Column:
+        value = point["value"]
+        grown = F.when(value < previous, value).otherwise(F.nvl(value - previous, F.lit(0.0)))
+        return F.struct(point["t"].alias("t"), grown.alias("step"))
+
+    before = F.expr("slice(concat(array(carried), points.value), 1, size(points))")
+    return chunks.join(carried, list(CHUNK)).select(
+        *CHUNK, F.zip_with("points", before, step).alias("points")
     )
 
 
+def steps(counter_samples: DataFrame) -> DataFrame:
+    """`CHUNK`, `t` and `step` of each distinct sample, as `packed_steps` defines them."""
+    return packed_steps(packed(counter_samples)).select(*CHUNK, F.inline_outer("points"))
+
+
+def unpacked(chunks: DataFrame, n_samples: int) -> DataFrame:
+    """One row per point of chunks with about `n_samples`, partitioned for windows over a `CHUNK`.
+
+    Spark would size the tasks by their shuffled bytes. A packed sample has a few, and its row in a
+    sort has hundreds, so they are sized by the number of samples instead.
+    """
+    cores = chunks.sparkSession.sparkContext.defaultParallelism
+    dealt = keyed(chunks).repartition(max(math.ceil(n_samples / SAMPLES_PER_TASK), cores), *CHUNK)
+    return dealt.select("*", F.inline_outer("points")).drop("points")
+
+
 def growth(seconds: int, *within: str) -> Column:
     """The sum of a chunk's steps in the `seconds` up to each row's time; null if there is none.
 

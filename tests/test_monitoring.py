@@ -1,6 +1,7 @@
 import json
 import math
 import random
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import replace
 from datetime import timedelta
@@ -159,6 +160,20 @@ def test_a_late_counter_sample_changes_the_step_of_a_successor_days_later(spark,
     assert take((at(days=-4), 990)) == []
 
 
+def test_no_task_judges_many_more_samples_than_its_share(spark, monkeypatch):
+    monkeypatch.setattr("millrace.monitoring.series.SAMPLES_PER_TASK", 1000, raising=False)
+    scrapes = spark.range(40_000).selectExpr(
+        "'up' AS metric",
+        "string(id div 100) AS instance",
+        "timestamp_seconds(id % 100) AS ts",
+        "0D AS value",
+    )
+    samples = scrapes.unionByName(frame(spark, SAMPLES.columns, []), allowMissingColumns=True)
+    runs = alerts.find_fragments(samples, default_rules("InstanceDown"))
+    per_task = Counter(tuples(runs.selectExpr("spark_partition_id()")))
+    assert per_task.total() == 400 and 100 * max(per_task.values()) <= 2500
+
+
 def test_availability_counts_each_scrape_once(spark, tmp_path):
     write_dataset(tmp_path, SAMPLES, up({0: 1, 15: 0, 30: 1, 45: 1}) * 2)
     (row,) = tuples(queries.availability(spark, str(tmp_path)))
