@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.times import MICROS, floor_time
+from millrace.functions.times import MICROS
 from millrace.functions.values import finite
 from millrace.monitoring import alerts, series
 from millrace.monitoring.alert_rules import AlertRule
 from millrace.operators.episodes import FRAGMENT_COLUMNS
 from millrace.operators.matching import matching
 from millrace.plans.lineage import cached
+from millrace.sources import files
 from millrace.sources.datasets import ddl
 from millrace.sources.tables import Extent, Table, by_day
 from millrace.streaming.batches import for_each_batch
@@ -44,8 +45,17 @@ class AlertWatch:
 
     @property
     def samples(self) -> Table:
-        columns = {**series.SAMPLES.columns, "series": series.SERIES_TYPE}
-        return self._by_slice("samples", columns, "series", "ts")
+        """What each batch brought of a series and slice, packed into one row.
+
+        A sample that is delivered again among others is stored again, and still counts once.
+        """
+        columns = {
+            "series": series.SERIES_TYPE,
+            "points": "array<struct<t: bigint, value: double>>",
+            "n_points": "int",
+            "digest": "bigint",
+        }
+        return self._by_slice("packed_samples", columns, "digest", "series", "slice_at")
 
     @property
     def chunks(self) -> Table:
@@ -64,6 +74,8 @@ class AlertWatch:
         return alerts.history_table(f"{self.folder}/alerts")
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+        if files.exists(rows.sparkSession, f"{self.folder}/samples"):
+            raise FileExistsError(f"{self.folder} holds unpacked samples; start in a new folder")
         for table in (self.samples, self.chunks, self.fragments.table, self.alerts):
             table.create(rows.sparkSession)
         watched = alerts.selected(rows, self.rules).where(finite("value").isNotNull())
@@ -80,10 +92,14 @@ class AlertWatch:
         return Table(path, columns | _CELL, key, by_day("slice_at"), ("slice_at", "family"))
 
     def _revise(self, batch: DataFrame, batch_no: int) -> None:
-        stamped = batch.withColumn("series", F.struct(*series.SERIES_FIELDS)).withColumns(
-            {"family": _family(), "slice_at": floor_time("ts", SLICE_SECONDS)}
-        )
-        with cached(stamped.distinct()) as arrived:
+        parts = series.packed(series.samples(batch), SLICE_SECONDS)
+        stamps = {
+            "family": _family(),
+            "slice_at": F.timestamp_micros("slice"),
+            "n_points": F.size("points"),
+            "digest": F.xxhash64("points"),
+        }
+        with cached(parts.withColumns(stamps)) as arrived:
             extent = self.samples.extent(arrived)
             if not extent.n_rows:
                 return
@@ -97,7 +113,7 @@ class AlertWatch:
         """The cells to be `judged` again, and those whose samples that takes."""
         if not self._reach:
             return arrived.select(*_CELL, F.lit(True).alias("judged")).distinct()
-        touched = series.keyed(arrived).select(*self.chunks.columns).distinct()
+        touched = arrived.select(*self.chunks.columns).distinct()
         self.chunks.insert_new(touched, extent)
         in_series = Window.partitionBy("family", "series_hash").orderBy("slice_at")
         before, after = (step("slice_at").over(in_series) for step in (F.lag, F.lead))
@@ -140,9 +156,11 @@ class AlertWatch:
         def in_scope(table: Table) -> DataFrame:
             return matching(table.read_extent(spark, extent), scope, [*_CELL], extent.n_rows)
 
+        parts = series.keyed(in_scope(self.samples)).withColumn("slice", F.unix_micros("slice_at"))
+        sizes = dict(parts.groupBy("series.metric").sum("n_points").collect())
         run = F.struct("series", "alert", *FRAGMENT_COLUMNS)
         found = (
-            alerts.find_fragments(in_scope(self.samples), self.rules, SLICE_SECONDS)
+            alerts.judge_chunks(parts, self.rules, SLICE_SECONDS, sizes)
             .groupBy(_family().alias("family"), F.timestamp_micros("slice").alias("slice_at"))
             .agg(F.collect_list(run).alias("runs"))
         )

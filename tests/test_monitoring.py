@@ -174,6 +174,24 @@ def test_no_task_judges_many_more_samples_than_its_share(spark, monkeypatch):
     assert per_task.total() == 400 and 100 * max(per_task.values()) <= 2500
 
 
+def test_the_watch_stores_a_row_per_slice_and_counts_a_repeated_sample_once(spark, tmp_path):
+    watch = AlertWatch(str(tmp_path / "job"), default_rules("RedisErrorRate"))
+    counter = {"metric": "redis_errors_total", "job": "job", "instance": "a"}
+    rows = [{**counter, "ts": at(seconds=s), "value": 6.0 * s} for s in range(0, 1200, 5)]
+    for n_stored, batch in ((2, rows[::2]), (4, rows), (4, rows)):
+        folder = deliver(tmp_path / "input", frame(spark, SAMPLES.columns, batch).toArrow())
+        watch.start(SAMPLES.stream_path(spark, folder)).awaitTermination()
+        assert watch.samples.read(spark).count() == n_stored
+    found = tuples(watch.alerts.read(spark), "started_at", "fired_at", "last_at")
+    assert found == [(at(seconds=55), at(seconds=115), at(seconds=1195))]
+
+
+def test_the_watch_refuses_a_folder_of_unpacked_samples(spark, tmp_path):
+    (tmp_path / "samples").mkdir()
+    with pytest.raises(FileExistsError, match="new folder"):
+        AlertWatch(str(tmp_path), default_rules()).start(frame(spark, SAMPLES.columns, []))
+
+
 def test_availability_counts_each_scrape_once(spark, tmp_path):
     write_dataset(tmp_path, SAMPLES, up({0: 1, 15: 0, 30: 1, 45: 1}) * 2)
     (row,) = tuples(queries.availability(spark, str(tmp_path)))
