@@ -10,13 +10,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from itertools import chain
+from functools import partial
+from itertools import batched, chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import EPOCH, floor_micros, utc_date, year_month
 from millrace.operators.matching import MAX_BROADCAST_KEYS, matching
+from millrace.plans.concurrent import side_by_side
+from millrace.plans.lineage import cached
 from millrace.session import WRITE_SETTINGS, tune
 from millrace.sources import file_times, files
 from millrace.sources.datasets import ddl
@@ -32,6 +35,13 @@ MAX_TIME_RANGES = 32
 # From this size on, stored rows are searched for a small load's keys instead of being shuffled.
 SEARCH_FROM_BYTES = 256 * 1024 * 1024
 
+# From this many rows on, a load's keys are compared with the stored ones apart from its rows.
+KEYS_FIRST_FROM_ROWS = 50_000
+
+# The new or the repeated keys of such a load are broadcast up to this size.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+_BYTES_PER_ENTRY = 32
+
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 # The new rows of partitions that are being replaced. They count from when `_PLAN` lies beside them
@@ -184,10 +194,15 @@ class Table:
         """
         if extent is not None and not extent.n_rows:
             return
-        if self.settle(rows.sparkSession):
-            extent = extent or self.extent(rows)
-            rows = rows.join(self._stored_keys(rows, extent), list(self.key), "left_anti")
-        self.append(rows, extent)
+        if not self.settle(rows.sparkSession):
+            self.append(rows, extent)
+            return
+        extent = extent or self.extent(rows)
+        stored = self._stored_keys(rows, extent)
+        if extent.n_rows < KEYS_FIRST_FROM_ROWS:
+            self.append(rows.join(stored, list(self.key), "left_anti"), extent)
+        else:
+            self._insert_by_keys(rows, stored, extent)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make `rows` the content of the partitions they fall into; leave the others alone."""
@@ -216,7 +231,10 @@ class Table:
         self.create(spark)
         replacement = files.make_working_folder(spark, f"{self.path}/{_REPLACEMENT}")
         try:
-            self._conform(rows).write.parquet(f"{replacement}/rows")
+            staged, column = self._conform(rows), self.layout.column
+            by_partition = staged.withColumn(column, self._partition()).write.partitionBy(column)
+            writer = by_partition if n_files else staged.write
+            writer.parquet(f"{replacement}/rows", compression="zstd")
         except Exception:
             files.release(spark, replacement)
             raise
@@ -260,20 +278,51 @@ class Table:
         stored, replacement = self._listing(spark)
         if replacement is None:
             return stored
-        plan, column = self._plan(spark, replacement), self.layout.column
-        rows = self._replacing_rows(spark, replacement)
-        if fixed := {value: n for value, n in plan.items() if n}:
-            n_files = F.create_map(*map(F.lit, chain(*fixed.items())))[F.col(column).cast("string")]
-            file = F.pmod(F.xxhash64(*self.key), n_files)
-            self._write(rows.repartition(4 * sum(fixed.values()), column, file), "overwrite")
-        elif None in plan.values():
-            self._write(rows.hint("rebalance", column), "overwrite")
+        plan, staged = self._plan(spark, replacement), f"{replacement}/rows"
+        if apart := self._values(files.names_in(spark, staged)):
+            merges = (partial(self._merge, spark, self._folder(v, staged), plan[v]) for v in apart)
+            for some in batched(merges, spark.sparkContext.defaultParallelism):
+                side_by_side(spark, *some)
+        elif any(n != 0 for n in plan.values()):
+            rows = self._replacing_rows(spark, replacement)
+            self._write(rows.hint("rebalance", self.layout.column), "overwrite")
         for value in (value for value, n in plan.items() if n == 0):
             self._no_rows(spark).write.mode("overwrite").parquet(self._folder(value))
         if not files.release(spark, replacement, first=_PLAN):
             files.make_folder(spark, f"{replacement}/{_DONE}")
         return sorted({*stored, *plan})
 
+    def _merge(self, spark: SparkSession, folder: str, n_files: int | None) -> None:
+        """Replace one partition by the rows in `folder`, in at most `n_files`, with no shuffle."""
+        rows = spark.read.schema(ddl(self.columns)).parquet(folder)
+        merged = rows.coalesce(n_files) if n_files else rows
+        self._write(merged.withColumn(self.layout.column, self._partition()), "overwrite")
+
+    def _insert_by_keys(self, rows: DataFrame, stored: DataFrame, extent: Extent) -> None:
+        """Add the rows whose key is not in `stored`, shuffling only keys where that is enough.
+
+        Most loads are nearly all new or nearly all repeated. The keys of the smaller part then
+        pick the rows where they lie; only if both parts are large are the rows shuffled.
+        """
+        key = F.struct(*self.key)
+        marked = (
+            rows.select(*self.key)
+            .join(stored.withColumn("_stored", F.lit(True)), list(self.key), "left")
+            .select(key.alias("_key"), F.col("_stored").isNull().alias("_new"))
+        )
+        with cached(marked) as keys:
+            size = F.octet_length(F.col("_key").cast("string")) + _BYTES_PER_ENTRY
+            sizes = dict(keys.groupBy("_new").agg(F.sum(size)).collect())
+            if True not in sizes:
+                return
+            if False in sizes:
+                are_new = min(sizes, key=sizes.get)
+                fewer = keys.where(F.col("_new") == are_new).select("_key")
+                if sizes[are_new] <= MAX_BROADCAST_BYTES:
+                    fewer = F.broadcast(fewer)
+                rows = rows.join(fewer, key == F.col("_key"), "semi" if are_new else "anti")
+            self.append(rows, extent)
+
     def _listing(self, spark: SparkSession) -> tuple[list[str], str | None]:
         """The partitions that have a folder, and the folder of an unfinished replacement."""
         names = files.names_in(spark, self.path)

@@ -1,3 +1,4 @@
+import re
 import time
 from dataclasses import replace
 from pathlib import Path
@@ -164,6 +165,37 @@ def test_a_compaction_that_dies_can_be_rerun_and_then_has_nothing_to_do(spark, t
     assert data_files(table.path) == compacted
 
 
+class PrintsItsPlans(Table):
+    def _write(self, laid_out, mode, path=None) -> None:
+        laid_out.explain()
+        super()._write(laid_out, mode, path)
+
+
+def test_compaction_sorts_the_merged_files_without_a_shuffle(spark, table, capsys):
+    for key in (2, 0, 1):
+        table.append(rows(spark, (key, key, "a"), (key + 10, key + 24, "b")))
+    PrintsItsPlans(**vars(table)).compact(spark)
+    plans = capsys.readouterr().out
+    assert "Physical Plan" in plans and "Exchange" not in plans
+    merged = (pq.read_table(Path(table.path, name)) for name in sorted(data_files(table.path)))
+    assert [file["id"].to_pylist() for file in merged] == [[0, 1, 2], [10, 11, 12]]
+
+
+@pytest.mark.parametrize("keys", [[0, 1, 2], [3, 4], [0, 1, 2, 3, None], [2, 3, 4, None]])
+def test_a_large_load_is_compared_by_its_keys_alone(spark, table, monkeypatch, capsys, keys):
+    monkeypatch.setattr(tables, "KEYS_FIRST_FROM_ROWS", 1, raising=False)
+    table.append(rows(spark, *((key, 0, "first") for key in range(3))))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        PrintsItsPlans(**vars(table)).insert_new(rows(spark, *((key, 0, "later") for key in keys)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not re.search("SortMergeJoin.*Left(Anti|Semi)", capsys.readouterr().out)
+    expected = dict.fromkeys(keys, "later") | dict.fromkeys(range(3), "first")
+    stored = tuples(table.read(spark), "id", "text")
+    assert len(stored) == len(expected) and dict(stored) == expected
+
+
 def test_the_files_that_a_batch_opens_do_not_grow_with_the_batches_before_it(spark, table):
     def batch(*seconds: int):
         return small_frame(spark, [(n, at(seconds=n), "") for n in seconds], ddl(COLUMNS))
